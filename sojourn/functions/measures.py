@@ -40,6 +40,17 @@ def growth(value: Column, earlier: Column) -> Column:
     return ratio(value, earlier) - 1
 
 
+def array_median(numbers: Column) -> Column:
+    """The median of an array, ignoring nulls; of an even count, the mean of the middle two."""
+
+    def middle(ranked: Column) -> Column:
+        size = F.size(ranked)
+        return F.get(ranked, F.shiftright(size - 1, 1)) / 2 + F.get(ranked, F.shiftright(size, 1)) / 2
+
+    # Passing the sorted array through `transform` has it sorted once instead of at each mention.
+    return F.transform(F.array(F.sort_array(F.array_compact(numbers))), middle)[0]
+
+
 def tier_of(total: Column, rule: TierRule) -> Column:
     """The tier that a yearly total earns. An unknown total earns the lower one."""
     return F.when(total >= rule.threshold, rule.upper).otherwise(rule.lower)

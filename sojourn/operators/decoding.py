@@ -78,6 +78,11 @@ def measured(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("value", _figure())
 
 
+def usable_figures(decoded: DataFrame) -> DataFrame:
+    """The decoded rows that hold a figure, for callers that have no use for the rejects."""
+    return measured(decoded).where(F.col("value").isNotNull()).select(*FACT_KEY, "value")
+
+
 def _figure() -> Column:
     text = F.col("value")
     return F.when(is_annual(), whole_figure(text)).otherwise(monthly_figure(text))

@@ -16,8 +16,12 @@ NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
 
 
-def incoming(name: str) -> Column:
-    """The batch's value of a column, for use in the conditions of an upsert."""
+def incoming_row(columns: Sequence[str]) -> Column:
+    """The batch row's `columns` as a struct, to compare with the stored row's in an upsert."""
+    return F.struct(*[_incoming(name).alias(name) for name in columns])
+
+
+def _incoming(name: str) -> Column:
     return F.col(f"incoming_{name}")
 
 
@@ -42,7 +46,7 @@ def upsert(
     )
     revised = attach(stored, offered, key).withColumns(
         {
-            name: F.when(F.col("matched") & condition, incoming(name)).otherwise(F.col(name))
+            name: F.when(F.col("matched") & condition, _incoming(name)).otherwise(F.col(name))
             for name, condition in conditions.items()
         }
     )

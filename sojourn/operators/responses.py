@@ -70,9 +70,9 @@ def mark_current(responses: DataFrame) -> DataFrame:
     return responses.join(current, "payload_id", "left").fillna({"is_current": False})
 
 
-def observation_records(responses: DataFrame) -> DataFrame:
+def observation_records(responses: DataFrame, *carried: str) -> DataFrame:
     """One row per record of the parsed responses, with their `payload_id` and `fetched_at`."""
-    return responses.select("payload_id", "fetched_at", F.inline("records"))
+    return responses.select("payload_id", "fetched_at", *carried, F.inline("records"))
 
 
 def describe_records(records: DataFrame, *carried: str) -> DataFrame:

@@ -7,31 +7,14 @@ network, and a series that is repeated a billion times is still one row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.months import has_month, is_complete, is_unbroken, mask_of, month_mask
-from sojourn.functions.periods import is_annual, is_monthly, is_yearly, period_date
-from sojourn.operators.keyed import attach
-from sojourn.rules import ANNUAL_MONTH, FULL_YEAR_MONTH, MONTHS, TOTAL_MARKET
-from sojourn.schemas import FACT_KEY, HISTORY_KEY, SERIES_KEY
-
-
-def sum_where(condition: Column) -> Column:
-    """Aggregate: the sum of `value` over the rows that meet `condition`; null if none does."""
-    return F.sum(F.when(condition, F.col("value")))
-
-
-def each_month(template: str) -> Column:
-    """An array of twelve SQL expressions, made by filling `{month}` into `template`."""
-    return F.expr(f"array({', '.join(template.format(month=month) for month in MONTHS)})")
-
-
-def no_figures() -> Column:
-    """The `figures` of a series without any month."""
-    return F.array_repeat(F.lit(None).cast("long"), len(MONTHS))
+from sojourn.functions.figures import monthly_sums, no_figures, sum_where
+from sojourn.functions.months import month_mask
+from sojourn.functions.periods import is_annual, is_monthly, is_yearly
+from sojourn.rules import FULL_YEAR_MONTH, TOTAL_MARKET
+from sojourn.schemas import HISTORY_KEY, SERIES_KEY
 
 
 def series_table(rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -45,7 +28,7 @@ def series_table(rows: DataFrame, **aggregates: Column) -> DataFrame:
     annual = sum_where(is_annual())
     reported, stand_in = sum_where(~is_yearly()), F.when(month_mask() == 0, annual)
     return rows.groupBy(*SERIES_KEY).agg(
-        each_month("sum(if(month = {month}, value, NULL))").alias("figures"),
+        monthly_sums().alias("figures"),
         month_mask().alias("months"),
         sum_where(is_monthly()).alias("monthly_sum"),
         annual.alias("annual"),
@@ -74,89 +57,26 @@ def yearly_values(facts: DataFrame) -> DataFrame:
     )
 
 
-def year_before(column: str, key: Sequence[str] = HISTORY_KEY) -> Column:
-    """`column` in the calendar year before, for a frame with one row per `key` and year."""
-    history = Window.partitionBy(*key).orderBy("year")
+def year_before(column: str) -> Column:
+    """A series' `column` in the calendar year before. The window holds one row per year."""
+    history = Window.partitionBy(*HISTORY_KEY).orderBy("year")
     return F.when(F.lag("year").over(history) + 1 == F.col("year"), F.lag(column).over(history))
 
 
-def observed_series(observations: DataFrame) -> DataFrame:
-    """The series of usable observations, with the mask of the periods that are `repeated`."""
-    bits = [
-        f"if(count_if(month = {month}) > 1, {mask_of([month])}, 0)"
-        for month in (*MONTHS, ANNUAL_MONTH)
-    ]
-    return series_table(observations, repeated=F.expr(" + ".join(bits)))
-
-
-def continuous_series(series: DataFrame) -> DataFrame:
-    """The series that run unbroken from January, without their annual figure.
-
-    One missing month drops the whole series, since its sum could not be compared with another
-    year's. Months that are missing at the end are only late.
-    """
-    return series.where(is_unbroken(F.col("months"))).withColumn("annual", F.lit(None).cast("long"))
-
-
-def monthly_destinations(series: DataFrame) -> DataFrame:
-    """The destinations that have a continuous series in any year, market or definition."""
-    return continuous_series(series).select("destination").distinct()
-
-
-def annual_fallback(series: DataFrame) -> DataFrame:
-    """The annual figures, and nothing else, of the destinations that have no continuous series.
-
-    This is decided over all of `series`, so the result depends on the years that a batch covers.
-    """
-    estimates = series.where(F.col("annual").isNotNull()).withColumns(
+def with_earlier_year(series: DataFrame) -> DataFrame:
+    """Add the figures and months of the year before, as `earlier` and `earlier_months`."""
+    return series.withColumns(
         {
-            "figures": no_figures(),
-            "months": F.lit(0),
-            "monthly_sum": F.lit(None).cast("long"),
-            "total": F.col("annual"),
+            "earlier": F.coalesce(year_before("figures"), no_figures()),
+            "earlier_months": F.zeroifnull(year_before("months")),
         }
     )
-    return attach(estimates, monthly_destinations(series), ["destination"], "left_anti")
-
-
-def valid_series(series: DataFrame) -> DataFrame:
-    """What is kept of a batch: continuous series, and annual figures for cities that have none."""
-    return continuous_series(series).unionByName(annual_fallback(series))
 
 
-def with_full_years(series: DataFrame) -> DataFrame:
-    """Give every series of twelve months, and so of four complete seasons, its `full_year` sum."""
-    full_year = F.when(is_complete(F.col("months")), F.col("monthly_sum"))
-    return series.withColumn("full_year", full_year)
-
-
-def series_figures(series: DataFrame) -> DataFrame:
-    """One row per figure of each series, with its `month`, `value` and `date`."""
-    periods = F.concat("figures", F.array("annual", "full_year"))
-    month = F.when(F.col("slot") < ANNUAL_MONTH, F.col("slot") + 1).otherwise(FULL_YEAR_MONTH)
+def monthly_rows(series: DataFrame, figures: str = "figures") -> DataFrame:
+    """One row per month that the array `figures` has, with its `slot`, `month` and `value`."""
     return (
-        series.select("*", F.posexplode(periods).alias("slot", "value"))
+        series.select("*", F.posexplode(figures).alias("slot", "value"))
         .where(F.col("value").isNotNull())
-        .withColumn("month", month.cast("long"))
-        .withColumn("date", period_date())
+        .withColumn("month", (F.col("slot") + 1).cast("long"))
     )
-
-
-def single_rows(series: DataFrame) -> DataFrame:
-    """The figures of observed series that rest on one row each, and the full-year sums."""
-    return series_figures(series).where(~_is_repeated())
-
-
-def repeated_rows(series: DataFrame, observations: DataFrame) -> DataFrame:
-    """Every copy of the figures that were observed more than once, each with its own value."""
-    figures = series_figures(series.where(F.col("repeated") != 0)).where(_is_repeated())
-    return attach(observations, figures.drop("value"), FACT_KEY, "inner")
-
-
-def series_rows(series: DataFrame, observations: DataFrame) -> DataFrame:
-    """All rows of observed series. Only repeated figures need a second look at `observations`."""
-    return single_rows(series).unionByName(repeated_rows(series, observations))
-
-
-def _is_repeated() -> Column:
-    return has_month(F.col("repeated"), F.col("slot") + 1)

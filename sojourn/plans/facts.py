@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators import code_lists, decoding, geography, manifest, merge, responses, series
+from sojourn.operators import code_lists, decoding, geography, manifest, merge, responses, validation
 from sojourn.operators.labels import with_seasons, with_tiers
 from sojourn.operators.quarantine import set_aside
 from sojourn.plans.run import Run
@@ -30,15 +30,15 @@ class FactBatch:
 
     def rows(self) -> DataFrame:
         """All facts of the batch."""
-        return _as_facts(series.series_rows(self.series, self.observations))
+        return _as_facts(validation.series_rows(self.series, self.observations))
 
     def mergeable(self) -> DataFrame:
         """The facts whose key occurs once."""
-        return _as_facts(series.single_rows(self.series))
+        return _as_facts(validation.single_rows(self.series))
 
     def repeated(self) -> DataFrame:
         """All copies of the facts whose key occurs more than once."""
-        return _as_facts(series.repeated_rows(self.series, self.observations))
+        return _as_facts(validation.repeated_rows(self.series, self.observations))
 
 
 def _as_facts(rows: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def validate(run: Run, extract: DataFrame, codes: DataFrame) -> tuple[DataFrame,
     screened = run.keep("observations", decoding.screen_observations(extract, codes))
     run.quarantine("observations", decoding.quarantined(decoding.rejected_rows(screened)))
     observations = decoding.usable_rows(screened)
-    observed = run.keep("observed_series", series.observed_series(observations))
-    return series.valid_series(observed), observations
+    observed = run.keep("observed_series", validation.observed_series(observations))
+    return validation.valid_series(observed), observations
 
 
 def look_up_misses(run: Run, rows: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def build_batch(run: Run, extract: DataFrame, codes: DataFrame) -> FactBatch:
     valid, observations = validate(run, extract, codes)
     lookups = look_up_misses(run, valid)
     places = geography.best_places(run.warehouse.geo_cache.read(), lookups)
-    labelled = with_tiers(series.with_full_years(valid), run.settings.tiers)
+    labelled = with_tiers(validation.with_full_years(valid), run.settings.tiers)
     located = run.keep("labelled_series", geography.geo_lookup(labelled, places))
     return FactBatch(located, observations, lookups)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators import code_lists, decoding, manifest, responses, series
+from sojourn.operators import code_lists, decoding, manifest, responses, validation
 from sojourn.plans import facts, population
 from sojourn.plans.run import Run
 from sojourn.rules import OBSERVATIONS, POPULATION_SCOPES
@@ -83,7 +83,7 @@ def decode_extract(run: Run) -> DataFrame:
 def validate_extract(run: Run) -> DataFrame:
     """The rows of the flat extract that pass the continuity rules or serve as annual fallback."""
     extract = run.inputs.read("raw_observations")
-    rows = series.series_rows(*facts.validate(run, extract, facts.load_codes(run)))
+    rows = validation.series_rows(*facts.validate(run, extract, facts.load_codes(run)))
     return run.warehouse.publish("valid_observations", rows.select(*FACT_KEY, "value", "date"))
 
 

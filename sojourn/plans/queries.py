@@ -6,14 +6,13 @@ change can be previewed without touching the warehouse.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.operators import responses
 from sojourn.plans import drill, export, ingest, loads, repairs, staged
-from sojourn.plans.run import Run, execute
+from sojourn.plans.preview import result_of, tables_after
+from sojourn.plans.run import execute
 from sojourn.rules import DEFAULTS, OBSERVATIONS, Settings
 from sojourn.sources.inputs import Inputs
 from sojourn.sources.xml_folder import read_xml_folder, write_xml_folder
@@ -21,24 +20,6 @@ from sojourn.storage.scratch import scratch_folder
 from sojourn.storage.warehouse import Warehouse
 
 
-def result_of(
-    job: Callable[[Run], DataFrame], spark: SparkSession, folder: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """What `job` returns when it runs on a copy of the stored tables in `folder`."""
-    inputs = Inputs(spark, folder)
-    return execute(job, inputs, inputs.working_copy(), settings)
-
-
-def tables_after(
-    job: Callable[[Run], None], spark: SparkSession, folder: str, settings: Settings = DEFAULTS
-) -> Warehouse:
-    """A copy of the stored tables in `folder`, as `job` leaves it."""
-    inputs = Inputs(spark, folder)
-    warehouse = inputs.working_copy()
-    execute(job, inputs, warehouse, settings)
-    return warehouse
-
-
 def full_refresh_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Control totals of the three stored tables after a refresh from the landed responses."""
     return loads.summary(tables_after(loads.refresh, spark, folder, settings))

@@ -84,6 +84,11 @@ class Settings:
     excluded_destinations: tuple[str, ...] = EXCLUDED_DESTINATIONS
     excluded_markets: tuple[str, ...] = EXCLUDED_MARKETS
 
+    @property
+    def last_whole_year(self) -> int:
+        """The latest year that has ended."""
+        return self.as_of_year - 1
+
     @property
     def all_years(self) -> Years:
         """The years that a rebuild loads."""

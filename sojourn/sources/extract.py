@@ -5,11 +5,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sojourn.operators import code_lists, decoding, series
+from sojourn.operators import code_lists, decoding, validation
 from sojourn.rules import DEFAULTS, Settings
-from sojourn.schemas import FACT_KEY
 from sojourn.sources.inputs import Inputs
 from sojourn.storage.scratch import materialize
 
@@ -35,19 +33,18 @@ class Extract:
     @cached_property
     def usable(self) -> DataFrame:
         """The decoded rows that hold a figure."""
-        rows = decoding.measured(self.decoded).where(F.col("value").isNotNull())
-        return rows.select(*FACT_KEY, "value")
+        return decoding.usable_figures(self.decoded)
 
     @cached_property
     def observed(self) -> DataFrame:
         """One row per series of the usable rows."""
-        return materialize(series.observed_series(self.usable))
+        return materialize(validation.observed_series(self.usable))
 
     @cached_property
     def valid(self) -> DataFrame:
         """The series that a load of the whole extract would keep."""
-        return series.valid_series(self.observed)
+        return validation.valid_series(self.observed)
 
     def rows_of(self, chosen: DataFrame) -> DataFrame:
         """The rows of the `chosen` observed series, with whatever columns those carry."""
-        return series.series_rows(chosen, self.usable)
+        return validation.series_rows(chosen, self.usable)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn import schemas
 from sojourn.storage.files import Location
+from sojourn.storage.table import Table
 from sojourn.storage.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
@@ -23,16 +24,24 @@ INPUT_SCHEMAS = {
 
 
 class Inputs:
-    """A folder that holds each input table as the file or folder `<name>.parquet`."""
+    """A folder that holds each input table as the file or folder `<name>.parquet`.
+
+    The three stored tables are read from the folder's own `warehouse` once it has them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
+        self.warehouse = Warehouse(self.folder / "warehouse")
 
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """An input table under its declared schema. A cache that does not exist yet is empty."""
+        table = _stored_tables(self.warehouse).get(name)
+        if table and (table.exists() or (name == "geo_cache" and not self.location(name).exists())):
+            return table.read()
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.location(name).path)
 
     def read_checked(self, name: str) -> DataFrame:
@@ -53,16 +62,27 @@ class Inputs:
         return payloads.repartition(cores, "payload_id")
 
     def seed(self, warehouse: Warehouse) -> Warehouse:
-        """Start a new warehouse from whichever stored tables lie among the inputs."""
-        for name, table in (
-            ("stored_facts", warehouse.facts),
-            ("stored_population", warehouse.population),
-            ("geo_cache", warehouse.geo_cache),
-        ):
-            if self.location(name).exists():
-                table.start_from(self.location(name))
+        """Start each table that `warehouse` does not have yet from the stored one, if any."""
+        maintained = _stored_tables(self.warehouse)
+        for name, table in _stored_tables(warehouse).items():
+            source = maintained[name] if maintained[name].exists() else self.location(name)
+            if source.exists() and not table.exists():
+                table.start_from(source)
         return warehouse
 
     def working_copy(self) -> Warehouse:
         """A temporary warehouse in which a job can change the stored tables without harm."""
         return self.seed(Warehouse.temporary(self.spark))
+
+
+def stored_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table of a folder of inputs."""
+    return Inputs(spark, folder).read("stored_facts")
+
+
+def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
+    return {
+        "stored_facts": warehouse.facts,
+        "stored_population": warehouse.population,
+        "geo_cache": warehouse.geo_cache,
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.months import is_complete, season_count
 from sojourn.functions.periods import is_yearly
-from sojourn.operators import labels, series
+from sojourn.operators import labels, series, validation
 from sojourn.rules import DEFAULTS, Settings
 from sojourn.schemas import OBSERVATION_COLUMNS, SERIES_KEY
 from sojourn.sources.extract import Extract
@@ -16,13 +16,13 @@ from sojourn.sources.extract import Extract
 def complete_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """The valid months, each with its season if all three months of that season are there."""
     extract = Extract(spark, folder)
-    rows = labels.with_seasons(extract.rows_of(series.continuous_series(extract.observed)))
+    rows = labels.with_seasons(extract.rows_of(validation.continuous_series(extract.observed)))
     return rows.select(*OBSERVATION_COLUMNS, "season")
 
 
 def season_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of complete `seasons` of each valid series that has any."""
-    continuous = series.continuous_series(series.series_table(Extract(spark, folder).usable))
+    continuous = validation.continuous_series(series.series_table(Extract(spark, folder).usable))
     counts = continuous.select(*SERIES_KEY, season_count(F.col("months")).alias("seasons"))
     return counts.where(F.col("seasons") > 0)
 
@@ -30,7 +30,7 @@ def season_counts(spark: SparkSession, folder: str) -> DataFrame:
 def complete_years(spark: SparkSession, folder: str) -> DataFrame:
     """The months of the series that have all four seasons."""
     extract = Extract(spark, folder)
-    complete = series.continuous_series(extract.observed).where(is_complete(F.col("months")))
+    complete = validation.continuous_series(extract.observed).where(is_complete(F.col("months")))
     return extract.rows_of(complete).select(*OBSERVATION_COLUMNS)
 
 
@@ -54,20 +54,20 @@ def city_tier(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -
 def full_year_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sum and the tier of each series that has twelve valid months."""
     tiered = labels.with_tiers(Extract(spark, folder, settings).valid, settings.tiers)
-    complete = series.with_full_years(tiered).where(F.col("full_year").isNotNull())
+    complete = validation.with_full_years(tiered).where(F.col("full_year").isNotNull())
     return complete.select(*SERIES_KEY, "city_category", F.col("full_year").alias("value"))
 
 
 def full_year_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that cover a whole year, annual or summed, with their date and season."""
     extract = Extract(spark, folder)
-    rows = extract.rows_of(series.with_full_years(extract.valid)).where(is_yearly())
+    rows = extract.rows_of(validation.with_full_years(extract.valid)).where(is_yearly())
     return labels.with_seasons(rows).select(*OBSERVATION_COLUMNS, "date", "season")
 
 
 def with_full_years(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The labelled observations together with their full-year rows: the facts but for geography."""
     extract = Extract(spark, folder, settings)
-    tiered = labels.with_tiers(series.with_full_years(extract.valid), settings.tiers)
+    tiered = labels.with_tiers(validation.with_full_years(extract.valid), settings.tiers)
     rows = labels.with_seasons(extract.rows_of(tiered))
     return rows.select(*OBSERVATION_COLUMNS, "date", "city_category", "season")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.operators import geography
 from sojourn.plans import loads, repairs
-from sojourn.plans.queries import tables_after
+from sojourn.plans.preview import tables_after
 from sojourn.sources.inputs import Inputs
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.functions import periods
 from sojourn.functions.measures import decimal_number
 from sojourn.functions.months import has_months
-from sojourn.operators import decoding, series
+from sojourn.operators import decoding, series, validation
 from sojourn.rules import FIGURE_LIMIT
 from sojourn.schemas import EXTRACT, OBSERVATION_COLUMNS
 from sojourn.sources.extract import Extract
@@ -71,15 +71,15 @@ def january_gate(spark: SparkSession, folder: str) -> DataFrame:
 def continuous_series(spark: SparkSession, folder: str) -> DataFrame:
     """The months of the series that run from January without a gap."""
     extract = Extract(spark, folder)
-    return extract.rows_of(series.continuous_series(extract.observed)).select(*OBSERVATION_COLUMNS)
+    return extract.rows_of(validation.continuous_series(extract.observed)).select(*OBSERVATION_COLUMNS)
 
 
 def monthly_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """The destinations that have a continuous series, and so need no annual figures."""
-    return series.monthly_destinations(series.series_table(Extract(spark, folder).usable))
+    return validation.monthly_destinations(series.series_table(Extract(spark, folder).usable))
 
 
 def annual_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """The annual figures of all other destinations."""
     extract = Extract(spark, folder)
-    return extract.rows_of(series.annual_fallback(extract.observed)).select(*OBSERVATION_COLUMNS)
+    return extract.rows_of(validation.annual_fallback(extract.observed)).select(*OBSERVATION_COLUMNS)

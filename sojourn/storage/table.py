@@ -80,6 +80,9 @@ class Table:
             return Version()
         return Version(**json.loads(self._version_file(number).read_text()))
 
+    def exists(self) -> bool:
+        return self.version().number > 0
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, or of the latest, unaffected by later writes."""
         return self._rows(self.version(version))
@@ -97,12 +100,17 @@ class Table:
             if name not in version.folders and name < f"{version.number + 1:08d}"
         ]
 
-    def start_from(self, dataset: Location) -> None:
-        """Begin a new table with the rows of an existing dataset, which is read but never changed.
+    def start_from(self, source: Table | Location) -> None:
+        """Begin a new table with the rows of another table or of a plain dataset.
 
-        Nothing is copied until a partition is written.
+        The source is read but never changed, and nothing is copied until a partition is written.
         """
-        self._publish(Version(1, {dataset.absolute(): []}))
+        if isinstance(source, Location):
+            folders = {source.absolute(): []}
+        else:
+            in_use = source.version().folders
+            folders = {source._locate(name).absolute(): gone for name, gone in in_use.items()}
+        self._publish(Version(1, folders))
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make `rows` the whole table."""
