@@ -7,8 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.figures import greatest_annual, repeated_periods
 from sojourn.functions import months
+from sojourn.functions.figures import greatest_annual, repeated_periods
 from sojourn.functions.periods import in_years, is_annual
 from sojourn.operators import series
 from sojourn.operators.code_lists import DESTINATION, MARKET
@@ -84,7 +84,8 @@ def annual_reconciliation(usable: DataFrame) -> DataFrame:
     """For each series of twelve months, how the source's annual figure compares with their sum."""
     table = series.series_table(usable, stated=greatest_annual())
     difference = F.col("stated") - F.col("monthly_sum")
-    state = F.when(difference.isNull(), "no_annual").when(difference == 0, "equal").otherwise("differs")
+    agreement = F.when(difference == 0, "equal").otherwise("differs")
+    state = F.when(difference.isNull(), "no_annual").otherwise(agreement)
     return table.where(months.is_complete(F.col("months"))).select(
         *SERIES_KEY,
         "monthly_sum",

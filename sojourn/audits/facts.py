@@ -63,17 +63,21 @@ def market_sum_audit(facts: DataFrame) -> DataFrame:
 
 
 def reporting_delay(facts: DataFrame) -> DataFrame:
-    """How many months each city is behind the most recent reporter, and how whole its history is."""
+    """How many months each city is behind the latest reporter, and how whole its history is."""
     city = ("destination", "definition")
     totals = series.total_market(facts)
     period = F.col("year") * 12 + F.col("month") - 1
-    periods = series.monthly_rows(series.monthly_series(totals)).select(*city, period.alias("period"))
+    periods = series.monthly_rows(series.monthly_series(totals)).withColumn("period", period)
     # Consecutive periods keep the same distance from their row numbers.
     stretch = F.col("period") - F.row_number().over(Window.partitionBy(*city).orderBy("period"))
     histories = (
         periods.withColumn("stretch", stretch)
         .groupBy(*city, "stretch")
-        .agg(F.min("period").alias("first"), F.max("period").alias("last"), F.count("*").alias("size"))
+        .agg(
+            F.min("period").alias("first"),
+            F.max("period").alias("last"),
+            F.count("*").alias("size"),
+        )
         .groupBy(*city)
         .agg(
             F.min("first").alias("first"),
@@ -95,7 +99,7 @@ def reporting_delay(facts: DataFrame) -> DataFrame:
 
 
 def ordered_definitions(facts: DataFrame) -> DataFrame:
-    """The bed-night definitions of all cities, numbered in one sorted list without a global sort."""
+    """The bed-night definitions of all cities, numbered as one sorted list."""
     pairs = distinct_definitions(facts).withColumn("rows", F.lit(1))
     numbered = running_totals(pairs, [], ["destination", "definition"], "rows")
     counts = numbered.groupBy("destination").agg(F.count("*").alias("definitions"))

@@ -20,7 +20,7 @@ def series_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The extract's unlisted codes, the rows they cost, and their likely spelling."""
     source = Extract(spark, folder)
-    return extract.unknown_codes(source.raw, source.codes)
+    return extract.unknown_codes(source.inputs.read("raw_observations"), source.codes)
 
 
 def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,8 +54,8 @@ def sum_of_months(figures: str, months: Iterable[int]) -> Column:
 
 def shared_sum(figures: str, other: str) -> Column:
     """The sum of the array `figures` over the months that the array `other` has too."""
-    terms = [f"if({other}[{slot}] IS NULL, 0, coalesce({figures}[{slot}], 0))" for slot in range(12)]
-    return F.expr(" + ".join(terms))
+    term = f"if({other}[{{slot}}] IS NULL, 0, coalesce({figures}[{{slot}}], 0))"
+    return F.expr(" + ".join(term.format(slot=month - 1) for month in MONTHS))
 
 
 def no_figures() -> Column:

@@ -17,17 +17,15 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.cast("double"))
 
 
-def monthly_figure(text: Column) -> Column:
+def monthly_figure(number: Column) -> Column:
     """A usable monthly figure, or null. It must be above zero before its fraction is cut off."""
-    number = text.cast("double")
-    usable = text.rlike(_DECIMAL) & (number > 0) & (number < FIGURE_LIMIT)
-    return F.when(usable, number.cast("long"))
+    return F.when((number > 0) & (number < FIGURE_LIMIT), number.cast("long"))
 
 
 def whole_figure(text: Column) -> Column:
     """A usable annual or population figure, or null. It must be an integer, of either sign."""
-    number = text.cast("double")
-    return F.when(text.rlike(_INTEGER) & (F.abs(number) < FIGURE_LIMIT), number.cast("long"))
+    number = F.when(text.rlike(_INTEGER), text.cast("double"))
+    return F.when(F.abs(number) < FIGURE_LIMIT, number.cast("long"))
 
 
 def ratio(part: Column, whole: Column) -> Column:
@@ -45,7 +43,8 @@ def array_median(numbers: Column) -> Column:
 
     def middle(ranked: Column) -> Column:
         size = F.size(ranked)
-        return F.get(ranked, F.shiftright(size - 1, 1)) / 2 + F.get(ranked, F.shiftright(size, 1)) / 2
+        lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
+        return F.get(ranked, lower) / 2 + F.get(ranked, upper) / 2
 
     # Passing the sorted array through `transform` has it sorted once instead of at each mention.
     return F.transform(F.array(F.sort_array(F.array_compact(numbers))), middle)[0]

@@ -37,23 +37,12 @@ def monthly_forecast(facts: DataFrame, year: int) -> DataFrame:
     years = materialize(positive_series(total_market(facts).where(F.col("year") <= year)))
     history = years.where(F.col("year") < year)
     common = materialize(_common_changes(history))
-
-    later = Window.partitionBy("month").orderBy("year").rowsBetween(1, Window.unboundedFollowing)
-    shifts = common.select("year", "month", F.zeroifnull(F.sum("change").over(later)).alias("shift"))
     ordinary = common.where(F.abs("change") < ORDINARY_CHANGE)
     drift = F.zeroifnull(ordinary.agg(F.median("change")).scalar())
 
-    complete = (F.col("year") == year - 1) & sum_of_months("figures", MONTHS).isNotNull()
-    bases = history.where(complete).select(*CITY, F.col("figures").alias("base"))
-    rows = attach(monthly_rows(history.join(bases, list(CITY))), shifts, ["year", "month"], "inner")
-    year_ago = F.col("base")[F.col("slot")]
-    # How each figure, restated for the conditions of the base year, departs from the base year's.
-    departure = F.log(F.col("value") / year_ago) + F.col("shift")
-    offset = F.median(departure).over(Window.partitionBy(*CITY, "year"))
     recent_offset = F.avg(F.when(F.col("year") >= year - RECENT_YEARS, F.col("offset")))
-    months = (
-        rows.repartition(*CITY)
-        .select(*CITY, "year", "month", year_ago.alias("year_ago"), departure.alias("departure"), offset.alias("offset"))
+    corrections = (
+        _departures(history, common, year - 1)
         .groupBy(*CITY, "month", "year_ago")
         .agg(
             F.median(F.col("departure") - F.col("offset")).alias("shape"),
@@ -61,7 +50,7 @@ def monthly_forecast(facts: DataFrame, year: int) -> DataFrame:
         )
     )
     actuals = years.where(F.col("year") == year).select(*CITY, "figures")
-    return months.join(actuals, list(CITY), "left").select(
+    return corrections.join(actuals, list(CITY), "left").select(
         *CITY,
         "month",
         F.col("figures")[F.col("month") - 1].alias("actual"),
@@ -79,7 +68,9 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def full_year_nowcast(facts: DataFrame, year: int, rule: TierRule, known_months: int = 4) -> DataFrame:
+def full_year_nowcast(
+    facts: DataFrame, year: int, rule: TierRule, known_months: int = 4
+) -> DataFrame:
     """The total and tier `predicted` for `year` from the `known` sum of its first months.
 
     The rest of the year is a multiple of those months: the multiple of a typical year, times what
@@ -115,7 +106,7 @@ def full_year_nowcast(facts: DataFrame, year: int, rule: TierRule, known_months:
 
 
 def nowcast_errors(nowcasts: DataFrame, rule: TierRule, known_months: int = 4) -> DataFrame:
-    """The median relative error beside that of scaling up pro rata, and the share of right tiers."""
+    """The median relative error beside that of scaling up, and the share of right tiers."""
     actual = F.col("actual")
     right_tier = F.col("predicted_category") == tier_of(actual, rule)
     return nowcasts.where(actual.isNotNull()).agg(
@@ -133,5 +124,24 @@ def _common_changes(history: DataFrame) -> DataFrame:
     return rows.groupBy("year", "month").agg(pooled_median(change).alias("change"))
 
 
+def _departures(history: DataFrame, common: DataFrame, base_year: int) -> DataFrame:
+    """How each figure differs from the same month of a complete `base_year`, as a logarithm.
+
+    The common changes since the figure's own year are left out of its `departure`. `offset` is the
+    median departure of that year.
+    """
+    later = Window.partitionBy("month").orderBy("year").rowsBetween(1, Window.unboundedFollowing)
+    shifts = common.withColumn("shift", F.zeroifnull(F.sum("change").over(later)))
+    complete = (F.col("year") == base_year) & sum_of_months("figures", MONTHS).isNotNull()
+    bases = history.where(complete).select(*CITY, F.col("figures").alias("base"))
+    return (
+        attach(monthly_rows(history.join(bases, list(CITY))), shifts, ["year", "month"], "inner")
+        .withColumn("year_ago", F.col("base")[F.col("slot")])
+        .withColumn("departure", F.log(F.col("value") / F.col("year_ago")) + F.col("shift"))
+        .repartition(*CITY)
+        .withColumn("offset", F.median("departure").over(Window.partitionBy(*CITY, "year")))
+    )
+
+
 def _clamped(number: Column, limit: float) -> Column:
     return F.least(F.greatest(number, F.lit(-limit)), F.lit(limit))

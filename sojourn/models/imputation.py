@@ -35,7 +35,8 @@ def gap_imputation(usable: DataFrame) -> DataFrame:
     table = materialize(
         table.select(*SERIES_KEY, "months", "logs", implied.alias("implied"), "series_mean")
     )
-    broken = _with_patterns(table.where(first_gap(mask).isNotNull()), table.where(is_complete(mask)))
+    complete = table.where(is_complete(mask))
+    broken = _with_patterns(table.where(first_gap(mask).isNotNull()), complete)
     level = array_median(F.zip_with("logs", "pattern", lambda log, share: log - share))
     return (
         monthly_rows(broken.withColumn("level", level), "pattern")

@@ -29,7 +29,7 @@ def nowcast_years(run: Run) -> DataFrame:
 
 def impute_gaps(run: Run) -> DataFrame:
     """Estimate the gaps in the flat extract, and report the error against implied values."""
-    usable = decoding.usable_figures(decoding.decode(run.inputs.read("raw_observations"), load_codes(run)))
+    usable = decoding.usable_figures(decoding.decode(run.inputs.extract(), load_codes(run)))
     estimates = run.warehouse.publish("gap_imputation", imputation.gap_imputation(usable))
     run.report("imputation_errors", imputation.imputation_errors(estimates))
     return estimates.drop("series_mean")

@@ -42,7 +42,8 @@ def seasonal_profiles(facts: DataFrame) -> DataFrame:
 def similar_cities(facts: DataFrame, peers: int = 5, reach: float = SEARCH_REACH) -> DataFrame:
     """For each city, the `peers` with the nearest profiles. A `reach` of 1 makes them exact."""
     points = materialize(seasonal_profiles(facts).select("destination", "profile"))
-    found = nearest_neighbours(points.toDF("name", "vector"), Search(peers, len(MONTHS), reach=reach))
+    search = Search(peers, len(MONTHS), reach=reach)
+    found = nearest_neighbours(points.toDF("name", "vector"), search)
     return found.toDF("destination", "position", "peer", "distance")
 
 
@@ -53,11 +54,13 @@ def seasonal_clusters(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     totals = F.array(*[sum_of_months("figures", months) for months in SEASONS.values()])
     peak = F.array_position(totals, F.array_max(totals)) - 1
-    profiles = materialize(seasonal_profiles(facts).select("destination", "profile", peak.alias("peak")))
+    profiles = materialize(seasonal_profiles(facts).withColumn("peak", peak).drop("figures"))
 
     cluster, centres = _k_means(profiles, F.col("peak"), len(SEASONS))
     members = profiles.withColumn("cluster", cluster)
-    distances = [F.when(F.col("cluster") == number, _distance(mean)) for number, mean in centres.items()]
+    distances = [
+        F.when(F.col("cluster") == number, _distance(mean)) for number, mean in centres.items()
+    ]
     cities = members.select(
         "destination",
         F.lit(list(SEASONS))[F.col("peak")].alias("peak_season"),

@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = materialize(_local_stars(links, seed))
         priority = F.struct(F.xxhash64("root", F.lit(seed)), "root")
         leaders = stars.groupBy("node").agg(F.min_by("root", priority).alias("component"))
-        members = leaders if members is None else materialize(_follow(members, "component", leaders))
+        members = materialize(_follow(members, "component", leaders)) if seed else leaders
         merged = _follow(_follow(stars, "node", leaders), "root", leaders)
         apart = merged.where(F.col("node") != F.col("root"))
         links = materialize(apart.select("node", F.col("root").alias("other")).distinct())
@@ -73,7 +73,8 @@ def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
         while (root[root] != root).any():
             root = root[root]
     yield pd.DataFrame({"node": nodes, "root": nodes[root]})

@@ -24,9 +24,7 @@ KEY_FAULTS = {
 
 def typed_periods(extract: DataFrame) -> DataFrame:
     """Turn `year` and `month` into integers, or into null where they cannot be read."""
-    return extract.withColumns(
-        {"year": typed_year(F.col("year")), "month": typed_month(F.col("month"))}
-    )
+    return _parsed(extract, year=typed_year(F.col("year")), month=typed_month(F.col("month")))
 
 
 def decode_labels(extract: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
@@ -48,7 +46,7 @@ def screen_observations(extract: DataFrame, codes: DataFrame) -> DataFrame:
     `source` text. A figure that is merely not published yet has neither a value nor a reason.
     """
     sourced = extract.withColumn("source", F.struct(*EXTRACT.names))
-    rows = typed_periods(decode_labels(sourced, codes, "left")).withColumn("value", _figure())
+    rows = measured(typed_periods(decode_labels(sourced, codes, "left")))
     return rows.withColumn("reason", _reason()).select(
         *FACT_KEY,
         "value",
@@ -75,7 +73,9 @@ def quarantined(rejected: DataFrame) -> DataFrame:
 
 def measured(decoded: DataFrame) -> DataFrame:
     """Turn the text in `value` into a usable figure, or into null."""
-    return decoded.withColumn("value", _figure())
+    text = F.col("value")
+    figure = F.when(is_annual(), whole_figure(text)).otherwise(monthly_figure(F.col("number")))
+    return _parsed(decoded, number=decimal_number(text)).withColumn("value", figure).drop("number")
 
 
 def usable_figures(decoded: DataFrame) -> DataFrame:
@@ -83,9 +83,14 @@ def usable_figures(decoded: DataFrame) -> DataFrame:
     return measured(decoded).where(F.col("value").isNotNull()).select(*FACT_KEY, "value")
 
 
-def _figure() -> Column:
-    text = F.col("value")
-    return F.when(is_annual(), whole_figure(text)).otherwise(monthly_figure(text))
+def _parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like `withColumns`, for costly expressions.
+
+    Spark copies a column's expression into every filter on it, but not out of a generator.
+    """
+    fields = F.struct(*[column.alias(name) for name, column in columns.items()])
+    generated = rows.withColumn("parsed", F.explode(F.array(fields)))
+    return generated.withColumns({name: F.col("parsed")[name] for name in columns}).drop("parsed")
 
 
 def _reason() -> Column:

@@ -12,24 +12,38 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     """Join `rows` to a `lookup` that has one row per key, however many rows share a key.
 
     There is no broadcast hint: Spark broadcasts a lookup that is small enough, and otherwise
-    splits hot keys over several tasks. It splits them only if it shuffles both sides itself, which
-    it would not do for a lookup that was just grouped by the same key. Restating the key hides
-    that grouping from it.
+    splits hot keys over several tasks.
     """
-    key = F.col(on[0])
-    return rows.join(lookup.withColumn(on[0], F.when(key.isNotNull(), key)), list(on), how)
+    return rows.join(forget_partitioning(lookup, on[0]), list(on), how)
+
+
+def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, with `key` restated so that Spark no longer knows how they are partitioned.
+
+    Spark splits the hot keys of a join only if the join has its shuffles to itself. It would
+    rather share them with a grouping by the same key, just before or after the join.
+    """
+    return rows.withColumn(key, F.greatest(key, key))
 
 
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Column | str, *columns: str, **aggregates: Column
 ) -> DataFrame:
-    """One row per key, with `columns` from the row that is last by `order`, and any `aggregates`."""
+    """One row per key, with `columns` from its last row by `order`, and any `aggregates`."""
     return rows.groupBy(*key).agg(
         *[F.max_by(name, order).alias(name) for name in columns],
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
 
 
+def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `key_hash`, to put before `key` in groupings that Spark does by sorting.
+
+    It leaves the groups as they are, and settles most comparisons without a look at the texts.
+    """
+    return rows.withColumn("key_hash", F.xxhash64(*key))
+
+
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of `columns` is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

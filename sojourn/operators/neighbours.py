@@ -65,7 +65,7 @@ def nearest_neighbours(points: DataFrame, search: Search) -> DataFrame:
 
 
 def _surplus_copies(points: DataFrame, contenders: DataFrame, k: int) -> DataFrame:
-    """Beyond the first k + 1 names at one spot, a name is nobody's neighbour and needs no search."""
+    """The neighbours of names beyond the first k + 1 at one spot, which need no search."""
     spots = contenders.groupBy("vector").agg(F.sort_array(F.collect_list("name")).alias("first"))
     crowded = attach(points, spots.where(F.size("first") > k), ["vector"], "inner")
     return crowded.where(F.col("name") > F.get("first", k)).select(
@@ -74,7 +74,7 @@ def _surplus_copies(points: DataFrame, contenders: DataFrame, k: int) -> DataFra
 
 
 def _cut_into_cells(points: DataFrame, search: Search) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with their `cell`, and for each level the `axis` and `cuts` of the cells it cuts."""
+    """The points with their `cell`, and per level the `axis` and `cuts` of the cells it cuts."""
     cells = materialize(points.withColumn("cell", F.lit(_ROOT).cast("long")))
     quartiles = [
         F.percentile_approx(F.col("vector")[axis], [0.25, 0.5, 0.75], 200)
@@ -96,8 +96,8 @@ def _cut_into_cells(points: DataFrame, search: Search) -> tuple[DataFrame, list[
             return cells, levels
         widths = F.transform("quartiles", lambda cuts: cuts[2] - cuts[0])
         widest = (F.array_position(widths, F.array_max(widths)) - 1).cast("int")
-        cuts = overfull.select("cell", widest.alias("axis"), F.get("quartiles", widest).alias("cuts"))
-        levels.append(materialize(cuts))
+        cuts = overfull.withColumns({"axis": widest, "cuts": F.get("quartiles", widest)})
+        levels.append(materialize(cuts.select("cell", "axis", "cuts")))
         deeper = F.when(F.col("cuts").isNull(), F.col("cell")).otherwise(
             F.col("cell") * _FANOUT + child
         )

@@ -25,7 +25,9 @@ _AXES = range(3)
 _STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
 
 
-def with_proximity_groups(points: DataFrame, radius: float, witnesses: int = WITNESSES) -> DataFrame:
+def with_proximity_groups(
+    points: DataFrame, radius: float, witnesses: int = WITNESSES
+) -> DataFrame:
     """Add a `component` to points with a three-dimensional `vector`.
 
     Points share it exactly if steps of at most `radius` lead from one to the other.
@@ -115,4 +117,7 @@ def _witnesses_link(radius: float) -> Column:
     def is_near(point: Column, other: Column) -> Column:
         return sum(F.pow(point[axis] - other[axis], 2) for axis in _AXES) <= radius**2
 
-    return F.exists("points", lambda point: F.exists("other_points", lambda other: is_near(point, other)))
+    def has_partner(point: Column) -> Column:
+        return F.exists("other_points", lambda other: is_near(point, other))
+
+    return F.exists("points", has_partner)

@@ -48,7 +48,8 @@ def without_usable_bodies(responses: DataFrame) -> DataFrame:
 def _with_status(payloads: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
     body = F.col("body")
     refused = reduce(or_, [body.contains(text) for text in TOKEN_ERRORS])
-    status = F.when(F.col("records").isNotNull(), OK).when(refused, TOKEN_ERROR).otherwise(MALFORMED)
+    failure = F.when(refused, TOKEN_ERROR).otherwise(MALFORMED)
+    status = F.when(F.col("records").isNotNull(), OK).otherwise(failure)
     return payloads.withColumn("records", read(F.when(~refused, body))).withColumn("status", status)
 
 

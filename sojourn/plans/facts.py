@@ -8,7 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators import code_lists, decoding, geography, manifest, merge, responses, validation
+from sojourn.operators import (
+    code_lists,
+    decoding,
+    geography,
+    manifest,
+    merge,
+    responses,
+    validation,
+)
 from sojourn.operators.labels import with_seasons, with_tiers
 from sojourn.operators.quarantine import set_aside
 from sojourn.plans.run import Run

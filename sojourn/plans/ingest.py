@@ -32,7 +32,8 @@ def screen_payloads(run: Run) -> DataFrame:
     screened = responses.screen_responses(run.inputs.payloads())
     screened = run.keep("responses", responses.without_usable_bodies(screened))
     run.quarantine("responses", responses.unusable_responses(screened))
-    status = responses.mark_current(screened).select("payload_id", "status", "records", "is_current")
+    marked = responses.mark_current(screened)
+    status = marked.select("payload_id", "status", "records", "is_current")
     return run.warehouse.publish("payload_status", status)
 
 
@@ -72,7 +73,7 @@ def publish_scopes(run: Run) -> DataFrame:
 
 def decode_extract(run: Run) -> DataFrame:
     """The flat extract with labels, typed periods and dates. Unreadable keys are quarantined."""
-    extract, codes = run.inputs.read("raw_observations"), facts.load_codes(run)
+    extract, codes = run.inputs.extract(), facts.load_codes(run)
     rejects = decoding.rejected_rows(decoding.screen_observations(extract, codes))
     undecodable = rejects.where(F.col("reason").isin(*decoding.KEY_FAULTS.values()))
     run.quarantine("observations", decoding.quarantined(undecodable))
@@ -82,13 +83,13 @@ def decode_extract(run: Run) -> DataFrame:
 
 def validate_extract(run: Run) -> DataFrame:
     """The rows of the flat extract that pass the continuity rules or serve as annual fallback."""
-    extract = run.inputs.read("raw_observations")
+    extract = run.inputs.extract()
     rows = validation.series_rows(*facts.validate(run, extract, facts.load_codes(run)))
     return run.warehouse.publish("valid_observations", rows.select(*FACT_KEY, "value", "date"))
 
 
 def quarantine_extract(run: Run) -> DataFrame:
     """The rows of the flat extract that cannot be used, as they were written, with the reason."""
-    extract = run.inputs.read("raw_observations")
+    extract = run.inputs.extract()
     rejects = decoding.rejected_rows(decoding.screen_observations(extract, facts.load_codes(run)))
     return run.warehouse.publish("quarantine/extract_rows", rejects)

@@ -54,7 +54,7 @@ def rebuild_facts(run: Run) -> None:
 
 def rebuild_facts_from_extract(run: Run) -> None:
     """Replace the fact table from a flat extract of an earlier download, without parsing."""
-    extract = run.inputs.read("raw_observations")
+    extract = run.inputs.extract()
     facts.replace_with_batch(run, facts.build_batch(run, extract, facts.load_codes(run)))
 
 
@@ -81,7 +81,7 @@ def refresh_geo_cache(run: Run) -> DataFrame:
 
     Returns the new cache with each row's `outcome`: resolved, unresolved or kept.
     """
-    valid, _ = facts.validate(run, run.inputs.read("raw_observations"), facts.load_codes(run))
+    valid, _ = facts.validate(run, run.inputs.extract(), facts.load_codes(run))
     lookups = facts.look_up_misses(run, valid)
     outcome = F.when(F.col("country").isNull(), "unresolved").otherwise("resolved")
     misses = run.report("geo_misses", lookups.select("destination", outcome.alias("outcome")))
@@ -96,8 +96,8 @@ def correct_cities(run: Run) -> DataFrame:
     Returns the facts that the correction reached, with the `action` taken: updated or inserted.
     """
     codes = facts.load_codes(run)
-    wishes = run.inputs.read("correction_requests").distinct()
-    wishes = attach(wishes, code_lists.labels_of(codes, code_lists.DESTINATION), ["destination_code"])
+    cities = code_lists.labels_of(codes, code_lists.DESTINATION)
+    wishes = attach(run.inputs.read("correction_requests").distinct(), cities, ["destination_code"])
     wishes = wishes.withColumn("definition", F.lit(OBSERVATIONS))
     requests = wishes.where(F.col("destination").isNotNull()).select(*REQUEST_KEY)
 
@@ -157,6 +157,6 @@ def _idle_corrections(wishes: DataFrame, parsed: DataFrame, extract: DataFrame)
 def _merge_actions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Each key of `batch`, with the `action` that merging it into `stored` takes."""
     keys = batch.select(*FACT_KEY)
-    known = attach(stored.select(*FACT_KEY), keys, FACT_KEY, "left_semi").distinct()
+    known = stored.select(*FACT_KEY).distinct().join(keys, list(FACT_KEY), "left_semi")
     actions = keys.join(known.withColumn("action", F.lit("updated")), list(FACT_KEY), "left")
     return actions.fillna({"action": "inserted"})

@@ -104,12 +104,12 @@ def outdated_labels(facts: DataFrame, population: DataFrame, entries: DataFrame)
         )
         .join(codes.select(F.col("new_label").alias("label")).distinct(), "label", "left_anti")
         .join(last_bearers, "label", "left")
-        .select(F.col("label").alias("old_label"), "code", "new_label", "fact_rows", "population_rows")
+        .selectExpr("label AS old_label", "code", "new_label", "fact_rows", "population_rows")
     )
 
 
 def renamed(rows: DataFrame, successors: DataFrame) -> DataFrame:
-    """`rows` under their destination's `new_label`, if it has one; `old_label` is the stored one."""
+    """`rows` under their destination's `new_label`, if any, with the stored one as `old_label`."""
     return attach(rows, successors, ["destination"]).withColumns(
         {"old_label": F.col("destination"), "destination": F.coalesce("new_label", "destination")}
     )
@@ -117,10 +117,11 @@ def renamed(rows: DataFrame, successors: DataFrame) -> DataFrame:
 
 def colliding_keys(rows: DataFrame, successors: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that rows of several `labels` share once they are renamed."""
-    targets = successors.select(F.col("new_label").alias("destination")).distinct()
+    targets = successors.select(F.col("new_label").alias("destination"), "new_label").distinct()
+    involved = attach(rows, successors.union(targets), ["destination"], "inner")
+    rest = [name for name in key if name != "destination"]
     return (
-        attach(renamed(rows, successors), targets, ["destination"], "left_semi")
-        .groupBy(*key)
-        .agg(F.count_distinct("old_label").alias("labels"), F.count("*").alias("copies"))
+        involved.groupBy(F.col("new_label").alias("destination"), *rest)
+        .agg(F.count_distinct("destination").alias("labels"), F.count("*").alias("copies"))
         .where(F.col("labels") > 1)
     )

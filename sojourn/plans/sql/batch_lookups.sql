@@ -2,7 +2,8 @@
 SELECT destination,
        CASE WHEN gazetteer.query IS NOT NULL THEN string_split(coalesce(display_name, ''), ', ')[-1] END
            AS country,
-       nullif(latitude, 'NaN') AS latitude, nullif(longitude, 'NaN') AS longitude
+       if(isnan(latitude), NULL, latitude) AS latitude,
+       if(isnan(longitude), NULL, longitude) AS longitude
 FROM (SELECT DISTINCT destination FROM batch)
 LEFT JOIN place_aliases USING (destination)
 LEFT JOIN gazetteer ON gazetteer.query = coalesce(place_aliases.query, destination)

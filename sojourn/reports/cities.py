@@ -85,7 +85,7 @@ def seasonality(facts: DataFrame) -> DataFrame:
     peak, low, total = F.array_max("figures"), F.array_min("figures"), F.col("monthly_sum")
     # The step between two neighbours in sorted order is part of the difference of every pair
     # that has one figure on each side of it.
-    steps = [f"{below * (12 - below)}D * (ranked[{below}] - ranked[{below - 1}])" for below in range(1, 12)]
+    steps = [f"{n * (12 - n)}D * (ranked[{n}] - ranked[{n - 1}])" for n in range(1, 12)]
     return (
         series.monthly_series(facts)
         .where(is_complete(F.col("months")) & (low >= 0) & (total > 0))

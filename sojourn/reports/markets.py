@@ -45,7 +45,7 @@ def top_markets(facts: DataFrame, places: int = 10) -> DataFrame:
 
 
 def market_concentration(facts: DataFrame, core_share: Fraction = CORE_SHARE) -> DataFrame:
-    """How much each city depends on few markets, and how many make up `core_share` of its guests."""
+    """How much each city depends on few markets, and how many bring `core_share` of its guests."""
     ties = (
         _origin_values(facts)
         .groupBy(*CITY_YEAR_KEY, "value")
@@ -67,14 +67,15 @@ def market_concentration(facts: DataFrame, core_share: Fraction = CORE_SHARE) ->
 
 
 def market_growth(facts: DataFrame) -> DataFrame:
-    """Each market's growth month by month, over the cities that reported the month in both years."""
+    """Each market's growth per month, over the cities that reported that month in both years."""
     # One shuffle serves both windows; a city's market has a row per definition and year.
     table = series.monthly_series(facts).repartition("destination", "market")
     paired = series.with_earlier_year(table).withColumns(
         {"indicator": indicator(), "paired": F.col("months").bitwiseAND(F.col("earlier_months"))}
     )
     # Counting a city only under its first definition spares a shuffle of every monthly figure.
-    definitions = Window.partitionBy("destination", "market", "indicator", "year").orderBy("definition")
+    city_year = Window.partitionBy("destination", "market", "indicator", "year")
+    definitions = city_year.orderBy("definition")
     counted = F.bit_or("paired").over(definitions.rowsBetween(Window.unboundedPreceding, -1))
     year_ago = F.col("earlier")[F.col("slot")]
     return (

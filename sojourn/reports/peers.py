@@ -21,7 +21,8 @@ ALL = "All"
 def tier_benchmark(facts: DataFrame, rule: TierRule) -> DataFrame:
     """Each city's growth on like-for-like months, beside the overall and median one of its tier."""
     tier = ("year", "city_category", "indicator")
-    years = series.with_earlier_year(series.monthly_series(facts.where(F.col("market") == rule.market)))
+    totals = facts.where(F.col("market") == rule.market)
+    years = series.with_earlier_year(series.monthly_series(totals))
     cities = materialize(
         years.select(
             *CITY_YEAR_KEY,
@@ -33,11 +34,11 @@ def tier_benchmark(facts: DataFrame, rule: TierRule) -> DataFrame:
         .where(F.col("previous_value") > 0)
         .withColumn("growth", growth(F.col("value"), F.col("previous_value")))
     )
-    totals = cities.groupBy(*tier).agg(
+    sums = cities.groupBy(*tier).agg(
         F.count("*").alias("peers"),
         growth(F.sum("value"), F.sum("previous_value")).alias("tier_growth"),
     )
-    tiers = totals.join(exact_medians(cities, tier, "growth"), list(tier))
+    tiers = sums.join(exact_medians(cities, tier, "growth"), list(tier))
     return (
         attach(cities, tiers, tier, "inner")
         .select(*cities.columns, "peers", "tier_growth", F.col("median").alias("tier_median"))

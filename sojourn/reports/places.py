@@ -54,7 +54,9 @@ def city_regions(cache: DataFrame, facts: DataFrame, year: int, link_km: float =
 
 def destination_lineage(entries: DataFrame) -> DataFrame:
     """Each city code's `lineage`: all codes that a chain of shared labels ties it to."""
-    bearings = materialize(entries.groupBy("code", "label").agg(F.max("position").alias("position")))
+    bearings = materialize(
+        entries.groupBy("code", "label").agg(F.max("position").alias("position"))
+    )
     # Tying every bearer of a label to one of them connects them all without listing their pairs.
     anchors = bearings.groupBy("label").agg(F.min("code").alias("other"))
     links = attach(bearings, anchors, ["label"], "inner").where(F.col("code") != F.col("other"))

@@ -18,7 +18,7 @@ class Extract:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.inputs = Inputs(spark, folder)
         self.settings = settings
-        self.raw = self.inputs.read("raw_observations")
+        self.raw = self.inputs.extract()
 
     @cached_property
     def codes(self) -> DataFrame:

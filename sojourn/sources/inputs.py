@@ -22,6 +22,9 @@ INPUT_SCHEMAS = {
     "geo_cache": schemas.GEO_CACHE,
 }
 
+# Spark does not cut files into splits smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 class Inputs:
     """A folder that holds each input table as the file or folder `<name>.parquet`.
@@ -50,16 +53,22 @@ class Inputs:
         return self.read(name)
 
     def payloads(self) -> DataFrame:
-        """The landed responses, spread over all cores.
+        """The landed responses, spread over all cores for parsing."""
+        return self._spread("payloads", "payload_id")
+
+    def extract(self) -> DataFrame:
+        """The flat extract, spread over all cores for decoding, with each series kept together."""
+        return self._spread("raw_observations", "destination_code", "market_code", "year")
+
+    def _spread(self, name: str, *key: str) -> DataFrame:
+        """Shuffle a table only if it is too small to give half of the cores a split.
 
-        XML compresses so well that a file too small to be split still holds much parsing. Input
-        that already has a split for every core is not shuffled.
+        Text compresses so well that such a table can still hold a lot of parsing.
         """
-        payloads = self.read("payloads")
         cores = self.spark.sparkContext.defaultParallelism
-        if payloads.rdd.getNumPartitions() >= cores:
-            return payloads
-        return payloads.repartition(cores, "payload_id")
+        if self.location(name).size() >= cores / 2 * SMALLEST_SPLIT_BYTES:
+            return self.read(name)
+        return self.read(name).repartition(cores, *key)
 
     def seed(self, warehouse: Warehouse) -> Warehouse:
         """Start each table that `warehouse` does not have yet from the stored one, if any."""

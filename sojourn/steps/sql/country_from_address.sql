@@ -1,3 +1,4 @@
 SELECT query, string_split(coalesce(display_name, ''), ', ')[-1] AS country,
-       nullif(latitude, 'NaN') AS latitude, nullif(longitude, 'NaN') AS longitude
+       if(isnan(latitude), NULL, latitude) AS latitude,
+       if(isnan(longitude), NULL, longitude) AS longitude
 FROM gazetteer

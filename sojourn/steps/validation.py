@@ -71,7 +71,8 @@ def january_gate(spark: SparkSession, folder: str) -> DataFrame:
 def continuous_series(spark: SparkSession, folder: str) -> DataFrame:
     """The months of the series that run from January without a gap."""
     extract = Extract(spark, folder)
-    return extract.rows_of(validation.continuous_series(extract.observed)).select(*OBSERVATION_COLUMNS)
+    continuous = validation.continuous_series(extract.observed)
+    return extract.rows_of(continuous).select(*OBSERVATION_COLUMNS)
 
 
 def monthly_destinations(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,4 +83,5 @@ def monthly_destinations(spark: SparkSession, folder: str) -> DataFrame:
 def annual_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """The annual figures of all other destinations."""
     extract = Extract(spark, folder)
-    return extract.rows_of(validation.annual_fallback(extract.observed)).select(*OBSERVATION_COLUMNS)
+    estimated = validation.annual_fallback(extract.observed)
+    return extract.rows_of(estimated).select(*OBSERVATION_COLUMNS)

@@ -40,6 +40,10 @@ class Location:
         listing = self._file_system.listStatus(self._hadoop_path)
         return sorted(status.getPath().getName() for status in listing)
 
+    def size(self) -> int:
+        """The number of bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def signature(self) -> str:
         """A text that changes when files are added to, taken from or replaced at this path."""
         if not self.exists():
@@ -81,6 +85,7 @@ class Location:
     def remove(self) -> None:
         """Delete a file or folder. Only for one that the running job has made itself."""
         self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it deleted when the application ends."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -73,15 +74,13 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """A version by its number, or the latest. Version 0 is the table before any write."""
-        if number is None:
-            names = [name for name in (self.root / "versions").names() if name.endswith(".json")]
-            number = int(names[-1].removesuffix(".json")) if names else 0
+        number = self._latest_number() if number is None else number
         if not number:
             return Version()
         return Version(**json.loads(self._version_file(number).read_text()))
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._version_file(1).exists()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, or of the latest, unaffected by later writes."""
@@ -164,7 +163,8 @@ class Table:
         for folder, earlier in version.folders.items():
             replaced = sorted({*earlier, *partitions})
             gone = {f"{self.partition}={value}" for value in replaced}
-            if any(name[0] not in "._" and name not in gone for name in self._locate(folder).names()):
+            held = {name for name in self._locate(folder).names() if name[0] not in "._"}
+            if held - gone:
                 kept[folder] = replaced
         return kept
 
@@ -195,5 +195,14 @@ class Table:
     def _publish(self, version: Version) -> None:
         self._version_file(version.number).publish_text(json.dumps(asdict(version), indent=2))
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a search finds the last without listing them."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        doubtful = range(beyond // 2 + 1, beyond)
+        present = bisect_left(doubtful, True, key=lambda n: not self._version_file(n).exists())
+        return beyond // 2 + present
+
     def _version_file(self, number: int) -> Location:
         return self.root / "versions" / f"{number:08d}.json"

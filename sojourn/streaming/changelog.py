@@ -16,10 +16,12 @@ from sojourn.schemas import LONG, extended
 from sojourn.storage.table import Delivery, Table
 from sojourn.storage.warehouse import Warehouse
 
+DELIVERIES_PER_COMPACTION = 100
+
 
 @dataclass(frozen=True)
 class Changelog:
-    """Every published state of every `key`, each with the number of its `delivery`."""
+    """The published states of every `key`, each with the number of its `delivery`."""
 
     table: Table
     key: tuple[str, ...]
@@ -31,9 +33,17 @@ class Changelog:
         return cls(warehouse.table(name, extended(schema, delivery=LONG)), key)
 
     def publish(self, changed: DataFrame, delivery: Delivery) -> None:
-        self.table.append(changed.withColumn("delivery", F.lit(delivery.number).cast("long")), delivery)
+        """Append the `changed` states. Now and then, drop those that later ones have overtaken."""
+        entries = changed.withColumn("delivery", F.lit(delivery.number).cast("long"))
+        if (delivery.number + 1) % DELIVERIES_PER_COMPACTION:
+            self.table.append(entries, delivery)
+        else:
+            self.table.replace(self._latest(self.table.read().unionByName(entries)), delivery)
 
     def current(self) -> DataFrame:
         """The latest state of each key."""
-        state = [name for name in self.table.schema.names if name not in (*self.key, "delivery")]
-        return last_per_key(self.table.read(), self.key, "delivery", *state)
+        return self._latest(self.table.read()).drop("delivery")
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        state = [name for name in entries.columns if name not in self.key]
+        return last_per_key(entries, self.key, "delivery", *state)

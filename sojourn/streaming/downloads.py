@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sojourn.operators.keyed import attach
+from sojourn.operators.keyed import attach, forget_partitioning
 from sojourn.operators.merge import merge_into
 from sojourn.operators.responses import MALFORMED, TOKEN_ERROR, is_ok, screen_responses
 from sojourn.schemas import LONG, PAYLOADS, SLICE_KEY, TEXT, TIMESTAMP, extended, schema_of
@@ -81,12 +81,13 @@ def match_retries(feed: Feed, warehouse: Warehouse, seconds: int = RETRY_SECONDS
             return
         recent = attempts.read().where(F.col("micros").between(first - limit, last + limit))
         related = attach(recent, landed.select(*SLICE_KEY).distinct(), SLICE_KEY, "left_semi")
+        related = forget_partitioning(related, "destination_code")
         paired = with_retries(related, seconds).where(F.col("micros") <= last)
         batch = paired.withColumn("week", _span_number(_WEEK))
         merge_into(failures, batch, ["payload_id"], ["retry_id", "wait_seconds"], delivery)
 
-    screened = screen_responses(feed.read(PAYLOADS)).withColumn("micros", F.unix_micros("fetched_at"))
-    return feed.start(screened.select(*ATTEMPTS.names), handle)
+    payloads = feed.read(PAYLOADS).withColumn("micros", F.unix_micros("fetched_at"))
+    return feed.start(screen_responses(payloads).select(*ATTEMPTS.names), handle)
 
 
 def with_retries(attempts: DataFrame, seconds: int) -> DataFrame:

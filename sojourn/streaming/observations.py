@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from sojourn.functions.periods import typed_year
 from sojourn.operators import responses
-from sojourn.operators.merge import incoming_row, merge_into
+from sojourn.operators.keyed import with_key_hash
 from sojourn.operators.quarantine import gathered
 from sojourn.rules import OBSERVATIONS
 from sojourn.schemas import EXTRACT, EXTRACT_KEY, LONG, PAYLOADS, TIMESTAMP, extended, schema_of
@@ -19,7 +19,9 @@ from sojourn.storage.table import Delivery, Table
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.feed import Feed
 
-FETCHED_EXTRACT = StructType(schema_of(payload_id=LONG, fetched_at=TIMESTAMP).fields + EXTRACT.fields)
+FETCHED_EXTRACT = StructType(
+    schema_of(payload_id=LONG, fetched_at=TIMESTAMP).fields + EXTRACT.fields
+)
 LATEST_FIGURES = extended(EXTRACT, payload_id=LONG, fetched_at=TIMESTAMP, period=LONG)
 
 # Of two rows for one figure, the one that is greater in these columns is the later.
@@ -47,14 +49,17 @@ def keep_latest_figures(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 
     def upsert_latest(rows: DataFrame, delivery: Delivery) -> None:
         figures = rows.dropna().withColumn("period", F.zeroifnull(typed_year(F.col("year"))))
-        latest = figures.groupBy(*EXTRACT_KEY, "period").agg(F.max(F.struct(*RECENCY)).alias("last"))
-        newer = incoming_row(RECENCY) > F.struct(*RECENCY)
-        batch = latest.select(*EXTRACT_KEY, "period", "last.*")
-        merge_into(table, batch, EXTRACT_KEY, dict.fromkeys(RECENCY, newer), delivery)
+        table.rewrite(figures, lambda stored: _latest(stored.unionByName(figures)), delivery)
 
     return _parse(feed, warehouse.quarantine("latest_figures"), upsert_latest)
 
 
+def _latest(figures: DataFrame) -> DataFrame:
+    groups = with_key_hash(figures, EXTRACT_KEY).groupBy("key_hash", *EXTRACT_KEY, "period")
+    latest = groups.agg(F.max(F.struct(*RECENCY)).alias("last"))
+    return latest.select(*EXTRACT_KEY, "period", "last.*")
+
+
 def _parse(
     feed: Feed, quarantine: Table, store: Callable[[DataFrame, Delivery], None]
 ) -> StreamingQuery:

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sojourn.functions import months
 from sojourn.functions.figures import each_month
-from sojourn.functions.measures import monthly_figure
 from sojourn.functions.periods import is_monthly
-from sojourn.operators.decoding import typed_periods
+from sojourn.operators.decoding import measured, typed_periods
 from sojourn.operators.keyed import all_present
 from sojourn.rules import TierRule
 from sojourn.schemas import BOOLEAN, CITY_YEAR_KEY, EXTRACT, LONG, STAGED_FACTS, TEXT, schema_of
@@ -49,8 +48,9 @@ def notices_table(warehouse: Warehouse) -> Table:
 
 def track_series(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Publish how far each series of a flat extract has come. A late month heals a gap."""
-    rows = typed_periods(feed.read(EXTRACT)).withColumn("value", monthly_figure(F.col("value")))
+    rows = measured(typed_periods(feed.read(EXTRACT)))
     mask = F.col("mask")
+    unbroken = months.is_unbroken(mask)
     progress = (
         rows.where(is_monthly() & all_present(EXTRACT.names))
         .groupBy(*CODED_SERIES)
@@ -60,8 +60,8 @@ def track_series(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
             months.month_count(mask).alias("months"),
             months.last_month(mask).alias("last_month"),
             "total",
-            months.is_unbroken(mask).alias("unbroken"),
-            F.when(months.is_unbroken(mask), months.season_count(mask)).otherwise(0).alias("seasons"),
+            unbroken.alias("unbroken"),
+            F.when(unbroken, months.season_count(mask)).otherwise(0).alias("seasons"),
             F.when(months.is_complete(mask), F.col("total")).alias("full_year"),
         )
     )
@@ -84,7 +84,9 @@ def alert_on_tiers(feed: Feed, warehouse: Warehouse, rule: TierRule) -> Streamin
 
     counts = (F.col("market") == rule.market) & is_monthly() & all_present(CITY_YEAR_KEY)
     latest = each_month("max(if(month = {month}, struct(batch_id, value), NULL)).value")
-    running = each_month("aggregate(slice(figures, 1, {month}), 0L, (sum, next) -> sum + coalesce(next, 0))")
+    running = each_month(
+        "aggregate(slice(figures, 1, {month}), 0L, (sum, next) -> sum + coalesce(next, 0))"
+    )
     reached = F.zip_with(
         "figures", "running", lambda figure, total: figure.isNotNull() & (total >= rule.threshold)
     )

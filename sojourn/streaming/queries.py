@@ -50,7 +50,7 @@ def stream_population_upsert(
 
 def stream_series_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How far each series of the extract has come once all its months have trickled in."""
-    extract, warehouse = Inputs(spark, folder).read("raw_observations"), Warehouse.temporary(spark)
+    extract, warehouse = Inputs(spark, folder).extract(), Warehouse.temporary(spark)
     replay(extract, lambda feed: progress.track_series(feed, warehouse))
     return progress.progress_log(warehouse).current()
 

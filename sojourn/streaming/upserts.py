@@ -53,7 +53,9 @@ def merge_staged_facts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
             staged.where(keyed)
             .withColumns({name: F.col(source) for name, source in traces.items()})
             .groupBy(*FACT_KEY)
-            .agg(F.max(F.struct(*LAST_ROW)).alias("last"), F.min(F.struct(*FIRST_ROW)).alias("first"))
+            .agg(
+                F.max(F.struct(*LAST_ROW)).alias("last"), F.min(F.struct(*FIRST_ROW)).alias("first")
+            )
             .select(*FACT_KEY, "last.*", "first.*")
         )
         # A row that was stored before has null traces, which sort first: any value is later than

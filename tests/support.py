@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sojourn.rules import TOTAL_MARKET, TierRule
+from sojourn.schemas import FACTS
 from sojourn.sources.inputs import INPUT_SCHEMAS
 from sojourn.statements import statement
 
@@ -33,7 +37,8 @@ def run_sql(text: str, folder: str) -> pa.Table:
         for name in INPUT_SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            source = f"read_parquet('{files}', can_have_nan = true)"
+            database.execute(f"CREATE VIEW {name} AS FROM {source}")
         return pa.table(database.sql(text))
 
 
@@ -64,6 +69,24 @@ def _alike(value: object, other: object) -> bool:
     return value == other
 
 
+@contextmanager
+def side_by_side(request, check: Callable[..., object]) -> Iterator[dict[str, Future]]:
+    """Start `check` with the parameters of every selected test that uses the calling fixture.
+
+    A query over small tables keeps few cores busy, so several run at once. The outcomes are keyed
+    by the name of their test.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
+def facts_frame(spark: SparkSession, facts: list[dict]) -> DataFrame:
+    """A fact table with the given rows."""
+    return spark.createDataFrame(pa.Table.from_pylist(facts, to_arrow_schema(FACTS)))
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of `frame`, or of some of its columns, as sorted tuples with nulls first."""
     chosen = frame.select(*columns) if columns else frame
