@@ -103,7 +103,7 @@ def ordered_definitions(facts: DataFrame) -> DataFrame:
     pairs = distinct_definitions(facts).withColumn("rows", F.lit(1))
     numbered = running_totals(pairs, [], ["destination", "definition"], "rows")
     counts = numbered.groupBy("destination").agg(F.count("*").alias("definitions"))
-    return attach(numbered, counts, ["destination"], "inner").select(
+    return attach(numbered, counts, ["destination"]).select(
         "destination",
         "definition",
         "first_year",

@@ -9,6 +9,7 @@ from sojourn.functions.places import great_circle_km
 from sojourn.operators.geography import gazetteer_places, with_search_text
 from sojourn.operators.keyed import attach
 from sojourn.operators.spelling import within_one_edit
+from sojourn.storage.scratch import materialize
 
 
 def geo_cache_drift(
@@ -35,9 +36,8 @@ def geo_cache_drift(
 def alias_suggestions(cities: DataFrame, aliases: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """For each `destination` that the gazetteer cannot answer, the query spelt most like it."""
     searches = with_search_text(cities.select("destination").distinct(), aliases)
-    unanswered = attach(searches, gazetteer, ["query"], "left_anti").select(
-        "destination", _simplified("destination").alias("text")
-    )
+    failed = attach(searches, gazetteer, ["query"], "left_anti")
+    unanswered = materialize(failed.select("destination", _simplified("destination").alias("text")))
     words = gazetteer.groupBy(_simplified("query").alias("word")).agg(
         F.min("query").alias("query"), F.count("*").alias("queries")
     )

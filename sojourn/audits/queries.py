@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.audits import extract, facts, places, revisions
-from sojourn.operators.code_lists import DESTINATION, labels_of
+from sojourn.operators.code_lists import DESTINATION, code_table, labels_of
 from sojourn.plans.preview import result_of
 from sojourn.rules import DEFAULTS, Settings
 from sojourn.sources.extract import Extract
@@ -83,8 +83,8 @@ def geo_cache_drift(spark: SparkSession, folder: str) -> DataFrame:
     return places.geo_cache_drift(read("geo_cache"), read("place_aliases"), read("gazetteer"))
 
 
-def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+def alias_suggestions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Search aliases for the listed cities that the gazetteer cannot answer."""
-    source = Extract(spark, folder)
-    aliases, gazetteer = source.inputs.read("place_aliases"), source.inputs.read("gazetteer")
-    return places.alias_suggestions(labels_of(source.codes, DESTINATION), aliases, gazetteer)
+    read = Inputs(spark, folder).read
+    cities = labels_of(code_table(read("code_lists"), settings, DESTINATION), DESTINATION)
+    return places.alias_suggestions(cities, read("place_aliases"), read("gazetteer"))

@@ -38,9 +38,7 @@ def series_breaks(facts: DataFrame, least_factor: float = 1.35) -> DataFrame:
     """
     changes = materialize(_yearly_changes(facts))
     common = changes.groupBy("period").agg(pooled_median(F.col("change")).alias("common"))
-    excess = attach(changes, common, ["period"], "inner").withColumn(
-        "excess", F.col("change") - F.col("common")
-    )
+    excess = attach(changes, common, ["period"]).withColumn("excess", F.expr("change - common"))
     least = math.log(least_factor)
     timeline = Window.partitionBy(*HISTORY).orderBy("period")
 

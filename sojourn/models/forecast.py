@@ -87,7 +87,7 @@ def full_year_nowcast(
     flat = F.log(F.lit((len(MONTHS) - known_months) / known_months))
     typical = F.coalesce(common.agg(F.median("common")).scalar(), flat)
     own = (
-        attach(history, common, ["year"], "inner")
+        attach(history, common, ["year"])
         .groupBy("destination")
         .agg(pooled_median(multiple - F.col("common")).alias("own"))
     )
@@ -135,7 +135,7 @@ def _departures(history: DataFrame, common: DataFrame, base_year: int) -> DataFr
     complete = (F.col("year") == base_year) & sum_of_months("figures", MONTHS).isNotNull()
     bases = history.where(complete).select(*CITY, F.col("figures").alias("base"))
     return (
-        attach(monthly_rows(history.join(bases, list(CITY))), shifts, ["year", "month"], "inner")
+        attach(monthly_rows(history.join(bases, list(CITY))), shifts, ["year", "month"])
         .withColumn("year_ago", F.col("base")[F.col("slot")])
         .withColumn("departure", F.log(F.col("value") / F.col("year_ago")) + F.col("shift"))
         .repartition(*CITY)

@@ -74,7 +74,7 @@ def _with_patterns(broken: DataFrame, complete: DataFrame) -> DataFrame:
     )
     years = city_years.groupBy("year").agg(each_month("avg(own[{slot}])").alias("common"))
     cities = (
-        attach(city_years, years, ["year"], "inner")
+        attach(city_years, years, ["year"])
         .groupBy("destination")
         .agg(each_month("avg(own[{slot}] - common[{slot}])").alias("habit"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.places import country_from_address, known_coordinates
 from sojourn.operators.keyed import attach
-from sojourn.schemas import GEO_CACHE
+from sojourn.operators.merge import replace_rows
 
 PLACE_COLUMNS = ("country", "latitude", "longitude")
 
@@ -47,8 +47,7 @@ def geo_resolve(destinations: DataFrame, aliases: DataFrame, gazetteer: DataFram
 
 def geo_cache_update(cache: DataFrame, lookups: DataFrame) -> DataFrame:
     """The cache after `lookups`. Each replaces its whole row, even if it found nothing."""
-    kept = cached_places(cache).join(lookups, "destination", "left_anti")
-    return kept.unionByName(lookups).select(*GEO_CACHE.names)
+    return replace_rows(cached_places(cache), lookups, ["destination"])
 
 
 def geo_backfill(rows: DataFrame, places: DataFrame, how: str = "left") -> DataFrame:

@@ -7,16 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most that a broadcast lookup may take in memory, and the two join hints to choose from.
+BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST = "broadcast"
+SORT_MERGE = "merge"
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `lookup` that has one row per key, however many rows share a key.
 
-    There is no broadcast hint: Spark broadcasts a lookup that is small enough, and otherwise
-    splits hot keys over several tasks.
+    Spark broadcasts a lookup that is small enough, and otherwise splits hot keys over several
+    tasks. Hint a lookup that can be as large as the facts with its `join_strategy`.
     """
     return rows.join(forget_partitioning(lookup, on[0]), list(on), how)
 
 
+def join_strategy(lookup: DataFrame) -> str:
+    """Measure `lookup`, and name the join hint that suits its size.
+
+    Spark's own guess is the size of the compressed files, which for rows with keys as repetitive
+    as the facts' can be a hundredth of the size in memory.
+    """
+    texts = [
+        f"zeroifnull(octet_length({name}))" for name, kind in lookup.dtypes if kind == "string"
+    ]
+    row_bytes = " + ".join([f"{8 * (len(lookup.columns) + 1)}L", *texts])
+    size = lookup.agg(F.expr(f"zeroifnull(sum({row_bytes}))")).first()[0]
+    return BROADCAST if size <= BROADCAST_BYTES else SORT_MERGE
+
+
+def sized(lookup: DataFrame) -> DataFrame:
+    """`lookup` with the hint that suits its size. It is read once more, so it should be staged."""
+    return lookup.hint(join_strategy(lookup))
+
+
 def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, with `key` restated so that Spark no longer knows how they are partitioned.
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators.keyed import all_present, attach
+from sojourn.operators.keyed import BROADCAST, SORT_MERGE, all_present, attach, join_strategy, sized
 from sojourn.operators.quarantine import set_aside
 from sojourn.schemas import conform
 from sojourn.storage.table import Delivery, Table
@@ -17,7 +17,7 @@ REPEATED_KEY = "repeated_key"
 
 
 def incoming_row(columns: Sequence[str]) -> Column:
-    """The batch row's `columns` as a struct, to compare with the stored row's in an upsert."""
+    """Revised `columns` of the batch row as a struct, to compare with the stored row's."""
     return F.struct(*[_incoming(name).alias(name) for name in columns])
 
 
@@ -30,8 +30,9 @@ def upsert(
     batch: DataFrame,
     key: Sequence[str],
     revise: Sequence[str] | Mapping[str, Column],
+    strategy: str = SORT_MERGE,
 ) -> DataFrame:
-    """`stored` after merging a `batch` that has one row per key.
+    """`stored` after merging a `batch` that has one row per key, joined by `strategy`.
 
     Rows with a matching key take only the columns in `revise` from the batch; as a mapping, it
     gives each column the condition under which it does. Batch rows with a new key go in whole.
@@ -39,21 +40,29 @@ def upsert(
     This is a left join and an anti join, because Spark cannot split a hot key of a full outer join.
     """
     conditions = revise if isinstance(revise, Mapping) else dict.fromkeys(revise, F.lit(True))
-    offered = batch.select(
-        *key,
-        F.lit(True).alias("matched"),
-        *[F.col(name).alias(f"incoming_{name}") for name in batch.columns if name not in key],
-    )
-    revised = attach(stored, offered, key).withColumns(
+    incoming = [F.col(name).alias(f"incoming_{name}") for name in revise]
+    offered = batch.select(*key, *incoming, F.lit(True).alias("matched"))
+    revised = attach(stored, offered.hint(strategy), key).withColumns(
         {
             name: F.when(F.col("matched") & condition, _incoming(name)).otherwise(F.col(name))
             for name, condition in conditions.items()
         }
     )
-    inserted = batch.join(stored.select(*key).distinct(), list(key), "left_anti")
+    inserted = batch.join(held_keys(stored, batch, key, strategy), list(key), "left_anti")
     return revised.select(*stored.columns).union(inserted.select(*stored.columns))
 
 
+def held_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], strategy: str) -> DataFrame:
+    """Distinct keys of `stored`, among them all that `batch` has, ready to be joined to the batch.
+
+    A batch that can be broadcast picks out its own keys first, so the table is never shuffled.
+    """
+    keys = stored.select(*key)
+    if strategy == BROADCAST:
+        keys = keys.join(batch.hint(strategy), list(key), "left_semi")
+    return keys.distinct().hint(strategy)
+
+
 def merge_into(
     table: Table,
     batch: DataFrame,
@@ -61,9 +70,18 @@ def merge_into(
     revise: Sequence[str] | Mapping[str, Column],
     delivery: Delivery | None = None,
 ) -> None:
-    """Upsert `batch` into a stored table, rewriting only the partitions that it has rows for."""
+    """Upsert `batch` into a stored table, rewriting only the partitions that it has rows for.
+
+    The batch is read several times, so it should be staged or cheap.
+    """
     batch = conform(batch, table.schema)
-    table.rewrite(batch, lambda stored: upsert(stored, batch, key, revise), delivery)
+    strategy = join_strategy(batch.select(*key, *revise))
+    table.rewrite(batch, lambda stored: upsert(stored, batch, key, revise, strategy), delivery)
+
+
+def replace_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`stored` with all `fresh` rows, each in place of the whole stored row with its key."""
+    return stored.join(fresh, list(key), "left_anti").unionByName(fresh)
 
 
 def check_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -73,7 +91,7 @@ def check_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     repeats = batch.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     reason = F.when(~all_present(key), NULL_KEY).when(F.col("copies") > 1, REPEATED_KEY)
-    return attach(batch, repeats, key).select(*batch.columns, reason.alias("reason"))
+    return attach(batch, sized(repeats), key).select(*batch.columns, reason.alias("reason"))
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:

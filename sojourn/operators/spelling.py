@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.operators.keyed import SORT_MERGE
+
 
 def within_one_edit(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each `text` with every `word` of the dictionary at most one edit away, and the `edits`.
@@ -12,9 +14,10 @@ def within_one_edit(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     Two texts are that close exactly if they fit one pattern with a single blank in it. Only
     distinct texts are joined, so a pattern has at most one of them per letter of the alphabet.
     """
-    pairs = _patterns(texts, "text").join(_patterns(dictionary, "word"), "pattern")
     return (
-        pairs.select("text", "word")
+        _patterns(texts, "text")
+        .join(_patterns(dictionary, "word").hint(SORT_MERGE), "pattern")
+        .select("text", "word")
         .distinct()
         .withColumn("edits", F.levenshtein("text", "word", 1).cast("long"))
         .where(F.col("edits") >= 0)

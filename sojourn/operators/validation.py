@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.figures import no_figures, repeated_periods
 from sojourn.functions.months import has_month, is_complete, is_unbroken
 from sojourn.functions.periods import period_date
-from sojourn.operators.keyed import attach
+from sojourn.operators.keyed import attach, sized
 from sojourn.operators.series import series_table
 from sojourn.rules import ANNUAL_MONTH, FULL_YEAR_MONTH
 from sojourn.schemas import FACT_KEY
@@ -69,6 +69,7 @@ def series_figures(series: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
         .withColumn("month", month.cast("long"))
         .withColumn("date", period_date())
+        .drop("figures")
     )
 
 
@@ -80,7 +81,7 @@ def single_rows(series: DataFrame) -> DataFrame:
 def repeated_rows(series: DataFrame, observations: DataFrame) -> DataFrame:
     """Every copy of the figures that were observed more than once, each with its own value."""
     figures = series_figures(series.where(F.col("repeated") != 0)).where(_is_repeated())
-    return attach(observations, figures.drop("value"), FACT_KEY, "inner")
+    return attach(observations, sized(figures.drop("value")), FACT_KEY, "inner")
 
 
 def series_rows(series: DataFrame, observations: DataFrame) -> DataFrame:

@@ -24,9 +24,6 @@ from sojourn.schemas import FACT_KEY, FACTS
 
 log = logging.getLogger(__name__)
 
-# A merge revises only the measure. Labels and geography stay as they were first inserted.
-REVISED_COLUMNS = ("value",)
-
 
 @dataclass(frozen=True)
 class FactBatch:
@@ -111,8 +108,8 @@ def build_batch(run: Run, extract: DataFrame, codes: DataFrame) -> FactBatch:
 
 def merge_facts(run: Run, rows: DataFrame) -> None:
     """Upsert facts with distinct keys into the fact table."""
-    table = run.warehouse.facts
-    run.once("merge_facts", lambda: merge.merge_into(table, rows, FACT_KEY, REVISED_COLUMNS))
+    table, revise = run.warehouse.facts, run.settings.revised_columns
+    run.once("merge_facts", lambda: merge.merge_into(table, rows, FACT_KEY, revise))
 
 
 def merge_batch(run: Run, batch: FactBatch) -> None:

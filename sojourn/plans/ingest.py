@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.periods import typed_month, typed_year
 from sojourn.operators import code_lists, decoding, manifest, responses, validation
 from sojourn.plans import facts, population
 from sojourn.plans.run import Run
@@ -72,11 +73,13 @@ def publish_scopes(run: Run) -> DataFrame:
 
 
 def decode_extract(run: Run) -> DataFrame:
-    """The flat extract with labels, typed periods and dates. Unreadable keys are quarantined."""
+    """The flat extract with labels, typed periods and dates. Bad periods are quarantined."""
     extract, codes = run.inputs.extract(), facts.load_codes(run)
-    rejects = decoding.rejected_rows(decoding.screen_observations(extract, codes))
-    undecodable = rejects.where(F.col("reason").isin(*decoding.KEY_FAULTS.values()))
-    run.quarantine("observations", decoding.quarantined(undecodable))
+    undated = extract.where(
+        typed_year(F.col("year")).isNull() | typed_month(F.col("month")).isNull()
+    )
+    rejects = decoding.rejected_rows(decoding.screen_observations(undated, codes))
+    run.quarantine("periods", decoding.quarantined(rejects))
     decoded = decoding.decode(extract, codes).select(*FACT_KEY, "value", "date")
     return run.warehouse.publish("decoded_observations", decoded)
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators import code_lists, geography, manifest, responses
-from sojourn.operators.keyed import all_present, attach
+from sojourn.operators import code_lists, geography, manifest, merge, responses
+from sojourn.operators.keyed import all_present, attach, join_strategy
 from sojourn.plans import facts, population
 from sojourn.plans.run import Run
 from sojourn.rules import OBSERVATIONS, Years
@@ -104,13 +104,7 @@ def correct_cities(run: Run) -> DataFrame:
     payloads = responses.asking_for(run.inputs.payloads(), OBSERVATIONS)
     parsed, extract = facts.parse_observations(run, manifest.answering(payloads, requests))
     run.report("idle_corrections", _idle_corrections(wishes, parsed, extract))
-
-    batch = facts.build_batch(run, extract, codes)
-    actions = _merge_actions(run.snapshot(run.warehouse.facts), batch.mergeable())
-    corrected = run.report("corrected_keys", actions)
-    facts.merge_batch(run, batch)
-    written = attach(run.warehouse.facts.read(), corrected.result(), FACT_KEY, "inner")
-    return written.select(*FACTS.names, "action")
+    return _merge_with_actions(run, facts.build_batch(run, extract, codes))
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
@@ -140,6 +134,18 @@ def _fact_batch(run: Run, codes: DataFrame, years: Years) -> facts.FactBatch:
     return facts.build_batch(run, extract, codes)
 
 
+def _merge_with_actions(run: Run, batch: facts.FactBatch) -> DataFrame:
+    """Merge `batch`, and return the written facts of its keys with the `action` taken on each."""
+    keys = batch.mergeable().select(*FACT_KEY)
+    strategy = join_strategy(keys)
+    updated = merge.held_keys(run.snapshot(run.warehouse.facts), keys, FACT_KEY, strategy)
+    actions = keys.join(updated.withColumn("action", F.lit("updated")), list(FACT_KEY), "left")
+    report = run.report("corrected_keys", actions.fillna({"action": "inserted"}))
+    facts.merge_batch(run, batch)
+    written = attach(run.warehouse.facts.read(), report.result().hint(strategy), FACT_KEY, "inner")
+    return written.select(*FACTS.names, "action")
+
+
 def _idle_corrections(wishes: DataFrame, parsed: DataFrame, extract: DataFrame) -> DataFrame:
     """The correction requests that select no figure, with the `reason`."""
     fruitful = parsed.join(extract.select("payload_id").distinct(), "payload_id", "left_semi")
@@ -152,11 +158,3 @@ def _idle_corrections(wishes: DataFrame, parsed: DataFrame, extract: DataFrame)
     )
     states = manifest.request_states(idle, parsed)
     return states.select("destination_code", "year", reason.alias("reason"))
-
-
-def _merge_actions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each key of `batch`, with the `action` that merging it into `stored` takes."""
-    keys = batch.select(*FACT_KEY)
-    known = stored.select(*FACT_KEY).distinct().join(keys, list(FACT_KEY), "left_semi")
-    actions = keys.join(known.withColumn("action", F.lit("updated")), list(FACT_KEY), "left")
-    return actions.fillna({"action": "inserted"})

@@ -43,7 +43,8 @@ def build_batch(run: Run, codes: DataFrame, years: Years) -> DataFrame:
 
 def merge_batch(run: Run, batch: DataFrame) -> None:
     """Upsert a batch into the population table, and quarantine its repeated keys."""
-    checked = run.keep("population_batch", merge.check_keys(batch, POPULATION_KEY))
+    staged = run.keep("population_batch", batch)
+    checked = run.keep("checked_population", merge.check_keys(staged, POPULATION_KEY))
     run.quarantine("population_merge", merge.refused_rows(checked))
     table, rows = run.warehouse.population, merge.accepted_rows(checked)
     run.once(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.operators import code_lists, geography
-from sojourn.operators.keyed import attach, last_per_key
+from sojourn.operators.keyed import attach, join_strategy, last_per_key
 from sojourn.operators.labels import with_seasons, with_tiers
 from sojourn.operators.series import series_table
 from sojourn.plans.facts import look_up_misses, save_geo_cache
@@ -22,7 +22,8 @@ def relabel_facts(run: Run) -> DataFrame:
     stored = run.snapshot(table)
     totals = run.keep("series", series_table(stored).select(*SERIES_KEY, "months", "total"))
     old = stored.withColumnsRenamed({"season": "old_season", "city_category": "old_city_category"})
-    fresh = with_seasons(attach(old, with_tiers(totals, run.settings.tiers), SERIES_KEY))
+    labels = with_tiers(totals, run.settings.tiers).hint(join_strategy(totals))
+    fresh = with_seasons(attach(old, labels, SERIES_KEY))
 
     same = F.col("season").eqNullSafe(F.col("old_season")) & F.col("city_category").eqNullSafe(
         F.col("old_city_category")

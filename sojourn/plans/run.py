@@ -87,11 +87,16 @@ def execute(
     """Run `job` to its end. After a failure, the same call resumes where it stopped.
 
     The run's staging folder is removed when it succeeds, and kept for the restart when it fails.
+    If anyone else has changed a stored table meanwhile, what was staged is stale, and the job
+    starts afresh in another folder.
     """
     name = _run_name(job.__name__, inputs, warehouse, settings)
-    staging = shared_folder(inputs.spark) / f"sojourn-run-{name}"
+    warehouse = replace(warehouse, writer=name)
+    tables = (warehouse.facts, warehouse.population, warehouse.geo_cache)
+    starting_point = "-".join(str(table.last_version_by_others()) for table in tables)
+    staging = shared_folder(inputs.spark) / f"sojourn-run-{name}-{starting_point}"
     with ThreadPoolExecutor(max_workers=4) as side_writers:
-        run = Run(inputs, replace(warehouse, writer=name), settings, staging, side_writers)
+        run = Run(inputs, warehouse, settings, staging, side_writers)
         result = job(run)
         for output in run.side_outputs:
             output.result()

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.operators import merge
-from sojourn.operators.keyed import all_present, attach
+from sojourn.operators.keyed import SORT_MERGE, all_present, attach
 from sojourn.operators.ordering import change_points, with_ranges
-from sojourn.plans.facts import REVISED_COLUMNS, merge_facts
+from sojourn.plans.facts import merge_facts
 from sojourn.plans.run import Run
 from sojourn.schemas import FACT_KEY
 
@@ -18,7 +18,7 @@ def merge_staged_rows(run: Run) -> None:
     staged = run.inputs.read_checked("staged_facts")
     checked = run.keep("checked_rows", merge.check_keys(staged, ("batch_id", *FACT_KEY)))
     run.quarantine("staged_rows", merge.refused_rows(checked))
-    merge_facts(run, merge.net_batch(merge.accepted_rows(checked), FACT_KEY, REVISED_COLUMNS))
+    _merge_in_order(run, merge.accepted_rows(checked))
 
 
 def merge_whole_batches(run: Run) -> DataFrame:
@@ -30,8 +30,14 @@ def merge_whole_batches(run: Run) -> DataFrame:
 
     accepted = run.keep("accepted_rows", merge.accepted_rows(checked))
     effects = batch_effects(run.snapshot(run.warehouse.facts), accepted)
-    merge_facts(run, merge.net_batch(accepted, FACT_KEY, REVISED_COLUMNS))
-    return run.warehouse.publish("merge_log", merge_log(verdicts, effects))
+    log = run.report("merge_log", merge_log(verdicts, effects))
+    _merge_in_order(run, accepted)
+    return log.result()
+
+
+def _merge_in_order(run: Run, batches: DataFrame) -> None:
+    netted = merge.net_batch(batches, FACT_KEY, run.settings.revised_columns)
+    merge_facts(run, run.keep("net_batch", netted))
 
 
 def merge_log(verdicts: DataFrame, effects: DataFrame) -> DataFrame:
@@ -65,11 +71,16 @@ def batch_effects(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     figures = with_ranges(accepted.select("batch_id", *FACT_KEY, "value"), "batch_id")
     changes = change_points(figures, FACT_KEY, ["batch_id"], "value")
-    held = stored.groupBy(*FACT_KEY).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    since = accepted.agg(F.min("year")).scalar()
+    held = (
+        stored.where(F.col("year") >= since)
+        .groupBy(*FACT_KEY)
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    )
     is_first = F.col("version") == 1
     differs = (F.col("low") != F.col("value")) | (F.col("high") != F.col("value"))
     return (
-        changes.join(held, list(FACT_KEY), "left")
+        changes.join(held.hint(SORT_MERGE), list(FACT_KEY), "left")
         .groupBy("batch_id")
         .agg(
             F.count_if(is_first & F.col("low").isNull()).alias("inserted"),

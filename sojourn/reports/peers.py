@@ -40,7 +40,7 @@ def tier_benchmark(facts: DataFrame, rule: TierRule) -> DataFrame:
     )
     tiers = sums.join(exact_medians(cities, tier, "growth"), list(tier))
     return (
-        attach(cities, tiers, tier, "inner")
+        attach(cities, tiers, tier)
         .select(*cities.columns, "peers", "tier_growth", F.col("median").alias("tier_median"))
         .drop("indicator")
     )
@@ -78,7 +78,7 @@ def city_ranking(facts: DataFrame) -> DataFrame:
         F.count("*").alias("cities"), F.sum("value").alias("guests")
     )
     places = running_totals(ties, league, [F.desc("value")], "cities", "guests")
-    ranked = attach(values, places, (*league, "value"), "inner").select(
+    ranked = attach(values, places, (*league, "value")).select(
         *SERIES_KEY,
         "value",
         (F.col("cities_before") + 1).alias("rank"),

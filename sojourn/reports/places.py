@@ -49,7 +49,7 @@ def city_regions(cache: DataFrame, facts: DataFrame, year: int, link_km: float =
             F.zeroifnull(F.sum("nights")).alias("nights"),
         )
     )
-    return attach(cities, regions, ["component"], "inner").drop("component")
+    return attach(cities, regions, ["component"]).drop("component")
 
 
 def destination_lineage(entries: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def destination_lineage(entries: DataFrame) -> DataFrame:
         F.max_by("label", "position").alias("latest_label"),
     )
     codes = grouped.select("code", "component").distinct()
-    return attach(codes, lineages, ["component"], "inner").drop("component")
+    return attach(codes, lineages, ["component"]).drop("component")
 
 
 def _positions(cache: DataFrame) -> DataFrame:

@@ -74,13 +74,17 @@ class Years:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that decides the result of a run besides its input tables."""
+    """Everything that decides the result of a run besides its input tables.
+
+    A merge changes only the `revised_columns` of a stored fact. The others stay as first inserted.
+    """
 
     as_of_year: int
     first_year: int = 2017
     fact_window: int = 3
     population_window: int = 2
     tiers: TierRule = TierRule()
+    revised_columns: tuple[str, ...] = ("value",)
     excluded_destinations: tuple[str, ...] = EXCLUDED_DESTINATIONS
     excluded_markets: tuple[str, ...] = EXCLUDED_MARKETS
 

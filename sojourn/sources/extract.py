@@ -18,7 +18,11 @@ class Extract:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.inputs = Inputs(spark, folder)
         self.settings = settings
-        self.raw = self.inputs.extract()
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        """The rows as they were written."""
+        return self.inputs.extract()
 
     @cached_property
     def codes(self) -> DataFrame:

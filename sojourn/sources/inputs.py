@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sojourn import schemas
 from sojourn.storage.files import Location
@@ -57,10 +58,13 @@ class Inputs:
         return self._spread("payloads", "payload_id")
 
     def extract(self) -> DataFrame:
-        """The flat extract, spread over all cores for decoding, with each series kept together."""
-        return self._spread("raw_observations", "destination_code", "market_code", "year")
+        """The flat extract, spread over all cores for decoding.
 
-    def _spread(self, name: str, *key: str) -> DataFrame:
+        It goes in blocks of consecutive rows, which keep series together and have no hot key.
+        """
+        return self._spread("raw_observations", F.expr("_metadata.row_index DIV 1024"))
+
+    def _spread(self, name: str, key: Column | str) -> DataFrame:
         """Shuffle a table only if it is too small to give half of the cores a split.
 
         Text compresses so well that such a table can still hold a lot of parsing.
@@ -68,7 +72,7 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         if self.location(name).size() >= cores / 2 * SMALLEST_SPLIT_BYTES:
             return self.read(name)
-        return self.read(name).repartition(cores, *key)
+        return self.read(name).repartition(cores, key)
 
     def seed(self, warehouse: Warehouse) -> Warehouse:
         """Start each table that `warehouse` does not have yet from the stored one, if any."""

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,16 +28,29 @@ def shared_folder(spark: SparkSession) -> Location:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> Location:
     """A new, empty folder that lasts as long as the application."""
-    folder = shared_folder(spark) / f"sojourn-{uuid.uuid4().hex}"
+    folder = shared_folder(spark) / f"sojourn-{purpose}-{uuid.uuid4().hex}"
     folder.create_until_exit()
     return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return the written copy, which has no lineage behind it."""
-    spark = frame.sparkSession
-    copy = scratch_folder(spark) / "rows"
-    frame.write.parquet(copy.path)
-    return spark.read.schema(frame.schema).parquet(copy.path)
+    return _written(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def materialized(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy lasts only for the block. Another session may read it."""
+    folder = scratch_folder(reader or frame.sparkSession)
+    try:
+        yield _written(frame, folder)
+    finally:
+        folder.remove()
+
+
+def _written(frame: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").path
+    frame.write.parquet(path)
+    return folder.spark.read.schema(frame.schema).parquet(path)

@@ -9,8 +9,8 @@ the folders in use is published last:
     facts/versions/00000002.json
 
 Readers take the highest version, so they see a table wholly old or wholly new. Earlier versions
-stay on disk; `Table.obsolete_folders` lists what a retention policy may delete. A table has one
-writer at a time.
+stay on disk; `Table.obsolete_folders` lists the data that a retention policy may delete, while the
+version files must stay. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -46,12 +46,13 @@ class Version:
     """What a table consists of.
 
     `folders` maps each data folder in use to those of its partitions that later writes replaced.
-    `deliveries` holds the last delivery taken from each stream.
+    `deliveries` holds the last delivery taken from each stream, and `writer` made the version.
     """
 
     number: int = 0
     folders: dict[str, list[int]] = field(default_factory=dict)
     deliveries: dict[str, int] = field(default_factory=dict)
+    writer: str = ""
 
     def includes(self, delivery: Delivery | None) -> bool:
         return delivery is not None and self.deliveries.get(delivery.stream, -1) >= delivery.number
@@ -79,7 +80,15 @@ class Table:
             return Version()
         return Version(**json.loads(self._version_file(number).read_text()))
 
+    def last_version_by_others(self) -> int:
+        """The number of the latest version that this `writer` did not make."""
+        version = self.version()
+        while version.writer == self.writer:
+            version = self.version(version.number - 1)
+        return version.number
+
     def exists(self) -> bool:
+        """Whether the table was ever written."""
         return self._version_file(1).exists()
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -185,8 +194,10 @@ class Table:
         except Exception:
             folder.remove()
             raise
-        deliveries = {**base.deliveries, **dict([delivery] if delivery else [])}
-        self._publish(Version(base.number + 1, {**kept, name: []}, deliveries))
+        deliveries = dict(base.deliveries)
+        if delivery:
+            deliveries[delivery.stream] = delivery.number
+        self._publish(Version(base.number + 1, {**kept, name: []}, deliveries, self.writer))
 
     def _save(self, rows: DataFrame, folder: Location) -> None:
         writer = rows.write.mode("overwrite").format(self.file_format).options(**self.options)

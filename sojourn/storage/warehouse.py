@@ -29,7 +29,7 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse that lasts as long as the application."""
-        return cls(scratch_folder(spark))
+        return cls(scratch_folder(spark, "warehouse"))
 
     @property
     def facts(self) -> Table:

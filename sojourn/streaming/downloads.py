@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sojourn.operators.keyed import attach, forget_partitioning
-from sojourn.operators.merge import merge_into
+from sojourn.operators.merge import replace_rows
 from sojourn.operators.responses import MALFORMED, TOKEN_ERROR, is_ok, screen_responses
 from sojourn.schemas import LONG, PAYLOADS, SLICE_KEY, TEXT, TIMESTAMP, extended, schema_of
+from sojourn.storage.scratch import materialized
 from sojourn.storage.table import Delivery, Table
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.changelog import Changelog
@@ -83,8 +84,11 @@ def match_retries(feed: Feed, warehouse: Warehouse, seconds: int = RETRY_SECONDS
         related = attach(recent, landed.select(*SLICE_KEY).distinct(), SLICE_KEY, "left_semi")
         related = forget_partitioning(related, "destination_code")
         paired = with_retries(related, seconds).where(F.col("micros") <= last)
-        batch = paired.withColumn("week", _span_number(_WEEK))
-        merge_into(failures, batch, ["payload_id"], ["retry_id", "wait_seconds"], delivery)
+        entries = paired.withColumn("week", _span_number(_WEEK)).select(*FAILURES.names)
+        with materialized(entries) as fresh:
+            failures.rewrite(
+                fresh, lambda known: replace_rows(known, fresh, ["payload_id"]), delivery
+            )
 
     payloads = feed.read(PAYLOADS).withColumn("micros", F.unix_micros("fetched_at"))
     return feed.start(screen_responses(payloads).select(*ATTEMPTS.names), handle)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sojourn.storage.scratch import scratch_folder
+from sojourn.storage.scratch import materialized
 from sojourn.storage.table import Delivery
 
 
@@ -43,13 +43,8 @@ class Feed:
 
         def deliver(batch: DataFrame, number: int) -> None:
             stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            staging = scratch_folder(self.spark)
-            try:
-                path = (staging / "rows").path
-                batch.write.parquet(path)
-                handle(self.spark.read.schema(batch.schema).parquet(path), Delivery(stream, number))
-            finally:
-                staging.remove()
+            with materialized(batch, self.spark) as staged:
+                handle(staged, Delivery(stream, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(deliver)

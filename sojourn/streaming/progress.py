@@ -11,6 +11,7 @@ from sojourn.functions.figures import each_month
 from sojourn.functions.periods import is_monthly
 from sojourn.operators.decoding import measured, typed_periods
 from sojourn.operators.keyed import all_present
+from sojourn.operators.merge import replace_rows
 from sojourn.rules import TierRule
 from sojourn.schemas import BOOLEAN, CITY_YEAR_KEY, EXTRACT, LONG, STAGED_FACTS, TEXT, schema_of
 from sojourn.storage.table import Delivery, Table
@@ -77,8 +78,8 @@ def alert_on_tiers(feed: Feed, warehouse: Warehouse, rule: TierRule) -> Streamin
 
     def update_notices(changed: DataFrame, delivery: Delivery) -> None:
         def revised(notices: DataFrame) -> DataFrame:
-            untouched = notices.join(changed, list(CITY_YEAR_KEY), "left_anti")
-            return untouched.unionByName(changed.where(F.col("total") >= rule.threshold))
+            standings = replace_rows(notices, changed, CITY_YEAR_KEY)
+            return standings.where(F.col("total") >= rule.threshold)
 
         table.rewrite(changed, revised, delivery)
 

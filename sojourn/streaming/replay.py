@@ -18,7 +18,7 @@ def replay(rows: DataFrame, start: Callable[[Feed], StreamingQuery], deliveries:
     The job stops after every delivery and resumes from its checkpoint, as under a scheduler.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
     feed = Feed(spark, inbox.path, (folder / "checkpoint").path)
     try:

@@ -21,7 +21,7 @@ from sojourn.operators.quarantine import gathered, set_aside
 from sojourn.rules import POPULATION_SCOPES, Settings
 from sojourn.schemas import FACT_KEY, LONG, POPULATION_KEY, TIMESTAMP
 from sojourn.sources.inputs import Inputs
-from sojourn.storage.scratch import materialize
+from sojourn.storage.scratch import materialize, materialized
 from sojourn.storage.table import Delivery
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.feed import Feed
@@ -63,7 +63,8 @@ def merge_staged_facts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         later = incoming_row(LAST_ROW) > F.struct(*LAST_ROW)
         earlier = incoming_row(FIRST_ROW) < F.struct(*FIRST_ROW)
         revise = {**dict.fromkeys(LAST_ROW, later), **dict.fromkeys(FIRST_ROW, earlier)}
-        merge_into(table, batch, FACT_KEY, revise, delivery)
+        with materialized(batch) as netted:
+            merge_into(table, netted, FACT_KEY, revise, delivery)
 
     return feed.start(feed.read(schemas.STAGED_FACTS), handle)
 
@@ -91,8 +92,8 @@ def upsert_population(feed: Feed, warehouse: Warehouse, scopes: DataFrame) -> St
             .select("destination", "year", "date", "last.*")
         )
         newer = incoming_row(LATEST_COUNT) > F.struct(*LATEST_COUNT)
-        batch = population.population_fanout(latest)
-        merge_into(table, batch, POPULATION_KEY, dict.fromkeys(LATEST_COUNT, newer), delivery)
+        with materialized(population.population_fanout(latest)) as batch:
+            merge_into(table, batch, POPULATION_KEY, dict.fromkeys(LATEST_COUNT, newer), delivery)
 
     payloads = responses.asking_for(feed.read(schemas.PAYLOADS), *POPULATION_SCOPES)
     return feed.start(responses.parse_responses(payloads), handle)

@@ -25,6 +25,7 @@ from tests.support import (
     entry,
     envelope,
     fact,
+    facts_frame,
     payload,
     record,
     rows,
@@ -79,7 +80,7 @@ def report(warehouse, name):
 
 
 def staged_runs(spark):
-    return [name for name in shared_folder(spark).names() if name.startswith("sojourn-run-")]
+    return {name for name in shared_folder(spark).names() if name.startswith("sojourn-run-")}
 
 
 def test_a_refresh_revises_only_values_and_inserts_whole_rows(refreshed):
@@ -123,33 +124,44 @@ def test_requests_without_a_usable_response_are_reported(refreshed):
 
 
 def test_a_second_refresh_changes_nothing(inputs, refreshed):
-    before = contents(refreshed)
+    before, other_runs = contents(refreshed), staged_runs(inputs.spark)
     execute(loads.refresh, inputs, refreshed, DEFAULTS)
     assert contents(refreshed) == before
-    assert staged_runs(inputs.spark) == []
+    assert staged_runs(inputs.spark) == other_runs
 
 
 def test_a_stopped_refresh_resumes_without_parsing_again(inputs, refreshed, monkeypatch):
     warehouse = inputs.working_copy()
     old, new = contents(warehouse), contents(refreshed)
-    parse = responses.parse_responses
+    parse, other_runs = responses.parse_responses, staged_runs(inputs.spark)
 
     for table, during_write, written in (("geo_cache", False, 1), ("population", True, 2)):
         stopping = StoppingWarehouse(warehouse.root, stop_at=(table,), during_write=during_write)
         with pytest.raises(Stopped):
             execute(loads.refresh, inputs, stopping, DEFAULTS)
         assert contents(warehouse) == new[:written] + old[written:]
-        assert len(staged_runs(inputs.spark)) == 1
+        assert len(staged_runs(inputs.spark) - other_runs) == 1
 
     monkeypatch.setattr(responses, "parse_responses", lambda payloads: parse(payloads.limit(0)))
     execute(loads.refresh, inputs, warehouse, DEFAULTS)
     assert contents(warehouse) == new
-    assert staged_runs(inputs.spark) == []
+    assert staged_runs(inputs.spark) == other_runs
     for table in (warehouse.facts, warehouse.geo_cache, warehouse.population):
         assert len((table.root / "data").names()) == 1
     assert not list(Path(warehouse.root.path).rglob("_temporary"))
 
 
+def test_a_restart_keeps_what_another_job_wrote_in_between(spark, tmp_path):
+    inputs = Inputs(spark, write_inputs(tmp_path, stored_facts=[fact(1, 10)]))
+    warehouse = inputs.working_copy()
+    stopping = StoppingWarehouse(warehouse.root, stop_at=("facts",))
+    with pytest.raises(Stopped):
+        execute(repairs.relabel_facts, inputs, stopping, DEFAULTS)
+    warehouse.facts.append(facts_frame(spark, [fact(2, 20), fact(12, 30)]))
+    execute(repairs.relabel_facts, inputs, warehouse, DEFAULTS)
+    assert rows(warehouse.facts.read(), "season") == [("Winter",)] * 3
+
+
 def test_a_correction_reaches_old_years_and_reports_idle_requests(inputs):
     warehouse = inputs.working_copy()
     corrected = execute(loads.correct_cities, inputs, warehouse, DEFAULTS)

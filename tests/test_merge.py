@@ -11,7 +11,7 @@ import pytest
 from sojourn.plans import staged
 from sojourn.plans.preview import tables_after
 from sojourn.plans.run import execute
-from sojourn.rules import DEFAULTS
+from sojourn.rules import DEFAULTS, Settings
 from sojourn.sources.inputs import Inputs
 from tests.support import fact, facts_frame, rows, write_inputs
 
@@ -54,7 +54,11 @@ def inputs(spark, tmp_path):
     )
 
 
-def test_row_by_row_refusal_matches_a_loop_and_can_be_repeated(inputs):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_row_by_row_refusal_matches_a_loop_and_can_be_repeated(
+    inputs, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("sojourn.operators.keyed.BROADCAST_BYTES", broadcast_bytes)
     table, _ = merge_one_by_one(random_batches(), whole=False)
     warehouse = inputs.working_copy()
     for _ in range(2):
@@ -73,6 +77,14 @@ def test_all_or_nothing_matches_a_loop(inputs, many_partitions):
     assert warehouse.quarantine("staged_batches").read().count() == refused
 
 
+def test_the_revised_columns_are_a_setting(spark, tmp_path):
+    batches = [fact(2, 5, batch_id=1, season="Fall"), fact(2, 6, batch_id=2, country="Freedonia")]
+    folder = write_inputs(tmp_path, stored_facts=[STORED[2]], staged_facts=batches)
+    settings = Settings(2025, revised_columns=("value", "season"))
+    facts = tables_after(staged.merge_staged_rows, spark, folder, settings).facts.read()
+    assert rows(facts, "value", "season", "country") == [(6, None, None)]
+
+
 def test_staged_rows_that_lack_a_column_are_refused(inputs):
     path = inputs.location("staged_facts").path
     pq.write_table(pq.read_table(path).drop_columns("season"), path)

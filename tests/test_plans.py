@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sojourn.catalog import QUERIES
-from sojourn.operators import responses
+from sojourn.operators import keyed, responses
 from sojourn.operators.keyed import attach
 from sojourn.operators.merge import upsert
 from sojourn.sources.inputs import Inputs
+from sojourn.storage.scratch import materialize
 from tests.support import sample_folder
 
 
@@ -57,6 +58,19 @@ def test_a_hot_key_is_split_in_an_upsert(hot_rows):
     assert "skew=true" in plan_of(merged)
 
 
+def test_a_small_batch_is_merged_without_shuffling_the_table(hot_rows):
+    batch = hot_rows.where("key = 1")
+    merged = upsert(hot_rows, batch, ["key"], ["value"], keyed.join_strategy(batch))
+    assert "SortMergeJoin" not in plan_of(merged)
+
+
+def test_a_lookup_is_judged_by_its_size_in_memory_not_on_disk(spark):
+    just_too_many = spark.range(keyed.BROADCAST_BYTES // 1000)
+    compressible = materialize(just_too_many.select(F.repeat(F.lit("x"), 1000).alias("text")))
+    assert keyed.join_strategy(compressible) == keyed.SORT_MERGE
+    assert keyed.join_strategy(compressible.limit(100)) == keyed.BROADCAST
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
