@@ -1,4 +1,4 @@
-"""The command line: run a job, follow a landing folder, or ask a query."""
+"""The command line: run a job, follow a landing folder, ask a query or show a table."""
 
 from __future__ import annotations
 
@@ -8,12 +8,13 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from sojourn.catalog import JOBS, QUERIES, STREAMS
 from sojourn.plans.run import execute
 from sojourn.rules import DEFAULTS, Settings, TierRule
 from sojourn.session import build_session
 from sojourn.sources.inputs import Inputs
-from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.feed import Feed
 from sojourn.streaming.upserts import current_scopes
 
@@ -33,12 +34,12 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     inputs = _inputs(options)
-    execute(JOBS[options.name], inputs, _warehouse(options, inputs), _settings(options))
+    execute(JOBS[options.name], inputs, inputs.seed(inputs.warehouse), _settings(options))
 
 
 def _stream(options: argparse.Namespace) -> None:
     inputs, settings, start = _inputs(options), _settings(options), STREAMS[options.name]
-    warehouse = _warehouse(options, inputs)
+    warehouse = inputs.seed(inputs.warehouse)
     checkpoint = options.checkpoint or (warehouse.root / "checkpoints" / options.name).path
     extras = _accepted(
         start,
@@ -52,7 +53,14 @@ def _stream(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     extras = _accepted(query, settings=lambda: _settings(options))
-    result = query(_inputs(options).spark, options.inputs, **extras)
+    _deliver(query(build_session(options.master), options.inputs, **extras), options)
+
+
+def _show(options: argparse.Namespace) -> None:
+    _deliver(_inputs(options).warehouse.read(options.name), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -66,12 +74,7 @@ def _accepted(function: Callable, **offers: Callable[[], object]) -> dict[str, o
 
 
 def _inputs(options: argparse.Namespace) -> Inputs:
-    return Inputs(build_session(options.master), options.inputs)
-
-
-def _warehouse(options: argparse.Namespace, inputs: Inputs) -> Warehouse:
-    elsewhere = options.warehouse and Warehouse.at(inputs.spark, options.warehouse)
-    return inputs.seed(elsewhere or inputs.warehouse)
+    return Inputs(build_session(options.master), options.inputs, options.warehouse)
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -85,9 +88,9 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--inputs", required=True, help="the folder of input tables")
-    shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    data, settings, warehouse, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data.add_argument("--inputs", required=True, help="the folder of input tables")
+    data.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     for flag, default, meaning in (
         ("--as-of-year", date.today().year, "the last year to load"),
         ("--first-year", DEFAULTS.first_year, "the first year of a rebuild or backfill"),
@@ -95,28 +98,37 @@ def _parser() -> argparse.ArgumentParser:
         ("--population-window", DEFAULTS.population_window, "the same for the population"),
         ("--tier-threshold", DEFAULTS.tiers.threshold, "the yearly total of the upper tier"),
     ):
-        shared.add_argument(flag, type=int, default=default, help=f"{meaning} (default: {default})")
-    writing = argparse.ArgumentParser(add_help=False, parents=[shared])
-    writing.add_argument("--warehouse", help="where tables are kept (default: INPUTS/warehouse)")
+        settings.add_argument(flag, type=int, default=default, help=f"{meaning} ({default})")
+    warehouse.add_argument("--warehouse", help="where tables are kept (INPUTS/warehouse)")
+    result.add_argument("--output", help="a new folder for all rows, as Parquet")
+    result.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
     parser = argparse.ArgumentParser(prog="sojourn", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe every name").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[writing], help="run or resume a job")
+    run = commands.add_parser(
+        "run", parents=[data, settings, warehouse], help="run or resume a job"
+    )
     run.add_argument("name", choices=JOBS, metavar="JOB")
     run.set_defaults(command=_run)
 
-    stream = commands.add_parser("stream", parents=[writing], help="follow a landing folder")
+    stream = commands.add_parser(
+        "stream", parents=[data, settings, warehouse], help="follow a landing folder"
+    )
     stream.add_argument("name", choices=STREAMS, metavar="STREAM")
     stream.add_argument("--landing", required=True, help="the folder in which Parquet files land")
-    stream.add_argument("--checkpoint", help="default: WAREHOUSE/checkpoints/STREAM")
-    stream.add_argument("--interval", help='such as "10 minutes"; default: catch up, then stop')
+    stream.add_argument(
+        "--checkpoint", help="where progress is kept (WAREHOUSE/checkpoints/STREAM)"
+    )
+    stream.add_argument("--interval", help='such as "10 minutes"; without it, catch up and stop')
     stream.set_defaults(command=_stream)
 
-    query = commands.add_parser("query", parents=[shared], help="show or save a query's result")
+    query = commands.add_parser("query", parents=[data, settings, result], help="answer a query")
     query.add_argument("name", choices=QUERIES, metavar="QUERY")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     query.set_defaults(command=_query)
+
+    show = commands.add_parser("show", parents=[data, warehouse, result], help="read a table")
+    show.add_argument("name", metavar="TABLE", help="such as facts or quarantine/observations")
+    show.set_defaults(command=_show)
     return parser

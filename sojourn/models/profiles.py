@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -58,14 +59,12 @@ def seasonal_clusters(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     cluster, centres = _k_means(profiles, F.col("peak"), len(SEASONS))
     members = profiles.withColumn("cluster", cluster)
-    distances = [
-        F.when(F.col("cluster") == number, _distance(mean)) for number, mean in centres.items()
-    ]
+    own = F.filter(_distances(centres), lambda option: option["cluster"] == F.col("cluster"))[0]
     cities = members.select(
         "destination",
         F.lit(list(SEASONS))[F.col("peak")].alias("peak_season"),
         "cluster",
-        F.coalesce(*distances, F.lit(0.0)).alias("distance"),
+        own["distance"].alias("distance"),
     )
     types = members.groupBy("cluster").agg(F.count("*").alias("cities"), _mean_profile())
     return cities, types
@@ -112,14 +111,17 @@ def _mean_profile() -> Column:
     return each_month("avg(profile[{slot}])").alias("profile")
 
 
-def _distance(centre: Sequence[float]) -> Column:
-    squares = [f"pow(profile[{slot}] - {share!r}D, 2)" for slot, share in enumerate(centre)]
-    return F.expr(f"sqrt({' + '.join(squares)})")
+def _distances(centres: Centres) -> Column:
+    """An array with the `distance` from the row's profile to the centre of each `cluster`."""
+
+    def measure(cluster: Column, centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda share, mean: F.pow(share - mean, 2))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        return F.struct(distance.alias("distance"), cluster.cast("long").alias("cluster"))
+
+    constants = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
+    return F.zip_with(F.map_keys(constants), F.map_values(constants), measure)
 
 
 def _nearest(centres: Centres) -> Column:
-    options = [
-        F.struct(_distance(centre).alias("distance"), F.lit(number).cast("long").alias("cluster"))
-        for number, centre in centres.items()
-    ]
-    return F.array_min(F.array(*options))
+    return F.array_min(_distances(centres))

@@ -55,7 +55,8 @@ def extract_observations(run: Run) -> DataFrame:
     """The flat extract of all current observation responses, for later runs to start from."""
     payloads = responses.asking_for(run.inputs.payloads(), OBSERVATIONS)
     _, extract = facts.parse_observations(run, payloads)
-    return run.warehouse.publish("observation_extract", extract)
+    run.warehouse.extract.replace(extract)
+    return run.warehouse.extract.read()
 
 
 def extract_population(run: Run) -> DataFrame:

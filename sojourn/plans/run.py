@@ -92,7 +92,7 @@ def execute(
     """
     name = _run_name(job.__name__, inputs, warehouse, settings)
     warehouse = replace(warehouse, writer=name)
-    tables = (warehouse.facts, warehouse.population, warehouse.geo_cache)
+    tables = (warehouse.facts, warehouse.population, warehouse.geo_cache, warehouse.extract)
     starting_point = "-".join(str(table.last_version_by_others()) for table in tables)
     staging = shared_folder(inputs.spark) / f"sojourn-run-{name}-{starting_point}"
     with ThreadPoolExecutor(max_workers=4) as side_writers:

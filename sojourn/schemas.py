@@ -69,6 +69,8 @@ CODE_LISTS = schema_of(list_id=LONG, kind=TEXT, body=TEXT)
 EXTRACT = schema_of(
     destination_code=TEXT, definition=TEXT, market_code=TEXT, year=TEXT, month=TEXT, value=TEXT
 )
+SOURCED_EXTRACT = StructType([PAYLOADS["payload_id"], *EXTRACT])
+FETCHED_EXTRACT = StructType([PAYLOADS["payload_id"], PAYLOADS["fetched_at"], *EXTRACT])
 FACTS = schema_of(
     destination=TEXT,
     definition=TEXT,

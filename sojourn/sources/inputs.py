@@ -30,23 +30,27 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 class Inputs:
     """A folder that holds each input table as the file or folder `<name>.parquet`.
 
-    The three stored tables are read from the folder's own `warehouse` once it has them.
+    The stored tables and the flat extract come from the `warehouse` instead once it has them.
+    Unless another is given, that is the one inside the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, warehouse: str | None = None) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.warehouse = Warehouse(self.folder / "warehouse")
+        self.warehouse = Warehouse.at(spark, warehouse or (self.folder / "warehouse").path)
 
     def location(self, name: str) -> Location:
+        """Where the input table `name` is landed."""
         return self.folder / f"{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """An input table under its declared schema. A cache that does not exist yet is empty."""
-        table = _stored_tables(self.warehouse).get(name)
-        if table and (table.exists() or (name == "geo_cache" and not self.location(name).exists())):
-            return table.read()
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.location(name).path)
+        source = self._source(name)
+        if isinstance(source, Table):
+            return schemas.conform(source.read(), INPUT_SCHEMAS[name])
+        if name == "geo_cache" and not source.exists():
+            return self.warehouse.geo_cache.read()
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(source.path)
 
     def read_checked(self, name: str) -> DataFrame:
         """Like `read`, but refuse files that lack a column instead of reading it as null."""
@@ -64,21 +68,10 @@ class Inputs:
         """
         return self._spread("raw_observations", F.expr("_metadata.row_index DIV 1024"))
 
-    def _spread(self, name: str, key: Column | str) -> DataFrame:
-        """Shuffle a table only if it is too small to give half of the cores a split.
-
-        Text compresses so well that such a table can still hold a lot of parsing.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.location(name).size() >= cores / 2 * SMALLEST_SPLIT_BYTES:
-            return self.read(name)
-        return self.read(name).repartition(cores, key)
-
     def seed(self, warehouse: Warehouse) -> Warehouse:
         """Start each table that `warehouse` does not have yet from the stored one, if any."""
-        maintained = _stored_tables(self.warehouse)
         for name, table in _stored_tables(warehouse).items():
-            source = maintained[name] if maintained[name].exists() else self.location(name)
+            source = self._source(name)
             if source.exists() and not table.exists():
                 table.start_from(source)
         return warehouse
@@ -87,6 +80,20 @@ class Inputs:
         """A temporary warehouse in which a job can change the stored tables without harm."""
         return self.seed(Warehouse.temporary(self.spark))
 
+    def _source(self, name: str) -> Table | Location:
+        tables = {**_stored_tables(self.warehouse), "raw_observations": self.warehouse.extract}
+        return tables[name] if name in tables and tables[name].exists() else self.location(name)
+
+    def _spread(self, name: str, key: Column | str) -> DataFrame:
+        """Shuffle a landed table only if it is too small to give half of the cores a split.
+
+        Text compresses so well that such a table can still hold a lot of parsing.
+        """
+        source, cores = self._source(name), self.spark.sparkContext.defaultParallelism
+        if isinstance(source, Location) and source.size() < cores / 2 * SMALLEST_SPLIT_BYTES:
+            return self.read(name).repartition(cores, key)
+        return self.read(name)
+
 
 def stored_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of a folder of inputs."""

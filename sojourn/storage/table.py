@@ -47,12 +47,14 @@ class Version:
 
     `folders` maps each data folder in use to those of its partitions that later writes replaced.
     `deliveries` holds the last delivery taken from each stream, and `writer` made the version.
+    `layout` says how to read the folders.
     """
 
     number: int = 0
     folders: dict[str, list[int]] = field(default_factory=dict)
     deliveries: dict[str, int] = field(default_factory=dict)
     writer: str = ""
+    layout: dict = field(default_factory=dict)
 
     def includes(self, delivery: Delivery | None) -> bool:
         return delivery is not None and self.deliveries.get(delivery.stream, -1) >= delivery.number
@@ -73,6 +75,14 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
     writer: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
 
+    @classmethod
+    def open(cls, root: Location) -> Table:
+        """The existing table at `root`, with the schema and format it was last written in."""
+        layout = cls(root, StructType()).version().layout
+        if not layout:
+            raise FileNotFoundError(f"there is no table at {root.path}")
+        return cls(root, StructType.fromJson(layout.pop("schema")), **layout)
+
     def version(self, number: int | None = None) -> Version:
         """A version by its number, or the latest. Version 0 is the table before any write."""
         number = self._latest_number() if number is None else number
@@ -204,7 +214,14 @@ class Table:
         writer.save(folder.path, partitionBy=self.partition)
 
     def _publish(self, version: Version) -> None:
-        self._version_file(version.number).publish_text(json.dumps(asdict(version), indent=2))
+        layout = {
+            "schema": self.schema.jsonValue(),
+            "partition": self.partition,
+            "file_format": self.file_format,
+            "options": dict(self.options),
+        }
+        text = json.dumps({**asdict(version), "layout": layout}, indent=2)
+        self._version_file(version.number).publish_text(text)
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a search finds the last without listing them."""

@@ -43,6 +43,11 @@ class Warehouse:
     def geo_cache(self) -> Table:
         return self.table("geo_cache", schemas.GEO_CACHE)
 
+    @property
+    def extract(self) -> Table:
+        """The flat extract of the latest parsed download."""
+        return self.table("observation_extract", schemas.SOURCED_EXTRACT)
+
     def quarantine(self, job: str) -> Table:
         """What `job` could not use, and why."""
         return self.table(f"quarantine/{job}", schemas.QUARANTINE)
@@ -56,3 +61,7 @@ class Warehouse:
         table = self.table(name, rows.schema)
         table.replace(rows)
         return table.read()
+
+    def read(self, name: str) -> DataFrame:
+        """Any table that a job has written, such as `facts` or `reports/geo_misses`."""
+        return Table.open(self.root / name).read()

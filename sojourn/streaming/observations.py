@@ -7,21 +7,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from sojourn.functions.periods import typed_year
 from sojourn.operators import responses
 from sojourn.operators.keyed import with_key_hash
+from sojourn.operators.merge import incoming_row, merge_into
 from sojourn.operators.quarantine import gathered
 from sojourn.rules import OBSERVATIONS
-from sojourn.schemas import EXTRACT, EXTRACT_KEY, LONG, PAYLOADS, TIMESTAMP, extended, schema_of
+from sojourn.schemas import (
+    EXTRACT,
+    EXTRACT_KEY,
+    FETCHED_EXTRACT,
+    LONG,
+    PAYLOADS,
+    TIMESTAMP,
+    extended,
+)
+from sojourn.storage.scratch import materialized
 from sojourn.storage.table import Delivery, Table
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.feed import Feed
 
-FETCHED_EXTRACT = StructType(
-    schema_of(payload_id=LONG, fetched_at=TIMESTAMP).fields + EXTRACT.fields
-)
 LATEST_FIGURES = extended(EXTRACT, payload_id=LONG, fetched_at=TIMESTAMP, period=LONG)
 
 # Of two rows for one figure, the one that is greater in these columns is the later.
@@ -49,7 +55,9 @@ def keep_latest_figures(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 
     def upsert_latest(rows: DataFrame, delivery: Delivery) -> None:
         figures = rows.dropna().withColumn("period", F.zeroifnull(typed_year(F.col("year"))))
-        table.rewrite(figures, lambda stored: _latest(stored.unionByName(figures)), delivery)
+        newer = incoming_row(RECENCY) > F.struct(*RECENCY)
+        with materialized(_latest(figures)) as batch:
+            merge_into(table, batch, EXTRACT_KEY, dict.fromkeys(RECENCY, newer), delivery)
 
     return _parse(feed, warehouse.quarantine("latest_figures"), upsert_latest)
 

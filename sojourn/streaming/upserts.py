@@ -1,7 +1,7 @@
 """Continuous upserts into the fact and population tables.
 
-Each row that a stream touches notes where its content came from, in extra columns that other
-readers of the table do not see. So the table itself is all the state there is, and a late or
+Each row that a stream touches notes where its content came from, in extra columns outside the
+table's declared schema. So the table itself is all the state there is, and a late or
 repeated delivery can be weighed against it in the same write that applies it.
 """
 

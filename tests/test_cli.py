@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
+import pytest
 
 from sojourn.catalog import JOBS, QUERIES, STREAMS
 from sojourn.cli import main
 from sojourn.schemas import STAGED_FACTS
-from tests.support import fact, write_inputs
+from tests.support import CODE_LISTS, UPPER, envelope, fact, payload, record, write_inputs
 
 
 def test_list_describes_every_name(capsys):
@@ -28,3 +31,17 @@ def test_queries_see_what_jobs_and_streams_have_written(spark, tmp_path):
 
     assert pq.read_table(output)["value"].to_pylist() == [321]
     assert pq.read_table(f"{folder}/stored_facts.parquet").num_rows == 1
+
+
+def test_a_parsed_extract_serves_a_later_run(spark, tmp_path, capsys):
+    landed = [payload(1, envelope(record({1: 4321})))]
+    folder = write_inputs(tmp_path / "data", code_lists=CODE_LISTS, payloads=landed)
+    where = ["--inputs", folder, "--warehouse", str(tmp_path / "elsewhere")]
+
+    main(["run", "extract_observations", *where])
+    main(["run", "rebuild_facts_from_extract", "--tier-threshold", "4000", *where])
+    main(["show", "facts", *where])
+
+    assert re.search(rf"Alpha.*4321.*{UPPER}", capsys.readouterr().out)
+    with pytest.raises(FileNotFoundError):
+        main(["show", "nothing", *where])

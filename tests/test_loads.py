@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from sojourn.operators import responses
-from sojourn.plans import loads, repairs
+from sojourn.plans import export, loads, repairs
 from sojourn.plans.drill import Stopped, StoppingWarehouse
 from sojourn.plans.preview import tables_after
 from sojourn.plans.run import execute
@@ -74,11 +74,6 @@ def contents(warehouse):
     ]
 
 
-def report(warehouse, name):
-    (folder,) = warehouse.table(f"reports/{name}", FACTS).folders()
-    return warehouse.root.spark.read.parquet(folder)
-
-
 def staged_runs(spark):
     return {name for name in shared_folder(spark).names() if name.startswith("sojourn-run-")}
 
@@ -117,7 +112,7 @@ def test_everything_unusable_is_quarantined(refreshed, name, reasons):
 
 
 def test_requests_without_a_usable_response_are_reported(refreshed):
-    unanswered = report(refreshed, "unanswered_observation_requests")
+    unanswered = refreshed.read("reports/unanswered_observation_requests")
     missing = [(city, year, "missing") for city in "ABC" for year in (2023, 2025)]
     found = rows(unanswered, "destination_code", "year", "state")
     assert found == sorted([*missing, ("C", 2024, "failed")])
@@ -167,7 +162,7 @@ def test_a_correction_reaches_old_years_and_reports_idle_requests(inputs):
     corrected = execute(loads.correct_cities, inputs, warehouse, DEFAULTS)
     assert rows(corrected, "year", "value", "action") == [(2019, 99, "updated")]
     assert rows(warehouse.facts.read(), "value") == [(7,), (10,), (10,), (99,)]
-    assert rows(report(warehouse, "idle_corrections")) == [
+    assert rows(warehouse.read("reports/idle_corrections")) == [
         ("A", None, "incomplete_request"),
         ("A", 2018, "no_usable_response"),
         ("C", 2024, "no_usable_response"),
@@ -176,6 +171,20 @@ def test_a_correction_reaches_old_years_and_reports_idle_requests(inputs):
     assert warehouse.geo_cache.version().number == 1, "without a miss the cache is not written"
 
 
+def test_an_export_replaces_the_earlier_one_whole(spark, tmp_path):
+    inputs = Inputs(spark, write_inputs(tmp_path, stored_facts=[fact(1, 10, year=2019)]))
+    warehouse = inputs.working_copy()
+    execute(export.export_dashboard, inputs, warehouse, DEFAULTS)
+    labels = ["", " ", '""', 'a "b", c', "\\", "x\ry", "x\r\ny\n", "\ufeffé😀\t", "#", "null", "\\N"]
+    warehouse.facts.replace(facts_frame(spark, [fact(2, 0, destination=label) for label in labels]))
+    execute(export.export_dashboard, inputs, warehouse, DEFAULTS)
+
+    found = rows(warehouse.read("dashboard_export").fillna(""), "destination", "year", "m01", "m02")
+    assert found == [(label, 2024, None, 0) for label in sorted(labels)]
+    (folder,) = export.dashboard_table(warehouse).folders()
+    assert {file.parent.name for file in Path(folder).rglob("*.csv")} == {"year=2024"}
+
+
 def test_a_rebuild_from_nothing_leaves_empty_tables(spark, tmp_path):
     warehouse = tables_after(
         loads.rebuild, spark, write_inputs(tmp_path, stored_facts=[fact(1, 10)])
@@ -202,7 +211,9 @@ def test_renaming_keeps_every_row_and_reports_collisions(spark, tmp_path):
     warehouse = tables_after(repairs.rename_destinations, spark, folder)
     assert rows(warehouse.facts.read(), "destination") == [("Alpha",)] * 4 + [("Atlantis",)]
     assert rows(warehouse.population.read(), "destination") == [(None,), ("Alpha",)]
-    assert rows(report(warehouse, "colliding_fact_keys"), "destination", "month") == [("Alpha", 1)]
+    assert rows(
+        warehouse.read("reports/colliding_fact_keys"), "destination", "month"
+    ) == [("Alpha", 1)]
 
 
 def test_repairs_write_the_whole_table_and_settle_in_one_run(spark, tmp_path):
