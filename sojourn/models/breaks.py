@@ -36,9 +36,7 @@ def series_breaks(facts: DataFrame, least_factor: float = 1.35) -> DataFrame:
     to rule out a return to the old level. `definition_changed` tells whether the source announced
     the change by a new definition.
     """
-    changes = materialize(_yearly_changes(facts))
-    common = changes.groupBy("period").agg(pooled_median(F.col("change")).alias("common"))
-    excess = attach(changes, common, ["period"]).withColumn("excess", F.expr("change - common"))
+    excess = _excess_changes(materialize(_monthly_history(facts)))
     least = math.log(least_factor)
     timeline = Window.partitionBy(*HISTORY).orderBy("period")
 
@@ -80,8 +78,8 @@ def series_breaks(facts: DataFrame, least_factor: float = 1.35) -> DataFrame:
     )
 
 
-def _yearly_changes(facts: DataFrame) -> DataFrame:
-    """Each month's `change` on a year ago as a logarithm, across changes of definition.
+def _monthly_history(facts: DataFrame) -> DataFrame:
+    """One figure per history and month, across changes of definition.
 
     Repeated rows count once here: they are a fault of the table, not a change in counting.
     """
@@ -95,17 +93,38 @@ def _yearly_changes(facts: DataFrame) -> DataFrame:
         "value",
         definition=F.max("definition"),
     )
-    same_month = Window.partitionBy(*HISTORY, "month").orderBy("year")
-    follows = F.lag("year").over(same_month) + 1 == F.col("year")
-    return months.select(
-        *HISTORY,
-        "year",
-        "month",
-        (F.col("year") * 12 + F.col("month")).alias("period"),
-        "definition",
-        F.lag("definition").over(same_month).alias("previous_definition"),
-        F.when(follows, F.log(F.col("value") / F.lag("value").over(same_month))).alias("change"),
-    ).where(F.col("change").isNotNull())
+    follows = _last_time("year") + 1 == F.col("year")
+    return months.withColumn("change", F.when(follows, F.log(F.col("value") / _last_time("value"))))
+
+
+def _excess_changes(months: DataFrame) -> DataFrame:
+    """How much more each month changed than the typical city's, as the logarithm `excess`.
+
+    The change is taken since the city last reported that month, so a missing year hides no jump.
+    """
+    so_far = Window.partitionBy("month").orderBy("year")
+    common = (
+        months.groupBy("year", "month")
+        .agg(F.zeroifnull(pooled_median(F.col("change"))).alias("step"))
+        .select("year", "month", F.sum("step").over(so_far).alias("common_level"))
+    )
+    return (
+        attach(months, common, ["year", "month"])
+        .withColumn("level", F.log("value") - F.col("common_level"))
+        .repartition(*HISTORY)
+        .withColumns(
+            {
+                "period": F.col("year") * 12 + F.col("month"),
+                "excess": F.col("level") - _last_time("level"),
+                "previous_definition": _last_time("definition"),
+            }
+        )
+        .where(F.col("excess").isNotNull())
+    )
+
+
+def _last_time(column: str) -> Column:
+    return F.lag(column).over(Window.partitionBy(*HISTORY, "month").orderBy("year"))
 
 
 def _shows(excess: Column, jump: Column) -> Column:

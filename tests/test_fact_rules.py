@@ -1,4 +1,7 @@
-"""The rules that make facts of an extract, worked by hand. Each city is one case."""
+"""The rules that make facts of an extract, worked by hand. Each city is one case.
+
+The cities and their corrupt figures are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Column expressions, on awkward text and on every possible set of months."""
+"""Column expressions, on awkward text and on every possible set of months.
+
+The corrupt years, months and figures are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -228,6 +228,7 @@ def test_breaks_are_lasting_jumps_and_not_spikes_odd_years_or_common_shocks(spar
         "doubled": lambda year, month: 2 if (year, month) >= (2020, 6) else 1,
         "narrowed": lambda year, month: 0.6 if year >= 2022 else 1,
         "recent": lambda year, month: 3 if (year, month) >= (2024, 3) else 1,
+        "resumed": lambda year, month: 2 if year > 2019 else 1,
         "spike": lambda year, month: 100 if (year, month) == (2019, 5) else 1,
         "odd year": lambda year, month: 3 if year == 2021 else 1,
         "growing": lambda year, month: 1.15 ** (year - 2017 + month / 12),
@@ -238,12 +239,14 @@ def test_breaks_are_lasting_jumps_and_not_spikes_odd_years_or_common_shocks(spar
         usual = 1000 * SHAPE[month - 1] * (0.2 if year == 2020 else 1)
         value = int(usual * events[city](year, month) * chance.gauss(1, 0.04))
         definition = "NGS" if city == "narrowed" and year < 2022 else "NG"
-        facts.append(fact(month, value, destination=city, year=year, definition=definition))
+        if (city, year) not in (("resumed", 2019), ("plain 0", 2020)):
+            facts.append(fact(month, value, destination=city, year=year, definition=definition))
     columns = ("destination", "year", "month", "factor", "confirmed", "definition_changed")
     assert rows(breaks.series_breaks(facts_frame(spark, facts)), *columns) == [
         ("doubled", 2020, 6, pytest.approx(2, rel=0.1), True, False),
         ("narrowed", 2022, 1, pytest.approx(0.6, rel=0.1), True, True),
         ("recent", 2024, 3, pytest.approx(3, rel=0.1), False, False),
+        ("resumed", 2020, 1, pytest.approx(2, rel=0.1), True, False),
     ]
 
 
