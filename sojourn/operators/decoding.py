@@ -27,31 +27,36 @@ def typed_periods(extract: DataFrame) -> DataFrame:
     return _parsed(extract, year=typed_year(F.col("year")), month=typed_month(F.col("month")))
 
 
-def decode_labels(extract: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the `destination` and `market` labels. A left join keeps rows with unlisted codes."""
-    with_city = attach(extract, labels_of(codes, DESTINATION), ["destination_code"], how)
-    return attach(with_city, labels_of(codes, MARKET), ["market_code"], how)
+def decode_labels(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the `destination` and `market` labels of rows or records; null for an unlisted code."""
+    with_city = attach(rows, labels_of(codes, DESTINATION), ["destination_code"])
+    return attach(with_city, labels_of(codes, MARKET), ["market_code"])
+
+
+def known_codes(labelled: DataFrame) -> DataFrame:
+    """The labelled rows whose destination and market are both listed."""
+    return labelled.where(all_present((DESTINATION, MARKET)))
 
 
 def decode(extract: DataFrame, codes: DataFrame) -> DataFrame:
     """The rows whose whole key can be read, with labels and a `date`; `value` is still text."""
-    rows = typed_periods(decode_labels(extract, codes))
+    rows = typed_periods(known_codes(decode_labels(extract, codes)))
     return rows.where(all_present(FACT_KEY)).withColumn("date", period_date())
 
 
-def screen_observations(extract: DataFrame, codes: DataFrame) -> DataFrame:
-    """Sort the extract into usable and rejected rows in one pass.
+def screen_observations(labelled: DataFrame) -> DataFrame:
+    """Sort a labelled extract into usable and rejected rows in one pass.
 
     A usable row has its fact key and an integer `value`. A rejected one has a `reason` and its
     `source` text. A figure that is merely not published yet has neither a value nor a reason.
     """
-    sourced = extract.withColumn("source", F.struct(*EXTRACT.names))
-    rows = measured(typed_periods(decode_labels(sourced, codes, "left")))
-    return rows.withColumn("reason", _reason()).select(
-        *FACT_KEY,
-        "value",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("source")).alias("source"),
+    written = labelled.withColumns({f"written_{name}": F.col(name) for name in EXTRACT.names})
+    source = F.struct(*[F.col(f"written_{name}").alias(name) for name in EXTRACT.names])
+    return (
+        measured(typed_periods(written))
+        .withColumn("reason", _reason())
+        .withColumn("source", F.when(F.col("reason").isNotNull(), source))
+        .select(*FACT_KEY, "value", "reason", "source")
     )
 
 
@@ -94,7 +99,7 @@ def _parsed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _reason() -> Column:
-    text = F.col("source.value")
+    text = F.col("written_value")
     key_faults = [F.when(F.col(name).isNull(), fault) for name, fault in KEY_FAULTS.items()]
     value_fault = (
         F.when(is_annual(), "bad_annual")

@@ -60,9 +60,10 @@ def current_ids(responses: DataFrame) -> DataFrame:
     return latest.select("payload_id")
 
 
-def current_responses(responses: DataFrame) -> DataFrame:
-    """The one response to use for each slice."""
-    return responses.join(current_ids(responses), "payload_id", "left_semi")
+def current_responses(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The one response to use for each slice, or for each slice of the `wanted` responses."""
+    ids = current_ids(responses if wanted is None else wanted)
+    return responses.join(ids, "payload_id", "left_semi")
 
 
 def mark_current(responses: DataFrame) -> DataFrame:
@@ -96,12 +97,18 @@ def unpivot_periods(records: DataFrame, *carried: str) -> DataFrame:
         F.concat(F.array(F.lit(str(ANNUAL_MONTH))), "months").alias("month"),
         F.concat(F.slice("values", 1, 1), "values").alias("value"),
     )
-    rows = records.where(_is_complete()).select(*carried, *RECORD_FIELDS, F.inline(periods))
+    complete = records.where(_is_complete(F.struct("has_fields", "values")))
+    rows = complete.select(*carried, *RECORD_FIELDS, F.inline(periods))
     return rows.where(F.col("month").isNotNull()).select(*carried, *EXTRACT.names)
 
 
-def _is_complete() -> Column:
-    return F.col("has_fields") & (F.size("values") > 0)
+def has_figures() -> Column:
+    """Whether a parsed observation response has any complete record."""
+    return F.exists("records", _is_complete)
+
+
+def _is_complete(record: Column) -> Column:
+    return record["has_fields"] & (F.size(record["values"]) > 0)
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
@@ -110,7 +117,9 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
     return set_aside(failed, "response", F.col("reason"))
 
 
-def incomplete_records(records: DataFrame) -> DataFrame:
-    """Quarantine entries for the records that lack a child."""
+def incomplete_records(responses: DataFrame) -> DataFrame:
+    """Quarantine entries for the records of parsed responses that lack a child."""
+    faulty = responses.withColumn("records", F.filter("records", lambda one: ~_is_complete(one)))
+    records = observation_records(faulty.where(F.size("records") > 0))
     reason = F.when(F.col("has_fields"), "missing_value").otherwise("missing_field")
-    return set_aside(records.where(~_is_complete()), "record", reason)
+    return set_aside(records, "record", reason)

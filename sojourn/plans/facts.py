@@ -57,29 +57,38 @@ def load_codes(run: Run, *kinds: str) -> DataFrame:
     return run.keep("codes", code_lists.code_table(pages, run.settings, *kinds))
 
 
-def parse_observations(run: Run, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse each response once. Returns the staged responses and the current ones' extract."""
+def parse_observations(
+    run: Run, payloads: DataFrame, requests: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Parse and stage each response once. Returns all of them, and the current ones.
+
+    `requests` narrow the current ones by their ids, so that no XML is shuffled to meet them.
+    """
     parsed = run.keep("observation_responses", responses.parse_responses(payloads))
-    records = responses.observation_records(responses.current_responses(parsed))
+    wanted = None if requests is None else manifest.answering(parsed, requests)
+    current = responses.current_responses(parsed, wanted)
     run.quarantine(
         "observation_responses",
         responses.unusable_responses(parsed),
-        responses.incomplete_records(records),
+        responses.incomplete_records(current),
     )
-    return parsed, responses.unpivot_periods(records, "payload_id")
+    return parsed, current
+
+
+def label_responses(current: DataFrame, codes: DataFrame) -> DataFrame:
+    """The labelled extract of parsed responses. Codes are looked up per record, not per month."""
+    records = decoding.decode_labels(responses.observation_records(current), codes)
+    return responses.unpivot_periods(records, code_lists.DESTINATION, code_lists.MARKET)
 
 
-def extract_requested(run: Run, payloads: DataFrame, requests: DataFrame) -> DataFrame:
-    """The extract for `requests`. Those without a usable response are reported."""
-    parsed, extract = parse_observations(run, manifest.answering(payloads, requests))
-    states = manifest.request_states(requests, parsed)
-    run.report("unanswered_observation_requests", manifest.to_fetch_again(states))
-    return extract
+def label_extract(run: Run) -> DataFrame:
+    """The cached flat extract with its labels."""
+    return decoding.decode_labels(run.inputs.extract(), load_codes(run))
 
 
-def validate(run: Run, extract: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode and check an extract. Returns its valid series and its usable observations."""
-    screened = run.keep("observations", decoding.screen_observations(extract, codes))
+def validate(run: Run, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Check a labelled extract. Returns its valid series and its usable observations."""
+    screened = run.keep("observations", decoding.screen_observations(labelled))
     run.quarantine("observations", decoding.quarantined(decoding.rejected_rows(screened)))
     observations = decoding.usable_rows(screened)
     observed = run.keep("observed_series", validation.observed_series(observations))
@@ -93,12 +102,12 @@ def look_up_misses(run: Run, rows: DataFrame) -> DataFrame:
     return run.keep("lookups", geography.geo_resolve(misses, aliases, gazetteer))
 
 
-def build_batch(run: Run, extract: DataFrame, codes: DataFrame) -> FactBatch:
-    """Make one batch of facts from a whole extract.
+def build_batch(run: Run, labelled: DataFrame) -> FactBatch:
+    """Make one batch of facts from a whole labelled extract.
 
     Tier and geography are joined to the series, before these are spread out into months.
     """
-    valid, observations = validate(run, extract, codes)
+    valid, observations = validate(run, labelled)
     lookups = look_up_misses(run, valid)
     places = geography.best_places(run.warehouse.geo_cache.read(), lookups)
     labelled = with_tiers(validation.with_full_years(valid), run.settings.tiers)

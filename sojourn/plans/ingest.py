@@ -54,7 +54,8 @@ def check_download(run: Run) -> DataFrame:
 def extract_observations(run: Run) -> DataFrame:
     """The flat extract of all current observation responses, for later runs to start from."""
     payloads = responses.asking_for(run.inputs.payloads(), OBSERVATIONS)
-    _, extract = facts.parse_observations(run, payloads)
+    _, current = facts.parse_observations(run, payloads)
+    extract = responses.unpivot_periods(responses.observation_records(current), "payload_id")
     run.warehouse.extract.replace(extract)
     return run.warehouse.extract.read()
 
@@ -79,21 +80,19 @@ def decode_extract(run: Run) -> DataFrame:
     undated = extract.where(
         typed_year(F.col("year")).isNull() | typed_month(F.col("month")).isNull()
     )
-    rejects = decoding.rejected_rows(decoding.screen_observations(undated, codes))
-    run.quarantine("periods", decoding.quarantined(rejects))
+    screened = decoding.screen_observations(decoding.decode_labels(undated, codes))
+    run.quarantine("periods", decoding.quarantined(decoding.rejected_rows(screened)))
     decoded = decoding.decode(extract, codes).select(*FACT_KEY, "value", "date")
     return run.warehouse.publish("decoded_observations", decoded)
 
 
 def validate_extract(run: Run) -> DataFrame:
     """The rows of the flat extract that pass the continuity rules or serve as annual fallback."""
-    extract = run.inputs.extract()
-    rows = validation.series_rows(*facts.validate(run, extract, facts.load_codes(run)))
+    rows = validation.series_rows(*facts.validate(run, facts.label_extract(run)))
     return run.warehouse.publish("valid_observations", rows.select(*FACT_KEY, "value", "date"))
 
 
 def quarantine_extract(run: Run) -> DataFrame:
     """The rows of the flat extract that cannot be used, as they were written, with the reason."""
-    extract = run.inputs.extract()
-    rejects = decoding.rejected_rows(decoding.screen_observations(extract, facts.load_codes(run)))
+    rejects = decoding.rejected_rows(decoding.screen_observations(facts.label_extract(run)))
     return run.warehouse.publish("quarantine/extract_rows", rejects)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.operators import code_lists, geography, manifest, merge, responses
-from sojourn.operators.keyed import all_present, attach, join_strategy
+from sojourn.operators.keyed import all_present, attach, join_strategy, sized
 from sojourn.plans import facts, population
 from sojourn.plans.run import Run
 from sojourn.rules import OBSERVATIONS, Years
@@ -54,8 +54,7 @@ def rebuild_facts(run: Run) -> None:
 
 def rebuild_facts_from_extract(run: Run) -> None:
     """Replace the fact table from a flat extract of an earlier download, without parsing."""
-    extract = run.inputs.extract()
-    facts.replace_with_batch(run, facts.build_batch(run, extract, facts.load_codes(run)))
+    facts.replace_with_batch(run, facts.build_batch(run, facts.label_extract(run)))
 
 
 def refresh_population(run: Run) -> None:
@@ -81,7 +80,7 @@ def refresh_geo_cache(run: Run) -> DataFrame:
 
     Returns the new cache with each row's `outcome`: resolved, unresolved or kept.
     """
-    valid, _ = facts.validate(run, run.inputs.extract(), facts.load_codes(run))
+    valid, _ = facts.validate(run, facts.label_extract(run))
     lookups = facts.look_up_misses(run, valid)
     outcome = F.when(F.col("country").isNull(), "unresolved").otherwise("resolved")
     misses = run.report("geo_misses", lookups.select("destination", outcome.alias("outcome")))
@@ -101,10 +100,11 @@ def correct_cities(run: Run) -> DataFrame:
     wishes = wishes.withColumn("definition", F.lit(OBSERVATIONS))
     requests = wishes.where(F.col("destination").isNotNull()).select(*REQUEST_KEY)
 
+    # Corrections concern few responses, so these are picked out before any is parsed.
     payloads = responses.asking_for(run.inputs.payloads(), OBSERVATIONS)
-    parsed, extract = facts.parse_observations(run, manifest.answering(payloads, requests))
-    run.report("idle_corrections", _idle_corrections(wishes, parsed, extract))
-    return _merge_with_actions(run, facts.build_batch(run, extract, codes))
+    parsed, current = facts.parse_observations(run, manifest.answering(payloads, sized(requests)))
+    run.report("idle_corrections", _idle_corrections(wishes, parsed, current))
+    return _merge_with_actions(run, facts.build_batch(run, facts.label_responses(current, codes)))
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
@@ -130,8 +130,11 @@ def summary(warehouse: Warehouse) -> DataFrame:
 
 def _fact_batch(run: Run, codes: DataFrame, years: Years) -> facts.FactBatch:
     payloads = manifest.refresh_window(run.inputs.payloads(), years, OBSERVATIONS)
-    extract = facts.extract_requested(run, payloads, manifest.observation_requests(codes, years))
-    return facts.build_batch(run, extract, codes)
+    requests = manifest.observation_requests(codes, years)
+    parsed, current = facts.parse_observations(run, payloads, requests)
+    states = manifest.request_states(requests, parsed)
+    run.report("unanswered_observation_requests", manifest.to_fetch_again(states))
+    return facts.build_batch(run, facts.label_responses(current, codes))
 
 
 def _merge_with_actions(run: Run, batch: facts.FactBatch) -> DataFrame:
@@ -146,10 +149,10 @@ def _merge_with_actions(run: Run, batch: facts.FactBatch) -> DataFrame:
     return written.select(*FACTS.names, "action")
 
 
-def _idle_corrections(wishes: DataFrame, parsed: DataFrame, extract: DataFrame) -> DataFrame:
+def _idle_corrections(wishes: DataFrame, parsed: DataFrame, current: DataFrame) -> DataFrame:
     """The correction requests that select no figure, with the `reason`."""
-    fruitful = parsed.join(extract.select("payload_id").distinct(), "payload_id", "left_semi")
-    idle = wishes.join(fruitful.select(*REQUEST_KEY).distinct(), list(REQUEST_KEY), "left_anti")
+    fruitful = current.where(responses.has_figures()).select(*REQUEST_KEY).distinct()
+    idle = wishes.join(fruitful, list(REQUEST_KEY), "left_anti")
     reason = (
         F.when(~all_present(REQUEST_KEY), "incomplete_request")
         .when(F.col("destination").isNull(), "unknown_destination")

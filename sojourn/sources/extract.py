@@ -29,6 +29,11 @@ class Extract:
         """The current destination and market codes."""
         return materialize(code_lists.code_table(self.inputs.read("code_lists"), self.settings))
 
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """All rows, with the labels of those codes that are listed."""
+        return decoding.decode_labels(self.raw, self.codes)
+
     @cached_property
     def decoded(self) -> DataFrame:
         """The rows whose key can be read, with their value still as text."""

@@ -26,14 +26,12 @@ def period_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def known_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the extract whose destination and market are both listed."""
-    extract = Extract(spark, folder)
-    return decoding.decode_labels(extract.raw, extract.codes).select(*EXTRACT.names)
+    return decoding.known_codes(Extract(spark, folder).labelled).select(*EXTRACT.names)
 
 
 def decode_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The rows with listed codes, under their labels, and otherwise still as text."""
-    extract = Extract(spark, folder)
-    return decoding.decode_labels(extract.raw, extract.codes).select(*OBSERVATION_COLUMNS)
+    return decoding.known_codes(Extract(spark, folder).labelled).select(*OBSERVATION_COLUMNS)
 
 
 def split_grain(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,7 @@ def _parse(
 ) -> StreamingQuery:
     def handle(parsed: DataFrame, delivery: Delivery) -> None:
         records = responses.observation_records(parsed)
-        rejects = responses.unusable_responses(parsed), responses.incomplete_records(records)
+        rejects = responses.unusable_responses(parsed), responses.incomplete_records(parsed)
         quarantine.append(gathered(*rejects), delivery)
         store(responses.unpivot_periods(records, "payload_id", "fetched_at"), delivery)
 

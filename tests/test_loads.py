@@ -54,6 +54,7 @@ def inputs(spark, tmp_path_factory):
             payload(8, counted(800, "many"), city="B", selector="POP"),
             payload(9, counted(1, 2), city="B", selector="POP", year=2025),
             payload(10, counted(900), selector="POPS"),
+            payload(11, envelope(record({1: 8}, city="C")), city="unlisted"),
         ],
         stored_facts=[fact(1, 10), fact(1, 10), fact(13, 7), fact(1, 4, year=2019)],
         stored_population=[("Alpha", 2024, date(2024, 1, 1), POPULATION_DEFINITIONS["N"], 650)],

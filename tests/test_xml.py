@@ -28,8 +28,8 @@ def landed(spark, *bodies, **request):
 
 
 def extract_of(spark, *bodies):
-    records = responses.observation_records(responses.parse_responses(landed(spark, *bodies)))
-    return records, responses.unpivot_periods(records, "payload_id")
+    parsed = responses.parse_responses(landed(spark, *bodies))
+    return parsed, responses.unpivot_periods(responses.observation_records(parsed), "payload_id")
 
 
 def test_both_screens_give_the_same_status(spark):
@@ -89,9 +89,9 @@ def test_text_stays_as_written(spark):
 def test_an_absent_child_rejects_a_record_but_an_empty_one_does_not(spark):
     no_market = record({}, 1).replace("<market>T</market>", "")
     no_value = record({}).replace("<value></value>", "")
-    records, extract = extract_of(spark, envelope(no_market, no_value, record({}, 3, market="")))
+    parsed, extract = extract_of(spark, envelope(no_market, no_value, record({}, 3, market="")))
     assert rows(extract, "market_code", "value") == [(None, "3")]
-    reasons = rows(responses.incomplete_records(records), "reason")
+    reasons = rows(responses.incomplete_records(parsed), "reason")
     assert reasons == [("missing_field",), ("missing_value",)]
 
 
