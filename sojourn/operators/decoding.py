@@ -29,8 +29,8 @@ def typed_periods(extract: DataFrame) -> DataFrame:
 
 def decode_labels(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the `destination` and `market` labels of rows or records; null for an unlisted code."""
-    with_city = attach(rows, labels_of(codes, DESTINATION), ["destination_code"])
-    return attach(with_city, labels_of(codes, MARKET), ["market_code"])
+    with_market = attach(rows, labels_of(codes, MARKET), ["market_code"])
+    return attach(with_market, labels_of(codes, DESTINATION), ["destination_code"])
 
 
 def known_codes(labelled: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST = "broadcast"
 SORT_MERGE = "merge"
 
+# From about this many rows on, a key is worth splitting over several tasks.
+HOT_KEY_ROWS = 100_000
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `lookup` that has one row per key, however many rows share a key.
@@ -41,6 +44,13 @@ def sized(lookup: DataFrame) -> DataFrame:
     return lookup.hint(join_strategy(lookup))
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a sample shows a hot key. The answer may choose a plan, but never a result."""
+    fraction = 100 / HOT_KEY_ROWS
+    counts = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
+    return not counts.where(F.col("count") >= fraction * HOT_KEY_ROWS).isEmpty()
+
+
 def forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, with `key` restated so that Spark no longer knows how they are partitioned.
 

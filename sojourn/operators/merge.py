@@ -7,7 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators.keyed import BROADCAST, SORT_MERGE, all_present, attach, join_strategy, sized
+from sojourn.operators.keyed import (
+    BROADCAST,
+    SORT_MERGE,
+    all_present,
+    attach,
+    has_hot_key,
+    join_strategy,
+    sized,
+)
 from sojourn.operators.quarantine import set_aside
 from sojourn.schemas import conform
 from sojourn.storage.table import Delivery, Table
@@ -37,19 +45,28 @@ def upsert(
     Rows with a matching key take only the columns in `revise` from the batch; as a mapping, it
     gives each column the condition under which it does. Batch rows with a new key go in whole.
 
-    This is a left join and an anti join, because Spark cannot split a hot key of a full outer join.
+    A large batch is cheapest to merge in one full outer join. Spark can neither broadcast that
+    join nor split its hot keys, so in those cases it is done as a left join and an anti join.
     """
     conditions = revise if isinstance(revise, Mapping) else dict.fromkeys(revise, F.lit(True))
-    incoming = [F.col(name).alias(f"incoming_{name}") for name in revise]
-    offered = batch.select(*key, *incoming, F.lit(True).alias("matched"))
-    revised = attach(stored, offered.hint(strategy), key).withColumns(
-        {
-            name: F.when(F.col("matched") & condition, _incoming(name)).otherwise(F.col(name))
-            for name, condition in conditions.items()
-        }
+    others = [name for name in stored.columns if name not in key]
+    offered = batch.selectExpr(
+        *key, *[f"{name} AS incoming_{name}" for name in others], "true AS matched"
     )
+    is_new = F.col("held").isNull()
+
+    def merged(name: str) -> Column:
+        taken = is_new | (F.col("matched") & conditions[name]) if name in conditions else is_new
+        return F.when(taken, _incoming(name)).otherwise(F.col(name))
+
+    def joined(how: str) -> DataFrame:
+        rows = attach(stored.withColumn("held", F.lit(True)), offered.hint(strategy), key, how)
+        return rows.withColumns({name: merged(name) for name in others}).select(*stored.columns)
+
+    if strategy == SORT_MERGE and not has_hot_key(stored, key):
+        return joined("full")
     inserted = batch.join(held_keys(stored, batch, key, strategy), list(key), "left_anti")
-    return revised.select(*stored.columns).union(inserted.select(*stored.columns))
+    return joined("left").union(inserted.select(*stored.columns))
 
 
 def held_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], strategy: str) -> DataFrame:

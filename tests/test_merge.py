@@ -54,11 +54,10 @@ def inputs(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
-def test_row_by_row_refusal_matches_a_loop_and_can_be_repeated(
-    inputs, monkeypatch, broadcast_bytes
-):
-    monkeypatch.setattr("sojourn.operators.keyed.BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize(("limit", "hot"), [(10**6, False), (0, False), (0, True)])
+def test_every_merge_plan_matches_a_loop_and_can_be_repeated(inputs, monkeypatch, limit, hot):
+    monkeypatch.setattr("sojourn.operators.keyed.BROADCAST_BYTES", limit)
+    monkeypatch.setattr("sojourn.operators.merge.has_hot_key", lambda rows, key: hot)
     table, _ = merge_one_by_one(random_batches(), whole=False)
     warehouse = inputs.working_copy()
     for _ in range(2):

@@ -15,6 +15,8 @@ from sojourn.sources.inputs import Inputs
 from sojourn.storage.scratch import materialize
 from tests.support import sample_folder
 
+ROWS = 6 * keyed.HOT_KEY_ROWS
+
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
@@ -41,12 +43,12 @@ def hot_rows(spark, configure):
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, 30_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
+    return spark.range(0, ROWS, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(hot_rows):
     joined = attach(hot_rows, hot_rows.groupBy("key").count(), ["key"])
-    assert len(joined.collect()) == 30_000
+    assert joined.toArrow().num_rows == ROWS
     assert "skew=true" in plan_of(joined)
 
 
@@ -54,10 +56,15 @@ def test_a_hot_key_is_split_in_an_upsert(hot_rows):
     merged = upsert(
         hot_rows, hot_rows.groupBy("key").agg(F.max("value").alias("value")), ["key"], ["value"]
     )
-    assert len(merged.collect()) == 30_000
+    assert merged.toArrow().num_rows == ROWS
     assert "skew=true" in plan_of(merged)
 
 
+def test_without_a_hot_key_a_large_batch_takes_one_join(hot_rows):
+    calm = hot_rows.where("key != 0")
+    assert plan_of(upsert(calm, calm, ["key"], ["value"])).count("SortMergeJoin") == 1
+
+
 def test_a_small_batch_is_merged_without_shuffling_the_table(hot_rows):
     batch = hot_rows.where("key = 1")
     merged = upsert(hot_rows, batch, ["key"], ["value"], keyed.join_strategy(batch))
