@@ -20,6 +20,7 @@ from sojourn.streaming.upserts import current_scopes
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out the command in `arguments`, or the one that the process was started with."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sojourn").setLevel(logging.INFO)

@@ -44,6 +44,7 @@ class StoppingWarehouse(Warehouse):
     during_write: bool = False
 
     def table(self, name: str, schema: StructType, partition: str | None = None) -> Table:
+        """The table called `name`, rigged to stop the job if it is one of `stop_at`."""
         table = super().table(name, schema, partition)
         if name not in self.stop_at:
             return table

@@ -27,6 +27,7 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._hadoop_path)
 
     def absolute(self) -> str:
@@ -53,6 +54,7 @@ class Location:
         return f"{self.path} {content.getFileCount()} {content.getLength()} {changed}"
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")

@@ -57,6 +57,7 @@ class Version:
     layout: dict = field(default_factory=dict)
 
     def includes(self, delivery: Delivery | None) -> bool:
+        """Whether the table has taken `delivery` already."""
         return delivery is not None and self.deliveries.get(delivery.stream, -1) >= delivery.number
 
 

@@ -33,14 +33,17 @@ class Warehouse:
 
     @property
     def facts(self) -> Table:
+        """Bed nights and arrivals by destination, definition, market, year and month."""
         return self.table("facts", schemas.FACTS, partition="year")
 
     @property
     def population(self) -> Table:
+        """Residents by destination and year, once for each indicator."""
         return self.table("population", schemas.POPULATION, partition="year")
 
     @property
     def geo_cache(self) -> Table:
+        """The country and coordinates of every destination that was ever looked up."""
         return self.table("geo_cache", schemas.GEO_CACHE)
 
     @property

@@ -30,6 +30,7 @@ class Changelog:
     def named(
         cls, warehouse: Warehouse, name: str, schema: StructType, key: tuple[str, ...]
     ) -> Changelog:
+        """The log called `name` in `warehouse`, for states with the columns of `schema`."""
         return cls(warehouse.table(name, extended(schema, delivery=LONG)), key)
 
     def publish(self, changed: DataFrame, delivery: Delivery) -> None:

@@ -28,6 +28,7 @@ class Feed:
     max_files: int = 10_000
 
     def read(self, schema: StructType) -> DataFrame:
+        """The rows of every file that lands, however old its modification time."""
         reader = self.spark.readStream.schema(schema)
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.max_files)
         return reader.option("maxFileAge", "36500d").parquet(self.folder)
