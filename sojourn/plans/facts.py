@@ -110,8 +110,8 @@ def build_batch(run: Run, labelled: DataFrame) -> FactBatch:
     valid, observations = validate(run, labelled)
     lookups = look_up_misses(run, valid)
     places = geography.best_places(run.warehouse.geo_cache.read(), lookups)
-    labelled = with_tiers(validation.with_full_years(valid), run.settings.tiers)
-    located = run.keep("labelled_series", geography.geo_lookup(labelled, places))
+    tiered = with_tiers(validation.with_full_years(valid), run.settings.tiers)
+    located = run.keep("labelled_series", geography.geo_lookup(tiered, places))
     return FactBatch(located, observations, lookups)
 
 

@@ -34,9 +34,14 @@ class Changelog:
         return cls(warehouse.table(name, extended(schema, delivery=LONG)), key)
 
     def publish(self, changed: DataFrame, delivery: Delivery) -> None:
-        """Append the `changed` states. Now and then, drop those that later ones have overtaken."""
+        """Append the `changed` states. Now and then, drop those that later ones have overtaken.
+
+        A stream with a new checkpoint counts everything again, so it begins a new log.
+        """
         entries = changed.withColumn("delivery", F.lit(delivery.number).cast("long"))
-        if (delivery.number + 1) % DELIVERIES_PER_COMPACTION:
+        if delivery.number == 0:
+            self.table.replace(entries, delivery)
+        elif (delivery.number + 1) % DELIVERIES_PER_COMPACTION:
             self.table.append(entries, delivery)
         else:
             self.table.replace(self._latest(self.table.read().unionByName(entries)), delivery)

@@ -1,8 +1,9 @@
 """Continuous upserts into the fact and population tables.
 
 Each row that a stream touches notes where its content came from, in extra columns outside the
-table's declared schema. So the table itself is all the state there is, and a late or
-repeated delivery can be weighed against it in the same write that applies it.
+table's declared schema. So the table itself is all the state there is, and a late or repeated
+delivery is weighed against it in the same write that applies it. A batch job that rewrites a year
+drops these traces, and the stream then treats that year's rows as stored before it began.
 """
 
 from __future__ import annotations

@@ -250,6 +250,10 @@ def test_breaks_are_lasting_jumps_and_not_spikes_odd_years_or_common_shocks(spar
     ]
 
 
+def test_no_facts_have_no_breaks(spark):
+    assert breaks.series_breaks(facts_frame(spark, [])).isEmpty()
+
+
 def test_market_reach_is_close_to_the_exact_count(spark, folder):
     exact = sql_rows(
         """SELECT market, coalesce(year::VARCHAR, 'all'), count(DISTINCT destination)

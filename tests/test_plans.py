@@ -66,9 +66,11 @@ def test_without_a_hot_key_a_large_batch_takes_one_join(hot_rows):
 
 
 def test_a_small_batch_is_merged_without_shuffling_the_table(hot_rows):
-    batch = hot_rows.where("key = 1")
-    merged = upsert(hot_rows, batch, ["key"], ["value"], keyed.join_strategy(batch))
-    assert "SortMergeJoin" not in plan_of(merged)
+    stored = hot_rows.withColumn("label", F.hex("value"))
+    batch = materialize(stored.where("key = 1"))
+    text = plan_of(upsert(stored, batch, ["key"], ["value"], keyed.join_strategy(batch)))
+    assert "SortMergeJoin" not in text
+    assert "incoming_value" in text and "incoming_label" not in text
 
 
 def test_a_lookup_is_judged_by_its_size_in_memory_not_on_disk(spark):

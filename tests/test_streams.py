@@ -12,8 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sojourn.rules import TierRule
-from sojourn.schemas import EXTRACT, PAYLOADS, STAGED_FACTS
-from sojourn.storage.table import Table
+from sojourn.schemas import EXTRACT, LONG, PAYLOADS, STAGED_FACTS, schema_of
+from sojourn.storage.table import Delivery, Table
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming import changelog, downloads, observations, progress, upserts
 from sojourn.streaming.feed import Feed
@@ -85,6 +85,14 @@ def test_a_log_is_compacted_without_losing_a_state(deliver, warehouse, monkeypat
     assert rows(entries, "destination_code", "total") == [("A", 20), ("B", 10)]
 
 
+def test_a_stream_with_a_new_checkpoint_begins_a_new_log(spark, warehouse):
+    schema = schema_of(key=LONG, total=LONG)
+    log = changelog.Changelog.named(warehouse, "log", schema, ("key",))
+    for total, delivery in enumerate([Delivery("old", 0), Delivery("old", 1), Delivery("new", 0)]):
+        log.publish(spark.createDataFrame([(1, total)], schema), delivery)
+    assert rows(log.current()) == [(1, 2)]
+
+
 def test_a_revision_withdraws_a_notice(deliver, warehouse):
     notices, rule = progress.notices_table(warehouse), TierRule(threshold=100)
     deliver(progress.alert_on_tiers, STAGED_FACTS, [fact(m, 60, batch_id=2) for m in (1, 4)], rule)
