@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # The most that a broadcast lookup may take in memory, and the two join hints to choose from.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -31,14 +32,35 @@ def join_strategy(lookup: DataFrame) -> str:
     Spark's own guess is the size of the compressed files, which for rows with keys as repetitive
     as the facts' can be a hundredth of the size in memory.
     """
-    texts = [
-        f"zeroifnull(octet_length({name}))" for name, kind in lookup.dtypes if kind == "string"
-    ]
-    row_bytes = " + ".join([f"{8 * (len(lookup.columns) + 1)}L", *texts])
-    size = lookup.agg(F.expr(f"zeroifnull(sum({row_bytes}))")).first()[0]
+    return strategy_for(lookup.agg(size_in_memory(lookup)).first()[0])
+
+
+def strategy_for(size: int) -> str:
+    """The join hint for a lookup of `size` bytes."""
     return BROADCAST if size <= BROADCAST_BYTES else SORT_MERGE
 
 
+def size_in_memory(rows: DataFrame) -> Column:
+    """The aggregate that adds up the bytes of `rows`, with all that their texts and arrays hold."""
+    fields = [_value_bytes(F.col(field.name), field.dataType) for field in rows.schema]
+    return F.zeroifnull(F.sum(sum(fields, F.lit(8).cast("long"))))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, (StringType, BinaryType)):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 16)
+    if isinstance(kind, ArrayType):
+        header = F.lit(24).cast("long")
+        total = F.aggregate(value, header, lambda size, x: size + _value_bytes(x, kind.elementType))
+        return F.coalesce(total, header)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    return 8
+
+
 def sized(lookup: DataFrame) -> DataFrame:
     """`lookup` with the hint that suits its size. It is read once more, so it should be staged."""
     return lookup.hint(join_strategy(lookup))
