@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -172,6 +173,11 @@ def _page_headers(rows: DataFrame, captured: datetime) -> DataFrame:
     )
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path as Spark spells it, and the path within it."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+
+
 def _write_archive(folder: str, level: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
     rows = (
         row
@@ -182,7 +188,7 @@ def _write_archive(folder: str, level: int, batches: Iterable[pa.RecordBatch]) -
     if (first := next(rows, None)) is None:
         return
     name, count = f"part-{uuid.uuid4().hex}.warc.gz", 0
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = _locate(folder)
     file_system.create_dir(root)
     with file_system.open_output_stream(f"{root}/{name}", None, arrays.SLICE_SIZE) as stream:
         for _, record in groupby(chain([first], rows), itemgetter("record_id")):
@@ -217,7 +223,7 @@ def _read_archives(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Itera
 
 
 def _chunk_rows(path: str, chunk_bytes: int) -> Iterator[dict]:
-    file_system, name = FileSystem.from_uri(path)
+    file_system, name = _locate(path)
     with file_system.open_input_stream(name, compression=None) as stream:
         for headers, chunks in read_records(stream, chunk_bytes):
             sha1, size = hashlib.sha1(), 0
