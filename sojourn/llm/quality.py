@@ -2,8 +2,9 @@
 
 A document is the mean of its features' vectors, and a softmax layer reads the label from that mean
 (Joulin, Grave, Bojanowski and Mikolov, "Bag of tricks for efficient text classification", 2017).
-Words keep their case and punctuation, which is where much of the junk shows. Scoring takes every
-feature of a text, within the scan and without a shuffle.
+Words keep their case and punctuation, which is where much of the junk shows. A mean cannot tell a
+word said a hundred times from one said once, so each word has one more feature: how recently it was
+last used. Scoring takes every feature of a text, within the scan and without a shuffle.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ LABELS = (0, 1)
 
 _FEATURE_BITS = 18
 _NGRAM_SIZES = (2, 3, 4)
+# A word's last use is told apart up to each of these numbers of words ago.
+_RECENCY_STEPS = (1, 2, 4, 8, 16, 32, 64)
 _LEARNING_RATE = 0.1
 
 
@@ -91,14 +94,26 @@ def _features(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return word, slot_of(feature, _FEATURE_BITS)
 
 
+def _recency(index: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each word, given as its `index` in a vocabulary, the slot for its last use in its text."""
+    by_word = np.argsort(index, kind="stable")
+    earlier, later = by_word[:-1], by_word[1:]
+    again = (index[earlier] == index[later]) & (text[earlier] == text[later])
+    step = np.full(len(index), len(_RECENCY_STEPS))
+    step[later[again]] = np.searchsorted(_RECENCY_STEPS, (later - earlier)[again])
+    return slot_of(arrays.mix(step + 1), _FEATURE_BITS)
+
+
 def _bags(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, its different feature slots and the share that each has in its mean."""
     bags = []
     for text in texts:
-        parts = passages([text], as_written)
-        slots = np.concatenate([_features(part.words, part.words.hashes())[1] for part in parts])
-        used, counts = np.unique(slots, return_counts=True)
-        bags.append((used, (counts / max(len(slots), 1)).astype(np.float32)))
+        slots = []
+        for words, owner, _ in passages([text], as_written):
+            _, hashes, index = words.distinct()
+            slots += [_features(words, hashes[index])[1], _recency(index, owner)]
+        used, counts = np.unique(np.concatenate(slots), return_counts=True)
+        bags.append((used, (counts / counts.sum()).astype(np.float32)))
     return bags
 
 
@@ -133,7 +148,8 @@ def _score(votes: np.ndarray, bias: float, contents: pa.Array) -> pa.Array:
     for words, text, _ in passages(arrays.decoded(contents), as_written):
         vocabulary, hashes, index = words.distinct()
         word, slot = _features(vocabulary, hashes)
-        totals += np.bincount(text, np.bincount(word, votes.take(slot))[index], len(contents))
-        features += np.bincount(text, np.bincount(word)[index], len(contents))
+        own = np.bincount(word, votes.take(slot))[index] + votes.take(_recency(index, text))
+        totals += np.bincount(text, own, len(contents))
+        features += np.bincount(text, np.bincount(word)[index] + 1, len(contents))
     logit = totals / np.maximum(features, 1) + bias
     return pa.array(np.exp(-np.logaddexp(0, -logit)))

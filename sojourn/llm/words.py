@@ -90,14 +90,16 @@ class Passage(NamedTuple):
 def passages(texts: list[str], alphabet: Alphabet, size: int = 2 * SLICE_SIZE) -> Iterator[Passage]:
     """All words of `texts` in order, about `size` characters at a time and at least once.
 
-    Passages end at white space, so a long text is taken in bounded parts without cutting a word.
+    Only a text longer than that is cut: at white space, and in places that depend on it alone.
     """
     joined = " ".join(texts)
     text_starts = offsets_of([len(text) + 1 for text in texts])
     begin = 0
     while begin <= len(joined):
-        space = _SPACE.search(joined, begin + size)
-        end = space.start() if space else len(joined)
+        end = text_starts[np.searchsorted(text_starts, begin + size, "right") - 1] - 1
+        if end < begin:
+            space = _SPACE.search(joined, begin + size)
+            end = space.start() if space else len(joined)
         words = _split(f" {joined[begin:end]} ", alphabet)
         places = words.starts + (begin - 1)
         text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(places, text_starts)))
