@@ -2,9 +2,10 @@
 
 EXACT_TOP_K = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE vec_id IS NOT NULL
+      AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
     FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 50 = 0) q
@@ -49,7 +50,7 @@ WITH split AS (
     WHERE n >= 3 AND n / total > 0.02
     GROUP BY host
 ), cleaned AS (
-    SELECT *, list_filter(lines, line -> NOT list_contains(coalesce(unwanted, []), line)) AS kept
+    SELECT *, list_filter(lines, lambda line: NOT list_contains(coalesce(unwanted, []), line)) AS kept
     FROM split LEFT JOIN boilerplate USING (host)
 )
 SELECT doc_id, source,
@@ -69,12 +70,12 @@ WITH docs AS MATERIALIZED (
     SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 10) AS n FROM benchmark
 ), windows AS (
     SELECT item, n, unnest(list_transform(range(1, len(words) - n + 2),
-                                          i -> array_to_string(words[i:i + n - 1], ' '))) AS run
+                                          lambda i: array_to_string(words[i:i + n - 1], ' '))) AS run
     FROM items WHERE n > 0
 ), runs AS (
     SELECT doc, unnest(range(1, len(words) - n + 2)) AS start,
            unnest(list_transform(range(1, len(words) - n + 2),
-                                 i -> array_to_string(words[i:i + n - 1], ' '))) AS run
+                                 lambda i: array_to_string(words[i:i + n - 1], ' '))) AS run
     FROM docs, (SELECT DISTINCT n FROM windows)
 ), hits AS (
     SELECT doc, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS ids
