@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from sojourn.storage.files import Location
 
 ROW = "row"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of `folder`."""
@@ -63,3 +66,17 @@ def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataF
 def numbers_below(count: Column) -> Column:
     """One row for each of the integers from 0 up to a positive `count`."""
     return F.explode(F.sequence(F.lit(0), (count - 1).cast("int")))
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each step in the block as soon as it is written.
+
+    They would otherwise stay until some garbage collection, and all steps' files would add up.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
