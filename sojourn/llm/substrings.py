@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from sojourn.llm import arrays
 from sojourn.llm.census import PARCELS, Census
-from sojourn.llm.frames import stow, unstow, utf8
+from sojourn.llm.frames import ROW, releasing_shuffles, stow, unstow, utf8
 from sojourn.llm.suffix_array import permuted_lcp, suffix_array
 from sojourn.operators.keyed import attach
+from sojourn.storage.scratch import materialize, materialized
 
 SHARD_BYTES = 1 << 20
 # An anchor with more occurrences than this has its windows dealt out one by one.
@@ -35,9 +36,11 @@ CROWDED_ANCHOR = 2048
 # Windows are hashed in blocks of this many, which fit the processor's cache.
 _BLOCK = 1 << 16
 
-_PLACES = "key long, start int, size int, anchor long, crowded boolean"
-_PIECES = "rank long, key long, start int, size int, anchor long, content binary"
-_REPEATS = "rank long, key long, start int, size int"
+# A document is known by its `rank` in the corpus and by the `key` of its text, a hash.
+_RANGE = ["rank", "key", "start", "size"]
+_RANGES = "rank long, key long, start int, size int"
+_PIECES = f"{_RANGES}, anchor int, content binary"
+_PLACE = np.dtype([("start", "i4"), ("size", "i4"), ("anchor", "i4"), ("crowded", "?")])
 _RESULT = "kept binary, removed_spans array<struct<start: long, end: long>>"
 _EARLIEST_FIRST = [("rank", "ascending"), ("key", "ascending"), ("start", "ascending")]
 
@@ -64,34 +67,40 @@ def remove_repeated_substrings(
     if length < 1:
         raise ValueError("length must be positive")
     rank = F.coalesce(F.col(doc_id).cast("long"), F.lit(np.iinfo(np.int64).max))
-    rows = stow(docs, rank=rank, key=F.xxhash64(rank, utf8(text)))
-    content = utf8(F.col("row")[text]).alias("content")
+    rows = stow(docs, rank=rank, key=F.xxhash64(utf8(text)))
+    content = utf8(F.col(ROW)[text])
+    texts = rows.select("rank", "key", content.alias("content"))
+    with (
+        releasing_shuffles(docs.sparkSession),
+        materialized(_places(texts, length, crowded)) as places,
+    ):
+        repeats = materialize(_repeats(texts, places, length))
+    cut = F.arrow_udf(_cut_out, _RESULT).asNondeterministic()
+    result = attach(rows, repeats, ["rank", "key"]).withColumn("result", cut(content, "repeats"))
+    return unstow(result, kept=F.col("result.kept"), removed_spans=F.col("result.removed_spans"))
+
 
-    total = rows.agg(F.sum(F.octet_length(content))).first()[0] or 0
+def _places(texts: DataFrame, length: int, crowded: int) -> DataFrame:
+    """For each `key`, the packed `places` of the pieces whose anchor occurs more than once."""
+    total = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     fields = [("key", "i8"), ("start", "i4"), ("size", "i4")]
-    census = Census(docs.sparkSession, 2 * total / (length - _anchor_bytes(length) + 2), fields)
-    anchors = rows.select("key", content).mapInArrow(partial(_send, census, length), PARCELS)
-    places = (
-        census.count(anchors)
-        .mapInArrow(partial(_repeated_places, census, crowded), _PLACES)
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "size", "anchor", "crowded")).alias("places"))
-    )
-    repeats = (
-        attach(rows, places, ["key"], "inner")
-        .select("rank", "key", content, "places")
+    census = Census(texts.sparkSession, 2 * total / (length - _anchor_bytes(length) + 2), fields)
+    anchors = texts.select("key", "content").mapInArrow(partial(_send, census, length), PARCELS)
+    receive = partial(_repeated_places, census, crowded)
+    return census.count(anchors).mapInArrow(receive, "key long, places binary").distinct()
+
+
+def _repeats(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """For each document that has any, the byte ranges of its `repeats`."""
+    return (
+        attach(texts, places, ["key"], "inner")
         .mapInArrow(partial(_cut_pieces, length), _PIECES)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_find_repeats, length), _REPEATS)
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("rank", "start", "size")).alias("repeats"))
+        .mapInArrow(partial(_find_repeats, length), _RANGES)
+        .groupBy("rank", "key")
+        .agg(F.collect_set(F.struct("start", "size")).alias("repeats"))
     )
-    # Joining on the key alone lets both joins share one shuffle of the documents.
-    own = F.filter("repeats", lambda repeat: repeat["rank"] == F.col("rank"))
-    cut = F.arrow_udf(_cut_out, _RESULT).asNondeterministic()
-    result = attach(rows, repeats, ["key"]).withColumn("result", cut(content, own))
-    return unstow(result, kept=F.col("result.kept"), removed_spans=F.col("result.removed_spans"))
 
 
 def _anchor_bytes(length: int) -> int:
@@ -119,84 +128,117 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchored_runs(data: np.ndarray, fits: np.ndarray, length: int) -> Iterator[tuple]:
+def _anchored_runs(data: np.ndarray, fits: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The anchor, start and size of the pieces made of the windows that `fits` marks."""
-    size, low = _anchor_bytes(length), np.uint64(0xFFFFFFFF)
+    size, low, blocks = _anchor_bytes(length), np.uint64(0xFFFFFFFF), []
     for begin in range(0, len(data) - length + 1, _BLOCK):
         hashes = _string_hashes(data[begin : begin + _BLOCK + length - 1], size)
         placed = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
         windows = np.flatnonzero(fits[begin : begin + _BLOCK])
         least = _window_minima(placed, length - size + 1)[windows]
         firsts, counts = arrays.runs(least)
-        yield arrays.mix(hashes[least[firsts] & low]), begin + windows[firsts], counts + length - 1
+        at = (least[firsts] & low).astype(np.int64)
+        blocks.append((begin + at, hashes[at], begin + windows[firsts], counts))
+    position, anchor, start, counts = map(np.concatenate, zip(*blocks))
+    firsts, _ = arrays.runs(position)
+    return arrays.mix(anchor[firsts]), start[firsts], np.add.reduceat(counts, firsts) + length - 1
 
 
 def _send(census: Census, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
     for batch in batches:
         for rows in arrays.slices(batch["content"], 8 * arrays.SLICE_SIZE):
             data, offsets = arrays.joined_bytes(batch["content"][rows])
-            keys = batch["key"][rows].to_numpy()
             tails = np.minimum(np.diff(offsets), length - 1)
             fits = np.ones(len(data), bool)
             fits[arrays.ranges(offsets[1:] - tails, tails)] = False
-            records = []
-            for anchor, start, size in _anchored_runs(data, fits, length):
+            if fits.any():
+                anchor, start, size = _anchored_runs(data, fits, length)
                 doc = np.searchsorted(offsets, start, "right") - 1
-                place = {"key": keys[doc], "start": start - offsets[doc], "size": size}
-                records.append(census.records(anchor, **place))
-            if records:
-                yield census.send(np.concatenate(records))
+                key, start = batch["key"][rows].to_numpy()[doc], start - offsets[doc]
+                yield census.send(census.records(anchor, key=key, start=start, size=size))
 
 
 def _repeated_places(census: Census, crowded: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
     found, _ = census.receive(batches)
-    found = found.take(np.argsort(found["key"]))
-    place = {name: found[name] for name in ("key", "start", "size")}
-    anchor = found["fingerprint"].astype(np.int64)
-    yield pa.record_batch({**place, "anchor": anchor, "crowded": found["count"] > crowded})
+    found = found.take(np.lexsort([found["start"], found["key"]]))
+    found = found.take(arrays.runs(found[["key", "start", "size", "fingerprint"]])[0])
+    fields = found["start"], found["size"], found["fingerprint"], found["count"] > crowded
+    firsts, counts = arrays.runs(found["key"])
+    places = arrays.binary_array(np.rec.fromarrays(fields, _PLACE), counts)
+    yield pa.record_batch({"key": found["key"][firsts], "places": places})
 
 
 def _cut_pieces(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces to shard. One without content is a copy of an earlier one, on its way back."""
+    """The pieces to shard. One without content is a range of copies, on its way back."""
     for batch in batches:
-        for rows in arrays.slices(batch["places"], 4 * SHARD_BYTES // length + 1):
+        for rows in arrays.slices(batch["content"]):
             originals, copies = _fold_copies(_pieces_of(batch[rows]))
             crowded = originals["crowded"]
             yield originals.filter(pc.invert(crowded)).drop_columns("crowded")
             crowd = originals.filter(crowded)
             for part in arrays.slices(crowd["content"], 4 * SHARD_BYTES // length + 1):
                 yield _single_windows(crowd[part], length)
+            anywhere = arrays.mix(copies["rank"].to_numpy() ^ copies["key"].to_numpy())
             no_content = pa.nulls(len(copies), pa.binary())
-            yield _replaced(copies, anchor=copies["key"], content=no_content)
+            yield _as_pieces(copies, anchor=anywhere.astype(np.int32), content=no_content)
 
 
 def _pieces_of(docs: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = arrays.joined_bytes(docs["content"])
-    start, size, anchor, crowded = docs["places"].flatten().flatten()
-    doc = np.repeat(np.arange(len(docs)), docs["places"].value_lengths())
-    positions = arrays.ranges(offsets[doc] + start.to_numpy(), size.to_numpy())
-    content = arrays.binary_array(data.take(positions, mode="clip"), size.to_numpy())
-    pieces = pa.record_batch(
-        [docs["rank"].take(doc), docs["key"].take(doc), start, size, anchor, content, crowded],
-        ["rank", "key", "start", "size", "anchor", "content", "crowded"],
+    packed, ends = arrays.joined_bytes(docs["places"])
+    places = packed.view(_PLACE)
+    doc = np.repeat(np.arange(len(docs)), np.diff(ends) // _PLACE.itemsize)
+    # Should two texts share a key, each is offered the other's places too.
+    inside = places["start"] + places["size"] <= np.diff(offsets)[doc]
+    places, doc = places[inside], doc[inside]
+    content = data.take(arrays.ranges(offsets[doc] + places["start"], places["size"]))
+    return pa.record_batch(
+        {
+            **{name: docs[name].take(doc) for name in ("rank", "key")},
+            **{name: places[name].copy() for name in ("start", "size", "anchor")},
+            "content": arrays.binary_array(content, places["size"]),
+            "crowded": places["crowded"].copy(),
+        }
     )
-    # Should two documents share a key, each is offered the other's places too.
-    return pieces.filter(start.to_numpy() + size.to_numpy() <= np.diff(offsets)[doc])
 
 
-def _replaced(pieces: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    names = ("rank", "key", "start", "size", "anchor", "content")
-    return pa.record_batch({name: columns.get(name, pieces[name]) for name in names})
+def _as_pieces(ranges: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({**{name: ranges[name] for name in _RANGE}, **columns})
+
+
+def _document_numbers(ranges: pa.RecordBatch) -> np.ndarray:
+    """Count the documents of ranges that are sorted by document."""
+    rank, key = ranges["rank"].to_numpy(), ranges["key"].to_numpy()
+    return np.cumsum((np.diff(rank, prepend=rank[:1]) != 0) | (np.diff(key, prepend=key[:1]) != 0))
+
+
+def _union(doc: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    """The document, start and end of each maximal run that the given ranges cover."""
+    # With starts and ends sorted apart, a gap is wherever a start lies beyond the end before it.
+    starts, ends = np.sort((doc << 32) + start), np.sort((doc << 32) + start + size)
+    opens = starts > np.append(-1, ends)[:-1]
+    return starts[opens] >> 32, starts[opens] & 0xFFFFFFFF, ends[np.roll(opens, -1)] & 0xFFFFFFFF
+
+
+def _united(
+    pieces: pa.RecordBatch, piece: np.ndarray, start: np.ndarray, size: np.ndarray | int
+) -> pa.RecordBatch:
+    """The union of ranges that lie in the documents of some of the sorted `pieces`."""
+    numbers = _document_numbers(pieces)
+    doc, start, end = _union(numbers[piece], start, size)
+    owners = pieces.select(_RANGE).take(np.searchsorted(numbers, doc))
+    return _as_pieces(owners, start=start.astype(np.int32), size=(end - start).astype(np.int32))
 
 
 def _fold_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The earliest piece with each content, earliest first, and the pieces that come later."""
+    """The earliest piece with each content, earliest first, and the ranges of the later ones."""
     pieces = pieces.sort_by(_EARLIEST_FIRST)
     content = pieces["content"].dictionary_encode().indices.to_numpy()
     earliest = np.unique(content, return_index=True)[1]
     places = [pieces[name].to_numpy() for name, _ in _EARLIEST_FIRST]
     later = np.any([place != place[earliest[content]] for place in places], axis=0)
-    return pieces.take(earliest), pieces.filter(later)
+    start, size = pieces["start"].to_numpy()[later], pieces["size"].to_numpy()[later]
+    return pieces.take(earliest), _united(pieces, np.flatnonzero(later), start, size)
 
 
 def _windows(pieces: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
@@ -212,19 +254,19 @@ def _single_windows(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     data, position, piece, start = _windows(pieces, length)
     size = np.full(len(position), length, np.int32)
     content = np.lib.stride_tricks.sliding_window_view(data, length)[position].ravel()
-    anchor = arrays.mix(_string_hashes(data, length)[position]).astype(np.int64)
+    anchor = arrays.mix(_string_hashes(data, length)[position]).astype(np.int32)
     content = arrays.binary_array(content, size)
-    return _replaced(pieces.take(piece), start=start, size=size, anchor=anchor, content=content)
+    owners = pieces.select(_RANGE).take(piece)
+    return _as_pieces(owners, start=start, size=size, anchor=anchor, content=content)
 
 
 def _find_repeats(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place = ["rank", "key", "start", "size"]
     for pieces in _whole_anchors(batches):
-        yield pieces.filter(pieces["content"].is_null()).select(place)
+        yield pieces.filter(pieces["content"].is_null()).select(_RANGE)
         pieces = pieces.filter(pieces["content"].is_valid())
         _, counts = arrays.runs(pieces["anchor"].to_numpy())
         originals, copies = _fold_copies(pieces.filter(np.repeat(counts > 1, counts)))
-        yield copies.select(place)
+        yield copies
         if len(originals):
             yield _repeats_in_shard(originals, length)
 
@@ -250,18 +292,11 @@ def _repeats_in_shard(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     group[order] = np.cumsum(permuted_lcp(data, order)[order] < length)
     group = group[position]
 
-    rank, key = pieces["rank"].to_numpy(), pieces["key"].to_numpy()
-    document = np.cumsum(np.append(False, (rank[1:] != rank[:-1]) | (key[1:] != key[:-1])))
-    place = (document[piece] << 32) | start
+    place = (_document_numbers(pieces)[piece] << 32) | start
     earliest = np.full(len(data) + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, place)
-
-    repeated = np.flatnonzero(place > earliest[group])
-    firsts, counts = arrays.runs(place[repeated] - np.arange(len(repeated)))
-    first, size = repeated[firsts], (counts + length - 1).astype(np.int32)
-    return pa.record_batch(
-        {"rank": rank[piece[first]], "key": key[piece[first]], "start": start[first], "size": size}
-    )
+    repeated = place > earliest[group]
+    return _united(pieces, piece[repeated], start[repeated], length)
 
 
 def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -272,13 +307,9 @@ def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 def _without_repeats(contents: pa.Array, repeats: pa.Array) -> pa.Array:
     data, offsets = arrays.joined_bytes(contents)
-    _, start, size = (field.to_numpy() for field in repeats.flatten().flatten())
+    start, size = (field.to_numpy() for field in repeats.flatten().flatten())
     doc = np.repeat(np.arange(len(contents)), repeats.value_lengths().fill_null(0))
-
-    # With starts and ends sorted apart, a gap is wherever a start lies beyond the end before it.
-    starts, ends = np.sort((doc << 32) + start), np.sort((doc << 32) + start + size)
-    opens = starts > np.append(-1, ends[:-1])
-    doc, start, end = doc[opens], starts[opens] & 0xFFFFFFFF, ends[np.roll(opens, -1)] & 0xFFFFFFFF
+    doc, start, end = _union(doc, start, size)
 
     edges = np.stack([offsets[doc] + start, offsets[doc] + end], axis=1).ravel()
     stretches = np.diff(edges, prepend=0, append=len(data))
