@@ -5,6 +5,7 @@ encoding of their own bytes (Berglund, Martens and van der Merwe, "Constructing
 DFA", 2024). That gives a nondeterministic transducer which spells out a token byte by byte, and
 may close it if it can follow the token before. It is determinised by the subset construction, but
 only as far as the input leads, and emits a token as soon as all guesses that remain agree on it.
+No merge can then cross that token's end, so a state stands for nothing but the bytes after it.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from math import inf
 from os.path import commonprefix
 
-# A guess is a tuple: the last token emitted, the tokens closed since, and the bytes of an open one.
+# A guess is a tuple: the tokens that are closed but not yet emitted, and the bytes of an open one.
 Guess = tuple[bytes, ...]
 
 # The most transitions that are kept before the determinised part is built anew.
-MAX_TRANSITIONS = 200_000
+MAX_TRANSITIONS = 300_000
 _END = 256
 _SYMBOLS = 257
-_NOTHING = b""
 
 
 class Transducer:
@@ -53,8 +53,8 @@ class Transducer:
         self._states: list[tuple[Guess, ...]] = []
         self._numbers: dict[tuple[Guess, ...], int] = {}
         self._arcs: dict[int, tuple[int, bytes]] = {}
-        self._neighbours: dict[tuple[bytes, bytes], bool] = {}
-        self._number(((_NOTHING, _NOTHING),))
+        self._neighbours: dict[Guess, bool] = {}
+        self._number(())
 
     def _number(self, guesses: tuple[Guess, ...]) -> int:
         """States are numbered so that adding a symbol gives the key of a transition."""
@@ -70,27 +70,26 @@ class Transducer:
             self._forget()
             state = self._number(guesses)
         # The bytes so far have one encoding, so exactly one guess can close its open token.
-        closed = next((guess for guess in guesses if self._follows(*guess[-2:])), (_NOTHING,))
+        closed = next((guess for guess in guesses if self._stay_apart(guess[-2:])), ())
         if symbol == _END:
-            arc = 0, self._ids(closed[1:])
+            arc = 0, self._ids(closed)
         else:
             byte = bytes([symbol])
-            going = [(*guess[:-1], guess[-1] + byte) for guess in guesses if guess[-1]]
+            going = [(*guess[:-1], guess[-1] + byte) for guess in guesses]
             going = [guess for guess in going if guess[-1] in self._beginnings] + [(*closed, byte)]
             agreed = commonprefix([guess[:-1] for guess in going])
-            remaining = tuple(guess[len(agreed) - 1 :] for guess in going)
-            arc = self._number(remaining), self._ids(agreed[1:])
+            remaining = tuple(guess[len(agreed) :] for guess in going)
+            arc = self._number(remaining), self._ids(agreed)
         self._arcs[state + symbol] = arc
         return arc
 
-    def _follows(self, before: bytes, token: bytes) -> bool:
-        """Whether the merges turn the bytes of two tokens into just those two."""
-        if not token or token not in self._ranks:
+    def _stay_apart(self, tokens: Guess) -> bool:
+        """Whether the merges turn the bytes of one or two tokens into just those."""
+        if tokens[-1] not in self._ranks:
             return False
-        if (before, token) not in self._neighbours:
-            expected = [before, token] if before else [token]
-            self._neighbours[before, token] = self._merge(before + token) == expected
-        return self._neighbours[before, token]
+        if tokens not in self._neighbours:
+            self._neighbours[tokens] = self._merge(b"".join(tokens)) == list(tokens)
+        return self._neighbours[tokens]
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Join the neighbours of the lowest rank, leftmost first, until none can be joined."""
