@@ -2,9 +2,8 @@
 
 The model is figure = level(year) x factor(month), fitted so that it reproduces the sum of every
 year and of every calendar month. Alternately scaling levels and factors would find it, but slowly
-when partial years outweigh the full ones. Solving the twelve balance equations directly, as in
-Maystre and Grossglauser, "Fast and accurate inference of Plackett-Luce models" (2015), takes a
-handful of steps whatever the weights.
+when partial years outweigh the full ones. The fit is the maximum of a concave likelihood in the
+logarithms of the factors, so damped Newton steps reach it from anywhere, usually within a handful.
 """
 
 from __future__ import annotations
@@ -20,8 +19,10 @@ from sojourn.operators.series import monthly_rows
 from sojourn.rules import MONTHS
 from sojourn.schemas import FACT_KEY, HISTORY_KEY
 
-TOLERANCE = 1e-13
-MAX_STEPS = 500
+# A fit is done when no monthly sum is off, and no factor would still move, by more than this share.
+TOLERANCE = 1e-11
+# Far more steps than any figures need. Reaching it is an error, never a result.
+STEP_LIMIT = 10_000
 
 
 def seasonal_adjustment(facts: DataFrame) -> DataFrame:
@@ -69,32 +70,45 @@ def _fit_factors(histories):
 
 def _balanced_factors(figures: np.ndarray) -> np.ndarray:
     """The factors for an array of histories by years by months, which has 0 for an absent month."""
-    observed = (figures > 0).astype(float)
-    factors = np.ones((len(figures), 12))
+    complete = (figures > 0).all(axis=2, keepdims=True)
+    factors = (figures * complete).sum(axis=1)
     active = np.arange(len(figures))
-    for _ in range(MAX_STEPS):
-        seen = observed[active]
-        coverage = seen @ factors[active, :, None]
-        improved = 12 * _equilibrium(seen.transpose(0, 2, 1) @ (figures[active] / coverage))
-        change = np.abs(improved / factors[active] - 1).max(axis=1)
-        factors[active] = improved
-        active = active[change > TOLERANCE]
+    for _ in range(STEP_LIMIT):
+        observed = figures[active]
+        shares = (observed > 0) * factors[active, None]
+        shares /= shares.sum(axis=2, keepdims=True)
+        fitted = shares * observed.sum(axis=2, keepdims=True)
+        error = np.abs(fitted.sum(axis=1) / observed.sum(axis=1) - 1).max(axis=1)
+
+        pulls = observed.transpose(0, 2, 1) @ shares
+        step = _newton_step(fitted.transpose(0, 2, 1) @ shares, pulls - pulls.transpose(0, 2, 1))
+        spread = np.ptp(step, axis=1)
+        # The curvature changes by at most e^spread along the step, so this much of it is safe.
+        damping = np.log1p(spread) / np.maximum(spread, np.finfo(float).tiny)
+        moved = factors[active] * np.exp(damping[:, None] * step)
+        factors[active] = moved / moved.mean(axis=1, keepdims=True)
+        active = active[~(np.maximum(error, spread) <= TOLERANCE)]
         if not active.size:
-            break
-    return factors
+            return factors
+    raise ArithmeticError(f"no seasonal factors were found for {figures[active[0]].tolist()}")
 
 
-def _equilibrium(flows: np.ndarray) -> np.ndarray:
-    """The shares at which the `flows` from each month to each other one cancel out.
+def _newton_step(weights: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+    """The shift of each month at which the `weights` between months offset their net `pulls`.
 
-    Months are eliminated one by one without any subtraction (Grassmann, Taksar and Heyman, 1985),
-    so the shares stay accurate however unequal the figures are.
+    Months are eliminated one by one, and both quantities are kept pair by pair, never as a
+    difference of totals (after Grassmann, Taksar and Heyman, 1985). So the step stays accurate
+    however unequal the figures are.
     """
-    flows = flows.transpose(1, 2, 0).copy()
+    weights, pulls = (pairs.transpose(1, 2, 0).copy() for pairs in (weights, pulls))
+    step = np.zeros_like(weights[0])
     for last in range(11, 0, -1):
-        flows[:last, last] /= flows[last, :last].sum(axis=0)
-        flows[:last, :last] += flows[:last, last, None] * flows[last, :last]
-    shares = np.ones_like(flows[0])
+        total = weights[last, :last].sum(axis=0)
+        step[last] = pulls[last, :last].sum(axis=0) / total
+        weights[last, :last] /= total
+        passed = pulls[:last, last, None] * weights[last, :last]
+        pulls[:last, :last] += passed - passed.transpose(1, 0, 2)
+        weights[:last, :last] += weights[:last, last, None] * weights[last, :last]
     for month in range(1, 12):
-        shares[month] = (shares[:month] * flows[:month, month]).sum(axis=0)
-    return (shares / shares.sum(axis=0)).T
+        step[month] += (weights[month, :month] * step[:month]).sum(axis=0)
+    return step.T
