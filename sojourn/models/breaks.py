@@ -1,9 +1,10 @@
 """Lasting jumps in a city's history, which point to a change in what is counted.
 
 A jump shows as twelve months in a row that differ from a year ago by about the same factor. Taking
-the change on a year ago removes the city's seasons, and subtracting the typical city's change
-removes shocks that hit everyone. A spike fails because it does not last, and an odd year because
-the year before or after it moves the other way.
+the change on a year ago removes the city's seasons. Subtracting its peers' median change removes
+shocks that hit everyone; peers are the other cities that kept their definition, and a city without
+any is judged on its own history. A spike fails because it does not last, an odd year because the
+year before or after it moves the other way, and a steady city because it is its peers that moved.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from sojourn.functions.figures import each_month
 from sojourn.functions.measures import array_median, indicator
 from sojourn.functions.periods import is_monthly
-from sojourn.models.common import pooled_median
 from sojourn.operators.keyed import attach, last_per_key
+from sojourn.operators.ordering import median_bands, median_of_others
 from sojourn.operators.series import monthly_rows, series_table, total_market
 from sojourn.storage.scratch import materialize
 
@@ -40,8 +41,8 @@ def series_breaks(facts: DataFrame, least_factor: float = 1.35) -> DataFrame:
     least = math.log(least_factor)
     timeline = Window.partitionBy(*HISTORY).orderBy("period")
 
-    def year_from(start: int) -> Column:
-        return F.collect_list("excess").over(timeline.rangeBetween(start, start + 11))
+    def year_from(start: int, change: str = "excess") -> Column:
+        return F.collect_list(change).over(timeline.rangeBetween(start, start + 11))
 
     # Only histories with enough large changes can hold a jump, and they are few.
     striking = F.count_if(F.abs("excess") >= least).over(Window.partitionBy(*HISTORY))
@@ -49,7 +50,9 @@ def series_breaks(facts: DataFrame, least_factor: float = 1.35) -> DataFrame:
         excess.withColumn("striking", striking)
         .where(F.col("striking") * 2 >= LEAST_MONTHS)
         .withColumns({"before": year_from(-12), "during": year_from(0), "after": year_from(12)})
+        .withColumn("own", year_from(0, "own_change"))
         .withColumn("jump", array_median(F.col("during")))
+        .where(F.abs(array_median(F.col("own"))) >= least / 2)
         .where((F.size("during") >= LEAST_MONTHS) & (F.abs("jump") >= least))
         .withColumn("support", _months_showing("during", F.col("jump")))
         .where(
@@ -94,28 +97,29 @@ def _monthly_history(facts: DataFrame) -> DataFrame:
         definition=F.max("definition"),
     )
     follows = _last_time("year") + 1 == F.col("year")
-    return months.withColumn("change", F.when(follows, F.log(F.col("value") / _last_time("value"))))
+    comparable = follows & (_last_time("definition") == F.col("definition"))
+    change = F.log(F.col("value") / _last_time("value"))
+    return months.withColumns({"own_change": change, "change": F.when(comparable, change)})
 
 
 def _excess_changes(months: DataFrame) -> DataFrame:
-    """How much more each month changed than the typical city's, as the logarithm `excess`.
+    """How much more each month changed than the city's peers, as the logarithm `excess`.
 
     The change is taken since the city last reported that month, so a missing year hides no jump.
     """
-    so_far = Window.partitionBy("month").orderBy("year")
-    common = (
-        months.groupBy("year", "month")
-        .agg(F.zeroifnull(pooled_median(F.col("change"))).alias("step"))
-        .select("year", "month", F.sum("step").over(so_far).alias("common_level"))
-    )
+    peers = ["indicator", "year", "month"]
+    so_far = Window.partitionBy("indicator", "month").orderBy("year")
+    step = F.zeroifnull("median")
+    common = median_bands(months, peers, "change").withColumn("common", F.sum(step).over(so_far))
+    own_part = step - F.zeroifnull(median_of_others(F.col("change")))
     return (
-        attach(months, common, ["year", "month"])
-        .withColumn("level", F.log("value") - F.col("common_level"))
+        attach(months, common, peers)
+        .withColumn("level", F.log("value") - F.col("common"))
         .repartition(*HISTORY)
         .withColumns(
             {
                 "period": F.col("year") * 12 + F.col("month"),
-                "excess": F.col("level") - _last_time("level"),
+                "excess": F.col("level") - _last_time("level") + own_part,
                 "previous_definition": _last_time("definition"),
             }
         )

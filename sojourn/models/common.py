@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.figures import each_month
+from sojourn.operators.ordering import exact_medians
 from sojourn.operators.series import monthly_series
 from sojourn.schemas import SERIES_KEY
 
@@ -16,16 +17,13 @@ def positive_series(facts: DataFrame) -> DataFrame:
     return monthly_series(facts).select(*SERIES_KEY, positive.alias("figures"))
 
 
-def pooled_median(number: Column) -> Column:
-    """Aggregate: the median of logarithms or relative errors, for groups of any size.
-
-    Spark keeps one counter per distinct value. Three decimals bound their number, and unlike a
-    sketch they give the same result however the rows are partitioned.
-    """
-    thousandths = F.rint(F.least(F.greatest(number, F.lit(-50.0)), F.lit(50.0)) * 1000)
-    return F.median(F.when(number.isNotNull(), thousandths)) / 1000
-
-
-def median_error(estimate: Column, actual: Column) -> Column:
-    """Aggregate: the median relative error over the rows that have an `actual`."""
-    return pooled_median(F.abs(estimate - actual) / actual)
+def median_errors(rows: DataFrame, actual: str, **estimates: Column) -> dict[str, Column]:
+    """Each estimate's exact median relative error, over the `rows` that have an `actual`."""
+    truth = F.col(actual)
+    errors = [(F.abs(estimate - truth) / truth).alias(name) for name, estimate in estimates.items()]
+    stacked = rows.select(*errors).unpivot([], list(estimates), "estimate", "error")
+    medians = exact_medians(stacked, ["estimate"], "error")
+    return {
+        name: medians.where(F.col("estimate") == name).select("median").scalar()
+        for name in estimates
+    }

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.figures import sum_of_months
 from sojourn.functions.measures import tier_of
-from sojourn.models.common import median_error, pooled_median, positive_series
+from sojourn.models.common import median_errors, positive_series
 from sojourn.operators.keyed import attach
+from sojourn.operators.ordering import exact_medians
 from sojourn.operators.series import monthly_rows, total_market, year_before
 from sojourn.rules import MONTHS, TierRule
 from sojourn.storage.scratch import materialize
@@ -61,11 +62,10 @@ def monthly_forecast(facts: DataFrame, year: int) -> DataFrame:
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The forecast's median relative error beside that of repeating the year before."""
-    return forecasts.agg(
-        F.count("actual").alias("months_checked"),
-        median_error(F.col("forecast"), F.col("actual")).alias("error"),
-        median_error(F.col("year_ago"), F.col("actual")).alias("error_of_repeating"),
+    errors = median_errors(
+        forecasts, "actual", error=F.col("forecast"), error_of_repeating=F.col("year_ago")
     )
+    return forecasts.agg(F.count("actual").alias("months_checked")).withColumns(errors)
 
 
 def full_year_nowcast(
@@ -83,13 +83,14 @@ def full_year_nowcast(
 
     multiple = F.log(F.col("rest") / F.col("known"))
     history = years.where((F.col("year") < year) & multiple.isNotNull())
-    common = history.groupBy("year").agg(pooled_median(multiple).alias("common"))
+    common = exact_medians(history.withColumn("multiple", multiple), ["year"], "multiple")
+    common = materialize(common.withColumnRenamed("median", "common"))
     flat = F.log(F.lit((len(MONTHS) - known_months) / known_months))
     typical = F.coalesce(common.agg(F.median("common")).scalar(), flat)
     own = (
         attach(history, common, ["year"])
         .groupBy("destination")
-        .agg(pooled_median(multiple - F.col("common")).alias("own"))
+        .agg(F.median(multiple - F.col("common")).alias("own"))
     )
     predicted = F.col("known") * (1 + F.exp(typical + F.zeroifnull("own")))
     started = years.where((F.col("year") == year) & F.col("known").isNotNull())
@@ -109,19 +110,20 @@ def nowcast_errors(nowcasts: DataFrame, rule: TierRule, known_months: int = 4) -
     """The median relative error beside that of scaling up, and the share of right tiers."""
     actual = F.col("actual")
     right_tier = F.col("predicted_category") == tier_of(actual, rule)
-    return nowcasts.where(actual.isNotNull()).agg(
-        F.count("*").alias("years_checked"),
-        median_error(F.col("predicted"), actual).alias("error"),
-        median_error(F.col("known") / known_months * len(MONTHS), actual).alias("error_pro_rata"),
-        F.avg(right_tier.cast("int")).alias("tier_accuracy"),
+    pro_rata = F.col("known") / known_months * len(MONTHS)
+    errors = median_errors(nowcasts, "actual", error=F.col("predicted"), error_pro_rata=pro_rata)
+    checked = nowcasts.where(actual.isNotNull()).agg(
+        F.count("*").alias("years_checked"), F.avg(right_tier.cast("int")).alias("tier_accuracy")
     )
+    return checked.withColumns(errors).select("years_checked", *errors, "tier_accuracy")
 
 
 def _common_changes(history: DataFrame) -> DataFrame:
     """For each year and month, the typical city's `change` on a year ago, as a logarithm."""
     rows = monthly_rows(history.withColumn("earlier", year_before("figures")))
     change = F.log(F.col("value") / F.col("earlier")[F.col("slot")])
-    return rows.groupBy("year", "month").agg(pooled_median(change).alias("change"))
+    medians = exact_medians(rows.withColumn("change", change), ["year", "month"], "change")
+    return medians.withColumnRenamed("median", "change")
 
 
 def _departures(history: DataFrame, common: DataFrame, base_year: int) -> DataFrame:

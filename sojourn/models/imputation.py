@@ -9,7 +9,7 @@ from sojourn.functions.figures import each_month, greatest_annual, sum_of_months
 from sojourn.functions.measures import array_median
 from sojourn.functions.months import first_gap, has_month, is_complete, last_month, month_count
 from sojourn.functions.periods import is_monthly
-from sojourn.models.common import median_error
+from sojourn.models.common import median_errors
 from sojourn.operators.keyed import attach
 from sojourn.operators.series import monthly_rows, series_table
 from sojourn.rules import MONTHS
@@ -52,11 +52,10 @@ def gap_imputation(usable: DataFrame) -> DataFrame:
 
 def imputation_errors(estimates: DataFrame) -> DataFrame:
     """The median error against the implied values, beside that of using the series' mean."""
-    return estimates.agg(
-        F.count("implied").alias("months_checked"),
-        median_error(F.col("estimate"), F.col("implied")).alias("error"),
-        median_error(F.col("series_mean"), F.col("implied")).alias("error_of_series_mean"),
+    errors = median_errors(
+        estimates, "implied", error=F.col("estimate"), error_of_series_mean=F.col("series_mean")
     )
+    return estimates.agg(F.count("implied").alias("months_checked")).withColumns(errors)
 
 
 def _with_patterns(broken: DataFrame, complete: DataFrame) -> DataFrame:

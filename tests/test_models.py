@@ -13,12 +13,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from sojourn.catalog import QUERIES
-from sojourn.models import adjustment, breaks, forecast, imputation, profiles
+from sojourn.models import adjustment, breaks, forecast, imputation, jobs, profiles
+from sojourn.plans.preview import tables_after
 from sojourn.rules import MONTHS, SEASONS, TierRule
 from sojourn.schemas import FACT_KEY
 from sojourn.sources.inputs import stored_facts
 from sojourn.statements import statement
-from tests.support import UPPER, fact, facts_frame, rows, run_sql, sample_folder
+from tests.support import (
+    CODE_LISTS,
+    UPPER,
+    fact,
+    facts_frame,
+    rows,
+    run_sql,
+    sample_folder,
+    write_inputs,
+)
 
 SHAPE = [4, 5, 7, 9, 11, 14, 18, 17, 12, 9, 5, 6]
 
@@ -91,7 +101,13 @@ def test_adjustment_balances_all_sums_however_unequal_the_years(spark, folder):
         if year == 0 or chance.random() < 0.4
     ]
     dwarfed = year_of([1] * 12) + year_of([10**9, 3 * 10**9], year=2025)
-    facts = stored_facts(spark, folder).union(facts_frame(spark, lopsided + dwarfed))
+    links = {2018: {3: 10**6, 11: 100}, 2019: {7: 1, 11: 10**5}, 2020: {2: 10, 7: 1}}
+    chained = year_of([1] * 12, year=2017, destination="Beta") + [
+        fact(month, value, destination="Beta", year=year)
+        for year, figures in links.items()
+        for month, value in figures.items()
+    ]
+    facts = stored_facts(spark, folder).union(facts_frame(spark, lopsided + dwarfed + chained))
     fitted = adjustment.seasonal_adjustment(facts).toPandas().eval("fit = level * factor")
     history = ["destination", "definition", "market"]
     for margin in ("year", "month"):
@@ -101,6 +117,26 @@ def test_adjustment_balances_all_sums_however_unequal_the_years(spark, folder):
     np.testing.assert_allclose(factors.groupby(history).mean(), 1)
 
 
+def test_an_unfinished_fit_is_an_error_not_a_result(monkeypatch):
+    monkeypatch.setattr(adjustment, "STEP_LIMIT", 2)
+    with pytest.raises(ArithmeticError):
+        adjustment._balanced_factors(np.array([[SHAPE, [1e9, 1, *[0] * 10]]]))
+
+
+def test_similar_cities_are_nearly_all_found_among_many(spark):
+    chance = np.random.default_rng(3)
+    figures = (1000 * np.array(SHAPE) * chance.lognormal(0, 0.3, (2500, 12))).astype(int)
+    facts = [row for n, one in enumerate(figures.tolist()) for row in year_of(one, destination=str(n))]
+    found = profiles.similar_cities(facts_frame(spark, facts)).collect()
+
+    points = figures / figures.sum(axis=1, keepdims=True)
+    distances = np.array([np.linalg.norm(points - point, axis=1) for point in points])
+    city, peer = np.array([(int(row.destination), int(row.peer)) for row in found]).T
+    assert len(set(zip(city, peer))) == 5 * len(points) and (city != peer).all()
+    np.testing.assert_allclose([row.distance for row in found], distances[city, peer])
+    assert np.mean(distances[city, peer] <= np.sort(distances)[city, 5]) >= 0.95
+
+
 def test_similar_cities_are_the_nearest_profiles(spark, folder, true_profiles):
     expected = []
     for city, profile in sorted(true_profiles.items()):
@@ -138,6 +174,34 @@ def test_clusters_are_all_used_even_if_every_city_peaks_in_summer(spark, shapes,
     assert all(distance < 1e-12 for (distance,) in rows(cities, "distance"))
 
 
+def test_the_mean_profile_of_each_type_is_saved(spark, tmp_path):
+    facts = year_of(SHAPE) + year_of([2 * n for n in SHAPE], destination="Beta")
+    folder = write_inputs(tmp_path, stored_facts=facts + year_of([5] * 12, destination="Gamma"))
+    types = tables_after(jobs.cluster_cities, spark, folder).read("reports/seasonal_types")
+    assert rows(types, "cities", "profile") == [
+        (1, pytest.approx([1 / 12] * 12)),
+        (2, pytest.approx([n / sum(SHAPE) for n in SHAPE])),
+    ]
+
+
+def test_the_error_reports_hold_exact_medians_of_any_size(spark, tmp_path):
+    months = {1: 7, **dict.fromkeys(range(3, 13), 7), 13: 80}
+    folder = write_inputs(
+        tmp_path,
+        code_lists=CODE_LISTS,
+        stored_facts=year_of([1000] * 12, year=2023) + year_of([3] * 4 + [1] * 2 + [7] * 6),
+        raw_observations=[("A", "NG", "T", "2024", str(m), str(n)) for m, n in months.items()],
+    )
+    repeating = (997 / 3 + 993 / 7) / 2
+    for job, report, expected in (
+        (jobs.forecast_months, "forecast_errors", (12, repeating, repeating)),
+        (jobs.nowcast_years, "nowcast_errors", (1, 20 / 56, 20 / 56, 1)),
+        (jobs.impute_gaps, "imputation_errors", (1, 4 / 3, 4 / 3)),
+    ):
+        written = tables_after(job, spark, folder).read(f"reports/{report}")
+        assert rows(written) == [pytest.approx(expected, rel=1e-9)]
+
+
 def test_forecast_beats_repeating_the_year_before(spark, folder, totals):
     found = rows(QUERIES["monthly_forecast"](spark, folder))
     expected = sorted(
@@ -250,6 +314,21 @@ def test_breaks_are_lasting_jumps_and_not_spikes_odd_years_or_common_shocks(spar
     ]
 
 
+@pytest.mark.parametrize(
+    ("cities", "jumping", "redefined", "reported"),
+    [(10, 6, True, 6), (2, 1, True, 1), (2, 1, False, 1), (1, 1, True, 1), (3, 3, False, 0)],
+)
+def test_exactly_the_cities_that_jumped_are_reported(spark, cities, jumping, redefined, reported):
+    facts = []
+    for city, year in product(range(cities), range(2017, 2025)):
+        jumped = city < jumping and year >= 2021
+        values = [100 * share * (3 if jumped else 1) for share in SHAPE]
+        definition = "NGS" if jumped and redefined else "NG"
+        facts += year_of(values, destination=str(city), year=year, definition=definition)
+    found = rows(breaks.series_breaks(facts_frame(spark, facts)), "destination", "year", "factor")
+    assert found == [(str(city), 2021, pytest.approx(3)) for city in range(reported)]
+
+
 def test_no_facts_have_no_breaks(spark):
     assert breaks.series_breaks(facts_frame(spark, [])).isEmpty()
 
