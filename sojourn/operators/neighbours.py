@@ -2,7 +2,8 @@
 
 Space is cut at quartiles, level by level, until no cell holds more than a fixed number of points,
 so a crowded spot gets more cells instead of a larger one. A point's own cell bounds the distance to
-its k-th neighbour, and the point then visits only the cells that come within that bound.
+its k-th neighbour, and the point then visits only the cells that come within that bound. A cell
+with many visitors receives them in parties of bounded size.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ class Search:
     reach: float = 1.0
     resolution: float = 0.0
     cell_size: int = 512
+    party_size: int = 4096
 
 
 def nearest_neighbours(points: DataFrame, search: Search) -> DataFrame:
@@ -51,7 +53,7 @@ def nearest_neighbours(points: DataFrame, search: Search) -> DataFrame:
 
     visitors = cells.withColumn("bound", F.lit(float(search.within)))
     if levels:
-        visitors = _visits(_with_tight_bounds(visitors, search), levels, search)
+        visitors = materialize(_visits(_with_tight_bounds(visitors, search), levels, search))
     found = _search_cells(visitors, cells, search).union(_surplus_copies(points, cells, search.k))
 
     distance = F.col("distance")
@@ -155,10 +157,16 @@ def _search_cells(visitors: DataFrame, cells: DataFrame, search: Search) -> Data
             )
         return pd.concat(found) if found else pd.DataFrame()
 
-    residents = cells.select(*[F.col(name).alias(name) for name in ("cell", "name", "vector")])
+    parties = visitors.groupBy("cell").agg(F.ceil(F.count("*") / search.party_size).alias("parties"))
+
+    def by_party(points: DataFrame, party: Column):
+        fresh = [F.col(name).alias(name) for name in points.columns]
+        seated = attach(points, parties, ["cell"], "inner").select(*fresh, party.alias("party"))
+        return seated.groupBy("cell", "party")
+
     return (
-        visitors.groupBy("cell")
-        .cogroup(residents.groupBy("cell"))
+        by_party(visitors, F.pmod(F.xxhash64("name"), F.col("parties")))
+        .cogroup(by_party(cells, F.explode(F.sequence(F.lit(0), F.col("parties") - 1))))
         .applyInPandas(nearest, "name string, neighbour string, distance double")
     )
 

@@ -61,6 +61,20 @@ def test_ranks_and_medians_hold_across_ranges(spark, many_partitions, chance):
     assert medians == {name: statistics.median(values) for name, values in groups.items()}
 
 
+def test_the_median_of_the_others_leaves_out_one_value(spark, many_partitions, chance):
+    groups = {size: [None, *chance.choices(range(6), k=size % 9)] for size in range(40)}
+    pairs = [(name, value) for name, values in groups.items() for value in values]
+    frame = spark.createDataFrame(pairs, "name long, value long")
+    banded = frame.join(ordering.median_bands(frame, ["name"], "value"), "name")
+    found = rows(banded.select("name", "value", ordering.median_of_others(F.col("value"))))
+    assert len(found) == len(pairs)
+    for name, value, median in found:
+        others = list(groups[name])
+        others.remove(value)
+        others = [other for other in others if other is not None]
+        assert median == (statistics.median(others) if others else None)
+
+
 def test_change_points_hold_across_ranges(spark, many_partitions, chance):
     histories = {
         "steady": ["a"] * 200, "restless": chance.choices(["a", "b", None], [8, 1, 1], k=200)
@@ -116,7 +130,7 @@ def test_nearest_neighbours_are_exact_among_crowds_copies_and_ties(spark, chance
             if gap <= within
         ]
 
-    found = rows(nearest_neighbours(frame, Search(3, 3, within=within, cell_size=32)))
+    found = rows(nearest_neighbours(frame, Search(3, 3, within=within, cell_size=32, party_size=9)))
     assert [row[:3] for row in found] == expected
     assert [row[3] for row in found] == pytest.approx(
         [math.dist(points[a], points[b]) for a, _, b in expected]
@@ -132,7 +146,7 @@ def test_a_shorter_reach_still_finds_nearly_all_neighbours(spark, chance):
         for name, vector in points.items()
     }
     found = rows(
-        nearest_neighbours(frame, Search(5, 12, reach=0.5, cell_size=64)), "name", "distance"
+        nearest_neighbours(frame, Search(5, 12, reach=0.5, cell_size=64, party_size=9)), "name", "distance"
     )
     assert len(found) == 5 * len(points)
     assert statistics.mean(distance <= fifth[name] + 1e-12 for name, distance in found) > 0.95
