@@ -1,2 +1,2 @@
-SELECT * FROM ${positive_months}
+SELECT * FROM (FROM ${integer_measure} WHERE month <= 12)
 QUALIFY bool_or(month = 1) OVER (PARTITION BY destination, definition, market, year)

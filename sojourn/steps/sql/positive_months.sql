@@ -1 +1 @@
-SELECT * FROM ${integer_measure} WHERE month <= 12
+SELECT * FROM ${coerce_measure} WHERE value > 0

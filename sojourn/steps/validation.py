@@ -55,8 +55,8 @@ def integer_measure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def positive_months(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly rows whose value is above zero."""
-    return Extract(spark, folder).usable.where(periods.is_monthly())
+    """The monthly rows whose number is above zero, with its fraction not yet cut off."""
+    return coerce_measure(spark, folder).where(F.col("value") > 0)
 
 
 def january_gate(spark: SparkSession, folder: str) -> DataFrame:
