@@ -69,7 +69,7 @@ def batch_effects(stored: DataFrame, accepted: DataFrame) -> DataFrame:
 
     A key's first batch meets the stored rows. Each later one meets the value of the one before.
     """
-    figures = with_ranges(accepted.select("batch_id", *FACT_KEY, "value"), "batch_id")
+    figures = with_ranges(accepted.select("batch_id", *FACT_KEY, "value"), *FACT_KEY, "batch_id")
     changes = change_points(figures, FACT_KEY, ["batch_id"], "value")
     since = accepted.agg(F.min("year")).scalar()
     held = (
