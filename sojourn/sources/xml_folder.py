@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from xml.etree import ElementTree
+from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,13 +62,25 @@ def _encoded(body: str) -> bytes:
     """A body as bytes that mean the same inside a bundle."""
     if not body.isascii() or "<?" in body or "<!" in body:
         # A prolog cannot be nested, and names and CDATA sections take no character escapes.
-        root = ElementTree.fromstring(body)
-        for element in root.iter():
-            element.tag = _latin_name(element.tag)
-            element.attrib = {_latin_name(name): text for name, text in element.items()}
-        body = ElementTree.tostring(root, encoding="unicode").replace("\r", "&#13;")
+        body = _restated(body)
     return body.encode(ENCODING, "xmlcharrefreplace")
 
 
+def _restated(body: str) -> str:
+    """Just the elements, attributes and text of a body. No tree is built, so any depth will do."""
+    parts = []
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        written = [f" {_latin_name(key)}={quoteattr(text)}" for key, text in attributes.items()]
+        parts.append(f"<{_latin_name(name)}{''.join(written)}>")
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = start
+    parser.EndElementHandler = lambda name: parts.append(f"</{_latin_name(name)}>")
+    parser.CharacterDataHandler = lambda text: parts.append(escape(text, {"\r": "&#13;"}))
+    parser.Parse(body, True)
+    return "".join(parts)
+
+
 def _latin_name(name: str) -> str:
     return _NOT_LATIN.sub(lambda letter: f"_x{ord(letter[0]):04X}_", name)
