@@ -7,13 +7,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sojourn.functions.figures import shared_sum
 from sojourn.functions.measures import growth, indicator, ratio
 from sojourn.functions.months import has_month
 from sojourn.functions.periods import is_monthly
 from sojourn.operators import series
+from sojourn.operators.keyed import attach, sized
 from sojourn.operators.ordering import running_totals
 from sojourn.rules import TOTAL_MARKET
-from sojourn.schemas import CITY_YEAR_KEY
+from sojourn.schemas import CITY_YEAR_KEY, SERIES_KEY
+from sojourn.storage.scratch import materialize
 
 CORE_SHARE = Fraction(4, 5)
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -92,6 +95,46 @@ def market_growth(facts: DataFrame) -> DataFrame:
     )
 
 
+def growth_decomposition(facts: DataFrame) -> DataFrame:
+    """Each city's growth over the months it shares with the year before, as three factors.
+
+    `trend_factor` is the growth of all cities, `mix_factor` what the city's origin markets add by
+    growing faster than that everywhere, and `city_factor` what the city adds within its markets.
+    """
+    origins = series.monthly_series(facts.where(F.col("market") != TOTAL_MARKET))
+    later, earlier = shared_sum("figures", "earlier"), shared_sum("earlier", "figures")
+    pairs = materialize(
+        series.with_earlier_year(origins)
+        .select(*SERIES_KEY, later.alias("later"), earlier.alias("earlier"))
+        .where((F.col("later") > 0) & (F.col("earlier") > 0))
+        .withColumn("indicator", indicator())
+    )
+    league, market = ("indicator", "year"), ("market", "indicator", "year")
+    rise = F.sum(F.col("later").cast("double")) / F.sum(F.col("earlier").cast("double"))
+    rises = materialize(pairs.groupBy(*market).agg(rise.alias("rise")))
+    cities = (
+        attach(pairs, sized(rises), market)
+        .groupBy(*CITY_YEAR_KEY, "indicator")
+        .agg(
+            F.count("*").alias("markets"),
+            F.sum("later").alias("value"),
+            F.sum("earlier").alias("previous_value"),
+            F.sum(F.col("earlier") * F.col("rise")).alias("expected"),
+        )
+    )
+    trends = materialize(pairs.groupBy(*league).agg(rise.alias("trend_factor")))
+    return attach(cities, trends, league).select(
+        *CITY_YEAR_KEY,
+        "markets",
+        "value",
+        "previous_value",
+        "expected",
+        "trend_factor",
+        (F.col("expected") / (F.col("previous_value") * F.col("trend_factor"))).alias("mix_factor"),
+        (F.col("value") / F.col("expected")).alias("city_factor"),
+    )
+
+
 def reach_sketches(facts: DataFrame) -> DataFrame:
     """A small, combinable `sketch` of the cities that each market sent guests to in each year."""
     # The sketch skips empty texts, so it is fed hashes.
