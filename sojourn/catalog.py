@@ -11,7 +11,7 @@ from sojourn.audits import queries as audits
 from sojourn.audits import revisions
 from sojourn.models import jobs as model_jobs
 from sojourn.models import queries as models
-from sojourn.plans import export, ingest, loads, repairs, staged
+from sojourn.plans import export, ingest, loads, maintenance, repairs, retirement, staged, totals
 from sojourn.plans import queries as plans
 from sojourn.reports import queries as reports
 from sojourn.steps import labelling, locating, parsing, residents, storing, validation
@@ -52,6 +52,9 @@ JOBS = _by_name(
     repairs.backfill_geography,
     repairs.complete_geo_cache,
     repairs.rename_destinations,
+    totals.repair_fact_totals,
+    retirement.retire_withdrawn_facts,
+    maintenance.maintain_tables,
     repairs.compact_facts,
     repairs.compact_population,
     export.export_dashboard,

@@ -75,7 +75,8 @@ def _accepted(function: Callable, **offers: Callable[[], object]) -> dict[str, o
 
 
 def _inputs(options: argparse.Namespace) -> Inputs:
-    return Inputs(build_session(options.master), options.inputs, options.warehouse)
+    spark = build_session(options.master)
+    return Inputs(spark, options.inputs, options.warehouse, options.parsed_extract)
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -105,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
     parser = argparse.ArgumentParser(prog="sojourn", description=__doc__)
+    parser.set_defaults(parsed_extract=False)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe every name").set_defaults(command=_list)
 
@@ -112,6 +114,11 @@ def _parser() -> argparse.ArgumentParser:
         "run", parents=[data, settings, warehouse], help="run or resume a job"
     )
     run.add_argument("name", choices=JOBS, metavar="JOB")
+    run.add_argument(
+        "--parsed-extract",
+        action="store_true",
+        help="take the flat extract that extract_observations wrote, not the landed one",
+    )
     run.set_defaults(command=_run)
 
     stream = commands.add_parser(

@@ -14,13 +14,21 @@ DESTINATION = "destination"
 MARKET = "market"
 
 
+def parse_pages(code_lists: DataFrame) -> DataFrame:
+    """Add each page's `entries`, unless it has them. Only unreadable pages keep their `body`."""
+    if "entries" in code_lists.columns:
+        return code_lists
+    parsed = code_lists.withColumn("entries", parse_code_entries(F.col("body")))
+    return parsed.withColumn("body", F.when(F.isnull("entries"), F.col("body")))
+
+
 def code_entries(code_lists: DataFrame) -> DataFrame:
     """Every entry ever listed: `kind`, `code`, `label` and its `position` among all entries.
 
     Any element with a code and a label is a destination, but only a record is a market.
     """
-    entries = code_lists.select(
-        "kind", "list_id", F.posexplode(parse_code_entries(F.col("body"))).alias("place", "entry")
+    entries = parse_pages(code_lists).select(
+        "kind", "list_id", F.posexplode("entries").alias("place", "entry")
     )
     counts = (F.col("kind") != MARKET) | (F.col("entry.tag") == RECORD_TAG)
     return entries.where(counts).select(
@@ -92,5 +100,5 @@ def market_dimension(codes: DataFrame) -> DataFrame:
 
 def unreadable_pages(code_lists: DataFrame) -> DataFrame:
     """Quarantine entries for the pages that are missing or not well-formed."""
-    pages = code_lists.where(parse_code_entries(F.col("body")).isNull())
+    pages = parse_pages(code_lists).where(F.isnull("entries")).drop("entries")
     return set_aside(pages, "code_list", F.lit("malformed"))

@@ -44,31 +44,15 @@ def decode(extract: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.where(all_present(FACT_KEY)).withColumn("date", period_date())
 
 
-def screen_observations(labelled: DataFrame) -> DataFrame:
-    """Sort a labelled extract into usable and rejected rows in one pass.
+def rejected_rows(labelled: DataFrame) -> DataFrame:
+    """The labelled rows that cannot be used, as they were written, each with its `reason`.
 
-    A usable row has its fact key and an integer `value`. A rejected one has a `reason` and its
-    `source` text. A figure that is merely not published yet has neither a value nor a reason.
+    A figure that is merely not published yet is not among them.
     """
     written = labelled.withColumns({f"written_{name}": F.col(name) for name in EXTRACT.names})
-    source = F.struct(*[F.col(f"written_{name}").alias(name) for name in EXTRACT.names])
-    return (
-        measured(typed_periods(written))
-        .withColumn("reason", _reason())
-        .withColumn("source", F.when(F.col("reason").isNotNull(), source))
-        .select(*FACT_KEY, "value", "reason", "source")
-    )
-
-
-def usable_rows(screened: DataFrame) -> DataFrame:
-    """The screened rows that hold a figure."""
-    usable = F.col("reason").isNull() & F.col("value").isNotNull()
-    return screened.where(usable).select(*FACT_KEY, "value")
-
-
-def rejected_rows(screened: DataFrame) -> DataFrame:
-    """The rejected rows as they were written, each with its `reason`."""
-    return screened.where(F.col("reason").isNotNull()).select("source.*", "reason")
+    source = [F.col(f"written_{name}").alias(name) for name in EXTRACT.names]
+    judged = measured(typed_periods(written)).select(*source, _reason().alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def quarantined(rejected: DataFrame) -> DataFrame:
@@ -84,7 +68,7 @@ def measured(decoded: DataFrame) -> DataFrame:
 
 
 def usable_figures(decoded: DataFrame) -> DataFrame:
-    """The decoded rows that hold a figure, for callers that have no use for the rejects."""
+    """The decoded rows that hold a figure."""
     return measured(decoded).where(F.col("value").isNotNull()).select(*FACT_KEY, "value")
 
 

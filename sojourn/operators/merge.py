@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,14 @@ from sojourn.operators.keyed import (
     all_present,
     attach,
     has_hot_key,
-    join_strategy,
+    size_in_memory,
     sized,
+    strategy_for,
 )
 from sojourn.operators.quarantine import set_aside
-from sojourn.schemas import conform
-from sojourn.storage.table import Delivery, Table
+from sojourn.storage.scratch import materialized
+from sojourn.storage.table import MAX_LISTED_PARTITIONS, Table
+from sojourn.storage.versions import Delivery
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
@@ -80,20 +82,40 @@ def held_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], strategy:
     return keys.distinct().hint(strategy)
 
 
-def merge_into(
+def merge_into(table: Table, batch: DataFrame, revise: Sequence[str]) -> None:
+    """Upsert a large `batch` into a stored table, by rewriting the partitions it has rows for.
+
+    The batch is read several times, so it should be staged or cheap.
+    """
+    batch = table.with_traces(batch)
+    partitions, strategy = _measure(table, batch, revise)
+    table.rewrite(partitions, lambda stored: upsert(stored, batch, table.key, revise, strategy))
+
+
+def patch_into(
     table: Table,
     batch: DataFrame,
-    key: Sequence[str],
     revise: Sequence[str] | Mapping[str, Column],
     delivery: Delivery | None = None,
 ) -> None:
-    """Upsert `batch` into a stored table, rewriting only the partitions that it has rows for.
-
-    The batch is read several times, so it should be staged or cheap.
-    """
-    batch = conform(batch, table.schema)
-    strategy = join_strategy(batch.select(*key, *revise))
-    table.rewrite(batch, lambda stored: upsert(stored, batch, key, revise, strategy), delivery)
+    """Like `merge_into`, for a small batch: only the rows with its keys are written."""
+    batch = table.with_traces(batch)
+    partitions, strategy = _measure(table, batch, revise)
+    if not partitions:
+        return
+    keys = batch.select(*table.key).hint(strategy)
+    held = attach(table.read_partitions(partitions, traced=True), keys, table.key, "left_semi")
+    with materialized(held) as stored:
+        table.patch(upsert(stored, batch, table.key, revise, strategy), delivery)
+
+
+def _measure(table: Table, batch: DataFrame, revise: Iterable[str]) -> tuple[list[int], str]:
+    """The partitions that `batch` has rows for, and the join that suits its size, in one pass."""
+    size = size_in_memory(batch.select(*table.key, *revise))
+    sizes = batch.groupBy(table.partition).agg(size).limit(MAX_LISTED_PARTITIONS + 1).collect()
+    whole = len(sizes) <= MAX_LISTED_PARTITIONS
+    strategy = strategy_for(sum(size for _, size in sizes)) if whole else SORT_MERGE
+    return [partition for partition, _ in sizes], strategy
 
 
 def replace_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:

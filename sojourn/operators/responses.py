@@ -60,10 +60,15 @@ def current_ids(responses: DataFrame) -> DataFrame:
     return latest.select("payload_id")
 
 
-def current_responses(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The one response to use for each slice, or for each slice of the `wanted` responses."""
-    ids = current_ids(responses if wanted is None else wanted)
-    return responses.join(ids, "payload_id", "left_semi")
+def current_responses(responses: DataFrame) -> DataFrame:
+    """The one response to use for each slice."""
+    return responses.join(current_ids(responses), "payload_id", "left_semi")
+
+
+def superseded_ids(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `payload_id` of each usable response that is not the current one of a `wanted` slice."""
+    usable = responses.where(is_ok()).select("payload_id")
+    return usable.join(current_ids(wanted), "payload_id", "left_anti")
 
 
 def mark_current(responses: DataFrame) -> DataFrame:

@@ -7,17 +7,21 @@ network, and a series that is repeated a billion times is still one row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.figures import monthly_sums, no_figures, sum_where
-from sojourn.functions.months import month_mask
+from sojourn.functions.figures import monthly_sums, no_figures, sum_where, summed_figures
+from sojourn.functions.months import mask_of, month_mask
 from sojourn.functions.periods import is_annual, is_monthly, is_yearly
-from sojourn.rules import FULL_YEAR_MONTH, TOTAL_MARKET
+from sojourn.rules import ANNUAL_MONTH, FULL_YEAR_MONTH, MONTHS, TOTAL_MARKET
 from sojourn.schemas import HISTORY_KEY, SERIES_KEY
 
 
-def series_table(rows: DataFrame, **aggregates: Column) -> DataFrame:
+def series_table(
+    rows: DataFrame, key: Sequence[str] = SERIES_KEY, **aggregates: Column
+) -> DataFrame:
     """One row per series of `rows`, in which repeated rows add up, with any further `aggregates`.
 
     `figures` holds the twelve monthly figures, null where absent, `months` the mask of those
@@ -27,7 +31,7 @@ def series_table(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """
     annual = sum_where(is_annual())
     reported, stand_in = sum_where(~is_yearly()), F.when(month_mask() == 0, annual)
-    return rows.groupBy(*SERIES_KEY).agg(
+    return rows.groupBy(*key).agg(
         monthly_sums().alias("figures"),
         month_mask().alias("months"),
         sum_where(is_monthly()).alias("monthly_sum"),
@@ -38,6 +42,19 @@ def series_table(rows: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
+def merged_series(parts: DataFrame) -> DataFrame:
+    """One observed series for all `parts` that share a key. A period in two of them is repeated."""
+    periods = {month: f"figures[{month - 1}]" for month in MONTHS} | {ANNUAL_MONTH: "annual"}
+    shared = [f"if(count({figure}) > 1, {mask_of([month])}, 0)" for month, figure in periods.items()]
+    return parts.groupBy(*SERIES_KEY).agg(
+        summed_figures().alias("figures"),
+        F.bit_or("months").alias("months"),
+        *[F.sum(name).alias(name) for name in ("monthly_sum", "annual", "full_year")],
+        F.coalesce(F.sum("monthly_sum"), F.sum("annual")).alias("total"),
+        F.bit_or("repeated").bitwiseOR(F.expr(" + ".join(shared))).alias("repeated"),
+    )
+
+
 def monthly_series(facts: DataFrame) -> DataFrame:
     """The series of the facts' calendar months."""
     return series_table(facts.where(is_monthly()))

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.figures import no_figures, repeated_periods
 from sojourn.functions.months import has_month, is_complete, is_unbroken
 from sojourn.functions.periods import period_date
-from sojourn.operators.keyed import attach, sized
+from sojourn.operators.keyed import attach
 from sojourn.operators.series import series_table
 from sojourn.rules import ANNUAL_MONTH, FULL_YEAR_MONTH
-from sojourn.schemas import FACT_KEY
+from sojourn.schemas import SERIES_KEY
 
 
-def observed_series(observations: DataFrame) -> DataFrame:
+def observed_series(observations: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """The series of usable observations, with the mask of the periods that are `repeated`."""
-    return series_table(observations, repeated=repeated_periods())
+    return series_table(observations, key, repeated=repeated_periods())
 
 
 def continuous_series(series: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def annual_fallback(series: DataFrame) -> DataFrame:
 
 def valid_series(series: DataFrame) -> DataFrame:
     """What is kept of a batch: continuous series, and annual figures for cities that have none."""
-    return continuous_series(series).unionByName(annual_fallback(series))
+    return continuous_series(series).unionByName(annual_fallback(series).select(*series.columns))
 
 
 def with_full_years(series: DataFrame) -> DataFrame:
@@ -78,15 +80,9 @@ def single_rows(series: DataFrame) -> DataFrame:
     return series_figures(series).where(~_is_repeated())
 
 
-def repeated_rows(series: DataFrame, observations: DataFrame) -> DataFrame:
-    """Every copy of the figures that were observed more than once, each with its own value."""
-    figures = series_figures(series.where(F.col("repeated") != 0)).where(_is_repeated())
-    return attach(observations, sized(figures.drop("value")), FACT_KEY, "inner")
-
-
-def series_rows(series: DataFrame, observations: DataFrame) -> DataFrame:
-    """All rows of observed series. Only repeated figures need a second look at `observations`."""
-    return single_rows(series).unionByName(repeated_rows(series, observations))
+def repeated_figures(series: DataFrame) -> DataFrame:
+    """The figures that were observed more than once, without the sum of their copies."""
+    return series_figures(series.where(F.col("repeated") != 0)).where(_is_repeated()).drop("value")
 
 
 def _is_repeated() -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,7 @@ from sojourn.operators.series import series_table
 from sojourn.plans.run import Run
 from sojourn.rules import MONTHS
 from sojourn.schemas import HISTORY_KEY, LONG, SERIES_KEY, TEXT, schema_of
-from sojourn.storage.table import Table
+from sojourn.storage.files import Location
 from sojourn.storage.warehouse import Warehouse
 
 MONTH_COLUMNS = [f"m{month:02d}" for month in MONTHS]
@@ -39,15 +40,32 @@ def wide_facts(facts: DataFrame) -> DataFrame:
     return series_table(facts).selectExpr(*SERIES_KEY, *months, "annual", "full_year")
 
 
-def dashboard_table(warehouse: Warehouse) -> Table:
-    """The export, with one folder per year. `folders()` tells where the current one lies."""
-    table = warehouse.table("dashboard_export", WIDE_FACTS, partition="year")
-    return replace(table, file_format="csv", options=CSV_OPTIONS)
+def export_folder(warehouse: Warehouse) -> Location:
+    """Where dashboards read: a folder per year, of the latest export and nothing else."""
+    return warehouse.root / "dashboard_export"
 
 
-def export_dashboard(run: Run) -> DataFrame:
-    """Replace the export with the stored facts. Returns the rows as read back from its files."""
-    table = dashboard_table(run.warehouse)
-    table.replace(wide_facts(run.warehouse.facts.read()))
+def read_export(warehouse: Warehouse) -> DataFrame:
+    """The rows of the export, as read from its files."""
+    reader = warehouse.root.spark.read.options(**CSV_OPTIONS).schema(WIDE_FACTS)
     # CSV reads an empty label as null, and no label of the facts is null.
-    return table.read().fillna("", list(HISTORY_KEY))
+    rows = reader.csv(export_folder(warehouse).path).fillna("", list(HISTORY_KEY))
+    return rows.select(*WIDE_FACTS.names)
+
+
+def export_dashboard(run: Run) -> DataFrame:
+    """Replace the export with the stored facts. Returns the rows as read back from its files.
+
+    The new export is swapped in only when it is complete. The one before it is kept under
+    `earlier_exports`, by the time at which it was replaced.
+    """
+    root, name = run.warehouse.root, uuid.uuid4().hex[:8]
+    draft = root / f".dashboard_export-{name}"
+    try:
+        rows = wide_facts(run.warehouse.facts.read())
+        rows.write.options(**CSV_OPTIONS).partitionBy("year").csv(draft.path)
+        earlier = root / "earlier_exports" / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{name}"
+        draft.take_place_of(export_folder(run.warehouse), keep_as=earlier)
+    finally:
+        draft.remove()
+    return read_export(run.warehouse)

@@ -17,10 +17,12 @@ from sojourn.operators import (
     responses,
     validation,
 )
+from sojourn.operators.keyed import sized
 from sojourn.operators.labels import with_seasons, with_tiers
+from sojourn.operators.observations import Observations
 from sojourn.operators.quarantine import set_aside
 from sojourn.plans.run import Run
-from sojourn.schemas import FACT_KEY, FACTS
+from sojourn.schemas import FACTS
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +32,12 @@ class FactBatch:
     """A staged batch: its labelled series, the observations behind them, and its cache misses."""
 
     series: DataFrame
-    observations: DataFrame
+    observations: Observations
     lookups: DataFrame
 
     def rows(self) -> DataFrame:
         """All facts of the batch."""
-        return _as_facts(validation.series_rows(self.series, self.observations))
+        return _as_facts(self.observations.rows(self.series))
 
     def mergeable(self) -> DataFrame:
         """The facts whose key occurs once."""
@@ -43,7 +45,7 @@ class FactBatch:
 
     def repeated(self) -> DataFrame:
         """All copies of the facts whose key occurs more than once."""
-        return _as_facts(validation.repeated_rows(self.series, self.observations))
+        return _as_facts(self.observations.copies(self.series))
 
 
 def _as_facts(rows: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def _as_facts(rows: DataFrame) -> DataFrame:
 
 def load_codes(run: Run, *kinds: str) -> DataFrame:
     """Stage the current codes, and quarantine the pages of the code lists that cannot be read."""
-    pages = run.inputs.read("code_lists")
+    pages = run.keep("code_pages", code_lists.parse_pages(run.inputs.read("code_lists")))
     run.quarantine("code_lists", code_lists.unreadable_pages(pages))
     return run.keep("codes", code_lists.code_table(pages, run.settings, *kinds))
 
@@ -62,11 +64,13 @@ def parse_observations(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse and stage each response once. Returns all of them, and the current ones.
 
-    `requests` narrow the current ones by their ids, so that no XML is shuffled to meet them.
+    Which are current, and which answer the `requests`, is settled on the narrow columns. The ids of
+    the others are broadcast if they fit, so that the records stay where they were parsed.
     """
     parsed = run.keep("observation_responses", responses.parse_responses(payloads))
-    wanted = None if requests is None else manifest.answering(parsed, requests)
-    current = responses.current_responses(parsed, wanted)
+    wanted = parsed if requests is None else manifest.answering(parsed, requests)
+    superseded = run.keep("superseded_responses", responses.superseded_ids(parsed, wanted))
+    current = parsed.join(sized(superseded), "payload_id", "left_anti")
     run.quarantine(
         "observation_responses",
         responses.unusable_responses(parsed),
@@ -75,24 +79,29 @@ def parse_observations(
     return parsed, current
 
 
-def label_responses(current: DataFrame, codes: DataFrame) -> DataFrame:
-    """The labelled extract of parsed responses. Codes are looked up per record, not per month."""
-    records = decoding.decode_labels(responses.observation_records(current), codes)
-    return responses.unpivot_periods(records, code_lists.DESTINATION, code_lists.MARKET)
+def from_responses(current: DataFrame, codes: DataFrame) -> Observations:
+    """The observations in parsed responses."""
+    return Observations(responses.unpivot_periods(responses.observation_records(current)), codes)
 
 
-def label_extract(run: Run) -> DataFrame:
-    """The cached flat extract with its labels."""
-    return decoding.decode_labels(run.inputs.extract(), load_codes(run))
+def from_extract(run: Run) -> Observations:
+    """The observations in the cached flat extract."""
+    return Observations(run.inputs.extract(), load_codes(run))
 
 
-def validate(run: Run, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Check a labelled extract. Returns its valid series and its usable observations."""
-    screened = run.keep("observations", decoding.screen_observations(labelled))
-    run.quarantine("observations", decoding.quarantined(decoding.rejected_rows(screened)))
-    observations = decoding.usable_rows(screened)
-    observed = run.keep("observed_series", validation.observed_series(observations))
-    return validation.valid_series(observed), observations
+def observe(run: Run, observations: Observations) -> DataFrame:
+    """Stage the observed series, and meanwhile quarantine the rows that cannot be used."""
+
+    def quarantine() -> None:
+        run.quarantine("observations", decoding.quarantined(rejected_rows(run, observations)))
+
+    run.aside(quarantine)
+    return run.keep("observed_series", observations.series())
+
+
+def rejected_rows(run: Run, observations: Observations) -> DataFrame:
+    """The rows that cannot be used, as they were written, with the reason."""
+    return observations.rejected(run.keep("unlisted_codes", observations.unlisted_codes()))
 
 
 def look_up_misses(run: Run, rows: DataFrame) -> DataFrame:
@@ -102,12 +111,12 @@ def look_up_misses(run: Run, rows: DataFrame) -> DataFrame:
     return run.keep("lookups", geography.geo_resolve(misses, aliases, gazetteer))
 
 
-def build_batch(run: Run, labelled: DataFrame) -> FactBatch:
-    """Make one batch of facts from a whole labelled extract.
+def build_batch(run: Run, observations: Observations) -> FactBatch:
+    """Make one batch of facts from a whole extract.
 
     Tier and geography are joined to the series, before these are spread out into months.
     """
-    valid, observations = validate(run, labelled)
+    valid = validation.valid_series(observe(run, observations))
     lookups = look_up_misses(run, valid)
     places = geography.best_places(run.warehouse.geo_cache.read(), lookups)
     tiered = with_tiers(validation.with_full_years(valid), run.settings.tiers)
@@ -115,16 +124,17 @@ def build_batch(run: Run, labelled: DataFrame) -> FactBatch:
     return FactBatch(located, observations, lookups)
 
 
-def merge_facts(run: Run, rows: DataFrame) -> None:
-    """Upsert facts with distinct keys into the fact table."""
-    table, revise = run.warehouse.facts, run.settings.revised_columns
-    run.once("merge_facts", lambda: merge.merge_into(table, rows, FACT_KEY, revise))
+def merge_facts(run: Run, rows: DataFrame, as_patch: bool = False) -> None:
+    """Upsert facts with distinct keys: by rewriting their years or, if they are few, as a patch."""
+    upsert = merge.patch_into if as_patch else merge.merge_into
+    run.once("merge_facts", lambda: upsert(run.warehouse.facts, rows, run.settings.revised_columns))
 
 
-def merge_batch(run: Run, batch: FactBatch) -> None:
+def merge_batch(run: Run, batch: FactBatch, as_patch: bool = False) -> None:
     """Upsert a batch, quarantine its repeated keys, and save what it looked up."""
-    run.quarantine("fact_merge", set_aside(batch.repeated(), "merge", F.lit(merge.REPEATED_KEY)))
-    merge_facts(run, batch.mergeable())
+    reason = F.lit(merge.REPEATED_KEY)
+    run.aside(lambda: run.quarantine("fact_merge", set_aside(batch.repeated(), "merge", reason)))
+    merge_facts(run, batch.mergeable(), as_patch)
     save_geo_cache(run, batch.lookups)
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.periods import typed_month, typed_year
 from sojourn.operators import code_lists, decoding, manifest, responses, validation
+from sojourn.operators.quarantine import set_aside
 from sojourn.plans import facts, population
 from sojourn.plans.run import Run
 from sojourn.rules import OBSERVATIONS, POPULATION_SCOPES
 from sojourn.schemas import FACT_KEY
+from sojourn.sources.xml_folder import read_xml_folder, write_xml_folder
+from sojourn.storage.scratch import scratch_folder
 
 
 def publish_destinations(run: Run) -> DataFrame:
@@ -80,19 +83,37 @@ def decode_extract(run: Run) -> DataFrame:
     undated = extract.where(
         typed_year(F.col("year")).isNull() | typed_month(F.col("month")).isNull()
     )
-    screened = decoding.screen_observations(decoding.decode_labels(undated, codes))
-    run.quarantine("periods", decoding.quarantined(decoding.rejected_rows(screened)))
+    rejects = decoding.rejected_rows(decoding.decode_labels(undated, codes))
+    run.quarantine("periods", decoding.quarantined(rejects))
     decoded = decoding.decode(extract, codes).select(*FACT_KEY, "value", "date")
     return run.warehouse.publish("decoded_observations", decoded)
 
 
 def validate_extract(run: Run) -> DataFrame:
     """The rows of the flat extract that pass the continuity rules or serve as annual fallback."""
-    rows = validation.series_rows(*facts.validate(run, facts.label_extract(run)))
+    observations = facts.from_extract(run)
+    rows = observations.rows(validation.valid_series(facts.observe(run, observations)))
     return run.warehouse.publish("valid_observations", rows.select(*FACT_KEY, "value", "date"))
 
 
 def quarantine_extract(run: Run) -> DataFrame:
     """The rows of the flat extract that cannot be used, as they were written, with the reason."""
-    rejects = decoding.rejected_rows(decoding.screen_observations(facts.label_extract(run)))
+    rejects = facts.rejected_rows(run, facts.from_extract(run))
     return run.warehouse.publish("quarantine/extract_rows", rejects)
+
+
+def land_as_xml(run: Run) -> DataFrame:
+    """Land the usable observation responses as XML files, and read their records from those."""
+    payloads = responses.asking_for(run.inputs.payloads(), OBSERVATIONS)
+    landing = (scratch_folder(run.inputs.spark) / "landing").path
+    write_xml_folder(responses.screen_responses(payloads).where(responses.is_ok()), landing)
+    return read_xml_records(run, landing)
+
+
+def read_xml_records(run: Run, folder: str) -> DataFrame:
+    """The records in a folder of XML files. A file that is not well-formed is quarantined."""
+    files = run.keep("xml_files", read_xml_folder(run.inputs.spark, folder))
+    unreadable = files.where(F.isnull("records")).select("path")
+    run.quarantine("xml_files", set_aside(unreadable, "file", F.lit(responses.MALFORMED)))
+    records = responses.describe_records(files.select(F.inline("records")))
+    return run.warehouse.publish("xml_records", records)

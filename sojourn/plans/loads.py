@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators import code_lists, geography, manifest, merge, responses
+from sojourn.operators import code_lists, geography, manifest, merge, responses, validation
 from sojourn.operators.keyed import all_present, attach, join_strategy, sized
 from sojourn.plans import facts, population
 from sojourn.plans.run import Run
@@ -54,7 +54,7 @@ def rebuild_facts(run: Run) -> None:
 
 def rebuild_facts_from_extract(run: Run) -> None:
     """Replace the fact table from a flat extract of an earlier download, without parsing."""
-    facts.replace_with_batch(run, facts.build_batch(run, facts.label_extract(run)))
+    facts.replace_with_batch(run, facts.build_batch(run, facts.from_extract(run)))
 
 
 def refresh_population(run: Run) -> None:
@@ -80,7 +80,7 @@ def refresh_geo_cache(run: Run) -> DataFrame:
 
     Returns the new cache with each row's `outcome`: resolved, unresolved or kept.
     """
-    valid, _ = facts.validate(run, facts.label_extract(run))
+    valid = validation.valid_series(facts.observe(run, facts.from_extract(run)))
     lookups = facts.look_up_misses(run, valid)
     outcome = F.when(F.col("country").isNull(), "unresolved").otherwise("resolved")
     misses = run.report("geo_misses", lookups.select("destination", outcome.alias("outcome")))
@@ -104,14 +104,20 @@ def correct_cities(run: Run) -> DataFrame:
     payloads = responses.asking_for(run.inputs.payloads(), OBSERVATIONS)
     parsed, current = facts.parse_observations(run, manifest.answering(payloads, sized(requests)))
     run.report("idle_corrections", _idle_corrections(wishes, parsed, current))
-    return _merge_with_actions(run, facts.build_batch(run, facts.label_responses(current, codes)))
+    return _merge_with_actions(run, facts.build_batch(run, facts.from_responses(current, codes)))
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
-    """Row counts and control totals of the stored tables, per destination and year."""
+    """The control totals, with each destination's country from the geography cache."""
+    countries = warehouse.geo_cache.read().select("destination", "country")
+    return control_totals(warehouse).join(countries, "destination", "left")
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Row counts and sums of the fact and population tables, per destination and year."""
     fact_rows = warehouse.facts.read().select("destination", "year", "value", "latitude")
     population_rows = warehouse.population.read().select("destination", "year", "population")
-    totals = (
+    return (
         fact_rows.unionByName(population_rows, allowMissingColumns=True)
         .where(F.col("destination").isNotNull())
         .groupBy("destination", "year")
@@ -124,8 +130,6 @@ def summary(warehouse: Warehouse) -> DataFrame:
         )
         .fillna(0, ["fact_sum", "population_sum"])
     )
-    countries = warehouse.geo_cache.read().select("destination", "country")
-    return totals.join(countries, "destination", "left")
 
 
 def _fact_batch(run: Run, codes: DataFrame, years: Years) -> facts.FactBatch:
@@ -134,7 +138,7 @@ def _fact_batch(run: Run, codes: DataFrame, years: Years) -> facts.FactBatch:
     parsed, current = facts.parse_observations(run, payloads, requests)
     states = manifest.request_states(requests, parsed)
     run.report("unanswered_observation_requests", manifest.to_fetch_again(states))
-    return facts.build_batch(run, facts.label_responses(current, codes))
+    return facts.build_batch(run, facts.from_responses(current, codes))
 
 
 def _merge_with_actions(run: Run, batch: facts.FactBatch) -> DataFrame:
@@ -144,7 +148,7 @@ def _merge_with_actions(run: Run, batch: facts.FactBatch) -> DataFrame:
     updated = merge.held_keys(run.snapshot(run.warehouse.facts), keys, FACT_KEY, strategy)
     actions = keys.join(updated.withColumn("action", F.lit("updated")), list(FACT_KEY), "left")
     report = run.report("corrected_keys", actions.fillna({"action": "inserted"}))
-    facts.merge_batch(run, batch)
+    facts.merge_batch(run, batch, as_patch=True)
     written = attach(run.warehouse.facts.read(), report.result().hint(strategy), FACT_KEY, "inner")
     return written.select(*FACTS.names, "action")
 

@@ -47,9 +47,7 @@ def merge_batch(run: Run, batch: DataFrame) -> None:
     checked = run.keep("checked_population", merge.check_keys(staged, POPULATION_KEY))
     run.quarantine("population_merge", merge.refused_rows(checked))
     table, rows = run.warehouse.population, merge.accepted_rows(checked)
-    run.once(
-        "merge_population", lambda: merge.merge_into(table, rows, POPULATION_KEY, ["population"])
-    )
+    run.once("merge_population", lambda: merge.merge_into(table, rows, ["population"]))
 
 
 def replace_with_batch(run: Run, batch: DataFrame) -> None:

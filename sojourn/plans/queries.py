@@ -7,16 +7,12 @@ change can be previewed without touching the warehouse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sojourn.operators import responses
-from sojourn.plans import drill, export, ingest, loads, repairs, staged
+from sojourn.plans import drill, export, ingest, loads, repairs, retirement, staged, totals
 from sojourn.plans.preview import result_of, tables_after
 from sojourn.plans.run import execute
-from sojourn.rules import DEFAULTS, OBSERVATIONS, Settings
+from sojourn.rules import DEFAULTS, Settings
 from sojourn.sources.inputs import Inputs
-from sojourn.sources.xml_folder import read_xml_folder, write_xml_folder
-from sojourn.storage.scratch import scratch_folder
 from sojourn.storage.warehouse import Warehouse
 
 
@@ -115,6 +111,18 @@ def rename_destinations(
     return result_of(repairs.rename_destinations, spark, folder, settings)
 
 
+def repair_fact_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures that change when copies are dropped and the yearly rows are put right."""
+    return result_of(totals.repair_fact_totals, spark, folder)
+
+
+def retire_withdrawn_facts(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The stored facts that a complete download no longer supports, and which are so removed."""
+    return result_of(retirement.retire_withdrawn_facts, spark, folder, settings)
+
+
 def dashboard_export(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The facts with one column per month, as read back from their yearly CSV folders."""
     return result_of(export.export_dashboard, spark, folder, settings)
@@ -182,7 +190,4 @@ def rejected_observations(
 
 def xml_folder_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all usable observation responses, after landing them as XML files."""
-    payloads = responses.asking_for(Inputs(spark, folder).payloads(), OBSERVATIONS)
-    landing = (scratch_folder(spark) / "landing").path
-    write_xml_folder(responses.screen_responses(payloads).where(responses.is_ok()), landing)
-    return responses.describe_records(read_xml_folder(spark, landing).select(F.inline("records")))
+    return result_of(ingest.land_as_xml, spark, folder)

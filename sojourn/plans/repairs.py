@@ -13,13 +13,13 @@ from sojourn.operators.labels import with_seasons, with_tiers
 from sojourn.operators.series import series_table
 from sojourn.plans.facts import look_up_misses, save_geo_cache
 from sojourn.plans.run import Run
-from sojourn.schemas import FACT_KEY, POPULATION_KEY, SERIES_KEY
+from sojourn.schemas import FACT_KEY, FACTS, POPULATION_KEY, SERIES_KEY
 
 
 def relabel_facts(run: Run) -> DataFrame:
     """Work out season and tier afresh for every stored fact. Returns the rows that changed."""
     table = run.warehouse.facts
-    stored = run.snapshot(table)
+    stored = run.snapshot(table, traced=True)
     totals = run.keep("series", series_table(stored).select(*SERIES_KEY, "months", "total"))
     old = stored.withColumnsRenamed({"season": "old_season", "city_category": "old_city_category"})
     labels = with_tiers(totals, run.settings.tiers).hint(join_strategy(totals))
@@ -37,7 +37,7 @@ def relabel_facts(run: Run) -> DataFrame:
 def backfill_geography(run: Run) -> DataFrame:
     """Fill in the place of facts that were stored without a country. Returns those facts."""
     table = run.warehouse.facts
-    stored = run.snapshot(table)
+    stored = run.snapshot(table, traced=True)
     unplaced = stored.where(F.col("country").isNull())
     lookups = look_up_misses(run, unplaced)
     places = geography.best_places(run.snapshot(run.warehouse.geo_cache), lookups)
@@ -46,7 +46,7 @@ def backfill_geography(run: Run) -> DataFrame:
     rows = stored.where(F.col("country").isNotNull()).union(filled)
     run.once("write_facts", lambda: table.replace(rows))
     save_geo_cache(run, lookups)
-    return filled
+    return filled.select(*FACTS.names)
 
 
 def complete_geo_cache(run: Run) -> None:
@@ -56,12 +56,12 @@ def complete_geo_cache(run: Run) -> None:
 
 def compact_facts(run: Run) -> None:
     """Rewrite the fact table into one folder, so that it needs no earlier folder any more."""
-    run.warehouse.facts.replace(run.warehouse.facts.read())
+    run.warehouse.facts.replace(run.warehouse.facts.read(traced=True))
 
 
 def compact_population(run: Run) -> None:
     """Rewrite the population table into one folder."""
-    run.warehouse.population.replace(run.warehouse.population.read())
+    run.warehouse.population.replace(run.warehouse.population.read(traced=True))
 
 
 def rename_destinations(run: Run) -> DataFrame:
@@ -74,7 +74,8 @@ def rename_destinations(run: Run) -> DataFrame:
     entries = run.keep(
         "entries", code_lists.listed_entries(pages, run.settings, code_lists.DESTINATION)
     )
-    facts, population = run.snapshot(run.warehouse.facts), run.snapshot(run.warehouse.population)
+    facts = run.snapshot(run.warehouse.facts, traced=True)
+    population = run.snapshot(run.warehouse.population, traced=True)
     outdated = run.report("outdated_labels", outdated_labels(facts, population, entries)).result()
     successors = outdated.where(F.col("new_label").isNotNull()).select(
         F.col("old_label").alias("destination"), "new_label"

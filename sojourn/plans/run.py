@@ -18,6 +18,7 @@ from sojourn.sources.inputs import INPUT_SCHEMAS, Inputs
 from sojourn.storage.files import Location
 from sojourn.storage.scratch import shared_folder
 from sojourn.storage.table import Table
+from sojourn.storage.versions import Delivery
 from sojourn.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,12 +56,16 @@ class Run:
         self.once(name, lambda: rows.write.mode("overwrite").parquet(path))
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def snapshot(self, table: Table) -> DataFrame:
+    def snapshot(self, table: Table, traced: bool = False) -> DataFrame:
         """`table` as this run first saw it, even if an earlier attempt went on to change it."""
         note = self.staging / f"{table.root.path.rpartition('/')[2]}.version"
         if not note.exists():
             note.publish_text(str(table.version().number))
-        return table.read(int(note.read_text()))
+        return table.read(int(note.read_text()), traced)
+
+    def as_delivery(self) -> Delivery:
+        """This run as a delivery, so that a table takes its rows once however often it restarts."""
+        return Delivery(self.staging.path.rpartition("/")[2], 0)
 
     def quarantine(self, name: str, *entries: DataFrame) -> None:
         """Write what a step could not use to `quarantine/<name>`, while the job goes on."""
@@ -71,14 +76,18 @@ class Run:
         table = self.warehouse.table(f"reports/{name}", rows.schema)
         return self._write_aside(f"report_{name}", table, rows)
 
+    def aside(self, action: Callable[[], Result]) -> Future[Result]:
+        """Do `action` while the job goes on. The run ends only when it is done."""
+        future = self.side_writers.submit(inheritable_thread_target(self.inputs.spark)(action))
+        self.side_outputs.append(future)
+        return future
+
     def _write_aside(self, step: str, table: Table, rows: DataFrame) -> Future[DataFrame]:
-        @inheritable_thread_target(self.inputs.spark)
         def write() -> DataFrame:
             self.once(step, lambda: table.replace(rows))
             return table.read()
 
-        self.side_outputs.append(self.side_writers.submit(write))
-        return self.side_outputs[-1]
+        return self.aside(write)
 
 
 def execute(
@@ -107,5 +116,5 @@ def execute(
 def _run_name(job: str, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> str:
     """The name that all attempts of a run share. Other inputs or settings make another run."""
     signatures = [inputs.location(name).signature() for name in INPUT_SCHEMAS]
-    identity = repr((job, warehouse.root.absolute(), settings, signatures))
+    identity = repr((job, warehouse.root.absolute(), settings, inputs.parsed_extract, signatures))
     return hashlib.sha256(identity.encode("utf-8")).hexdigest()[:16]

@@ -14,7 +14,7 @@ from sojourn.storage.warehouse import Warehouse
 
 def city_tiers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each city's size tier per definition and year of the extract, with the total behind it."""
-    return labels.city_tiers(Extract(spark, folder, settings).valid, settings.tiers)
+    return labels.city_tiers(Extract(spark, folder, settings).totals, settings.tiers)
 
 
 def yearly_figures(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +99,11 @@ def market_growth(spark: SparkSession, folder: str) -> DataFrame:
     return markets.market_growth(stored_facts(spark, folder))
 
 
+def growth_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's growth, split into the general trend, its mix of markets and its own doing."""
+    return markets.growth_decomposition(stored_facts(spark, folder))
+
+
 def approx_market_reach(spark: SparkSession, folder: str) -> DataFrame:
     """About how many cities each market reaches, answered from stored sketches."""
     sketches = markets.reach_sketches(stored_facts(spark, folder))

@@ -54,7 +54,8 @@ OBSERVATION_COLUMNS = (*FACT_KEY, "value")
 POPULATION_KEY = ("destination", "definition", "year")
 REQUEST_KEY = ("destination_code", "definition", "year")
 SLICE_KEY = (*REQUEST_KEY, "page")
-EXTRACT_KEY = ("destination_code", "definition", "market_code", "year", "month")
+CODED_SERIES_KEY = ("destination_code", "definition", "market_code", "year")
+EXTRACT_KEY = (*CODED_SERIES_KEY, "month")
 
 PAYLOADS = schema_of(
     payload_id=LONG,
@@ -92,3 +93,7 @@ GAZETTEER = schema_of(query=TEXT, display_name=TEXT, latitude=DOUBLE, longitude=
 PLACE_ALIASES = schema_of(destination=TEXT, query=TEXT)
 CORRECTION_REQUESTS = schema_of(destination_code=TEXT, year=LONG)
 QUARANTINE = schema_of(stage=TEXT, reason=TEXT, record=TEXT)
+
+# Stored beside each row that a stream has touched: which batch or response its content came from.
+FACT_TRACES = schema_of(last_batch=LONG, first_batch=LONG, first_value=LONG)
+POPULATION_TRACES = schema_of(fetched_at=TIMESTAMP, payload_id=LONG)

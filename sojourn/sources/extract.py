@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.operators import code_lists, decoding, validation
+from sojourn.operators.observations import Observations
 from sojourn.rules import DEFAULTS, Settings
+from sojourn.schemas import SERIES_KEY
 from sojourn.sources.inputs import Inputs
 from sojourn.storage.scratch import materialize
 
@@ -47,13 +49,20 @@ class Extract:
     @cached_property
     def observed(self) -> DataFrame:
         """One row per series of the usable rows."""
-        return materialize(validation.observed_series(self.usable))
+        return materialize(Observations(self.raw, self.codes).series())
 
     @cached_property
     def valid(self) -> DataFrame:
         """The series that a load of the whole extract would keep."""
         return validation.valid_series(self.observed)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """The valid series with just their `months` and `total`, which costs far less."""
+        series = Observations(self.raw, self.codes).series()
+        narrow = materialize(series.select(*SERIES_KEY, "months", "annual", "total"))
+        return validation.valid_series(narrow)
+
     def rows_of(self, chosen: DataFrame) -> DataFrame:
         """The rows of the `chosen` observed series, with whatever columns those carry."""
-        return validation.series_rows(chosen, self.usable)
+        return Observations(self.raw, self.codes).rows(chosen)

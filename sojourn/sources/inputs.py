@@ -30,12 +30,20 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 class Inputs:
     """A folder that holds each input table as the file or folder `<name>.parquet`.
 
-    The stored tables and the flat extract come from the `warehouse` instead once it has them.
-    Unless another is given, that is the one inside the folder.
+    The stored tables come from the `warehouse` instead once it has them. Unless another is given,
+    that is the one inside the folder. With `parsed_extract`, the flat extract is the one that
+    `extract_observations` wrote there, and otherwise always the landed one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, warehouse: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        warehouse: str | None = None,
+        parsed_extract: bool = False,
+    ) -> None:
         self.spark = spark
+        self.parsed_extract = parsed_extract
         self.folder = Location(spark, folder)
         self.warehouse = Warehouse.at(spark, warehouse or (self.folder / "warehouse").path)
 
@@ -81,7 +89,9 @@ class Inputs:
         return self.seed(Warehouse.temporary(self.spark))
 
     def _source(self, name: str) -> Table | Location:
-        tables = {**_stored_tables(self.warehouse), "raw_observations": self.warehouse.extract}
+        if name == "raw_observations" and self.parsed_extract:
+            return Table.open(self.warehouse.extract.root)
+        tables = _stored_tables(self.warehouse)
         return tables[name] if name in tables and tables[name].exists() else self.location(name)
 
     def _spread(self, name: str, key: Column | str) -> DataFrame:

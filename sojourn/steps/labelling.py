@@ -36,12 +36,12 @@ def complete_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The `total` of each valid series, be it a whole year, part of one or an annual figure."""
-    return Extract(spark, folder).valid.select(*SERIES_KEY, "total")
+    return Extract(spark, folder).totals.select(*SERIES_KEY, "total")
 
 
 def premier_cities(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The destinations, definitions and years whose total reaches the upper tier."""
-    return labels.premier_cities(Extract(spark, folder, settings).valid, settings.tiers)
+    return labels.premier_cities(Extract(spark, folder, settings).totals, settings.tiers)
 
 
 def city_tier(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -45,6 +45,13 @@ class Location:
         """The number of bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files below this folder and their bytes; zeros if it does not exist."""
+        if not self.exists():
+            return 0, 0
+        content = self._file_system.getContentSummary(self._hadoop_path)
+        return content.getFileCount(), content.getLength()
+
     def signature(self) -> str:
         """A text that changes when files are added to, taken from or replaced at this path."""
         if not self.exists():
@@ -84,6 +91,16 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def take_place_of(self, target: Location, keep_as: Location) -> None:
+        """Rename to `target`. What was there is kept under another name, or put back on failure."""
+        if target.exists():
+            target.move_to(keep_as)
+        try:
+            self.move_to(target)
+        finally:
+            if keep_as.exists() and not target.exists():
+                keep_as.move_to(target)
+
     def remove(self) -> None:
         """Delete a file or folder. Only for one that the running job has made itself."""
         self._file_system.delete(self._hadoop_path, True)

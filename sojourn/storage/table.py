@@ -1,4 +1,4 @@
-"""Tables on plain files that a failed write cannot damage.
+"""Tables on plain Parquet files that a failed write cannot damage.
 
 Spark's overwrite deletes before it writes, so a job that fails, or that reads the table it is
 replacing, loses data. Here every write goes to a new folder, and a small version file that names
@@ -8,88 +8,63 @@ the folders in use is published last:
     facts/data/00000002-9c1e/year=2023/...
     facts/versions/00000002.json
 
-Readers take the highest version, so they see a table wholly old or wholly new. Earlier versions
-stay on disk; `Table.obsolete_folders` lists the data that a retention policy may delete, while the
-version files must stay. A table has one writer at a time.
+Readers take the highest version, so they see a table wholly old or wholly new. A large change
+rewrites the partitions that it touches. A small one is a patch: it writes only the changed rows,
+which readers take in place of the earlier ones. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sojourn.operators.keyed import SORT_MERGE, size_in_memory, strategy_for
 from sojourn.schemas import conform
 from sojourn.storage.files import Location
+from sojourn.storage.versions import Delivery, Version, has_version, publish_version, read_version
 
-# A change to more partitions than this rewrites the whole table instead of listing them.
+# More partitions than this are not listed one by one; the whole table is taken instead.
 MAX_LISTED_PARTITIONS = 1000
-
-
-class Delivery(NamedTuple):
-    """One micro-batch of a stream. A table takes each delivery once, however often it is sent."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of.
-
-    `folders` maps each data folder in use to those of its partitions that later writes replaced.
-    `deliveries` holds the last delivery taken from each stream, and `writer` made the version.
-    `layout` says how to read the folders.
-    """
-
-    number: int = 0
-    folders: dict[str, list[int]] = field(default_factory=dict)
-    deliveries: dict[str, int] = field(default_factory=dict)
-    writer: str = ""
-    layout: dict = field(default_factory=dict)
-
-    def includes(self, delivery: Delivery | None) -> bool:
-        """Whether the table has taken `delivery` already."""
-        return delivery is not None and self.deliveries.get(delivery.stream, -1) >= delivery.number
+# Beyond this many folders, the newest small ones are merged.
+MAX_FOLDERS = 10
 
 
 @dataclass(frozen=True)
 class Table:
     """A table under a declared schema, optionally partitioned by one non-null integer column.
 
-    `writer` goes into the names of new folders. Attempts of one run share it, so that a restart
-    writes over what a killed attempt left unpublished.
+    Patches go by `key`, which must determine the partition. `traces` are further columns that are
+    stored with each row, but only read on request. `writer` goes into the names of new folders:
+    attempts of one run share it, so that a restart writes over what a killed attempt left
+    unpublished. `made` collects the paths of the folders that this run has written.
     """
 
     root: Location
     schema: StructType
     partition: str | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    key: tuple[str, ...] = ()
+    traces: StructType = field(default_factory=StructType)
     writer: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
+    made: set[str] = field(default_factory=set)
 
     @classmethod
     def open(cls, root: Location) -> Table:
-        """The existing table at `root`, with the schema and format it was last written in."""
-        layout = cls(root, StructType()).version().layout
+        """The existing table at `root`, for reading under the schema it was last written in."""
+        layout = read_version(root).layout
         if not layout:
             raise FileNotFoundError(f"there is no table at {root.path}")
-        return cls(root, StructType.fromJson(layout.pop("schema")), **layout)
+        schema = StructType.fromJson(layout["schema"])
+        return cls(root, schema, layout["partition"], tuple(layout.get("key", ())))
 
     def version(self, number: int | None = None) -> Version:
-        """A version by its number, or the latest. Version 0 is the table before any write."""
-        number = self._latest_number() if number is None else number
-        if not number:
-            return Version()
-        return Version(**json.loads(self._version_file(number).read_text()))
+        """A version by its number, or the latest."""
+        return read_version(self.root, number)
 
     def last_version_by_others(self) -> int:
         """The number of the latest version that this `writer` did not make."""
@@ -100,24 +75,50 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self._version_file(1).exists()
+        return has_version(self.root, 1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, or of the latest, unaffected by later writes."""
-        return self._rows(self.version(version))
+    def read(self, version: int | None = None, traced: bool = False) -> DataFrame:
+        """The rows of a version, or of the latest. Ask for `traced` ones to write them back."""
+        rows = self._rows(self.version(version))
+        return rows if traced else conform(rows, self.schema)
+
+    def read_partitions(self, partitions: Collection[int], traced: bool = False) -> DataFrame:
+        """The rows of `partitions`, or of the whole table if those are too many to list."""
+        rows = self.read(traced=traced)
+        listed = len(partitions) <= MAX_LISTED_PARTITIONS
+        return rows.where(F.col(self.partition).isin(*partitions)) if listed else rows
+
+    def with_traces(self, rows: DataFrame) -> DataFrame:
+        """`rows` as they would be stored, with null for the traces that they lack."""
+        lacking = [trace for trace in self.traces if trace.name not in rows.columns]
+        nulls = {trace.name: F.lit(None).cast(trace.dataType) for trace in lacking}
+        return conform(rows.withColumns(nulls) if nulls else rows, self._stored_schema)
 
     def folders(self) -> list[str]:
         """The paths of the data folders in use."""
         return [self._locate(folder).path for folder in self.version().folders]
 
     def obsolete_folders(self) -> list[str]:
-        """The paths of the table's own data folders that only earlier versions use."""
-        version = self.version()
-        return [
-            self._locate(name).path
-            for name in (self.root / "data").names()
-            if name not in version.folders and name < f"{version.number + 1:08d}"
-        ]
+        """The paths of the table's own folders and partitions that only earlier versions use."""
+        version, paths = self.version(), []
+        for name in (self.root / "data").names():
+            folder = self._locate(name)
+            if name in version.folders:
+                gone = [folder / f"{self.partition}={value}" for value in version.folders[name]]
+                paths += [part.path for part in gone if part.exists()]
+            elif name[:8].isdigit() and int(name[:8]) <= version.number:
+                paths.append(folder.path)
+        return paths
+
+    def release(self) -> list[str]:
+        """Delete the obsolete folders that this run wrote, and return those that it did not.
+
+        Earlier versions cannot be read afterwards, so call it only while nobody is reading one.
+        """
+        for path in self.obsolete_folders():
+            if path in self.made or path.rpartition("/")[0] in self.made:
+                Location(self.root.spark, path).remove()
+        return self.obsolete_folders()
 
     def start_from(self, source: Table | Location) -> None:
         """Begin a new table with the rows of another table or of a plain dataset.
@@ -125,113 +126,145 @@ class Table:
         The source is read but never changed, and nothing is copied until a partition is written.
         """
         if isinstance(source, Location):
-            folders = {source.absolute(): []}
-        else:
-            in_use = source.version().folders
-            folders = {source._locate(name).absolute(): gone for name, gone in in_use.items()}
-        self._publish(Version(1, folders))
+            self._publish(Version(1, {source.absolute(): []}))
+            return
+        version = source.version()
+        paths = {name: source._locate(name).absolute() for name in version.folders}
+        folders = {paths[name]: gone for name, gone in version.folders.items()}
+        patches = {paths[name]: size for name, size in version.patches.items()}
+        self._publish(Version(1, folders, patches))
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(self.version(), rows, {}, delivery)
+        self._write(self.version().only(()), rows, delivery)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add `rows` to the table."""
-        version = self.version()
-        self._write(version, rows, version.folders, delivery)
+        self._write(self.version(), rows, delivery)
+
+    def patch(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+        """Put `rows` in place of all stored rows with their keys, and write nothing else."""
+        self._write(self.version(), rows, delivery, overriding=True)
 
     def rewrite(
         self,
-        touching: DataFrame,
+        partitions: Collection[int],
         change: Callable[[DataFrame], DataFrame],
         delivery: Delivery | None = None,
     ) -> None:
-        """Pass the partitions that occur in `touching` through `change`; leave the rest unread."""
+        """Pass the traced rows of `partitions` through `change`; leave the rest unread."""
         version = self.version()
-        values = touching.select(self.partition).distinct().limit(MAX_LISTED_PARTITIONS + 1)
-        touched = sorted(row[0] for row in values.collect())
-        if len(touched) > MAX_LISTED_PARTITIONS:
-            self._write(version, change(self._rows(version)), {}, delivery)
-        elif touched:
-            rows = change(self._rows(version).where(F.col(self.partition).isin(touched)))
-            self._write(version, rows, self._folders_without(version, touched), delivery)
+        if len(partitions) > MAX_LISTED_PARTITIONS:
+            self._write(version.only(()), change(self._rows(version)), delivery)
+        elif partitions:
+            rows = change(self._rows(version).where(F.col(self.partition).isin(*partitions)))
+            self._write(self._without(version, partitions), rows, delivery)
+
+    def compact(self) -> None:
+        """Fold all patches into their partitions, in files of an even size."""
+        patched = self._partitions_in(self.version().patches)
+        self.rewrite(patched, lambda rows: rows.hint("rebalance", self.partition))
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, *self.traces])
 
     def _locate(self, folder: str) -> Location:
         """The table's own folders go by name; a dataset that it started from goes by its path."""
         return Location(self.root.spark, folder) if "/" in folder else self.root / "data" / folder
 
-    def _rows(self, version: Version) -> DataFrame:
-        def load(*folders: str) -> DataFrame:
-            reader = self.root.spark.read.format(self.file_format).options(**self.options)
-            paths = [self._locate(folder).path for folder in folders]
-            return conform(reader.schema(self.schema).load(paths), self.schema)
+    def _contents(self, folder: str) -> set[str]:
+        return {name for name in self._locate(folder).names() if name[0] not in "._"}
 
+    def _partitions_in(self, folders: Collection[str]) -> set[int]:
+        return {int(name.partition("=")[2]) for one in folders for name in self._contents(one)}
+
+    def _rows(self, version: Version) -> DataFrame:
+        schema = self._stored_schema
         if not version.folders:
-            nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in self.schema]
+            nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in schema]
             return self.root.spark.range(0).select(*nulls).limit(0)
-        if not self.partition:
-            return load(*version.folders)
-        parts = [
-            load(folder).where(~F.col(self.partition).isin(replaced)) if replaced else load(folder)
-            for folder, replaced in version.folders.items()
-        ]
+
+        parts, later_patches = [], {}
+        for folder, replaced in reversed(version.folders.items()):
+            rows = self.root.spark.read.schema(schema).parquet(self._locate(folder).path)
+            if replaced:
+                rows = rows.where(~F.col(self.partition).isin(replaced))
+            parts.append(self._unpatched(rows, later_patches, version).select(*schema.names))
+            if folder in version.patches:
+                later_patches[folder] = rows.select(*self.key)
         return reduce(DataFrame.union, parts)
 
-    def _folders_without(self, version: Version, partitions: list[int]) -> dict[str, list[int]]:
-        """The folders that still hold something once `partitions` are replaced."""
-        kept = {}
+    def _unpatched(self, rows: DataFrame, keys: dict[str, DataFrame], version: Version) -> DataFrame:
+        """`rows` without the `keys` of some patches. Other partitions are never shuffled."""
+        if not keys:
+            return rows
+        strategy = strategy_for(sum(version.patches[folder] for folder in keys))
+        patched = reduce(DataFrame.union, keys.values()).hint(strategy)
+        if strategy == SORT_MERGE:
+            affected = F.col(self.partition).isin(*self._partitions_in(keys))
+            rest = rows.where(affected).join(patched, list(self.key), "left_anti")
+            return rest.unionByName(rows.where(~affected))
+        return rows.join(patched, list(self.key), "left_anti")
+
+    def _without(self, version: Version, partitions: Collection[int]) -> Version:
+        """`version` with `partitions` replaced, and without the folders that this empties."""
+        folders = {}
         for folder, earlier in version.folders.items():
             replaced = sorted({*earlier, *partitions})
-            gone = {f"{self.partition}={value}" for value in replaced}
-            held = {name for name in self._locate(folder).names() if name[0] not in "._"}
-            if held - gone:
-                kept[folder] = replaced
-        return kept
+            if self._contents(folder) - {f"{self.partition}={value}" for value in replaced}:
+                folders[folder] = replaced
+        return replace(version.only(folders), folders=folders)
 
     def _write(
-        self,
-        base: Version,
-        rows: DataFrame,
-        kept: Mapping[str, list[int]],
-        delivery: Delivery | None,
+        self, kept: Version, rows: DataFrame, delivery: Delivery | None, overriding: bool = False
     ) -> None:
-        if base.includes(delivery):
+        """Publish the next version: the folders that are `kept`, and a new one with `rows`."""
+        if kept.includes(delivery):
             return
-        name = f"{base.number + 1:08d}-{self.writer}"
-        folder = self._locate(name)
-        rows = conform(rows, self.schema)
+        name = f"{kept.number + 1:08d}-{self.writer}"
+        folder, rows = self._locate(name), self.with_traces(rows)
         try:
             self._save(rows, folder)
         except Exception:
             folder.remove()
             raise
-        deliveries = dict(base.deliveries)
+        self.made.add(folder.path)
+
+        folders, patches, deliveries = dict(kept.folders), dict(kept.patches), dict(kept.deliveries)
+        if self._contents(name):
+            folders[name] = []
+            if overriding and kept.folders:
+                keys = self._rows(Version(folders={name: []})).select(*self.key)
+                patches[name] = keys.agg(size_in_memory(keys)).first()[0]
         if delivery:
             deliveries[delivery.stream] = delivery.number
-        self._publish(Version(base.number + 1, {**kept, name: []}, deliveries, self.writer))
+        version = Version(kept.number + 1, folders, patches, deliveries, self.writer)
+        self._publish(version)
+        if len(folders) > MAX_FOLDERS:
+            self._merge_newest(version)
+
+    def _merge_newest(self, version: Version) -> None:
+        """Merge from the first folder that later ones outweigh, so large ones are seldom copied."""
+        names = list(version.folders)
+        sizes = [self._locate(name).size() for name in names]
+        outweighed = (at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :]))
+        first = next(outweighed, len(names) - 2)
+        if len({name in version.patches for name in names[first:]}) > 1:
+            # Patches and plain folders can become one only if nothing is left to override.
+            first = 0
+        merged = version.only(names[first:])
+        self._write(version.only(names[:first]), self._rows(merged), None, bool(merged.patches))
 
     def _save(self, rows: DataFrame, folder: Location) -> None:
-        writer = rows.write.mode("overwrite").format(self.file_format).options(**self.options)
-        writer.save(folder.path, partitionBy=self.partition)
+        rows.write.mode("overwrite").parquet(folder.path, partitionBy=self.partition)
 
     def _publish(self, version: Version) -> None:
-        layout = {
-            "schema": self.schema.jsonValue(),
-            "partition": self.partition,
-            "file_format": self.file_format,
-            "options": dict(self.options),
-        }
-        text = json.dumps({**asdict(version), "layout": layout}, indent=2)
-        self._version_file(version.number).publish_text(text)
-
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a search finds the last without listing them."""
-        beyond = 1
-        while self._version_file(beyond).exists():
-            beyond *= 2
-        doubtful = range(beyond // 2 + 1, beyond)
-        present = bisect_left(doubtful, True, key=lambda n: not self._version_file(n).exists())
-        return beyond // 2 + present
-
-    def _version_file(self, number: int) -> Location:
-        return self.root / "versions" / f"{number:08d}.json"
+        layout = {"schema": self.schema.jsonValue(), "partition": self.partition, "key": self.key}
+        publish_version(self.root, replace(version, layout=layout))
+
+
+def partitions_of(rows: DataFrame, column: str) -> list[int]:
+    """The values of `column`, but only one more than can be listed, which then stands for all."""
+    values = rows.select(column).distinct().limit(MAX_LISTED_PARTITIONS + 1)
+    return [row[column] for row in values.collect()]

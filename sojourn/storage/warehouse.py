@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,10 +16,14 @@ from sojourn.storage.table import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The fact, population and geography tables, with quarantines and reports beside them."""
+    """The fact, population and geography tables, with quarantines and reports beside them.
+
+    Its tables share its `writer` and its record of the folders that were `made` through it.
+    """
 
     root: Location
     writer: str = field(default_factory=lambda: uuid.uuid4().hex[:16])
+    made: set[str] = field(default_factory=set)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Warehouse:
@@ -34,12 +38,14 @@ class Warehouse:
     @property
     def facts(self) -> Table:
         """Bed nights and arrivals by destination, definition, market, year and month."""
-        return self.table("facts", schemas.FACTS, partition="year")
+        table = self.table("facts", schemas.FACTS, partition="year")
+        return replace(table, key=schemas.FACT_KEY, traces=schemas.FACT_TRACES)
 
     @property
     def population(self) -> Table:
         """Residents by destination and year, once for each indicator."""
-        return self.table("population", schemas.POPULATION, partition="year")
+        table = self.table("population", schemas.POPULATION, partition="year")
+        return replace(table, key=schemas.POPULATION_KEY, traces=schemas.POPULATION_TRACES)
 
     @property
     def geo_cache(self) -> Table:
@@ -57,7 +63,7 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType, partition: str | None = None) -> Table:
         """The table called `name`, read and written under `schema`."""
-        return Table(self.root / name, schema, partition, writer=self.writer)
+        return Table(self.root / name, schema, partition, writer=self.writer, made=self.made)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table called `name`, and return them as written."""

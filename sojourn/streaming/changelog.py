@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from sojourn.operators.keyed import last_per_key
 from sojourn.schemas import LONG, extended
-from sojourn.storage.table import Delivery, Table
+from sojourn.storage.table import Table
+from sojourn.storage.versions import Delivery
 from sojourn.storage.warehouse import Warehouse
 
 DELIVERIES_PER_COMPACTION = 100

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sojourn.operators.keyed import attach, forget_partitioning
-from sojourn.operators.merge import replace_rows
 from sojourn.operators.responses import MALFORMED, TOKEN_ERROR, is_ok, screen_responses
 from sojourn.schemas import LONG, PAYLOADS, SLICE_KEY, TEXT, TIMESTAMP, extended, schema_of
 from sojourn.storage.scratch import materialized
-from sojourn.storage.table import Delivery, Table
+from sojourn.storage.table import Table, partitions_of
+from sojourn.storage.versions import Delivery
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.changelog import Changelog
 from sojourn.streaming.feed import Feed
@@ -20,7 +22,8 @@ from sojourn.streaming.feed import Feed
 RETRY_SECONDS = 900
 
 _SECOND = 1_000_000
-_WEEK = 7 * 24 * 3600 * _SECOND
+_DAY = 24 * 3600 * _SECOND
+_WEEK = 7 * _DAY
 
 HEALTH = schema_of(
     hour_start=TIMESTAMP,
@@ -33,7 +36,10 @@ HEALTH = schema_of(
     body_bytes=LONG,
 )
 ATTEMPTS = extended(
-    StructType([PAYLOADS[name] for name in ("payload_id", *SLICE_KEY)]), micros=LONG, status=TEXT
+    StructType([PAYLOADS[name] for name in ("payload_id", *SLICE_KEY)]),
+    micros=LONG,
+    status=TEXT,
+    day=LONG,
 )
 FAILURES = schema_of(payload_id=LONG, status=TEXT, retry_id=LONG, wait_seconds=LONG, week=LONG)
 
@@ -43,9 +49,14 @@ def health_log(warehouse: Warehouse) -> Changelog:
     return Changelog.named(warehouse, "fetch_health", HEALTH, ("hour_start", "definition"))
 
 
+def attempts_table(warehouse: Warehouse) -> Table:
+    """The time and status of every response, partitioned by the day of the fetch."""
+    return warehouse.table("fetch_attempts", ATTEMPTS, "day")
+
+
 def failures_table(warehouse: Warehouse) -> Table:
     """Each failed response with its retry, if it had one, partitioned by the week of the fetch."""
-    return warehouse.table("fetch_failures", FAILURES, "week")
+    return replace(warehouse.table("fetch_failures", FAILURES, "week"), key=("payload_id",))
 
 
 def watch_health(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -72,26 +83,30 @@ def match_retries(feed: Feed, warehouse: Warehouse, seconds: int = RETRY_SECONDS
     A join of two streams would need a watermark, and lose whatever lands after it. So attempts are
     logged, and each delivery pairs anew the failures of the slices and times that it touches.
     """
-    attempts, failures = warehouse.table("fetch_attempts", ATTEMPTS), failures_table(warehouse)
+    attempts, failures = attempts_table(warehouse), failures_table(warehouse)
     limit = seconds * _SECOND
 
     def handle(landed: DataFrame, delivery: Delivery) -> None:
         attempts.append(landed, delivery)
-        first, last = landed.agg(F.min("micros"), F.max("micros")).first()
-        if first is None:
-            return
-        recent = attempts.read().where(F.col("micros").between(first - limit, last + limit))
-        related = attach(recent, landed.select(*SLICE_KEY).distinct(), SLICE_KEY, "left_semi")
-        related = forget_partitioning(related, "destination_code")
-        paired = with_retries(related, seconds).where(F.col("micros") <= last)
-        entries = paired.withColumn("week", _span_number(_WEEK)).select(*FAILURES.names)
-        with materialized(entries) as fresh:
-            failures.rewrite(
-                fresh, lambda known: replace_rows(known, fresh, ["payload_id"]), delivery
-            )
+        first, last = (_span_number(_DAY, f"micros + {shift}") for shift in (-2 * limit, 2 * limit))
+        days = landed.select(F.explode(F.sequence(first, last)).alias("day"))
+        logged = attempts.read_partitions(partitions_of(days, "day"))
+
+        # An attempt bears on the failures of its own span and the one before, and those on the
+        # attempts up to the span after.
+        spans = (
+            landed.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+            .groupBy(*SLICE_KEY, (_span_number(limit) + F.col("step")).alias("span"))
+            .agg((F.min("step") <= 0).alias("affected"))
+        )
+        logged = logged.withColumn("span", _span_number(limit))
+        related = attach(logged, spans, (*SLICE_KEY, "span"), "inner")
+        paired = with_retries(forget_partitioning(related, "destination_code"), seconds)
+        failures.patch(paired.where("affected").withColumn("week", _span_number(_WEEK)), delivery)
 
     payloads = feed.read(PAYLOADS).withColumn("micros", F.unix_micros("fetched_at"))
-    return feed.start(screen_responses(payloads).select(*ATTEMPTS.names), handle)
+    screened = screen_responses(payloads).withColumn("day", _span_number(_DAY))
+    return feed.start(screened.select(*ATTEMPTS.names), handle)
 
 
 def with_retries(attempts: DataFrame, seconds: int) -> DataFrame:
@@ -124,5 +139,5 @@ def with_retries(attempts: DataFrame, seconds: int) -> DataFrame:
     return attach(attempts.where(~is_ok()), retries, (*SLICE_KEY, "micros"))
 
 
-def _span_number(length: int) -> Column:
-    return F.expr(f"(micros - pmod(micros, {length})) DIV {length}")
+def _span_number(length: int, micros: str = "micros") -> Column:
+    return F.expr(f"({micros} - pmod({micros}, {length})) DIV {length}")

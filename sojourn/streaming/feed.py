@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sojourn.storage.scratch import materialized
-from sojourn.storage.table import Delivery
+from sojourn.storage.versions import Delivery
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sojourn.functions.periods import typed_year
 from sojourn.operators import responses
 from sojourn.operators.keyed import with_key_hash
-from sojourn.operators.merge import incoming_row, merge_into
+from sojourn.operators.merge import incoming_row, patch_into
 from sojourn.operators.quarantine import gathered
 from sojourn.rules import OBSERVATIONS
 from sojourn.schemas import (
@@ -24,7 +25,8 @@ from sojourn.schemas import (
     extended,
 )
 from sojourn.storage.scratch import materialized
-from sojourn.storage.table import Delivery, Table
+from sojourn.storage.table import Table
+from sojourn.storage.versions import Delivery
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.feed import Feed
 
@@ -41,7 +43,7 @@ def extract_table(warehouse: Warehouse) -> Table:
 
 def latest_table(warehouse: Warehouse) -> Table:
     """The latest text of every figure, partitioned by its year, or by 0 if that is unreadable."""
-    return warehouse.table("latest_figures", LATEST_FIGURES, "period")
+    return replace(warehouse.table("latest_figures", LATEST_FIGURES, "period"), key=EXTRACT_KEY)
 
 
 def ingest_observations(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -57,7 +59,7 @@ def keep_latest_figures(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         figures = rows.dropna().withColumn("period", F.zeroifnull(typed_year(F.col("year"))))
         newer = incoming_row(RECENCY) > F.struct(*RECENCY)
         with materialized(_latest(figures)) as batch:
-            merge_into(table, batch, EXTRACT_KEY, dict.fromkeys(RECENCY, newer), delivery)
+            patch_into(table, batch, dict.fromkeys(RECENCY, newer), delivery)
 
     return _parse(feed, warehouse.quarantine("latest_figures"), upsert_latest)
 

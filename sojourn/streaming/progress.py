@@ -13,13 +13,22 @@ from sojourn.operators.decoding import measured, typed_periods
 from sojourn.operators.keyed import all_present
 from sojourn.operators.merge import replace_rows
 from sojourn.rules import TierRule
-from sojourn.schemas import BOOLEAN, CITY_YEAR_KEY, EXTRACT, LONG, STAGED_FACTS, TEXT, schema_of
-from sojourn.storage.table import Delivery, Table
+from sojourn.schemas import (
+    BOOLEAN,
+    CITY_YEAR_KEY,
+    CODED_SERIES_KEY,
+    EXTRACT,
+    LONG,
+    STAGED_FACTS,
+    TEXT,
+    schema_of,
+)
+from sojourn.storage.table import Table, partitions_of
+from sojourn.storage.versions import Delivery
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.changelog import Changelog
 from sojourn.streaming.feed import Feed
 
-CODED_SERIES = ("destination_code", "definition", "market_code", "year")
 PROGRESS = schema_of(
     destination_code=TEXT,
     definition=TEXT,
@@ -39,7 +48,7 @@ NOTICES = schema_of(
 
 def progress_log(warehouse: Warehouse) -> Changelog:
     """The states that each series has gone through."""
-    return Changelog.named(warehouse, "series_progress", PROGRESS, CODED_SERIES)
+    return Changelog.named(warehouse, "series_progress", PROGRESS, CODED_SERIES_KEY)
 
 
 def notices_table(warehouse: Warehouse) -> Table:
@@ -54,10 +63,10 @@ def track_series(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     unbroken = months.is_unbroken(mask)
     progress = (
         rows.where(is_monthly() & all_present(EXTRACT.names))
-        .groupBy(*CODED_SERIES)
+        .groupBy(*CODED_SERIES_KEY)
         .agg(months.month_mask().alias("mask"), F.sum("value").alias("total"))
         .select(
-            *CODED_SERIES,
+            *CODED_SERIES_KEY,
             months.month_count(mask).alias("months"),
             months.last_month(mask).alias("last_month"),
             "total",
@@ -81,7 +90,7 @@ def alert_on_tiers(feed: Feed, warehouse: Warehouse, rule: TierRule) -> Streamin
             standings = replace_rows(notices, changed, CITY_YEAR_KEY)
             return standings.where(F.col("total") >= rule.threshold)
 
-        table.rewrite(changed, revised, delivery)
+        table.rewrite(partitions_of(changed, "year"), revised, delivery)
 
     counts = (F.col("market") == rule.market) & is_monthly() & all_present(CITY_YEAR_KEY)
     latest = each_month("max(if(month = {month}, struct(batch_id, value), NULL)).value")

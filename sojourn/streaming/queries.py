@@ -6,8 +6,13 @@ temporary warehouse, and returns the final table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sojourn.plans.loads import control_totals
+from sojourn.plans.maintenance import maintain_tables
+from sojourn.plans.run import execute
 from sojourn.rules import DEFAULTS, Settings
 from sojourn.sources.inputs import Inputs
 from sojourn.storage.warehouse import Warehouse
@@ -48,6 +53,22 @@ def stream_population_upsert(
     return warehouse.population.read()
 
 
+def warehouse_maintenance(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Control totals of both tables after streaming into them, with upkeep after each delivery."""
+    inputs = Inputs(spark, folder)
+    warehouse = inputs.working_copy()
+    scopes = upserts.current_scopes(inputs, warehouse, settings)
+    maintain = partial(execute, maintain_tables, inputs, warehouse, settings)
+    for name, start in (
+        ("staged_facts", lambda feed: upserts.merge_staged_facts(feed, warehouse)),
+        ("payloads", lambda feed: upserts.upsert_population(feed, warehouse, scopes)),
+    ):
+        replay(inputs.read(name), start, after_each=maintain)
+    return control_totals(warehouse)
+
+
 def stream_series_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How far each series of the extract has come once all its months have trickled in."""
     extract, warehouse = Inputs(spark, folder).extract(), Warehouse.temporary(spark)

@@ -12,10 +12,16 @@ from sojourn.storage.scratch import scratch_folder
 from sojourn.streaming.feed import Feed
 
 
-def replay(rows: DataFrame, start: Callable[[Feed], StreamingQuery], deliveries: int = 3) -> None:
+def replay(
+    rows: DataFrame,
+    start: Callable[[Feed], StreamingQuery],
+    deliveries: int = 3,
+    after_each: Callable[[], object] | None = None,
+) -> None:
     """Land `rows` in several `deliveries`, in no particular order, and run a job after each.
 
     The job stops after every delivery and resumes from its checkpoint, as under a scheduler.
+    `after_each` is what that scheduler does while the job stands still.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
@@ -28,5 +34,7 @@ def replay(rows: DataFrame, start: Callable[[Feed], StreamingQuery], deliveries:
             if name.startswith("delivery="):
                 (waiting / name).move_to(inbox / name.replace("=", "-"))
                 start(feed).awaitTermination()
+                if after_each:
+                    after_each()
     finally:
         folder.remove()

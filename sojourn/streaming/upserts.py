@@ -1,15 +1,13 @@
 """Continuous upserts into the fact and population tables.
 
-Each row that a stream touches notes where its content came from, in extra columns outside the
-table's declared schema. So the table itself is all the state there is, and a late or repeated
-delivery is weighed against it in the same write that applies it. A batch job that rewrites a year
-drops these traces, and the stream then treats that year's rows as stored before it began.
+Each row that a stream touches notes where its content came from, in the table's traces. So the
+table itself is all the state there is, and a late or repeated delivery is weighed against it in the
+same write that applies it. Merges, repairs and compaction carry the traces along; only a rebuild,
+which replaces the history, starts afresh. A delivery writes just the rows with its keys, as a patch.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,19 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from sojourn import schemas
 from sojourn.operators import code_lists, population, responses
 from sojourn.operators.keyed import all_present
-from sojourn.operators.merge import NULL_KEY, incoming_row, merge_into
+from sojourn.operators.merge import NULL_KEY, incoming_row, patch_into
 from sojourn.operators.quarantine import gathered, set_aside
 from sojourn.rules import POPULATION_SCOPES, Settings
-from sojourn.schemas import FACT_KEY, LONG, POPULATION_KEY, TIMESTAMP
+from sojourn.schemas import FACT_KEY
 from sojourn.sources.inputs import Inputs
 from sojourn.storage.scratch import materialize, materialized
-from sojourn.storage.table import Delivery
+from sojourn.storage.versions import Delivery
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.feed import Feed
 
-TRACED_FACTS = schemas.extended(schemas.FACTS, last_batch=LONG, first_batch=LONG, first_value=LONG)
-TRACED_POPULATION = schemas.extended(schemas.POPULATION, fetched_at=TIMESTAMP, payload_id=LONG)
-
 # A fact's value comes from its greatest staged row by the first of these orders. Unless it was
 # stored before, its labels come from its least staged row by the second.
 LAST_ROW = ("last_batch", "value")
@@ -43,7 +38,6 @@ LATEST_COUNT = ("fetched_at", "payload_id", "population")
 
 def merge_staged_facts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Upsert staged rows as if their batches had arrived whole and in order."""
-    table = replace(warehouse.facts, schema=TRACED_FACTS)
     quarantine = warehouse.quarantine("staged_stream")
 
     def handle(staged: DataFrame, delivery: Delivery) -> None:
@@ -65,7 +59,7 @@ def merge_staged_facts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         earlier = incoming_row(FIRST_ROW) < F.struct(*FIRST_ROW)
         revise = {**dict.fromkeys(LAST_ROW, later), **dict.fromkeys(FIRST_ROW, earlier)}
         with materialized(batch) as netted:
-            merge_into(table, netted, FACT_KEY, revise, delivery)
+            patch_into(warehouse.facts, netted, revise, delivery)
 
     return feed.start(feed.read(schemas.STAGED_FACTS), handle)
 
@@ -79,7 +73,6 @@ def current_scopes(inputs: Inputs, warehouse: Warehouse, settings: Settings) ->
 
 def upsert_population(feed: Feed, warehouse: Warehouse, scopes: DataFrame) -> StreamingQuery:
     """Keep the population of each city's own scope at its latest fetched figure."""
-    table = replace(warehouse.population, schema=TRACED_POPULATION)
     quarantine = warehouse.quarantine("population_stream")
 
     def handle(parsed: DataFrame, delivery: Delivery) -> None:
@@ -94,7 +87,7 @@ def upsert_population(feed: Feed, warehouse: Warehouse, scopes: DataFrame) -> St
         )
         newer = incoming_row(LATEST_COUNT) > F.struct(*LATEST_COUNT)
         with materialized(population.population_fanout(latest)) as batch:
-            merge_into(table, batch, POPULATION_KEY, dict.fromkeys(LATEST_COUNT, newer), delivery)
+            patch_into(warehouse.population, batch, dict.fromkeys(LATEST_COUNT, newer), delivery)
 
     payloads = responses.asking_for(feed.read(schemas.PAYLOADS), *POPULATION_SCOPES)
     return feed.start(responses.parse_responses(payloads), handle)

@@ -10,7 +10,7 @@ import pytest
 from sojourn.catalog import JOBS, QUERIES, STREAMS
 from sojourn.cli import main
 from sojourn.schemas import STAGED_FACTS
-from tests.support import CODE_LISTS, UPPER, envelope, fact, payload, record, write_inputs
+from tests.support import CODE_LISTS, UPPER, envelope, fact, payload, record, rows, write_inputs
 
 
 def test_list_describes_every_name(capsys):
@@ -39,9 +39,21 @@ def test_a_parsed_extract_serves_a_later_run(spark, tmp_path, capsys):
     where = ["--inputs", folder, "--warehouse", str(tmp_path / "elsewhere")]
 
     main(["run", "extract_observations", *where])
-    main(["run", "rebuild_facts_from_extract", "--tier-threshold", "4000", *where])
+    options = ["--parsed-extract", "--tier-threshold", "4000"]
+    main(["run", "rebuild_facts_from_extract", *options, *where])
     main(["show", "facts", *where])
 
     assert re.search(rf"Alpha.*4321.*{UPPER}", capsys.readouterr().out)
     with pytest.raises(FileNotFoundError):
         main(["show", "nothing", *where])
+
+
+def test_a_landed_extract_is_read_although_one_was_parsed(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        code_lists=CODE_LISTS,
+        payloads=[payload(1, envelope(record({1: 4321})))],
+        raw_observations=[("A", "NG", "T", "2024", "1", "77")],
+    )
+    main(["run", "extract_observations", "--inputs", folder])
+    assert rows(QUERIES["integer_measure"](spark, folder), "value") == [(77,)]

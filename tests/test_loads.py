@@ -9,9 +9,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from sojourn.audits.facts import yearly_row_audit
 from sojourn.operators import responses
-from sojourn.plans import export, loads, repairs
+from sojourn.plans import export, ingest, loads, repairs, retirement, totals
 from sojourn.plans.drill import Stopped, StoppingWarehouse
 from sojourn.plans.preview import tables_after
 from sojourn.plans.run import execute
@@ -180,10 +183,84 @@ def test_an_export_replaces_the_earlier_one_whole(spark, tmp_path):
     warehouse.facts.replace(facts_frame(spark, [fact(2, 0, destination=label) for label in labels]))
     execute(export.export_dashboard, inputs, warehouse, DEFAULTS)
 
-    found = rows(warehouse.read("dashboard_export").fillna(""), "destination", "year", "m01", "m02")
+    found = rows(export.read_export(warehouse), "destination", "year", "m01", "m02")
     assert found == [(label, 2024, None, 0) for label in sorted(labels)]
-    (folder,) = export.dashboard_table(warehouse).folders()
-    assert {file.parent.name for file in Path(folder).rglob("*.csv")} == {"year=2024"}
+    folder = Path(export.export_folder(warehouse).path)
+    assert {file.parent for file in folder.rglob("*.csv")} == {folder / "year=2024"}
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
+    inputs = Inputs(spark, write_inputs(tmp_path, stored_facts=[fact(1, 10)]))
+    warehouse, wide = inputs.working_copy(), export.wide_facts
+    execute(export.export_dashboard, inputs, warehouse, DEFAULTS)
+    names, failing = warehouse.root.names(), F.raise_error("lost").cast("long")
+    monkeypatch.setattr(export, "wide_facts", lambda facts: wide(facts).withColumn("m01", failing))
+    with pytest.raises(PySparkException):
+        execute(export.export_dashboard, inputs, warehouse, DEFAULTS)
+    assert rows(export.read_export(warehouse), "year", "m01") == [(2024, 10)]
+    assert warehouse.root.names() == names
+
+
+def test_a_correction_writes_only_its_own_city(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        code_lists=CODE_LISTS,
+        payloads=[payload(1, envelope(record({1: 7, 2: 8})))],
+        correction_requests=[("A", 2024)],
+        stored_facts=[fact(1, 1), *[fact(1, 1, destination=f"city {n}") for n in range(99)]],
+    )
+    table = tables_after(loads.correct_cities, spark, folder).facts
+    assert rows(spark.read.parquet(table.folders()[-1]), "value") == [(7,), (8,)]
+    assert rows(table.read(), "value") == [(1,)] * 99 + [(7,), (8,)]
+
+
+def test_a_download_check_reports_what_to_fetch_and_what_cannot_be_asked_for(spark, tmp_path):
+    years = [payload(year, envelope(), year=year) for year in (2023, 2024)]
+    folder = write_inputs(
+        tmp_path,
+        code_lists=[(1, "destination", envelope(entry("A", "Alpha")))],
+        payloads=[*years, payload(1, None, page=2), payload(2, "Token invalid", selector="POP")],
+        stored_facts=[fact(1, 1), *[fact(1, 1, destination="Atlantis", definition="NGS")] * 2],
+    )
+    warehouse = tables_after(ingest.check_download, spark, folder)
+    assert rows(warehouse.read("reports/requests_to_fetch_again"), "definition", "year", "state") == [
+        ("N:A", 2024, "partial"),
+        ("N:A", 2025, "missing"),
+        ("POP", 2024, "failed"),
+        ("POP", 2025, "missing"),
+    ]
+    assert rows(warehouse.read("reports/labels_without_code")) == [("Atlantis", "NGS", "POPS")]
+
+
+def test_repaired_totals_pass_the_audit_and_settle_in_one_run(spark, tmp_path):
+    months = [fact(month, 2, country=f"in {month}", year=2023) for month in range(1, 13)]
+    summed = [*[fact(month, 1) for month in range(1, 13)], fact(99, 5, country="kept")]
+    stored = [*months * 2, fact(13, 9, year=2023), *summed]
+    inputs = Inputs(spark, write_inputs(tmp_path, stored_facts=stored))
+    warehouse = inputs.working_copy()
+    assert execute(totals.repair_fact_totals, inputs, warehouse, DEFAULTS).count() == 15
+    facts = warehouse.facts.read()
+    assert rows(facts.where("month > 12"), "month", "value", "date", "season", "country") == [
+        (99, 12, date(2024, 1, 1), None, "kept"),
+        (99, 24, date(2023, 1, 1), "Full year", "in 12"),
+    ]
+    assert facts.count() == 26 and yearly_row_audit(facts).isEmpty()
+    assert execute(totals.repair_fact_totals, inputs, warehouse, DEFAULTS).isEmpty()
+
+
+def test_retired_facts_are_archived_once_even_after_a_stop(inputs):
+    warehouse = inputs.working_copy()
+    warehouse.facts.append(facts_frame(inputs.spark, [fact(1, 3, destination="Gamma")]))
+    with pytest.raises(Stopped):
+        stopping = StoppingWarehouse(warehouse.root, stop_at=("facts",))
+        execute(retirement.retire_withdrawn_facts, inputs, stopping, DEFAULTS)
+    assert warehouse.facts.read().count() == 5
+    for removed in (1, 0):
+        retired = execute(retirement.retire_withdrawn_facts, inputs, warehouse, DEFAULTS)
+        assert retired.count() == removed
+    assert rows(warehouse.facts.read(), "value") == [(3,), (4,), (10,), (10,)]
+    assert rows(warehouse.read("archive/retired_facts"), "month", "reason") == [(13, "withdrawn")]
+    assert rows(warehouse.read("reports/unexamined_years")) == [("Gamma", 2024)]
 
 
 def test_a_rebuild_from_nothing_leaves_empty_tables(spark, tmp_path):

@@ -7,13 +7,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sojourn.audits.revisions import revision_history
 from sojourn.catalog import QUERIES
 from sojourn.operators import keyed, responses
 from sojourn.operators.keyed import attach
 from sojourn.operators.merge import upsert
+from sojourn.operators.observations import Observations
+from sojourn.operators.ordering import RANGE
+from sojourn.plans import staged
+from sojourn.sources.extract import Extract
 from sojourn.sources.inputs import Inputs
 from sojourn.storage.scratch import materialize
-from tests.support import sample_folder
+from tests.support import fact, facts_frame, sample_folder
 
 ROWS = 6 * keyed.HOT_KEY_ROWS
 
@@ -22,6 +27,14 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame) -> list[set[str]]:
+    """For each shuffle in the plan of `frame`, the names of the columns that it carries."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    text = explain(frame._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @pytest.fixture
 def plan(spark, configure, monkeypatch):
     """A function that gives the plan of a query for input that is large enough to be split."""
@@ -121,3 +134,33 @@ def test_a_filter_on_the_status_does_not_parse_twice(spark):
     parsed = responses.parse_responses(Inputs(spark, sample_folder("sf0.001")).payloads())
     records = responses.observation_records(parsed.where(responses.is_ok()))
     assert plan_of(responses.unpivot_periods(records)).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.usefixtures("plan")
+def test_labels_too_many_to_broadcast_meet_series_and_not_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = Extract(spark, sample_folder("sf0.001"))
+    observations = Observations(source.raw, source.codes)
+    assert plan_of(observations.series()).count("SortMergeJoin") == 2
+    assert not any("month" in columns for columns in shuffled_columns(observations.series()))
+    assert not any("value" in columns for columns in shuffled_columns(source.rows_of(source.valid)))
+    assert shuffled_columns(observations.rejected(materialize(observations.unlisted_codes()))) == []
+
+
+def test_the_revision_history_shuffles_no_body(spark):
+    history = revision_history(Inputs(spark, sample_folder("sf0.001")).read("payloads"))
+    carried = set().union(*shuffled_columns(history))
+    assert "value" in carried and not carried & {"body", "records"}
+
+
+def test_one_huge_batch_is_spread_over_the_ranges(spark, many_partitions, monkeypatch):
+    sizes, change_points = [], staged.change_points
+
+    def measuring(ranged, *rest):
+        sizes.extend(count for _, count in ranged.groupBy(RANGE).count().collect())
+        return change_points(ranged, *rest)
+
+    monkeypatch.setattr(staged, "change_points", measuring)
+    facts = facts_frame(spark, [fact(1, n, destination=str(n)) for n in range(2000)])
+    staged.batch_effects(facts, facts.withColumn("batch_id", F.least("value", F.lit(200))))
+    assert max(sizes) < sum(sizes) / 4

@@ -8,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sojourn.operators import validation
-from sojourn.schemas import OBSERVATION_COLUMNS
-from tests.support import fact, facts_frame, rows
+from sojourn.operators.observations import Observations
+from sojourn.schemas import EXTRACT, OBSERVATION_COLUMNS
+from sojourn.storage.scratch import materialize
+from tests.support import rows
 
 MONTH_LISTS = st.builds(
     lambda last, extra: [*range(1, last + 1), *extra],
@@ -18,6 +20,13 @@ MONTH_LISTS = st.builds(
 )
 SERIES = st.tuples(st.sampled_from("abcdef"), st.sampled_from("xy"), st.integers(2023, 2024))
 BATCHES = st.dictionaries(SERIES, MONTH_LISTS, min_size=6)
+# Every label has two codes: itself and its capital.
+CODES = [
+    (kind, code, label)
+    for kind, labels in (("destination", "abcdef"), ("market", "xy"))
+    for label in labels
+    for code in (label, label.upper())
+]
 
 
 def kept_by_hand(observations):
@@ -39,12 +48,19 @@ def kept_by_hand(observations):
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(batch=BATCHES, partitions=st.integers(1, 5))
 def test_valid_rows_do_not_depend_on_order_or_partitioning(spark, batch, partitions):
-    facts = [
-        fact(month, 7 * place, destination=city, market=market, year=year)
+    figures = [
+        (city, "NG", market, year, month, 7 * place + 1)
         for (city, market, year), months in batch.items()
         for place, month in enumerate(months)
     ]
-    observations = facts_frame(spark, facts).select(*OBSERVATION_COLUMNS).repartition(partitions)
-    valid = validation.valid_series(validation.observed_series(observations))
-    found = validation.series_rows(validation.with_full_years(valid), observations)
-    assert rows(found, *OBSERVATION_COLUMNS) == sorted(kept_by_hand(rows(observations)))
+    texts = [
+        (city.upper() if rest[-1] % 2 else city, definition, market, *map(str, rest))
+        for city, definition, market, *rest in figures
+    ]
+    observations = Observations(
+        spark.createDataFrame(texts, EXTRACT).repartition(partitions),
+        spark.createDataFrame(CODES, "kind string, code string, label string"),
+    )
+    valid = validation.valid_series(materialize(observations.series()))
+    found = observations.rows(validation.with_full_years(valid))
+    assert rows(found, *OBSERVATION_COLUMNS) == sorted(kept_by_hand(figures))

@@ -11,13 +11,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from sojourn.rules import TierRule
+from sojourn.plans import maintenance, repairs, staged, totals
+from sojourn.plans.run import execute
+from sojourn.rules import DEFAULTS, TierRule
 from sojourn.schemas import EXTRACT, LONG, PAYLOADS, STAGED_FACTS, schema_of
-from sojourn.storage.table import Delivery, Table
+from sojourn.sources.inputs import Inputs
+from sojourn.storage.table import Table
+from sojourn.storage.versions import Delivery
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming import changelog, downloads, observations, progress, upserts
 from sojourn.streaming.feed import Feed
-from tests.support import NOON, envelope, fact, facts_frame, payload, record, rows
+from tests.support import (
+    CODE_LISTS,
+    NOON,
+    envelope,
+    fact,
+    facts_frame,
+    payload,
+    record,
+    rows,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -59,14 +73,67 @@ def test_a_stop_after_the_write_doubles_nothing(deliver, warehouse, monkeypatch)
 def test_a_late_batch_gives_its_labels_but_not_its_value(spark, deliver, warehouse):
     warehouse.facts.replace(facts_frame(spark, [fact(1, 1)]))
     for batch, expected in ((5, "batch 5"), (2, "batch 2"), (3, "batch 2")):
-        staged = [
+        landed = [
             fact(month, 10 * batch, batch_id=batch, season=f"batch {batch}") for month in (1, 2)
         ]
-        deliver(upserts.merge_staged_facts, STAGED_FACTS, staged)
+        deliver(upserts.merge_staged_facts, STAGED_FACTS, landed)
         found = rows(warehouse.facts.read(), "month", "value", "season")
         assert found == [(1, 50, None), (2, 50, expected)]
 
 
+def test_a_late_batch_still_loses_after_batch_jobs(spark, tmp_path, deliver, warehouse):
+    stored = [fact(1, 1), *[fact(1, 1, destination=f"city {n}") for n in range(99)]]
+    waiting = [fact(2, 1, batch_id=1)]
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", stored_facts=stored, staged_facts=waiting))
+    inputs.seed(warehouse)
+    deliver(upserts.merge_staged_facts, STAGED_FACTS, [fact(1, 50, batch_id=5)])
+    assert spark.read.parquet(warehouse.facts.folders()[-1]).count() == 1
+
+    for job in (
+        maintenance.maintain_tables,
+        staged.merge_staged_rows,
+        repairs.compact_facts,
+        repairs.relabel_facts,
+        repairs.backfill_geography,
+        repairs.rename_destinations,
+        totals.repair_fact_totals,
+    ):
+        execute(job, inputs, warehouse, DEFAULTS)
+    deliver(upserts.merge_staged_facts, STAGED_FACTS, [fact(1, 20, batch_id=2)])
+    assert rows(warehouse.facts.read(), "value") == [(1,)] * 100 + [(50,)]
+
+
+def test_an_old_population_still_loses_after_upkeep(spark, tmp_path, deliver, warehouse):
+    folder = write_inputs(tmp_path / "in", code_lists=CODE_LISTS, stored_facts=[fact(1, 1)])
+    inputs = Inputs(spark, folder)
+    scopes = upserts.current_scopes(inputs, inputs.seed(warehouse), DEFAULTS)
+    files = []
+    for seconds in (50, 20, 30):
+        body = envelope(f"<data><value>{seconds}</value></data>")
+        landed = [payload(seconds, body, selector="POP", seconds=seconds)]
+        deliver(upserts.upsert_population, PAYLOADS, landed, scopes)
+        if seconds == 20:
+            execute(repairs.compact_population, inputs, warehouse, DEFAULTS)
+        report = execute(maintenance.maintain_tables, inputs, warehouse, DEFAULTS)
+        assert rows(warehouse.population.read(), "population") == [(50,)] * 2
+        storage = report.where("table = 'population'").first()
+        assert storage.bytes_after > 0 and storage.left_to_delete == []
+        files.append(storage.files_after)
+    assert max(files) == files[0] and storage.files_before > storage.files_after
+
+
+def test_a_delivery_reads_only_the_attempts_of_its_own_days(deliver, warehouse, monkeypatch):
+    day, read, asked = 24 * 3600, Table.read_partitions, []
+    monkeypatch.setattr(Table, "read_partitions", lambda t, days: asked.append(days) or read(t, days))
+    before_midnight = [payload(n, None, seconds=(n + 0.5) * day - 1) for n in range(30)]
+    deliver(downloads.match_retries, PAYLOADS, before_midnight)
+    late = [payload(30, envelope(), seconds=0.5 * day + 1), payload(31, envelope(), seconds=29 * day)]
+    deliver(downloads.match_retries, PAYLOADS, late)
+    assert sorted(number - NOON.timestamp() // day for number in asked[-1]) == [0, 1, 29]
+    found = rows(downloads.failures_table(warehouse).read(), "payload_id", "retry_id")
+    assert found == [(0, 30), *[(n, None) for n in range(1, 30)]]
+
+
 def test_a_late_month_heals_a_gap_and_only_changes_are_published(deliver, warehouse):
     log = progress.progress_log(warehouse)
     first = [(city, "NG", "T", "2024", month, "10") for city in "AB" for month in "1345"]

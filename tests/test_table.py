@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +15,8 @@ from sojourn.schemas import LONG, schema_of
 from sojourn.storage import table as table_module
 from sojourn.storage.files import Location
 from sojourn.storage.scratch import materialize, shared_folder
-from sojourn.storage.table import Delivery, Table
+from sojourn.storage.table import Table, partitions_of
+from sojourn.storage.versions import Delivery
 from tests.support import rows
 
 SCHEMA = schema_of(year=LONG, value=LONG)
@@ -66,12 +69,12 @@ def test_rows_of_another_schema_are_refused(table):
 
 def test_a_rewrite_touches_only_its_partitions(table, frame):
     (first,) = table.folders()
-    table.rewrite(frame((2024, 0)), doubled)
+    table.rewrite([2024], doubled)
     assert rows(table.read()) == [(2023, 1), (2024, 4)]
     assert "year=2023" not in Location(table.root.spark, table.folders()[1]).names()
 
-    table.rewrite(frame((2023, 0)), doubled)
-    table.rewrite(frame(), doubled)
+    table.rewrite([2023], doubled)
+    table.rewrite([], doubled)
     assert rows(table.read()) == [(2023, 2), (2024, 4)]
     assert table.obsolete_folders() == [first]
 
@@ -79,7 +82,7 @@ def test_a_rewrite_touches_only_its_partitions(table, frame):
 def test_a_rewrite_of_very_many_partitions_takes_the_whole_table(table, frame, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_LISTED_PARTITIONS", 2)
     added = frame((-1, 0), (5, 0), (6, 0), (10**12, 0))
-    table.rewrite(added, added.union)
+    table.rewrite(partitions_of(added, "year"), added.union)
     assert rows(table.read(), "year") == [(-1,), (5,), (6,), (2023,), (2024,), (10**12,)]
 
 
@@ -96,10 +99,10 @@ def test_the_latest_version_is_found_after_any_number_of_writes(table, frame):
 
 
 def test_a_copy_never_changes_the_table_it_started_from(table, frame):
-    table.rewrite(frame((2024, 0)), doubled)
+    table.rewrite([2024], doubled)
     copy = replace(table, root=Location(table.root.spark, f"{table.root.path}_copy"))
     copy.start_from(table)
-    copy.rewrite(frame((2023, 0)), doubled)
+    copy.rewrite([2023], doubled)
     assert rows(copy.read()) == [(2023, 2), (2024, 4)]
     assert rows(table.read()) == [(2023, 1), (2024, 4)]
     assert copy.obsolete_folders() == []
@@ -107,6 +110,46 @@ def test_a_copy_never_changes_the_table_it_started_from(table, frame):
         copy.start_from(table)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_any_mix_of_writes_keeps_the_rows_and_few_folders(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("sojourn.operators.keyed.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
+    schema, chance = schema_of(year=LONG, key=LONG, value=LONG), random.Random(2)
+    table = Table(Location(spark, str(tmp_path / "table")), schema, "year", ("year", "key"))
+    expected = [(year, key, chance.getrandbits(40)) for year in (1, 2, 3) for key in range(900)]
+    table.replace(spark.createDataFrame(expected, schema).coalesce(1))
+
+    for step, kind in enumerate("ppppaprp"):
+        fresh = [(1 + step % 2, chance.randrange(3), -step) for _ in range(3)]
+        if kind == "r":
+            table.rewrite([1], doubled)
+            expected = [(year, key, value * (1 + (year == 1))) for year, key, value in expected]
+        else:
+            write = table.patch if kind == "p" else table.append
+            write(spark.createDataFrame(fresh, schema).coalesce(1))
+            overridden = {row[:2] for row in fresh if kind == "p"}
+            expected = [row for row in expected if row[:2] not in overridden] + fresh
+        assert rows(Table.open(table.root).read()) == sorted(expected)
+        assert len(table.folders()) <= 3
+
+    copy = replace(table, root=Location(spark, str(tmp_path / "copy")))
+    copy.start_from(table)
+    copy.compact()
+    assert not copy.version().patches and rows(copy.read()) == sorted(expected)
+
+
+def test_only_superseded_folders_of_the_same_run_are_deleted(table):
+    (first,) = table.folders()
+    note = Path(first).parent / "0 note.txt"
+    note.write_text("not the table's")
+    table.rewrite([2024], doubled)
+    assert replace(table, made=set()).release() == [f"{first}/year=2024"]
+    assert table.release() == [] and not Path(first, "year=2024").exists()
+    assert rows(table.read()) == [(2023, 1), (2024, 4)] and note.exists()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, frame):
     files = materialize(frame((2024, 1))).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

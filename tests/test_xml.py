@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sojourn.operators import code_lists, population, responses
+from sojourn.plans.ingest import read_xml_records
+from sojourn.plans.preview import tables_after
 from sojourn.rules import DEFAULTS, Settings
 from sojourn.schemas import CODE_LISTS, PAYLOADS
 from sojourn.sources.xml_folder import read_xml_folder, write_xml_folder
-from tests.support import entry, envelope, payload, record, rows
+from tests.support import entry, envelope, payload, record, rows, write_inputs
 
 AWKWARD_BODIES = [
     envelope(record({1: " 7 ", 2: " ", 3: "&lt;5", 4: "1<!-- note -->2"}, "<![CDATA[湖<]]>")),
@@ -20,6 +22,10 @@ AWKWARD_BODIES = [
     '<!DOCTYPE r [<!ENTITY x "9">]><r><湖 畔="1"><g>' + record({}, "&x;") + "</g></湖></r>",
     "<data><market>first</market><market>second</market><data/></data>",
 ]
+DEEP_AND_PREFIXED_BODIES = [
+    envelope("<g>" * 1500 + record({1: "é"}) + "</g>" * 1500),
+    '<r xmlns:n="urn:ü"><n:data/><data xmlns="urn:x"/>' + record({"&#10;\'": 1}) + "</r>",
+]
 
 
 def landed(spark, *bodies, **request):
@@ -142,7 +148,8 @@ def test_the_excluded_codes_are_a_setting(pages):
 
 
 def test_landed_files_give_the_same_records_as_their_bodies(spark, tmp_path):
-    payloads, folder = landed(spark, *AWKWARD_BODIES * 3), str(tmp_path / "landing")
+    payloads = landed(spark, *AWKWARD_BODIES * 3, *DEEP_AND_PREFIXED_BODIES)
+    folder = str(tmp_path / "landing")
     write_xml_folder(payloads.coalesce(1), folder, file_bytes=500)
 
     files = list(Path(folder).glob("part-*"))
@@ -159,3 +166,15 @@ def test_a_broken_file_does_not_spoil_its_neighbours(spark, tmp_path):
     (tmp_path / "cut.xml").write_bytes(b"<response><alld")
     files = read_xml_folder(spark, str(tmp_path))
     assert rows(files.select(F.get("records.destination_code", 0))) == [(None,), ("Mü",)]
+
+
+def test_an_unreadable_file_is_quarantined(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "good.xml").write_text(envelope(record({})))
+    (landing / "cut.xml").write_text("<response><alld")
+    folder = write_inputs(tmp_path / "inputs")
+    warehouse = tables_after(lambda run: read_xml_records(run, str(landing)), spark, folder)
+    ((reason, file),) = rows(warehouse.quarantine("xml_files").read(), "reason", "record")
+    assert reason == "malformed" and "cut.xml" in file
+    assert rows(warehouse.read("xml_records"), "destination_code") == [("A",)]
