@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.frames import stow, unstow
+from sojourn.llm.frames import ROW, stow, unstow
 from sojourn.operators.keyed import attach, sized
 from sojourn.storage.scratch import materialize
 
@@ -62,13 +62,13 @@ def remove_boilerplate(
     null text stays null and has no lines, and a text of nothing but boilerplate becomes empty.
     """
     found = boilerplate_lines(pages, host, text, max_ratio, min_pages)
-    lists = materialize(found.groupBy("host").agg(F.collect_list("line_hash").alias("unwanted")))
-    rows = attach(stow(pages, host=_site(host)), sized(lists), ["host"])
-
-    lines = F.split(F.col("row")[text], "\n")
-    unwanted = F.coalesce("unwanted", F.array())
-    rows = rows.withColumn("lines", lines).withColumn(
-        "kept", F.filter("lines", lambda line: ~F.array_contains(unwanted, F.xxhash64(line)))
+    unwanted = F.sort_array(F.collect_list("line_hash")).alias("unwanted")
+    lists = materialize(found.groupBy("host").agg(unwanted))
+    kept = F.filter("lines", lambda line: ~_holds(F.col("unwanted"), F.xxhash64(line)))
+    rows = (
+        attach(stow(pages, host=_site(host)), sized(lists), ["host"])
+        .withColumn("lines", F.split(F.col(ROW)[text], "\n"))
+        .withColumn("kept", kept)
     )
     before, after = (F.zeroifnull(F.array_size(name)).cast("long") for name in ("lines", "kept"))
     return unstow(
@@ -78,3 +78,14 @@ def remove_boilerplate(
 
 def _site(host: Column | str) -> Column:
     return F.coalesce((F.col(host) if isinstance(host, str) else host).cast("string"), F.lit(""))
+
+
+def _holds(ascending: Column, value: Column) -> Column:
+    """Whether a sorted array has `value`, by bisection. Copies of a long page make it long too."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(at)
+
+    bits = F.sequence(F.ceil(F.log2(F.array_size(ascending))).cast("int"), F.lit(0))
+    return F.get(ascending, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)

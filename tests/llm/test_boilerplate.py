@@ -53,6 +53,12 @@ def test_the_boilerplate_is_listed_with_its_ratio(spark):
     assert rows(found, "host", "pages", "ratio") == [("", 2, 1.0), ("a", 3, 0.75)]
 
 
+def test_copies_of_a_very_long_page_are_all_boilerplate(spark):
+    pages = frame(spark, PAGES, [(n, "a", f"own {n}\n{LONG}") for n in range(3)])
+    found = rows(remove_boilerplate(pages, "site"), "text", "n_removed_lines")
+    assert found == [(f"own {n}", 200_000) for n in range(3)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(remove_boilerplate(frame(spark, PAGES, []), "site")) == []
 
