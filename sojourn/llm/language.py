@@ -67,7 +67,7 @@ def train_language_model(
     """
     rows = docs.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
     rows = rows.where(F.isnotnull("label"))
-    drawn = sampling.draw(rows, "text", sampling.label_counts(rows), bound.rows)
+    drawn = sampling.draw(rows, "text", bound.rows)
     sample = zip(*sampling.collect_texts(drawn, bound.size))
     return _fit([(name, content) for name, content in sample if _has_letter(content)], steps)
 

@@ -21,6 +21,7 @@ from sojourn.llm import arrays, sampling
 from sojourn.llm.frames import stow, unstow, utf8
 from sojourn.llm.sampling import SampleBound
 from sojourn.llm.words import Words, as_written, passages, slot_of
+from sojourn.storage.scratch import materialize
 
 TRAINING_SAMPLE = SampleBound(rows=1500, size=5_000_000)
 LABELS = (0, 1)
@@ -61,10 +62,10 @@ def train_quality_model(
     marks = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     marks = marks.where(F.col("label").isin(*LABELS)).distinct()
-    marks = marks.join(texts.select("id").distinct(), "id", "left_semi")
-    counts = sampling.label_counts(marks)
+    marks = materialize(marks.join(texts.select("id").distinct(), "id", "left_semi"))
+    counts = dict(marks.groupBy("label").count().collect())
     # At most `bound.rows` ids for each of the two labels.
-    drawn = F.broadcast(sampling.draw(marks, "id", counts, bound.rows))
+    drawn = F.broadcast(sampling.draw(marks, "id", bound.rows))
     truth, contents = sampling.collect_texts(texts.join(drawn, "id"), bound.size)
 
     model = _fit(np.array(truth, np.int64), _bags(contents), dimensions, updates)

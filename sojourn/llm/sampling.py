@@ -25,16 +25,12 @@ class SampleBound:
     size: int
 
 
-def label_counts(rows: DataFrame) -> dict:
-    """The number of rows with each `label`."""
-    return dict(rows.groupBy("label").count().collect())
-
-
-def draw(rows: DataFrame, key: str, counts: dict, limit: int) -> DataFrame:
+def draw(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """Up to `limit` rows of each `label`, with different keys, and the `lot` that orders them."""
-    # Only about twice the wanted rows are shuffled, however many a label has.
+    counts = rows.groupBy("label").agg(F.approx_count_distinct(F.xxhash64(key))).collect()
+    # Only about twice the wanted keys are shuffled, however many a label has.
     cutoff = F.lit(0)
-    for label, count in counts.items():
+    for label, count in counts:
         share = min(1, 2 * limit / count)
         cutoff = F.when(F.col("label") == label, int(share * _LOTS)).otherwise(cutoff)
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))

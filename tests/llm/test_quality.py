@@ -70,11 +70,11 @@ def test_without_both_labels_every_score_is_their_share(spark, labels, score):
 
 
 def test_a_sample_is_bounded_keeps_rare_labels_and_ignores_the_order(spark):
-    labelled = [("common", f"text {n:05}") for n in range(3000)] + [("rare", "only")] * 2
+    labelled = [("common", f"text {n:05}") for n in range(3000)] + [("rare", "only")] * 3000
 
     def sample(records, size):
         table = frame(spark, "label string, text string", records)
-        drawn = sampling.draw(table, "text", sampling.label_counts(table), 40)
+        drawn = sampling.draw(table, "text", 40)
         return list(zip(*sampling.collect_texts(drawn, size)))
 
     whole = sample(labelled, 10**6)
