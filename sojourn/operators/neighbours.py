@@ -157,7 +157,8 @@ def _search_cells(visitors: DataFrame, cells: DataFrame, search: Search) -> Data
             )
         return pd.concat(found) if found else pd.DataFrame()
 
-    parties = visitors.groupBy("cell").agg(F.ceil(F.count("*") / search.party_size).alias("parties"))
+    needed = F.ceil(F.count("*") / search.party_size)
+    parties = visitors.groupBy("cell").agg(needed.alias("parties"))
 
     def by_party(points: DataFrame, party: Column):
         fresh = [F.col(name).alias(name) for name in points.columns]

@@ -45,7 +45,7 @@ def series_table(
 def merged_series(parts: DataFrame) -> DataFrame:
     """One observed series for all `parts` that share a key. A period in two of them is repeated."""
     periods = {month: f"figures[{month - 1}]" for month in MONTHS} | {ANNUAL_MONTH: "annual"}
-    shared = [f"if(count({figure}) > 1, {mask_of([month])}, 0)" for month, figure in periods.items()]
+    shared = [f"if(count({value}) > 1, {mask_of([month])}, 0)" for month, value in periods.items()]
     return parts.groupBy(*SERIES_KEY).agg(
         summed_figures().alias("figures"),
         F.bit_or("months").alias("months"),

@@ -1,4 +1,4 @@
-"""Making the stored facts add up: no copied rows, no superseded annual figures, true yearly sums."""
+"""Making the stored facts add up: no copies, no superseded annual figures, true yearly sums."""
 
 from __future__ import annotations
 

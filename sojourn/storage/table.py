@@ -195,7 +195,9 @@ class Table:
                 later_patches[folder] = rows.select(*self.key)
         return reduce(DataFrame.union, parts)
 
-    def _unpatched(self, rows: DataFrame, keys: dict[str, DataFrame], version: Version) -> DataFrame:
+    def _unpatched(
+        self, rows: DataFrame, keys: dict[str, DataFrame], version: Version
+    ) -> DataFrame:
         """`rows` without the `keys` of some patches. Other partitions are never shuffled."""
         if not keys:
             return rows

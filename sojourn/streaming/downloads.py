@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from sojourn.operators.keyed import attach, forget_partitioning
 from sojourn.operators.responses import MALFORMED, TOKEN_ERROR, is_ok, screen_responses
 from sojourn.schemas import LONG, PAYLOADS, SLICE_KEY, TEXT, TIMESTAMP, extended, schema_of
-from sojourn.storage.scratch import materialized
 from sojourn.storage.table import Table, partitions_of
 from sojourn.storage.versions import Delivery
 from sojourn.storage.warehouse import Warehouse

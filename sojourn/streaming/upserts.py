@@ -3,7 +3,7 @@
 Each row that a stream touches notes where its content came from, in the table's traces. So the
 table itself is all the state there is, and a late or repeated delivery is weighed against it in the
 same write that applies it. Merges, repairs and compaction carry the traces along; only a rebuild,
-which replaces the history, starts afresh. A delivery writes just the rows with its keys, as a patch.
+which replaces the history, starts afresh. A delivery writes just its own keys, as a patch.
 """
 
 from __future__ import annotations

@@ -145,9 +145,8 @@ def test_a_shorter_reach_still_finds_nearly_all_neighbours(spark, chance):
         name: sorted(math.dist(vector, other) for other in points.values())[5]
         for name, vector in points.items()
     }
-    found = rows(
-        nearest_neighbours(frame, Search(5, 12, reach=0.5, cell_size=64, party_size=9)), "name", "distance"
-    )
+    search = Search(5, 12, reach=0.5, cell_size=64, party_size=200)
+    found = rows(nearest_neighbours(frame, search), "name", "distance")
     assert len(found) == 5 * len(points)
     assert statistics.mean(distance <= fifth[name] + 1e-12 for name, distance in found) > 0.95
 

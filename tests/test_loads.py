@@ -223,7 +223,8 @@ def test_a_download_check_reports_what_to_fetch_and_what_cannot_be_asked_for(spa
         stored_facts=[fact(1, 1), *[fact(1, 1, destination="Atlantis", definition="NGS")] * 2],
     )
     warehouse = tables_after(ingest.check_download, spark, folder)
-    assert rows(warehouse.read("reports/requests_to_fetch_again"), "definition", "year", "state") == [
+    again = warehouse.read("reports/requests_to_fetch_again")
+    assert rows(again, "definition", "year", "state") == [
         ("N:A", 2024, "partial"),
         ("N:A", 2025, "missing"),
         ("POP", 2024, "failed"),

@@ -126,7 +126,8 @@ def test_an_unfinished_fit_is_an_error_not_a_result(monkeypatch):
 def test_similar_cities_are_nearly_all_found_among_many(spark):
     chance = np.random.default_rng(3)
     figures = (1000 * np.array(SHAPE) * chance.lognormal(0, 0.3, (2500, 12))).astype(int)
-    facts = [row for n, one in enumerate(figures.tolist()) for row in year_of(one, destination=str(n))]
+    cities = enumerate(figures.tolist())
+    facts = [row for city, values in cities for row in year_of(values, destination=str(city))]
     found = profiles.similar_cities(facts_frame(spark, facts)).collect()
 
     points = figures / figures.sum(axis=1, keepdims=True)

@@ -124,10 +124,15 @@ def test_an_old_population_still_loses_after_upkeep(spark, tmp_path, deliver, wa
 
 def test_a_delivery_reads_only_the_attempts_of_its_own_days(deliver, warehouse, monkeypatch):
     day, read, asked = 24 * 3600, Table.read_partitions, []
-    monkeypatch.setattr(Table, "read_partitions", lambda t, days: asked.append(days) or read(t, days))
+
+    def noting(table, days):
+        asked.append(days)
+        return read(table, days)
+
+    monkeypatch.setattr(Table, "read_partitions", noting)
     before_midnight = [payload(n, None, seconds=(n + 0.5) * day - 1) for n in range(30)]
     deliver(downloads.match_retries, PAYLOADS, before_midnight)
-    late = [payload(30, envelope(), seconds=0.5 * day + 1), payload(31, envelope(), seconds=29 * day)]
+    late = [payload(n, envelope(), seconds=at) for n, at in ((30, day / 2 + 1), (31, 29 * day))]
     deliver(downloads.match_retries, PAYLOADS, late)
     assert sorted(number - NOON.timestamp() // day for number in asked[-1]) == [0, 1, 29]
     found = rows(downloads.failures_table(warehouse).read(), "payload_id", "retry_id")

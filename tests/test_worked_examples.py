@@ -104,7 +104,11 @@ case(
 case(
     "annual_reconciliation",
     "year monthly_sum annual difference state",
-    [(2022, 12, None, None, "no_annual"), (2023, 13, 13, 0, "equal"), (2024, 24, -1, -25, "differs")],
+    [
+        (2022, 12, None, None, "no_annual"),
+        (2023, 13, 13, 0, "equal"),
+        (2024, 24, -1, -25, "differs"),
+    ],
     raw_observations=extract(*flat(1, range(1, 12)), (13, 11), year=2021)
     + extract(*flat(1), (13, 12.5), year=2022)
     + extract(*flat(1), (1, 1), (13, 12), (13, 13), year=2023)
@@ -113,7 +117,11 @@ case(
 case(
     "fallback_window_effect",
     "destination rebuild_grain refresh_grain extra_annual_rows",
-    [("Alpha", "monthly", "annual", 2), ("Beta", "annual", "none", 0), ("Gamma", "none", "none", 0)],
+    [
+        ("Alpha", "monthly", "annual", 2),
+        ("Beta", "annual", "none", 0),
+        ("Gamma", "none", "none", 0),
+    ],
     raw_observations=extract((1, 1), (13, 9), year=2022)
     + extract((2, 1), (13, 9), (13, 9), (13, None))
     + extract((1, 1), city="B", year=2016)
@@ -238,7 +246,8 @@ case(
     "positive_months",
     "month value",
     [(1, 0.5), (2, 38.0)],
-    raw_observations=extract((1, 0.5), (2, "38e0"), (3, 0), (4, -1), (5, "NaN"), (6, None), (13, 5)),
+    raw_observations=extract((1, 0.5), (2, "38e0"), (3, 0), (4, -1))
+    + extract((5, "NaN"), (6, None), (13, 5)),
 )
 case(
     "year_to_date_growth",
@@ -297,7 +306,11 @@ case(
 case(
     "tourism_intensity",
     "definition year value population_year population per_resident",
-    [("AG", 2024, 30, 2024, 60, 0.5), ("NG", 2020, 7, None, None, None), ("NG", 2024, 80, 2022, 20, 4)],
+    [
+        ("AG", 2024, 30, 2024, 60, 0.5),
+        ("NG", 2020, 7, None, None, None),
+        ("NG", 2024, 80, 2022, 20, 4),
+    ],
     stored_facts=stored((99, 40), (99, 40), (13, 1))
     + stored((13, 30), definition="AG")
     + yearly({2020: 7})
@@ -334,7 +347,10 @@ case(
 case(
     "annual_to_monthly",
     "destination definition month annual share estimate",
-    [("Gamma", "NGS", 1, -100, 0.56, -56), *[("Gamma", "NGS", m, -100, 0.04, -4) for m in range(2, 13)]],
+    [
+        ("Gamma", "NGS", 1, -100, 0.56, -56),
+        *[("Gamma", "NGS", m, -100, 0.04, -4) for m in range(2, 13)],
+    ],
     stored_facts=stored(*flat(1), (1, 26))
     + stored(*flat(1), (13, 5), destination="Beta")
     + stored((1, 999), (13, 5), destination="Delta")
@@ -453,7 +469,11 @@ case(
     "nearby_cities",
     "destination position neighbour distance_km",
     [
-        *[(city, n, other, 0) for city in "abcde" for n, other in zip((1, 2, 3), "abcd".replace(city, ""))],
+        *[
+            (city, position, other, 0)
+            for city, others in zip("abcde", ["bcd", "acd", "abd", "abc", "abc"])
+            for position, other in enumerate(others, 1)
+        ],
         ("east", 1, "west", 0.2 * DEGREE_KM),
         ("west", 1, "east", 0.2 * DEGREE_KM),
     ],
@@ -469,7 +489,12 @@ case(
 case(
     "city_regions",
     "destination region cities nights",
-    [("Alpha", "Alpha", 3, 7), ("Beta", "Alpha", 3, 7), ("Delta", "Delta", 1, 0), ("Gamma", "Alpha", 3, 7)],
+    [
+        ("Alpha", "Alpha", 3, 7),
+        ("Beta", "Alpha", 3, 7),
+        ("Delta", "Delta", 1, 0),
+        ("Gamma", "Alpha", 3, 7),
+    ],
     geo_cache=[
         ("Alpha", None, 0.0, 179.85),
         ("Gamma", None, 0.0, 179.98),
@@ -484,10 +509,10 @@ case(
 case(
     "destination_lineage",
     "code lineage codes labels latest_label",
-    [*[(code, "A", 3, 3, "Third") for code in "ABC"], ("D", "D", 1, 1, "Alone")],
+    [*[(code, "A", 3, 3, "Three") for code in "ABC"], ("D", "D", 1, 1, "Alone")],
     code_lists=[
-        (2, "destination", envelope(entry("B", "Second"), entry("C", "Second"), entry("A", "Third"))),
-        (1, "destination", envelope(entry("A", "First"), entry("B", "First"), entry("DE", "Alone"))),
+        (2, "destination", envelope(entry("B", "Two"), entry("C", "Two"), entry("A", "Three"))),
+        (1, "destination", envelope(entry("A", "One"), entry("B", "One"), entry("DE", "Alone"))),
         (3, "destination", envelope(entry("D", "Alone"), entry("D", "Alone"))),
     ],
 )
