@@ -130,7 +130,8 @@ def _fit(sample: list[tuple[str, str]], steps: int) -> LanguageModel:
         positions, first = _splice(*supply, random)
         seen, which = np.unique(tokens[positions], return_inverse=True)
         owner = np.repeat(np.arange(len(seen)), sizes[seen])
-        used, slot = np.unique(slots[arrays.ranges(offsets[seen], sizes[seen])], return_inverse=True)
+        features = slots[arrays.ranges(offsets[seen], sizes[seen])]
+        used, slot = np.unique(features, return_inverse=True)
         scores = _sum_by(owner, weights[:, used], slot, len(seen))
         marginals, moves = forward_backward(scores[:, which], transitions, first)
 

@@ -96,7 +96,7 @@ def _features(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _recency(index: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For each word, given as its `index` in a vocabulary, the slot for its last use in its text."""
+    """For each word, given by its `index`, the slot that tells when its `text` last used it."""
     by_word = np.argsort(index, kind="stable")
     earlier, later = by_word[:-1], by_word[1:]
     again = (index[earlier] == index[later]) & (text[earlier] == text[later])

@@ -50,7 +50,8 @@ WITH split AS (
     WHERE n >= 3 AND n / total > 0.02
     GROUP BY host
 ), cleaned AS (
-    SELECT *, list_filter(lines, lambda line: NOT list_contains(coalesce(unwanted, []), line)) AS kept
+    SELECT *,
+           list_filter(lines, lambda line: NOT list_contains(coalesce(unwanted, []), line)) AS kept
     FROM split LEFT JOIN boilerplate USING (host)
 )
 SELECT doc_id, source,
@@ -69,8 +70,9 @@ WITH docs AS MATERIALIZED (
 ), items AS (
     SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 10) AS n FROM benchmark
 ), windows AS (
-    SELECT item, n, unnest(list_transform(range(1, len(words) - n + 2),
-                                          lambda i: array_to_string(words[i:i + n - 1], ' '))) AS run
+    SELECT item, n,
+           unnest(list_transform(range(1, len(words) - n + 2),
+                                 lambda i: array_to_string(words[i:i + n - 1], ' '))) AS run
     FROM items WHERE n > 0
 ), runs AS (
     SELECT doc, unnest(range(1, len(words) - n + 2)) AS start,

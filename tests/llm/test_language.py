@@ -35,7 +35,8 @@ def prose(language, count, seed=0):
 def model(spark):
     labelled = [(name, prose(name, 80, seed)) for name in LETTERS for seed in range(1, 40)]
     odd = [(None, prose("north", 50)), ("north", None), ("digits", "1 2 3"), *labelled[:3]]
-    return train_language_model(with_clashes(frame(spark, LABELLED, labelled + odd), "label", "lot"))
+    docs = frame(spark, LABELLED, labelled + odd)
+    return train_language_model(with_clashes(docs, "label", "lot"))
 
 
 @pytest.mark.parametrize("lengths", [[1], [6], [3, 1, 1, 6, 2, 5, 4, 6, 6, 3]])
@@ -69,7 +70,7 @@ def test_code_switched_text_is_cut_where_the_language_changes(spark, model):
 
 def test_odd_texts_are_judged_whole(spark, model):
     long = f"{prose('north', 200_000)} {prose('south', 300_000)}"
-    texts = [None, "", "12 … \u0301", prose("south", 9).upper(), prose("south", 9).upper(), long, "語"]
+    texts = [None, "", "12 … \u0301", *[prose("south", 9).upper()] * 2, long, "語"]
     docs = with_clashes(frame(spark, DOCS, list(enumerate(texts))), "score", "lang")
     found = identify_languages(docs, model).drop("text", "lang_spans").orderBy("doc_id").collect()
     assert [(row.lang_pred, row.score) for row in found[:3]] == [("und", 0)] * 3

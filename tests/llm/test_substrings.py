@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
+from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
@@ -43,9 +43,9 @@ def brute_force(docs, length):
 
 def assert_matches_brute_force(spark, docs, length, **options):
     table = with_clashes(frame(spark, DOCS, docs), "kept", "places").repartition(3)
-    found, expected = remove_repeated_substrings(table, length, **options), brute_force(docs, length)
+    found = remove_repeated_substrings(table, length, **options)
     assert found.columns.count("kept") == 1
-    found = found.collect()
+    found, expected = found.collect(), brute_force(docs, length)
     assert len(found) == len(docs)
     assert_clashes_survive(found)
     for row in found:
@@ -107,7 +107,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_matches_brute_force(spark):
     docs = [(row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.001")]
     expected = [
-        (doc_id, sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, sum(end - start for start, end in spans), len(spans), sha256(kept).hexdigest())
         for doc_id, (kept, spans) in brute_force(docs, 100).items()
     ]
     found = queries.suffix_array_dedup(spark, sample_folder("sf0.001"))

@@ -41,7 +41,8 @@ def fits(rule_host, rule_path, host, path):
     def pattern(text):
         return ".*".join(map(re.escape, text.split("*")))
 
-    return re.fullmatch(rf"(.*\.)?{pattern(rule_host)}", host) and re.match(pattern(rule_path), path)
+    within_host = re.fullmatch(rf"(.*\.)?{pattern(rule_host)}", host)
+    return within_host and re.match(pattern(rule_path), path)
 
 
 def test_hosts_paths_and_the_longest_rule(spark):

@@ -86,7 +86,8 @@ def test_no_record_is_held_whole(tmp_path):
 
 
 def test_plain_archives_with_folded_headers_are_read():
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nNote: a\r\n b\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nNote: a\r\n b\r\ncontent-length: 2\r\n\r\n"
+    record = head + b"hi\r\n\r\n"
     found = [headers for headers, _ in read_records(io.BytesIO(record * 2), 1)]
     assert found == [{"warc-type": "resource", "note": "a b", "content-length": "2"}] * 2
 
