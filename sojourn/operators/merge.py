@@ -104,8 +104,12 @@ def patch_into(
     if not partitions:
         return
     keys = batch.select(*table.key).hint(strategy)
-    held = attach(table.read_partitions(partitions, traced=True), keys, table.key, "left_semi")
-    with materialized(held) as stored:
+    held = table.read_partitions(partitions, traced=True)
+    if strategy == SORT_MERGE:
+        # Too many keys to broadcast are still those of few cities, and only their rows need move.
+        cities = batch.select(table.key[0]).distinct()
+        held = attach(held, sized(cities), cities.columns, "left_semi")
+    with materialized(attach(held, keys, table.key, "left_semi")) as stored:
         table.patch(upsert(stored, batch, table.key, revise, strategy), delivery)
 
 

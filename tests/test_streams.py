@@ -70,7 +70,11 @@ def test_a_stop_after_the_write_doubles_nothing(deliver, warehouse, monkeypatch)
     assert rows(warehouse.quarantine("observation_ingest").read(), "reason") == [("token_error",)]
 
 
-def test_a_late_batch_gives_its_labels_but_not_its_value(spark, deliver, warehouse):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 50])
+def test_a_late_batch_gives_its_labels_but_not_its_value(
+    spark, deliver, warehouse, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("sojourn.operators.keyed.BROADCAST_BYTES", broadcast_bytes)
     warehouse.facts.replace(facts_frame(spark, [fact(1, 1)]))
     for batch, expected in ((5, "batch 5"), (2, "batch 2"), (3, "batch 2")):
         landed = [
