@@ -20,6 +20,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -80,16 +81,17 @@ def write_archives(headers: DataFrame, chunks: DataFrame, folder: str, level: in
     `headers` has one row per record: its `record_id`, the map of its other `headers`, and its
     payload's binary `sha1`. `chunks` holds the payloads; those of revisits are not written.
 
-    Every attempt of a task writes a file of its own, and nothing is overwritten. Only the returned
-    list tells the complete archives from those that a lost executor left behind.
+    An archive gets its name only when it is complete, and every attempt of a task gives the same
+    name, so a lost executor leaves neither a partial nor a second copy. Earlier archives stay.
     """
     target = Location(headers.sparkSession, folder).absolute()
+    write = partial(_write_archive, target, uuid.uuid4().hex, level)
     return materialize(
         headers.select("record_id", "headers", "sha1", F.lit(-1).alias("chunk_no"))
         .unionByName(chunks.select("record_id", "chunk_no", "data"), allowMissingColumns=True)
         .repartition("record_id")
         .sortWithinPartitions("record_id", "chunk_no")
-        .mapInArrow(partial(_write_archive, target, level), "path string, records long")
+        .mapInArrow(write, "path string, records long")
     )
 
 
@@ -178,7 +180,9 @@ def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
 
 
-def _write_archive(folder: str, level: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
+def _write_archive(
+    folder: str, prefix: str, level: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = (
         row
         for batch in batches
@@ -187,13 +191,15 @@ def _write_archive(folder: str, level: int, batches: Iterable[pa.RecordBatch]) -
     )
     if (first := next(rows, None)) is None:
         return
-    name, count = f"part-{uuid.uuid4().hex}.warc.gz", 0
+    name, count = f"{prefix}-{TaskContext.get().partitionId():05d}.warc.gz", 0
     file_system, root = _locate(folder)
     file_system.create_dir(root)
-    with file_system.open_output_stream(f"{root}/{name}", None, arrays.SLICE_SIZE) as stream:
+    draft = f"{root}/.{uuid.uuid4().hex}.open"
+    with file_system.open_output_stream(draft, None, arrays.SLICE_SIZE) as stream:
         for _, record in groupby(chain([first], rows), itemgetter("record_id")):
             write_record(stream, *_headers_and_block(record), level)
             count += 1
+    file_system.move(draft, f"{root}/{name}")
     yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [count]})
 
 
