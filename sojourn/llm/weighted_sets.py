@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from sojourn.llm.arrays import GOLDEN, mix, ranges
+from sojourn.llm.arrays import GOLDEN, mix, ranges, runs
 
 TERM = np.dtype([("hash", "u8"), ("frequency", "i4"), ("idf", "f4")])
 
@@ -79,14 +79,15 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     on_side = np.zeros((2, len(elements)), bool)
     on_side[(owner >= len(left)).astype(np.intp), element] = True
     common = on_side.all(axis=0)
-    used = common[element]
-    column, owner = (np.cumsum(common) - 1)[element[used]], owner[used]
-    idf = np.repeat(members["idf"], frequency)[used]
-
-    result, columns = np.zeros((len(left), len(right))), common.sum()
-    for begin in range(0, columns, _TERMS_PER_PRODUCT):
-        inside = (column >= begin) & (column < begin + _TERMS_PER_PRODUCT)
-        matrix = np.zeros((len(sets), min(_TERMS_PER_PRODUCT, columns - begin)))
-        matrix[owner[inside], column[inside] - begin] = idf[inside]
+    used = np.flatnonzero(common[element])
+    product, column = np.divmod((np.cumsum(common) - 1)[element], _TERMS_PER_PRODUCT)
+    used = used[np.argsort(product[used], kind="stable")]
+    idf = np.repeat(members["idf"], frequency)
+
+    result = np.zeros((len(left), len(right)))
+    for start, count in zip(*runs(product[used])):
+        cells = used[start : start + count]
+        matrix = np.zeros((len(sets), column[cells].max() + 1))
+        matrix[owner[cells], column[cells]] = idf[cells]
         result += matrix[: len(left)] @ np.sign(matrix[len(left) :]).T
     return result
