@@ -56,6 +56,14 @@ class Tokenizer:
         column = F.col(ids) if isinstance(ids, str) else ids
         return arrays.map_slices(partial(_decode, self._shared), column, "string")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ids `packed` as little-endian 32-bit integers, and the text `decoded` from them.
+
+        It takes one Python worker for each task, where `decode` after `encode` takes two.
+        """
+        kernel = partial(_round_trip, self._shared)
+        return arrays.map_slices(kernel, utf8(text), "packed binary, decoded string")
+
 
 class _Pieces(dict):
     """The ids of each piece, remembered for a bounded number of short ones."""
@@ -73,13 +81,6 @@ class _Pieces(dict):
         return ids
 
 
-class _Tokens(dict):
-    """The bytes of each id."""
-
-    def __missing__(self, unknown: int | None) -> bytes:
-        return "\N{REPLACEMENT CHARACTER}".encode()
-
-
 def _encode(shared: Broadcast, texts: pa.Array) -> pa.Array:
     # A worker keeps a broadcast value between tasks, and with it the states it has determinised.
     vocabulary = shared.value
@@ -93,12 +94,20 @@ def _encode(shared: Broadcast, texts: pa.Array) -> pa.Array:
 
 def _decode(shared: Broadcast, sequences: pa.Array) -> pa.Array:
     vocabulary = shared.value
-    if "tokens" not in vocabulary:
-        vocabulary["tokens"] = _Tokens({rank: token for token, rank in vocabulary["ranks"].items()})
-    decoder = StreamDecoder(vocabulary["tokens"])
+    if "decoder" not in vocabulary:
+        vocabulary["decoder"] = StreamDecoder(vocabulary["ranks"])
+    decoder = vocabulary["decoder"]
     flat = sequences.flatten().fill_null(-1).to_numpy()
     texts = []
     for ids in np.split(flat, np.cumsum(sequences.value_lengths().fill_null(0))[:-1]):
-        feeds = (ids[at : at + _IDS_PER_FEED].tolist() for at in range(0, len(ids), _IDS_PER_FEED))
+        feeds = (ids[at : at + _IDS_PER_FEED] for at in range(0, len(ids), _IDS_PER_FEED))
         texts.append("".join(map(decoder.feed, feeds)) + decoder.finish())
     return pa.array(texts, pa.string())
+
+
+def _round_trip(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    ids = _encode(shared, texts)
+    flat, lengths = ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()
+    return arrays.struct_array(
+        packed=arrays.binary_array(flat, lengths), decoded=_decode(shared, ids)
+    )

@@ -15,11 +15,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from math import inf
 from os.path import commonprefix
 
+import numpy as np
+
 # A guess is a tuple: the tokens that are closed but not yet emitted, and the bytes of an open one.
 Guess = tuple[bytes, ...]
 
 # The most transitions that are kept before the determinised part is built anew.
-MAX_TRANSITIONS = 300_000
+MAX_TRANSITIONS = 400_000
+_FEW = 4
 _END = 256
 _SYMBOLS = 257
 
@@ -35,7 +38,12 @@ class Transducer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("the vocabulary must have a token for every byte")
         self._ranks = ranks
-        self._beginnings = {token[:size] for token in ranks for size in range(1, len(token) + 1)}
+        self._completions: dict[bytes, list[bytes]] = {}
+        for token in ranks:
+            for size in range(1, len(token) + 1):
+                self._completions.setdefault(token[:size], []).append(token)
+        # All states share these objects for their bytes.
+        self._beginnings = {beginning: beginning for beginning in self._completions}
         self._max_transitions = max_transitions
         self._forget()
 
@@ -74,15 +82,20 @@ class Transducer:
         if symbol == _END:
             arc = 0, self._ids(closed)
         else:
-            byte = bytes([symbol])
-            going = [(*guess[:-1], guess[-1] + byte) for guess in guesses]
-            going = [guess for guess in going if guess[-1] in self._beginnings] + [(*closed, byte)]
+            byte = self._beginnings[bytes([symbol])]
+            going = [(*guess[:-1], self._beginnings.get(guess[-1] + byte)) for guess in guesses]
+            going = [*filter(self._may_close, going), (*closed, byte)]
             agreed = commonprefix([guess[:-1] for guess in going])
             remaining = tuple(guess[len(agreed) :] for guess in going)
             arc = self._number(remaining), self._ids(agreed)
         self._arcs[state + symbol] = arc
         return arc
 
+    def _may_close(self, guess: Guess) -> bool:
+        """Whether the open bytes begin a token. If only a few, one must suit the token before."""
+        tokens, before = self._completions.get(guess[-1], ()), guess[-2:-1]
+        return len(tokens) > _FEW or any(self._stay_apart((*before, token)) for token in tokens)
+
     def _stay_apart(self, tokens: Guess) -> bool:
         """Whether the merges turn the bytes of one or two tokens into just those."""
         if tokens[-1] not in self._ranks:
@@ -126,16 +139,22 @@ _NEEDED = {
 class StreamDecoder:
     """Turns ids into text as they arrive, holding back the bytes of an unfinished character.
 
-    Bytes that are not UTF-8 become U+FFFD, just as if the whole stream were decoded at once.
+    Bytes that are not UTF-8 become U+FFFD, just as if the whole stream were decoded at once. So
+    does an id that the `ranks` do not have.
     """
 
-    def __init__(self, tokens: Mapping[int, bytes] | Sequence[bytes]) -> None:
-        self._tokens = tokens
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        # Ids are shifted by one, so that the first and the last entry can take those out of range.
+        self._tokens = np.empty(max(ranks.values()) + 3, object)
+        self._tokens.fill("\N{REPLACEMENT CHARACTER}".encode())
+        for token, rank in ranks.items():
+            self._tokens[rank + 1] = token
         self._held = b""
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int]) -> str:
         """The characters that these ids complete."""
-        data = self._held + b"".join(map(self._tokens.__getitem__, ids))
+        tokens = self._tokens.take(np.asarray(ids, np.int64) + 1, mode="clip")
+        data = self._held + b"".join(tokens.tolist())
         # Any lead byte resets the machine, so its state depends only on the last three bytes.
         needed, held = (), 0
         for byte in data[-3:]:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.llm import arrays, bpe, url_filters, warc
+from sojourn.llm import bpe, url_filters, warc
 from sojourn.llm.boilerplate import remove_boilerplate
 from sojourn.llm.decontamination import contamination
 from sojourn.llm.frames import read_documents, read_table, utf8
@@ -98,12 +98,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text they decode to."""
     tokenizer = bpe.Tokenizer(spark, bpe.read_ranks(VOCABULARY))
-    encoded = read_documents(spark, folder).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    documents = read_documents(spark, folder)
+    return documents.select("doc_id", tokenizer.round_trip("text").alias("ids")).select(
         "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        F.sha2(arrays.map_slices(_little_endian, F.col("ids"), "binary"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("ids.packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids.packed", 256).alias("ids_sha256"),
+        F.sha2("ids.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -119,7 +119,3 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's `doc_id` falls into one of `of` folds. A null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
-
-
-def _little_endian(ids: pa.Array) -> pa.Array:
-    return arrays.binary_array(ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy())

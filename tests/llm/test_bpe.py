@@ -25,7 +25,9 @@ WORDS = [bytes(word) for size in (2, 3, 4, 5) for word in product(b"ab", repeat=
 
 
 def library_encoding(ranks):
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,7 @@ def expected_ids(ranks):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from(WORDS), unique=True), st.lists(st.text("ab", min_size=1), max_size=9))
+@given(st.lists(st.sampled_from(WORDS), unique=True), st.lists(st.text("ab", min_size=1)))
 def test_any_ranks_encode_as_the_library_does(merged, pieces):
     ranks = {token: rank for rank, token in enumerate(BYTES + merged)}
     transducer, library = Transducer(ranks, max_transitions=40), library_encoding(ranks)
@@ -64,13 +66,13 @@ def test_every_long_known_character_is_split_as_the_library_does(ranks, expected
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf1\xf4\xff"))))
 def test_a_stream_decodes_as_its_bytes_do_at_once(feeds):
-    decoder = StreamDecoder(BYTES)
+    decoder = StreamDecoder(dict(zip(BYTES, range(256))))
     found = "".join(map(decoder.feed, feeds)) + decoder.finish()
     assert found == b"".join(map(bytes, feeds)).decode("utf-8", "replace")
 
 
 def test_a_character_comes_out_with_its_last_byte():
-    decoder = StreamDecoder(BYTES)
+    decoder = StreamDecoder(dict(zip(BYTES, range(256))))
     assert [decoder.feed([byte]) for byte in "a😀é".encode()] == ["a", "", "", "", "😀", "", "é"]
 
 
