@@ -12,9 +12,19 @@ _DECIMAL = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+
 _INTEGER = r"\A\s*+[+-]?+[0-9]++\s*+\z"
 
 
+def is_plain_number(text: Column) -> Column:
+    """Whether `text` is up to fifteen digits without a leading zero, as nearly every figure is.
+
+    It needs no regular expression, so it is several times cheaper than reading a number in full.
+    """
+    all_digits = F.octet_length(F.btrim(text.cast("binary"), F.lit(b"0123456789"))) == 0
+    return (text >= "1") & (F.octet_length(text) <= 15) & all_digits
+
+
 def decimal_number(text: Column) -> Column:
     """A plain or scientific decimal number as a double; null for any other text."""
-    return F.when(text.rlike(_DECIMAL), text.cast("double"))
+    plain = F.when(is_plain_number(text), text.try_cast("long").cast("double"))
+    return plain.when(text.rlike(_DECIMAL), text.cast("double"))
 
 
 def monthly_figure(number: Column) -> Column:

@@ -9,20 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sojourn.functions.measures import is_plain_number
 from sojourn.rules import ANNUAL_MONTH, FULL_YEAR_MONTH, MONTHS, Years
 
-_YEAR = r"\A[1-9][0-9]{3}\z"
-_MONTH = r"\A(?:0?[1-9]|1[0-3])\z"
+# Every way to write a month or the annual period, with and without a leading zero.
+_MONTH_TEXTS = [f"{month:0{width}}" for month in (*MONTHS, ANNUAL_MONTH) for width in (1, 2)]
 
 
 def typed_year(text: Column) -> Column:
     """Four digits as a year; null for any other text."""
-    return F.when(text.rlike(_YEAR), text.cast("long"))
+    is_year = (F.octet_length(text) == 4) & is_plain_number(text)
+    return F.when(is_year, text.try_cast("long"))
 
 
 def typed_month(text: Column) -> Column:
     """One or two digits worth 1 to 13 as a month; null for any other text."""
-    return F.when(text.rlike(_MONTH), text.cast("long"))
+    return F.when(text.isin(_MONTH_TEXTS), text.try_cast("long"))
 
 
 def in_years(years: Years) -> Column:

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.measures import decimal_number, monthly_figure, whole_figure
+from sojourn.functions.measures import (
+    decimal_number,
+    is_plain_number,
+    monthly_figure,
+    whole_figure,
+)
 from sojourn.functions.periods import is_annual, period_date, typed_month, typed_year
 from sojourn.operators.code_lists import DESTINATION, MARKET, labels_of
 from sojourn.operators.keyed import all_present, attach
@@ -49,7 +54,14 @@ def rejected_rows(labelled: DataFrame) -> DataFrame:
 
     A figure that is merely not published yet is not among them.
     """
-    written = labelled.withColumns({f"written_{name}": F.col(name) for name in EXTRACT.names})
+    surely_fine = (
+        all_present((DESTINATION, MARKET, "definition"))
+        & typed_year(F.col("year")).isNotNull()
+        & typed_month(F.col("month")).isNotNull()
+        & (F.isnull("value") | is_plain_number(F.col("value")))
+    )
+    doubtful = labelled.where(~surely_fine)
+    written = doubtful.withColumns({f"written_{name}": F.col(name) for name in EXTRACT.names})
     source = [F.col(f"written_{name}").alias(name) for name in EXTRACT.names]
     judged = measured(typed_periods(written)).select(*source, _reason().alias("reason"))
     return judged.where(F.col("reason").isNotNull())

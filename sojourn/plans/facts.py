@@ -59,15 +59,17 @@ def load_codes(run: Run, *kinds: str) -> DataFrame:
     return run.keep("codes", code_lists.code_table(pages, run.settings, *kinds))
 
 
-def parse_observations(
-    run: Run, payloads: DataFrame, requests: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Parse and stage each response once. Returns all of them, and the current ones.
+def parse_observations(run: Run, payloads: DataFrame) -> DataFrame:
+    """Parse and stage each response once."""
+    return run.keep("observation_responses", responses.parse_responses(payloads))
+
+
+def choose_current(run: Run, parsed: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """The parsed responses whose records count. What cannot be used is quarantined.
 
     Which are current, and which answer the `requests`, is settled on the narrow columns. The ids of
     the others are broadcast if they fit, so that the records stay where they were parsed.
     """
-    parsed = run.keep("observation_responses", responses.parse_responses(payloads))
     wanted = parsed if requests is None else manifest.answering(parsed, requests)
     superseded = run.keep("superseded_responses", responses.superseded_ids(parsed, wanted))
     current = parsed.join(sized(superseded), "payload_id", "left_anti")
@@ -76,7 +78,7 @@ def parse_observations(
         responses.unusable_responses(parsed),
         responses.incomplete_records(current),
     )
-    return parsed, current
+    return current
 
 
 def from_responses(current: DataFrame, codes: DataFrame) -> Observations:
@@ -86,7 +88,7 @@ def from_responses(current: DataFrame, codes: DataFrame) -> Observations:
 
 def from_extract(run: Run) -> Observations:
     """The observations in the cached flat extract."""
-    return Observations(run.inputs.extract(), load_codes(run))
+    return Observations(run.inputs.read("raw_observations"), load_codes(run))
 
 
 def observe(run: Run, observations: Observations) -> DataFrame:

@@ -57,7 +57,7 @@ def check_download(run: Run) -> DataFrame:
 def extract_observations(run: Run) -> DataFrame:
     """The flat extract of all current observation responses, for later runs to start from."""
     payloads = responses.asking_for(run.inputs.payloads(), OBSERVATIONS)
-    _, current = facts.parse_observations(run, payloads)
+    current = facts.choose_current(run, facts.parse_observations(run, payloads))
     extract = responses.unpivot_periods(responses.observation_records(current), "payload_id")
     run.warehouse.extract.replace(extract)
     return run.warehouse.extract.read()

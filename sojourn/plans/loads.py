@@ -23,33 +23,30 @@ def refresh(run: Run) -> None:
 
     Scopes come from the merged facts, so a new city gets its population in the same run.
     """
-    codes = facts.load_codes(run)
-    facts.merge_batch(run, _fact_batch(run, codes, run.settings.fact_years))
-    population.merge_batch(run, population.build_batch(run, codes, run.settings.population_years))
+    _merge_both(run, run.settings.fact_years, run.settings.population_years)
 
 
 def rebuild(run: Run) -> None:
     """Create or replace the fact table, then the population table, from all years."""
-    codes = facts.load_codes(run)
-    facts.replace_with_batch(run, _fact_batch(run, codes, run.settings.all_years))
+    batch = _fact_batch(run, run.settings.all_years)
+    facts.replace_with_batch(run, batch)
+    codes = batch.observations.codes
     population.replace_with_batch(run, population.build_batch(run, codes, run.settings.all_years))
 
 
 def backfill(run: Run) -> None:
     """Merge all years into both tables, to pick up revisions that are too old for a refresh."""
-    codes = facts.load_codes(run)
-    facts.merge_batch(run, _fact_batch(run, codes, run.settings.all_years))
-    population.merge_batch(run, population.build_batch(run, codes, run.settings.all_years))
+    _merge_both(run, run.settings.all_years, run.settings.all_years)
 
 
 def refresh_facts(run: Run) -> None:
     """Merge the recent years into the fact table."""
-    facts.merge_batch(run, _fact_batch(run, facts.load_codes(run), run.settings.fact_years))
+    facts.merge_batch(run, _fact_batch(run, run.settings.fact_years))
 
 
 def rebuild_facts(run: Run) -> None:
     """Replace the fact table with all years."""
-    facts.replace_with_batch(run, _fact_batch(run, facts.load_codes(run), run.settings.all_years))
+    facts.replace_with_batch(run, _fact_batch(run, run.settings.all_years))
 
 
 def rebuild_facts_from_extract(run: Run) -> None:
@@ -102,7 +99,8 @@ def correct_cities(run: Run) -> DataFrame:
 
     # Corrections concern few responses, so these are picked out before any is parsed.
     payloads = responses.asking_for(run.inputs.payloads(), OBSERVATIONS)
-    parsed, current = facts.parse_observations(run, manifest.answering(payloads, sized(requests)))
+    parsed = facts.parse_observations(run, manifest.answering(payloads, sized(requests)))
+    current = facts.choose_current(run, parsed)
     run.report("idle_corrections", _idle_corrections(wishes, parsed, current))
     return _merge_with_actions(run, facts.build_batch(run, facts.from_responses(current, codes)))
 
@@ -132,10 +130,27 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _fact_batch(run: Run, codes: DataFrame, years: Years) -> facts.FactBatch:
+def _merge_both(run: Run, fact_years: Years, population_years: Years) -> None:
+    """Merge the facts, then the population, which is made ready while the facts are written."""
+    batch, names = _fact_batch(run, fact_years), ("destination", "definition")
+    stored = run.snapshot(run.warehouse.facts).select(*names)
+    merged = stored.union(batch.mergeable().select(*names))
+
+    def prepare() -> DataFrame:
+        rows = population.build_batch(run, batch.observations.codes, population_years, merged)
+        return population.mergeable(run, rows)
+
+    residents = run.aside(prepare)
+    facts.merge_batch(run, batch)
+    population.merge_rows(run, residents.result())
+
+
+def _fact_batch(run: Run, years: Years) -> facts.FactBatch:
+    loading = run.aside(lambda: facts.load_codes(run))
     payloads = manifest.refresh_window(run.inputs.payloads(), years, OBSERVATIONS)
+    parsed, codes = facts.parse_observations(run, payloads), loading.result()
     requests = manifest.observation_requests(codes, years)
-    parsed, current = facts.parse_observations(run, payloads, requests)
+    current = facts.choose_current(run, parsed, requests)
     states = manifest.request_states(requests, parsed)
     run.report("unanswered_observation_requests", manifest.to_fetch_again(states))
     return facts.build_batch(run, facts.from_responses(current, codes))

@@ -10,9 +10,10 @@ from sojourn.rules import POPULATION_SCOPES, Years
 from sojourn.schemas import POPULATION, POPULATION_KEY
 
 
-def load_scopes(run: Run, codes: DataFrame) -> DataFrame:
-    """Stage each city's scope, from all years of the fact table as it is now."""
-    areas = run.keep("scopes", population.reporting_areas(run.warehouse.facts.read(), codes))
+def load_scopes(run: Run, codes: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """Stage each city's scope, from all years of `facts` or else of the fact table as it is now."""
+    facts = run.warehouse.facts.read() if facts is None else facts
+    areas = run.keep("scopes", population.reporting_areas(facts, codes))
     run.report("labels_without_code", population.labels_without_code(areas))
     return population.requestable(areas)
 
@@ -29,9 +30,11 @@ def parse_figures(run: Run, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, population.usable_figures(records)
 
 
-def build_batch(run: Run, codes: DataFrame, years: Years) -> DataFrame:
+def build_batch(
+    run: Run, codes: DataFrame, years: Years, facts: DataFrame | None = None
+) -> DataFrame:
     """The population rows of `years`. Requests without a usable response are reported."""
-    scopes = load_scopes(run, codes)
+    scopes = load_scopes(run, codes, facts)
     requests = manifest.population_requests(scopes, years)
     payloads = manifest.refresh_window(run.inputs.read("payloads"), years, *POPULATION_SCOPES)
     parsed, figures = parse_figures(run, manifest.answering(payloads, requests))
@@ -41,15 +44,25 @@ def build_batch(run: Run, codes: DataFrame, years: Years) -> DataFrame:
     return population.population_fanout(labelled).select(*POPULATION.names)
 
 
-def merge_batch(run: Run, batch: DataFrame) -> None:
-    """Upsert a batch into the population table, and quarantine its repeated keys."""
+def mergeable(run: Run, batch: DataFrame) -> DataFrame:
+    """Stage the rows of a batch whose key occurs once, and quarantine the others."""
     staged = run.keep("population_batch", batch)
     checked = run.keep("checked_population", merge.check_keys(staged, POPULATION_KEY))
     run.quarantine("population_merge", merge.refused_rows(checked))
-    table, rows = run.warehouse.population, merge.accepted_rows(checked)
+    return merge.accepted_rows(checked)
+
+
+def merge_rows(run: Run, rows: DataFrame) -> None:
+    """Upsert rows with distinct keys into the population table."""
+    table = run.warehouse.population
     run.once("merge_population", lambda: merge.merge_into(table, rows, ["population"]))
 
 
+def merge_batch(run: Run, batch: DataFrame) -> None:
+    """Upsert a batch into the population table, and quarantine its repeated keys."""
+    merge_rows(run, mergeable(run, batch))
+
+
 def replace_with_batch(run: Run, batch: DataFrame) -> None:
     """Make a batch the whole population table."""
     run.once("write_population", lambda: run.warehouse.population.replace(batch))

@@ -28,8 +28,8 @@ def retire_withdrawn_facts(run: Run) -> DataFrame:
     table, codes = run.warehouse.facts, facts.load_codes(run)
     stored = run.snapshot(table)
     payloads = responses.asking_for(run.inputs.payloads(), OBSERVATIONS)
-    parsed, current = facts.parse_observations(run, payloads)
-    source = facts.observe(run, facts.from_responses(current, codes))
+    parsed = facts.parse_observations(run, payloads)
+    source = facts.observe(run, facts.from_responses(facts.choose_current(run, parsed), codes))
 
     complete = run.keep("complete_downloads", complete_downloads(parsed, codes))
     held = stored.select(*CITY_YEAR).distinct()

@@ -106,9 +106,13 @@ def execute(
     staging = shared_folder(inputs.spark) / f"sojourn-run-{name}-{starting_point}"
     with ThreadPoolExecutor(max_workers=4) as side_writers:
         run = Run(inputs, warehouse, settings, staging, side_writers)
-        result = job(run)
-        for output in run.side_outputs:
-            output.result()
+        try:
+            result = job(run)
+        finally:
+            # Work aside can start more of its kind, which then joins the end of this list.
+            failures = [output.exception() for output in run.side_outputs]
+    for failure in filter(None, failures):
+        raise failure
     staging.remove()
     return result
 

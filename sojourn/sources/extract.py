@@ -46,10 +46,15 @@ class Extract:
         """The decoded rows that hold a figure."""
         return decoding.usable_figures(self.decoded)
 
+    @cached_property
+    def observations(self) -> Observations:
+        """The rows as they lie in their files, with the codes."""
+        return Observations(self.inputs.read("raw_observations"), self.codes)
+
     @cached_property
     def observed(self) -> DataFrame:
         """One row per series of the usable rows."""
-        return materialize(Observations(self.raw, self.codes).series())
+        return materialize(self.observations.series())
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -59,10 +64,10 @@ class Extract:
     @cached_property
     def totals(self) -> DataFrame:
         """The valid series with just their `months` and `total`, which costs far less."""
-        series = Observations(self.raw, self.codes).series()
+        series = self.observations.series()
         narrow = materialize(series.select(*SERIES_KEY, "months", "annual", "total"))
         return validation.valid_series(narrow)
 
     def rows_of(self, chosen: DataFrame) -> DataFrame:
         """The rows of the `chosen` observed series, with whatever columns those carry."""
-        return Observations(self.raw, self.codes).rows(chosen)
+        return self.observations.rows(chosen)
