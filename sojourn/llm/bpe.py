@@ -56,13 +56,14 @@ class Tokenizer:
         column = F.col(ids) if isinstance(ids, str) else ids
         return arrays.map_slices(partial(_decode, self._shared), column, "string")
 
-    def round_trip(self, text: Column | str) -> Column:
-        """A text's ids `packed` as little-endian 32-bit integers, and the text `decoded` from them.
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's `ids` and of the text `decoded` from them again.
 
-        It takes one Python worker for each task, where `decode` after `encode` takes two.
+        It takes one Python worker for each task, where `decode` after `encode` takes two. The ids
+        are an array or, if `packed`, a string of little-endian unsigned 32-bit integers.
         """
-        kernel = partial(_round_trip, self._shared)
-        return arrays.map_slices(kernel, utf8(text), "packed binary, decoded string")
+        returns = f"ids {'binary' if packed else 'array<int>'}, decoded string"
+        return arrays.map_slices(partial(_round_trip, self._shared, packed), utf8(text), returns)
 
 
 class _Pieces(dict):
@@ -105,9 +106,10 @@ def _decode(shared: Broadcast, sequences: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _round_trip(shared: Broadcast, texts: pa.Array) -> pa.Array:
+def _round_trip(shared: Broadcast, packed: bool, texts: pa.Array) -> pa.Array:
     ids = _encode(shared, texts)
-    flat, lengths = ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()
-    return arrays.struct_array(
-        packed=arrays.binary_array(flat, lengths), decoded=_decode(shared, ids)
-    )
+    decoded = _decode(shared, ids)
+    if packed:
+        flat = ids.flatten().to_numpy().astype("<u4")
+        ids = arrays.binary_array(flat, ids.value_lengths().to_numpy())
+    return arrays.struct_array(ids=ids, decoded=decoded)

@@ -98,12 +98,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text they decode to."""
     tokenizer = bpe.Tokenizer(spark, bpe.read_ranks(VOCABULARY))
-    documents = read_documents(spark, folder)
-    return documents.select("doc_id", tokenizer.round_trip("text").alias("ids")).select(
+    tokens = tokenizer.round_trip("text", packed=True).alias("tokens")
+    encoded = read_documents(spark, folder).select("doc_id", tokens)
+    return encoded.select(
         "doc_id",
-        (F.octet_length("ids.packed") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids.packed", 256).alias("ids_sha256"),
-        F.sha2("ids.decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
