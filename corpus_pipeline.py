@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sojourn.llm import bpe
 from sojourn.llm.boilerplate import remove_boilerplate
 from sojourn.llm.decontamination import decontaminate
-from sojourn.llm.frames import read_documents, read_table, stow, unstow
+from sojourn.llm.frames import read_documents, read_table, stow, unstow, utf8
 from sojourn.llm.language import UNDETERMINED, identify_languages, train_language_model
 from sojourn.llm.near_duplicates import drop_near_duplicates
 from sojourn.llm.queries import VOCABULARY
@@ -54,10 +54,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `token_ids` and `n_tokens`. A null text has no tokens."""
+    """Each document's `token_ids`, their number, and whether they decode to its very bytes.
+
+    A null text has no tokens. Of the other columns only `doc_id` is kept.
+    """
     tokenizer = bpe.Tokenizer(spark, bpe.read_ranks(VOCABULARY))
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
+    return docs.select("doc_id", "text", tokenizer.round_trip("text").alias("tokens")).select(
+        "doc_id",
+        F.col("tokens.ids").alias("token_ids"),
+        F.array_size("tokens.ids").cast("long").alias("n_tokens"),
+        (utf8("tokens.decoded") == utf8("text")).alias("lossless"),
+    )
 
 
 STAGES = [
