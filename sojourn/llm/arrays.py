@@ -76,12 +76,16 @@ def decoded(values: pa.Array) -> list[str]:
     return [(value or b"").decode("utf-8", "replace") for value in values.to_pylist()]
 
 
+def portions(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive items whose `lengths` add up to about `size`."""
+    for start, count in zip(*runs(offsets_of(lengths)[:-1] // size)):
+        yield slice(start, start + count)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Consecutive rows of a binary or list array that hold about `size` bytes or elements."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    lengths = measure(values).fill_null(0).to_numpy()
-    for start, count in zip(*runs(offsets_of(lengths)[:-1] // size)):
-        yield slice(start, start + count)
+    return portions(measure(values).fill_null(0).to_numpy(), size)
 
 
 def map_slices(kernel: Callable[[pa.Array], pa.Array], column: Column, returns: str) -> Column:

@@ -6,13 +6,16 @@ binary value per sender and bucket.
 
 Each slice of documents sends a single record per distinct fingerprint to be counted, so a
 fingerprint that is in every document does not flood its bucket. The slice's other records go
-straight to its home bucket, where the counts meet them again.
+straight to its home bucket, where the counts meet them again. Where a record is sent thus depends
+on its slice, so a sender must get its rows in the same order if its task has to run again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ class Census:
         """Plan for about `expected` records, each with a fingerprint and the given `fields`."""
         busy = min(spark.sparkContext.defaultParallelism, expected / SMALLEST_BUCKET)
         self.buckets = math.ceil(max(1, busy, expected / RECORDS_PER_BUCKET))
+        self.partitions = min(self.buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self.dtype = np.dtype([("fingerprint", "u8"), ("count", "i8"), ("home", "i4"), *fields])
 
     def records(self, fingerprint: np.ndarray, **fields: np.ndarray) -> np.ndarray:
@@ -54,35 +58,40 @@ class Census:
         return _pack(records, bucket)
 
     def count(self, parcels: DataFrame) -> DataFrame:
-        """Count what was sent, and return the parcels to `receive`, one home per partition."""
-        counted = parcels.repartitionById(self.buckets, "bucket").mapInArrow(self._tally, PARCELS)
-        return counted.repartitionById(self.buckets, "bucket")
+        """Count what was sent, and return the parcels to `receive`."""
+        return self._dealt(self._dealt(parcels).mapInArrow(self._tally, PARCELS))
 
-    def receive(self, batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-        """A home's records whose fingerprint is repeated, with their `count`, and its notes."""
-        records = self._unpack(batches)
-        records = records.take(np.argsort(records["fingerprint"]))
-        starts, lengths = runs(records["fingerprint"])
-        records["count"] = np.repeat(np.maximum.reduceat(records["count"], starts), lengths)
-        return records[records["count"] > 0], records[records["count"] == 0]
+    def receive(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each home's records whose fingerprint is repeated, with their `count`, and its notes."""
+        for records in self._unpack(batches):
+            records = records.take(np.argsort(records["fingerprint"]))
+            starts, lengths = runs(records["fingerprint"])
+            records["count"] = np.repeat(np.maximum.reduceat(records["count"], starts), lengths)
+            yield records.compress(records["count"] > 0), records.compress(records["count"] == 0)
+
+    def _dealt(self, parcels: DataFrame) -> DataFrame:
+        dealt = parcels.repartitionById(self.partitions, parcels["bucket"] % self.partitions)
+        return dealt.sortWithinPartitions("bucket")
 
     def _tally(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = self._unpack(batches)
-        leaders = np.flatnonzero(records["count"])
-        leaders = leaders[np.argsort(records["fingerprint"][leaders])]
-        starts, lengths = runs(records["fingerprint"][leaders])
-        totals = np.add.reduceat(records["count"][leaders], starts)
-        records["count"][leaders] = np.repeat(totals, lengths)
-        records = records[records["count"] != 1]
-        yield _pack(records, records["home"])
-
-    def _unpack(self, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        content = bytearray()
-        for batch in batches:
-            for parcel in batch["parcel"]:
+        for records in self._unpack(batches):
+            leaders = np.flatnonzero(records["count"])
+            leaders = leaders[np.argsort(records["fingerprint"][leaders])]
+            starts, lengths = runs(records["fingerprint"][leaders])
+            totals = np.add.reduceat(records["count"][leaders], starts)
+            records["count"][leaders] = np.repeat(totals, lengths)
+            records = records.compress(records["count"] != 1)
+            yield _pack(records, records["home"])
+
+    def _unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """The records of one bucket at a time."""
+        rows = (row for batch in batches for row in zip(batch["bucket"].tolist(), batch["parcel"]))
+        for _, parcels in groupby(rows, itemgetter(0)):
+            content = bytearray()
+            for _, parcel in parcels:
                 planes = np.frombuffer(parcel.as_buffer(), np.uint8)
                 content += planes.reshape(self.dtype.itemsize, -1).T.tobytes()
-        return np.frombuffer(content, self.dtype)
+            yield np.frombuffer(content, self.dtype)
 
 
 def _pack(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ SHARD_BYTES = 1 << 20
 CROWDED_ANCHOR = 2048
 # Windows are hashed in blocks of this many, which fit the processor's cache.
 _BLOCK = 1 << 16
+# A text with a short period is cut into pieces of about this many windows.
+_PERIODIC_PIECE = 1024
 
 # A document is known by its `rank` in the corpus and by the `key` of its text, a hash.
 _RANGE = ["rank", "key", "start", "size"]
@@ -85,15 +88,18 @@ def _places(texts: DataFrame, length: int, crowded: int) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     fields = [("key", "i8"), ("start", "i4"), ("size", "i4")]
     census = Census(texts.sparkSession, 2 * total / (length - _anchor_bytes(length) + 2), fields)
-    anchors = texts.select("key", "content").mapInArrow(partial(_send, census, length), PARCELS)
+    ordered = texts.select("key", "content").sortWithinPartitions("key")
+    anchors = ordered.mapInArrow(partial(_send, census, length), PARCELS)
     receive = partial(_repeated_places, census, crowded)
     return census.count(anchors).mapInArrow(receive, "key long, places binary").distinct()
 
 
 def _repeats(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """For each document that has any, the byte ranges of its `repeats`."""
+    # Which copies are folded early depends on the order, which a repeated task must find again.
     return (
         attach(texts, places, ["key"], "inner")
+        .sortWithinPartitions("key", "rank")
         .mapInArrow(partial(_cut_pieces, length), _PIECES)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -155,51 +161,70 @@ def _send(census: Census, length: int, batches: Iterable[pa.RecordBatch]) -> Ite
                 anchor, start, size = _anchored_runs(data, fits, length)
                 doc = np.searchsorted(offsets, start, "right") - 1
                 key, start = batch["key"][rows].to_numpy()[doc], start - offsets[doc]
-                yield census.send(census.records(anchor, key=key, start=start, size=size))
+                pieces = census.records(anchor, key=key, start=start, size=size)
+                yield census.send(_join_periodic(pieces, doc))
+
+
+def _join_periodic(pieces: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Join the many short pieces in a row that a periodic text has for one anchor.
+
+    The first of them stays apart, so that the anchor still counts as repeated.
+    """
+    again = np.append(False, (np.diff(pieces["fingerprint"]) == 0) & (np.diff(doc) == 0))
+    near = np.diff(pieces["start"] // _PERIODIC_PIECE, prepend=-1) == 0
+    firsts = np.flatnonzero(~(again & np.roll(again, 1) & near))
+    joined = pieces.take(firsts)
+    joined["size"] = np.maximum.reduceat(pieces["start"] + pieces["size"], firsts) - joined["start"]
+    return joined
 
 
 def _repeated_places(census: Census, crowded: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
-    found, _ = census.receive(batches)
-    found = found.take(np.lexsort([found["start"], found["key"]]))
-    found = found.take(arrays.runs(found[["key", "start", "size", "fingerprint"]])[0])
-    fields = found["start"], found["size"], found["fingerprint"], found["count"] > crowded
-    firsts, counts = arrays.runs(found["key"])
-    places = arrays.binary_array(np.rec.fromarrays(fields, _PLACE), counts)
-    yield pa.record_batch({"key": found["key"][firsts], "places": places})
+    for found, _ in census.receive(batches):
+        found = found.take(np.lexsort([found["start"], found["key"]]))
+        found = found.take(arrays.runs(found[["key", "start", "size", "fingerprint"]])[0])
+        fields = found["start"], found["size"], found["fingerprint"], found["count"] > crowded
+        firsts, counts = arrays.runs(found["key"])
+        places = arrays.binary_array(np.rec.fromarrays(fields, _PLACE), counts)
+        yield pa.record_batch({"key": found["key"][firsts], "places": places})
 
 
 def _cut_pieces(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pieces to shard. One without content is a range of copies, on its way back."""
-    for batch in batches:
-        for rows in arrays.slices(batch["content"]):
-            originals, copies = _fold_copies(_pieces_of(batch[rows]))
-            crowded = originals["crowded"]
-            yield originals.filter(pc.invert(crowded)).drop_columns("crowded")
-            crowd = originals.filter(crowded)
-            for part in arrays.slices(crowd["content"], 4 * SHARD_BYTES // length + 1):
-                yield _single_windows(crowd[part], length)
-            anywhere = arrays.mix(copies["rank"].to_numpy() ^ copies["key"].to_numpy())
-            no_content = pa.nulls(len(copies), pa.binary())
-            yield _as_pieces(copies, anchor=anywhere.astype(np.int32), content=no_content)
-
-
-def _pieces_of(docs: pa.RecordBatch) -> pa.RecordBatch:
+    documents = (batch[rows] for batch in batches for rows in arrays.slices(batch["content"]))
+    for pieces in chain.from_iterable(map(_pieces_of, documents)):
+        originals, copies = _fold_copies(pieces)
+        crowd = originals.filter(originals["crowded"])
+        yield originals.filter(pc.invert(originals["crowded"])).drop_columns("crowded")
+        yield _without_content(copies)
+        for part in arrays.slices(crowd["content"], 4 * SHARD_BYTES // length + 1):
+            windows, copies = _fold_copies(_single_windows(crowd[part], length))
+            yield from (windows, _without_content(copies))
+
+
+def _pieces_of(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The pieces at the documents' places, a bounded amount at a time however long a text is."""
     data, offsets = arrays.joined_bytes(docs["content"])
     packed, ends = arrays.joined_bytes(docs["places"])
-    places = packed.view(_PLACE)
-    doc = np.repeat(np.arange(len(docs)), np.diff(ends) // _PLACE.itemsize)
+    every = packed.view(_PLACE)
+    owner = np.repeat(np.arange(len(docs)), np.diff(ends) // _PLACE.itemsize)
     # Should two texts share a key, each is offered the other's places too.
-    inside = places["start"] + places["size"] <= np.diff(offsets)[doc]
-    places, doc = places[inside], doc[inside]
-    content = data.take(arrays.ranges(offsets[doc] + places["start"], places["size"]))
-    return pa.record_batch(
-        {
-            **{name: docs[name].take(doc) for name in ("rank", "key")},
-            **{name: places[name].copy() for name in ("start", "size", "anchor")},
-            "content": arrays.binary_array(content, places["size"]),
-            "crowded": places["crowded"].copy(),
-        }
-    )
+    inside = np.flatnonzero(every["start"] + every["size"] <= np.diff(offsets)[owner])
+    for part in arrays.portions(every["size"][inside], 2 * SHARD_BYTES):
+        places, doc = every[inside[part]], owner[inside[part]]
+        content = data.take(arrays.ranges(offsets[doc] + places["start"], places["size"]))
+        yield pa.record_batch(
+            {
+                **{name: docs[name].take(doc) for name in ("rank", "key")},
+                **{name: places[name].copy() for name in ("start", "size", "anchor")},
+                "content": arrays.binary_array(content, places["size"]),
+                "crowded": places["crowded"].copy(),
+            }
+        )
+
+
+def _without_content(copies: pa.RecordBatch) -> pa.RecordBatch:
+    anywhere = arrays.mix(copies["rank"].to_numpy() ^ copies["key"].to_numpy()).astype(np.int32)
+    return _as_pieces(copies, anchor=anywhere, content=pa.nulls(len(copies), pa.binary()))
 
 
 def _as_pieces(ranges: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
@@ -261,27 +286,29 @@ def _single_windows(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def _find_repeats(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pieces in _whole_anchors(batches):
-        yield pieces.filter(pieces["content"].is_null()).select(_RANGE)
-        pieces = pieces.filter(pieces["content"].is_valid())
-        _, counts = arrays.runs(pieces["anchor"].to_numpy())
-        originals, copies = _fold_copies(pieces.filter(np.repeat(counts > 1, counts)))
-        yield copies
-        if len(originals):
-            yield _repeats_in_shard(originals, length)
-
-
-def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup pieces that are sorted by anchor into shards that do not part an anchor's pieces."""
+    """Cut pieces that are sorted by anchor into shards, never within an anchor, and search each."""
     held = []
     for batch in batches:
+        yield batch.filter(batch["content"].is_null()).select(_RANGE)
+        batch = batch.filter(batch["content"].is_valid())
         for rows in arrays.slices(batch["content"], SHARD_BYTES):
             pieces = pa.concat_batches([*held, batch[rows]])
             anchors = pieces["anchor"].to_numpy()
             complete = np.searchsorted(anchors, anchors[-1])
-            yield pieces[:complete]
-            held = [pieces[complete:]]
-    yield from held
+            yield from _search_shard(pieces[:complete], length)
+            # The last anchor may go on for long, so only its different pieces wait for the rest.
+            waiting, copies = _fold_copies(pieces[complete:])
+            held = [waiting]
+            yield copies
+    for pieces in held:
+        yield from _search_shard(pieces, length)
+
+
+def _search_shard(pieces: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    _, counts = arrays.runs(pieces["anchor"].to_numpy())
+    originals, copies = _fold_copies(pieces.filter(np.repeat(counts > 1, counts)))
+    if len(originals):
+        yield from (copies, _repeats_in_shard(originals, length))
 
 
 def _repeats_in_shard(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:

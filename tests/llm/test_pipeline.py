@@ -48,10 +48,11 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     tokens = corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path))
     decode = bpe.Tokenizer(spark, bpe.read_ranks(queries.VOCABULARY)).decode
     assert dict(tokens.select("doc_id", decode("token_ids")).collect()) == clean
+    assert set(rows(tokens, "lossless")) == {(True,)}
 
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, ITEMS, []).write.parquet(f"{tmp_path}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert (result.columns, rows(result)) == (["doc_id", "token_ids", "n_tokens"], [])
+    assert (result.columns, rows(result)) == (["doc_id", "token_ids", "n_tokens", "lossless"], [])

@@ -94,6 +94,11 @@ def test_odd_documents_match_brute_force(spark):
     assert_matches_brute_force(spark, docs, 100, crowded=20)
 
 
+def test_megabytes_of_one_period_keep_just_that_period(spark):
+    docs = frame(spark, DOCS, [(1, "a" * 4_000_000), (2, "word " * 800_000), (3, "a" * 150)])
+    assert rows(remove_repeated_substrings(docs), "kept") == [(b"",), (b"a",), (b"word ",)]
+
+
 def test_different_texts_under_one_id_keep_one_occurrence(spark):
     docs = frame(spark, DOCS, [(1, "<abcdef>"), (1, "[abcdef]")])
     kept = sorted(len(kept) for (kept,) in rows(remove_repeated_substrings(docs, 4), "kept"))
