@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sojourn.llm import arrays, weighted_sets
 from sojourn.llm.census import PARCELS, Census
-from sojourn.llm.frames import numbers_below, stow, unstow, utf8
+from sojourn.llm.frames import numbers_below, releasing_shuffles, stow, unstow, utf8
 from sojourn.llm.words import folded_letters_and_digits, passages
 from sojourn.operators.components import connected_components
 from sojourn.operators.keyed import attach
@@ -34,7 +34,13 @@ from sojourn.storage.scratch import materialize, materialized
 # Only used to choose the number of buckets in which shingles are counted.
 _BYTES_PER_WORD = 6
 _ROUNDING = 1e-9
-_VECTORS = "node long, weight double, shared double, rarity double, terms binary, bands array<long>"
+# In a block, a text takes the room of this many shingles at least, which bounds their number too.
+_LEAST_ROOM = 500
+# Only the centre is sent to every block of its star, so those blocks can be this much smaller.
+_SPOKE_SPLIT = 8
+_VECTORS = (
+    "node long, weight double, shared double, shingles int, terms binary, bands array<long>"
+)
 _TILE = ["centre", "probe_block", "block"]
 
 
@@ -43,15 +49,15 @@ class Similarity:
     """What makes two texts near duplicates, and how they are searched for.
 
     A pair exactly at the threshold shares no band with a probability of at most
-    `(1 - threshold ** band_rows) ** bands`, which is 0.00007 for the defaults. `tile_texts` bounds
-    the memory of a comparison and has no effect on the result.
+    `(1 - threshold ** band_rows) ** bands`, which is 0.00007 for the defaults. `block_shingles`
+    bounds the memory of a comparison and has no effect on the result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 24
     band_rows: int = 5
-    tile_texts: int = 1024
+    block_shingles: int = 500_000
 
 
 def near_duplicate_classes(
@@ -114,7 +120,7 @@ def _members(docs: DataFrame, rule: Similarity, text: str, doc_id: str) -> DataF
         .dropDuplicates(["digest"])
         .withColumn("node", F.monotonically_increasing_id())
     )
-    with materialized(different) as texts:
+    with releasing_shuffles(docs.sparkSession), materialized(different) as texts:
         nodes = materialize(texts.select("digest", F.col("node").cast("string")))
         vectors = materialize(_vectors(texts, rule))
     links = _links(vectors, rule).select(*[F.col(end).cast("string") for end in ("node", "other")])
@@ -133,12 +139,12 @@ def _vectors(texts: DataFrame, rule: Similarity) -> DataFrame:
     fields = [("node", "i8"), ("frequency", "i4")]
     census = Census(texts.sparkSession, count + (size or 0) / _BYTES_PER_WORD, fields)
     parcels = texts.select("node", "content").mapInArrow(partial(_send, census, rule), PARCELS)
-    return census.count(parcels).mapInArrow(partial(_weigh, census, rule, count), _VECTORS)
+    return census.count(parcels).mapInArrow(partial(_sign, census, rule, count), _VECTORS)
 
 
 def _shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every shingle of `texts`, and the index of its text."""
-    parts = [(part.words.hashes(), part.text) for part in passages(texts, folded_letters_and_digits)]
+    parts = [(one.words.hashes(), one.text) for one in passages(texts, folded_letters_and_digits)]
     words, owner = map(np.concatenate, zip(*parts))
     counts = np.bincount(owner, minlength=len(texts))
     # Zeros after each text end its shingles, and fill the single shingle of a short one.
@@ -169,13 +175,25 @@ def _send(census: Census, rule: Similarity, batches: Iterable[pa.RecordBatch]) -
             )
 
 
-def _weigh(
+def _sign(
     census: Census, rule: Similarity, corpus_texts: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for shingles, notes in census.receive(batches):
+        vectors = _weigh(shingles, notes, corpus_texts)
+        shared, weight = vectors["shared"].to_numpy(), vectors["weight"].to_numpy()
+        hopeful = vectors.filter(shared >= (rule.threshold - _ROUNDING) * weight)
+        for rows in arrays.slices(hopeful["terms"]):
+            sets = map(weighted_sets.from_bytes, hopeful["terms"][rows].to_pylist())
+            bands = [weighted_sets.band_keys(one, rule.bands, rule.band_rows) for one in sets]
+            yield hopeful[rows].append_column("bands", pa.array(bands, pa.list_(pa.int64())))
+
+
+def _weigh(shingles: np.ndarray, notes: np.ndarray, corpus_texts: int) -> pa.RecordBatch:
+    """Each text's whole `weight`, and the `terms` and weight of the shingles that are `shared`."""
+
     def idf(texts_with_shingle):
         return 1 + np.log((1 + corpus_texts) / (1 + texts_with_shingle))
 
-    shingles, notes = census.receive(batches)
     notes = notes.take(np.argsort(notes["node"]))
     shingles = shingles.take(np.argsort(shingles["node"], kind="stable"))
     starts, counts = arrays.runs(shingles["node"])
@@ -187,53 +205,49 @@ def _weigh(
     )
     shared = np.add.reduceat(weighted_sets.weights(terms), starts)
     weight = shared + (lengths - np.add.reduceat(shingles["frequency"], starts)) * idf(1)
-    hopeful = shared >= (rule.threshold - _ROUNDING) * weight
-
-    totals = {"node": nodes, "weight": weight, "shared": shared, "rarity": weight / lengths}
-    vectors = pa.record_batch({**totals, "terms": arrays.binary_array(terms, counts)})
-    for rows in arrays.slices(vectors["terms"]):
-        part = vectors[rows].filter(hopeful[rows])
-        bands = [
-            weighted_sets.band_keys(weighted_sets.from_bytes(packed), rule.bands, rule.band_rows)
-            for packed in part["terms"].to_pylist()
-        ]
-        yield part.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
+    totals = {"node": nodes, "weight": weight, "shared": shared, "shingles": lengths}
+    return pa.record_batch({**totals, "terms": arrays.binary_array(terms, counts)})
 
 
 def _links(vectors: DataFrame, rule: Similarity) -> DataFrame:
     """Enough links between a `node` and an `other` to connect all similar texts with a band."""
-    banded = vectors.select("node", "weight", "shared", "rarity", F.explode("bands").alias("band"))
-    centres = (
-        banded.groupBy("band")
-        .agg(F.min(F.struct("rarity", "node"))["node"].alias("centre"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1)
-    )
-    stars = materialize(
-        attach(banded, centres, ["band"], "inner")
-        .where(F.col("node") != F.col("centre"))
-        .select("centre", "node", "weight", "shared")
-        .distinct()
-    )
-    hubs = stars.select("centre", F.col("centre").alias("node")).distinct()
-    spokes = materialize(_verify(hubs, stars, vectors, rule))
+    threshold = rule.threshold - _ROUNDING
+    stars = materialize(_stars(vectors))
+    hubs = stars.select("centre", F.col("centre").alias("node"), F.lit(1).alias("room")).distinct()
+    spoke_tiles = _tiles(hubs, stars, rule.block_shingles / _SPOKE_SPLIT)
+    spokes = materialize(_verify(spoke_tiles, vectors, threshold))
 
     # A text's own shingles add to the union with any partner, even with the lightest of its star.
     lightest = stars.groupBy("centre").agg(F.min("weight").alias("least"), F.count("*").alias("n"))
     smallest_union = F.col("least") + F.col("weight") - F.col("shared")
     joined = spokes.select(F.col("node").alias("centre"), F.col("other").alias("node"))
-    strays = (
+    strays = materialize(
         attach(stars.join(joined, ["centre", "node"], "left_anti"), lightest, ["centre"])
-        .where((F.col("n") > 1) & (F.col("shared") >= (rule.threshold - _ROUNDING) * smallest_union))
-        .select("centre", "node")
+        .where((F.col("n") > 1) & (F.col("shared") >= threshold * smallest_union))
+        .select("centre", "node", "room")
     )
-    return spokes.unionByName(_verify(materialize(strays), stars, vectors, rule))
+    return spokes.union(_verify(_tiles(strays, stars, rule.block_shingles), vectors, threshold))
 
 
-def _verify(probes: DataFrame, stars: DataFrame, vectors: DataFrame, rule: Similarity) -> DataFrame:
-    """Compare the `probes` of each centre with the texts of its star, a block with a block."""
+def _stars(vectors: DataFrame) -> DataFrame:
+    """Each text with the `centre` of each of its bands: the text with the commonest shingles."""
+    banded = vectors.withColumn("band", F.explode("bands"))
+    typical = F.min_by("node", F.struct(F.col("weight") / F.col("shingles"), "node"))
+    centres = banded.groupBy("band").agg(typical.alias("centre"), F.count("*").alias("texts"))
+    room = F.greatest("shingles", F.lit(_LEAST_ROOM)).alias("room")
+    return (
+        attach(banded, centres.where(F.col("texts") > 1), ["band"], "inner")
+        .where(F.col("node") != F.col("centre"))
+        .select("centre", "node", "weight", "shared", room)
+        .distinct()
+    )
+
+
+def _tiles(probes: DataFrame, stars: DataFrame, room: float) -> DataFrame:
+    """Seat each block of a centre's `probes` with each block of its star."""
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("centre").agg(F.ceil(F.count("*") / rule.tile_texts).alias(f"{name}s"))
+        return rows.groupBy("centre").agg(F.ceil(F.sum("room") / room).alias(f"{name}s"))
 
     grid = blocks(probes, "probe_block").join(blocks(stars, "block"), "centre")
 
@@ -246,12 +260,16 @@ def _verify(probes: DataFrame, stars: DataFrame, vectors: DataFrame, rule: Simil
             numbers_below(F.col(f"{across}s")).alias(across),
         )
 
-    seats = seated(probes, "probe_block", "block").unionByName(seated(stars, "block", "probe_block"))
+    return seated(probes, "probe_block", "block").unionByName(seated(stars, "block", "probe_block"))
+
+
+def _verify(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links from the probes of each tile to those of its other texts that are similar enough."""
     return (
         attach(seats, vectors.select("node", "weight", "terms"), ["node"], "inner")
         .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
-        .mapInArrow(partial(_compare_tiles, rule.threshold - _ROUNDING), "node long, other long")
+        .sortWithinPartitions(*_TILE, "node")
+        .mapInArrow(partial(_compare_tiles, threshold), "node long, other long")
     )
 
 
