@@ -14,7 +14,12 @@ from sojourn.storage.files import Location
 
 ROW = "row"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    # Shuffle files would stay until some garbage collection, so those of all steps would add up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An Arrow batch is held several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,14 +74,13 @@ def numbers_below(count: Column) -> Column:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each step in the block as soon as it is written.
-
-    They would otherwise stay until some garbage collection, and all steps' files would add up.
-    """
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Have the steps that are written within the block take little disk and memory."""
+    earlier = {name: spark.conf.get(name) for name in _FRUGAL}
+    for name, value in _FRUGAL.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sojourn.llm import arrays, weighted_sets
 from sojourn.llm.census import PARCELS, Census
-from sojourn.llm.frames import numbers_below, releasing_shuffles, stow, unstow, utf8
+from sojourn.llm.frames import frugal, numbers_below, stow, unstow, utf8
 from sojourn.llm.words import folded_letters_and_digits, passages
 from sojourn.operators.components import connected_components
 from sojourn.operators.keyed import attach
@@ -36,8 +36,8 @@ _BYTES_PER_WORD = 6
 _ROUNDING = 1e-9
 # In a block, a text takes the room of this many shingles at least, which bounds their number too.
 _LEAST_ROOM = 500
-# Only the centre is sent to every block of its star, so those blocks can be this much smaller.
-_SPOKE_SPLIT = 8
+# A few probes cost little to copy, so their star is cut into blocks up to this much smaller.
+_FINER_BLOCKS = 8
 _VECTORS = (
     "node long, weight double, shared double, shingles int, terms binary, bands array<long>"
 )
@@ -120,7 +120,7 @@ def _members(docs: DataFrame, rule: Similarity, text: str, doc_id: str) -> DataF
         .dropDuplicates(["digest"])
         .withColumn("node", F.monotonically_increasing_id())
     )
-    with releasing_shuffles(docs.sparkSession), materialized(different) as texts:
+    with frugal(docs.sparkSession), materialized(different) as texts:
         nodes = materialize(texts.select("digest", F.col("node").cast("string")))
         vectors = materialize(_vectors(texts, rule))
     links = _links(vectors, rule).select(*[F.col(end).cast("string") for end in ("node", "other")])
@@ -214,8 +214,7 @@ def _links(vectors: DataFrame, rule: Similarity) -> DataFrame:
     threshold = rule.threshold - _ROUNDING
     stars = materialize(_stars(vectors))
     hubs = stars.select("centre", F.col("centre").alias("node"), F.lit(1).alias("room")).distinct()
-    spoke_tiles = _tiles(hubs, stars, rule.block_shingles / _SPOKE_SPLIT)
-    spokes = materialize(_verify(spoke_tiles, vectors, threshold))
+    spokes = materialize(_verify(_tiles(hubs, stars, rule.block_shingles), vectors, threshold))
 
     # A text's own shingles add to the union with any partner, even with the lightest of its star.
     lightest = stars.groupBy("centre").agg(F.min("weight").alias("least"), F.count("*").alias("n"))
@@ -243,13 +242,16 @@ def _stars(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(probes: DataFrame, stars: DataFrame, room: float) -> DataFrame:
+def _tiles(probes: DataFrame, stars: DataFrame, room: int) -> DataFrame:
     """Seat each block of a centre's `probes` with each block of its star."""
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("centre").agg(F.ceil(F.sum("room") / room).alias(f"{name}s"))
-
-    grid = blocks(probes, "probe_block").join(blocks(stars, "block"), "centre")
+    asked = probes.groupBy("centre").agg(F.sum("room").alias("asked"))
+    offered = stars.groupBy("centre").agg(F.sum("room").alias("offered"))
+    block = F.least(F.greatest("asked", F.lit(room / _FINER_BLOCKS)), F.lit(room))
+    grid = asked.join(offered, "centre").select(
+        "centre",
+        F.ceil(F.col("asked") / room).alias("probe_blocks"),
+        F.ceil(F.col("offered") / block).alias("blocks"),
+    )
 
     def seated(rows: DataFrame, own: str, across: str) -> DataFrame:
         return attach(rows, grid, ["centre"], "inner").select(

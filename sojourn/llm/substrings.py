@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sojourn.llm import arrays
 from sojourn.llm.census import PARCELS, Census
-from sojourn.llm.frames import ROW, releasing_shuffles, stow, unstow, utf8
+from sojourn.llm.frames import ROW, frugal, stow, unstow, utf8
 from sojourn.llm.suffix_array import permuted_lcp, suffix_array
 from sojourn.operators.keyed import attach
 from sojourn.storage.scratch import materialize, materialized
@@ -73,10 +73,7 @@ def remove_repeated_substrings(
     rows = stow(docs, rank=rank, key=F.xxhash64(utf8(text)))
     content = utf8(F.col(ROW)[text])
     texts = rows.select("rank", "key", content.alias("content"))
-    with (
-        releasing_shuffles(docs.sparkSession),
-        materialized(_places(texts, length, crowded)) as places,
-    ):
+    with frugal(docs.sparkSession), materialized(_places(texts, length, crowded)) as places:
         repeats = materialize(_repeats(texts, places, length))
     cut = F.arrow_udf(_cut_out, _RESULT).asNondeterministic()
     result = attach(rows, repeats, ["rank", "key"]).withColumn("result", cut(content, "repeats"))
