@@ -76,9 +76,11 @@ def numbers_below(count: Column) -> Column:
 @contextmanager
 def frugal(spark: SparkSession) -> Iterator[None]:
     """Have the steps that are written within the block take little disk and memory."""
-    earlier = {name: spark.conf.get(name) for name in _FRUGAL}
-    for name, value in _FRUGAL.items():
-        spark.conf.set(name, value)
+    # A block that finds a setting in force leaves it to whoever made it, maybe in another thread.
+    current = {name: spark.conf.get(name) for name in _FRUGAL}
+    earlier = {name: value for name, value in current.items() if value != _FRUGAL[name]}
+    for name in earlier:
+        spark.conf.set(name, _FRUGAL[name])
     try:
         yield
     finally:
