@@ -23,8 +23,8 @@ from sojourn.storage.scratch import materialize
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 4
-# A word is a run of ASCII digits, small ASCII letters and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII digits, ASCII letters and any characters beyond ASCII.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def contamination(
@@ -40,11 +40,12 @@ def contamination(
     A null text has no words. Repeated documents each get their result, and a repeated item id is
     listed once. An item with a null id hits words, but is not listed.
     """
-    rows = stow(docs, digest=_digest(text))
+    n_words = F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long")
+    rows = stow(docs, digest=_digest(text), n_words=n_words)
     rows = attach(rows, sized(_hits(docs, benchmark, window, text)), ["digest"])
     return unstow(
         rows,
-        n_words=F.zeroifnull(F.array_size(_words(F.col("row")[text]))).cast("long"),
+        n_words=F.col("n_words"),
         hit_words=F.coalesce("hit_words", F.array()),
         item_ids=F.coalesce("item_ids", F.array()),
     )
@@ -104,7 +105,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _shingles(windows: DataFrame) -> DataFrame:
-    """Each different `window` of `length` words, with every `shingle` of `width` at its `offset`."""
+    """Each `window` of `length` words once, with every `shingle` of `width` at its `offset`."""
     return (
         windows.select("window")
         .distinct()

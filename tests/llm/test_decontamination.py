@@ -8,7 +8,7 @@ import re
 import pytest
 
 from sojourn.llm import decontamination, queries, statements
-from sojourn.llm.decontamination import WORD, contamination, decontaminate
+from sojourn.llm.decontamination import contamination, decontaminate
 from tests.llm.support import (
     DOCS,
     assert_clashes_survive,
@@ -21,6 +21,7 @@ from tests.llm.support import (
 from tests.support import rows, sample_folder
 
 ITEMS = "item_id long, text string"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words(text):
