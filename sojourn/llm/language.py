@@ -98,6 +98,16 @@ def _features(words: Words, hashes: np.ndarray, lexicons: list) -> tuple[np.ndar
     return word, slot_of(feature, _FEATURE_BITS)
 
 
+def _features_by_word(words: Words, hashes: np.ndarray, lexicons: list) -> list[np.ndarray]:
+    """The slots of all features, word after word, and the number that each word has."""
+    parts = []
+    for part in arrays.portions(words.lengths, 100_000):
+        some = Words(words.codes, words.starts[part], words.lengths[part])
+        word, slots = _features(some, hashes[part], lexicons)
+        parts.append((slots[np.argsort(word, kind="stable")], np.bincount(word)))
+    return [np.concatenate(part) for part in zip(*parts)]
+
+
 def _sum_by(index: np.ndarray, table: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
     """Add up the given `columns` of `table` into the `size` columns that `index` names."""
     return np.stack([np.bincount(index, row.take(columns), size) for row in table])
@@ -119,8 +129,7 @@ def _fit(sample: list[tuple[str, str]], steps: int) -> LanguageModel:
         hashes[np.bincount(tokens[truth == number], minlength=len(hashes)) >= _LEXICON_COUNT]
         for number in range(len(languages))
     ]
-    word, slots = _features(vocabulary, hashes, lexicons)
-    slots, sizes = slots[np.argsort(word, kind="stable")], np.bincount(word)
+    slots, sizes = _features_by_word(vocabulary, hashes, lexicons)
     offsets = arrays.offsets_of(sizes)
 
     random = np.random.default_rng(0)
