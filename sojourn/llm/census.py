@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.llm.arrays import mix, runs
@@ -45,14 +46,18 @@ class Census:
             records[name] = values
         return records
 
-    def send(self, records: np.ndarray, notes: np.ndarray | None = None) -> pa.RecordBatch:
-        """Parcels of one slice's records. Its `notes` come home with them, but are not counted."""
+    def homes(self) -> Iterator[int]:
+        """The home bucket of each slice of the running task. Equal slices get different ones."""
+        first = int(mix(np.array([TaskContext.get().partitionId()]))[0])
+        return (number % self.buckets for number in count(first))
+
+    def send(self, home: int, records: np.ndarray, *notes: np.ndarray) -> pa.RecordBatch:
+        """Parcels of one slice's records. Its `notes` come `home` too, but are not counted."""
         records = records.take(np.argsort(records["fingerprint"]))
         leaders, counts = runs(records["fingerprint"])
         records["count"][leaders] = counts
-        if notes is not None:
-            records = np.concatenate([records, notes])
-        records["home"] = mix(records["fingerprint"].sum(keepdims=True)) % self.buckets
+        records = np.concatenate([records, *notes])
+        records["home"] = home
         bucket = records["home"].copy()
         bucket[leaders] = ((records["fingerprint"][leaders] >> 32) * self.buckets) >> 32
         return _pack(records, bucket)

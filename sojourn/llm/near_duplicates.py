@@ -160,6 +160,7 @@ def _shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _send(census: Census, rule: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator:
     """One record for each different shingle of a text, and a note of the text's length."""
+    homes = census.homes()
     for batch in batches:
         for rows in arrays.slices(batch["content"], 2 * arrays.SLICE_SIZE):
             nodes = batch["node"][rows].to_numpy()
@@ -170,8 +171,9 @@ def _send(census: Census, rule: Similarity, batches: Iterable[pa.RecordBatch]) -
             first = order[firsts]
             lengths = np.bincount(owner, minlength=len(nodes))
             yield census.send(
+                next(homes),
                 census.records(hashes[first], node=nodes[owner[first]], frequency=frequency),
-                notes=census.records(np.zeros(len(nodes)), node=nodes, frequency=lengths),
+                census.records(np.zeros(len(nodes)), node=nodes, frequency=lengths),
             )
 
 

@@ -148,6 +148,7 @@ def _anchored_runs(data: np.ndarray, fits: np.ndarray, length: int) -> tuple[np.
 
 
 def _send(census: Census, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    homes = census.homes()
     for batch in batches:
         for rows in arrays.slices(batch["content"], 8 * arrays.SLICE_SIZE):
             data, offsets = arrays.joined_bytes(batch["content"][rows])
@@ -159,7 +160,7 @@ def _send(census: Census, length: int, batches: Iterable[pa.RecordBatch]) -> Ite
                 doc = np.searchsorted(offsets, start, "right") - 1
                 key, start = batch["key"][rows].to_numpy()[doc], start - offsets[doc]
                 pieces = census.records(anchor, key=key, start=start, size=size)
-                yield census.send(_join_periodic(pieces, doc))
+                yield census.send(next(homes), _join_periodic(pieces, doc))
 
 
 def _join_periodic(pieces: np.ndarray, doc: np.ndarray) -> np.ndarray:
