@@ -8,6 +8,11 @@ Each slice of documents sends a single record per distinct fingerprint to be cou
 fingerprint that is in every document does not flood its bucket. The slice's other records go
 straight to its home bucket, where the counts meet them again. Where a record is sent thus depends
 on its slice, so a sender must get its rows in the same order if its task has to run again.
+
+With very many buckets, a slice would have only a record or two for each, and even one record per
+slice would be a flood. Records then travel by way of a relay bucket, which adds up those of one
+fingerprint and repacks the rest. A sender has parcels for only the square root of the number of
+buckets, and no more records than that reach a bucket for any fingerprint. The counts are the same.
 """
 
 from __future__ import annotations
@@ -27,6 +32,11 @@ from sojourn.llm.arrays import mix, runs
 PARCELS = "bucket int, parcel binary"
 RECORDS_PER_BUCKET = 1_500_000
 SMALLEST_BUCKET = 50_000
+# Beyond this many buckets, tiny parcels cost more than the two shuffles that relays add.
+DIRECT_BUCKETS = 16_384
+
+# In place of a `count`: the record awaits another's, at home or at its relay, or it is a note.
+_AT_HOME, _AT_RELAY, _NOTE = 0, -1, -2
 
 
 class Census:
@@ -35,7 +45,9 @@ class Census:
     def __init__(self, spark: SparkSession, expected: float, fields: list[tuple[str, str]]) -> None:
         """Plan for about `expected` records, each with a fingerprint and the given `fields`."""
         busy = min(spark.sparkContext.defaultParallelism, expected / SMALLEST_BUCKET)
-        self.buckets = math.ceil(max(1, busy, expected / RECORDS_PER_BUCKET))
+        needed = math.ceil(max(1, busy, expected / RECORDS_PER_BUCKET))
+        self.relays = math.isqrt(needed) if needed > DIRECT_BUCKETS else 1
+        self.buckets = self.relays * math.ceil(needed / self.relays)
         self.partitions = min(self.buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self.dtype = np.dtype([("fingerprint", "u8"), ("count", "i8"), ("home", "i4"), *fields])
 
@@ -56,36 +68,71 @@ class Census:
         records = records.take(np.argsort(records["fingerprint"]))
         leaders, counts = runs(records["fingerprint"])
         records["count"][leaders] = counts
-        records = np.concatenate([records, *notes])
-        records["home"] = home
-        bucket = records["home"].copy()
-        bucket[leaders] = ((records["fingerprint"][leaders] >> 32) * self.buckets) >> 32
-        return _pack(records, bucket)
+        sent = np.concatenate([records, *notes])
+        sent["count"][len(records) :], sent["home"] = _NOTE, home
+        return _pack(sent, self._relay_or_home(sent))
 
     def count(self, parcels: DataFrame) -> DataFrame:
         """Count what was sent, and return the parcels to `receive`."""
-        return self._dealt(self._dealt(parcels).mapInArrow(self._tally, PARCELS))
+        steps = (self._combine, self._tally, self._answer) if self.relays > 1 else (self._tally,)
+        for step in steps:
+            parcels = self._dealt(parcels).mapInArrow(step, PARCELS)
+        return self._dealt(parcels)
 
     def receive(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each home's records whose fingerprint is repeated, with their `count`, and its notes."""
         for records in self._unpack(batches):
-            records = records.take(np.argsort(records["fingerprint"]))
-            starts, lengths = runs(records["fingerprint"])
-            records["count"] = np.repeat(np.maximum.reduceat(records["count"], starts), lengths)
-            yield records.compress(records["count"] > 0), records.compress(records["count"] == 0)
+            counted, starts, lengths = _by_fingerprint(records, records["count"] != _NOTE)
+            repeated = records.take(counted)
+            repeated["count"] = np.repeat(np.maximum.reduceat(repeated["count"], starts), lengths)
+            yield repeated, records.compress(records["count"] == _NOTE)
 
     def _dealt(self, parcels: DataFrame) -> DataFrame:
         dealt = parcels.repartitionById(self.partitions, parcels["bucket"] % self.partitions)
         return dealt.sortWithinPartitions("bucket")
 
+    def _counter(self, records: np.ndarray) -> np.ndarray:
+        """The bucket in which each record's fingerprint is counted."""
+        return (((records["fingerprint"] >> 32) * self.buckets) >> 32).astype(np.int32)
+
+    def _relay_or_home(self, records: np.ndarray) -> np.ndarray:
+        """Neighbouring buckets are each other's relays. A bucket with only one is its own."""
+        relay = self._counter(records) // self.relays * self.relays + records["home"] % self.relays
+        return np.where(_is_abroad(records), relay, records["home"])
+
+    def _combine(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Have the records of one fingerprint wait at their relay, while a proxy is counted.
+
+        The proxy is a new record, so that nothing depends on the order in which parcels arrive.
+        """
+        for records in self._unpack(batches):
+            leaders, starts, lengths = _by_fingerprint(records, records["count"] > 0)
+            proxies = self.records(
+                records["fingerprint"][leaders[starts]],
+                count=np.add.reduceat(records["count"][leaders], starts),
+                home=records["home"][leaders[starts]] % self.relays,
+            )
+            records["count"][leaders[np.repeat(lengths > 1, lengths)]] = _AT_RELAY
+            records = np.concatenate([records, proxies.compress(lengths > 1)])
+            onward, staying = self._counter(records), self._relay_or_home(records)
+            yield _pack(records, np.where(records["count"] > 0, onward, staying))
+
     def _tally(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in self._unpack(batches):
-            leaders = np.flatnonzero(records["count"])
-            leaders = leaders[np.argsort(records["fingerprint"][leaders])]
-            starts, lengths = runs(records["fingerprint"][leaders])
+            leaders, starts, lengths = _by_fingerprint(records, records["count"] > 0)
             totals = np.add.reduceat(records["count"][leaders], starts)
             records["count"][leaders] = np.repeat(totals, lengths)
             records = records.compress(records["count"] != 1)
+            back = self._relay_or_home(records) if self.relays > 1 else records["home"]
+            yield _pack(records, back)
+
+    def _answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give the waiting records their proxy's count, and send all but the proxies home."""
+        for records in self._unpack(batches):
+            relayed, starts, lengths = _by_fingerprint(records, _is_abroad(records))
+            counts = records["count"][relayed]
+            records["count"][relayed] = np.repeat(np.maximum.reduceat(counts, starts), lengths)
+            records = np.delete(records, relayed[(counts > 0) & np.repeat(lengths > 1, lengths)])
             yield _pack(records, records["home"])
 
     def _unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -99,6 +146,17 @@ class Census:
             yield np.frombuffer(content, self.dtype)
 
 
+def _is_abroad(records: np.ndarray) -> np.ndarray:
+    return (records["count"] > _AT_HOME) | (records["count"] == _AT_RELAY)
+
+
+def _by_fingerprint(records: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The indices of the `chosen` records by fingerprint, and the start and length of each run."""
+    indices = np.flatnonzero(chosen)
+    indices = indices[np.argsort(records["fingerprint"][indices])]
+    return indices, *runs(records["fingerprint"][indices])
+
+
 def _pack(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     """Lay each parcel out byte plane by byte plane, so that bytes that rarely differ compress."""
     order = np.argsort(bucket, kind="stable")

@@ -73,6 +73,14 @@ def test_dense_repeats_match_brute_force(spark, monkeypatch, length, crowded):
     assert_matches_brute_force(spark, docs, length, crowded=crowded)
 
 
+def test_counting_through_relays_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(census, "RECORDS_PER_BUCKET", 100)
+    monkeypatch.setattr(census, "DIRECT_BUCKETS", 3)
+    chance = random.Random(8)
+    docs = [(n, "".join(chance.choices("aaabé", k=chance.randint(0, 150)))) for n in range(45)]
+    assert_matches_brute_force(spark, docs, 14)
+
+
 def test_odd_documents_match_brute_force(spark):
     chance = random.Random(2)
     long = " ".join(invented_words(chance, 60_000))
