@@ -51,10 +51,16 @@ class Similarity:
     A pair exactly at the threshold shares no band with a probability of at most
     `(1 - threshold ** band_rows) ** bands`, which is 0.00007 for the defaults. `block_shingles`
     bounds the memory of a comparison and has no effect on the result.
+
+    IDF runs from 1, for a shingle of one text, down to `least_idf`, for one of every text. A crowd
+    of near copies makes its own shingles common, so with a `least_idf` of 0 the largest crowds
+    would be the likeliest to escape. With the default, texts that share 8/9 of their shingles reach
+    the threshold in any corpus, and texts that share under 2/3 in none.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
+    least_idf: float = 0.5
     bands: int = 24
     band_rows: int = 5
     block_shingles: int = 500_000
@@ -67,8 +73,9 @@ def near_duplicate_classes(
 
     Two texts are linked if the weighted Jaccard similarity of their shingles reaches the threshold,
     and a class is all that links connect. It is named after its smallest id. Words are runs of
-    letters and digits in lower case. A shingle weighs `tf * (1 + ln((1 + n) / (1 + df)))`, where
-    `n` and `df` count different texts, so copying a text does not change what it resembles.
+    letters and digits in lower case. A shingle weighs its frequency in the text times its IDF,
+    `ln((1 + n) / df)` scaled to the range that `rule` sets. `n` and `df` count different texts, so
+    copying a text does not change what it resembles.
 
     A text of fewer words than a shingle is one shingle. Texts without words are only in a class
     with their exact copies, and null is empty. A null id names a class only if it has no other.
@@ -181,7 +188,7 @@ def _sign(
     census: Census, rule: Similarity, corpus_texts: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for shingles, notes in census.receive(batches):
-        vectors = _weigh(shingles, notes, corpus_texts)
+        vectors = _weigh(shingles, notes, corpus_texts, rule.least_idf)
         shared, weight = vectors["shared"].to_numpy(), vectors["weight"].to_numpy()
         hopeful = vectors.filter(shared >= (rule.threshold - _ROUNDING) * weight)
         for rows in arrays.slices(hopeful["terms"]):
@@ -190,11 +197,14 @@ def _sign(
             yield hopeful[rows].append_column("bands", pa.array(bands, pa.list_(pa.int64())))
 
 
-def _weigh(shingles: np.ndarray, notes: np.ndarray, corpus_texts: int) -> pa.RecordBatch:
+def _weigh(
+    shingles: np.ndarray, notes: np.ndarray, corpus_texts: int, least_idf: float
+) -> pa.RecordBatch:
     """Each text's whole `weight`, and the `terms` and weight of the shingles that are `shared`."""
 
     def idf(texts_with_shingle):
-        return 1 + np.log((1 + corpus_texts) / (1 + texts_with_shingle))
+        rarity = np.log((1 + corpus_texts) / texts_with_shingle) / np.log(1 + corpus_texts)
+        return least_idf + (1 - least_idf) * rarity
 
     notes = notes.take(np.argsort(notes["node"]))
     shingles = shingles.take(np.argsort(shingles["node"], kind="stable"))

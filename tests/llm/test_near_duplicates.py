@@ -34,7 +34,7 @@ def brute_force(docs):
     """Each document's id with the smallest id of its class."""
     bags = {text: shingles(text) for _, text in docs}
     counts = Counter(shingle for bag in bags.values() for shingle in bag)
-    idf = {shingle: 1 + math.log((1 + len(bags)) / (1 + n)) for shingle, n in counts.items()}
+    idf = {shingle: 1 - math.log(n, 1 + len(bags)) / 2 for shingle, n in counts.items()}
     weight = {text: sum(n * idf[one] for one, n in bag.items()) for text, bag in bags.items()}
     group = {text: {text} for text in bags}
     for a, b in combinations(bags, 2):
@@ -86,6 +86,19 @@ def test_crowds_and_chains_around_the_threshold_match_brute_force(spark, monkeyp
     assert rows(found, "doc_id", "class_id") == expected
 
 
+@pytest.mark.parametrize("direct_buckets", [census.DIRECT_BUCKETS, 3])
+def test_a_crowd_of_a_third_of_all_texts_is_one_class(spark, monkeypatch, direct_buckets):
+    monkeypatch.setattr(census, "RECORDS_PER_BUCKET", 5000)
+    monkeypatch.setattr(census, "DIRECT_BUCKETS", direct_buckets)
+    chance = random.Random(6)
+    original, passage = invented_words(chance, 100), invented_words(chance, 75)
+    texts = [original, *[[*original[:at], f"edit{at}", *original[at + 1 :]] for at in range(99)]]
+    texts += [passage + invented_words(chance, 25) for _ in range(200)]
+    docs = frame(spark, DOCS, list(enumerate(" ".join(words) for words in texts)))
+    expected = [(doc_id, 0 if doc_id < 100 else doc_id) for doc_id in range(300)]
+    assert rows(near_duplicate_classes(docs), "doc_id", "class_id") == expected
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     long = invented_words(random.Random(5), 400_000)
