@@ -45,6 +45,7 @@ class Tokenizer:
         """The ids of a whole text, each match of the pattern by itself, without special tokens.
 
         A null or empty text has no ids. The time is linear in the text, however long a piece is.
+        Letters and digits are those of the Unicode version that the `regex` package has.
         """
         return arrays.map_slices(partial(_encode, self._shared), utf8(text), "array<int>")
 
