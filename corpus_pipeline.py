@@ -36,7 +36,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's boilerplate lines out of its texts, and recount `n_chars`.
 
-    Every row stays, even one whose text is null or becomes empty.
+    Every row stays, even one whose text is null. Copies keep their content for the next stage.
     """
     rows = remove_boilerplate(stow(docs, text=F.col("text"), host=F.col("source")), "host")
     cleaned = unstow(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))

@@ -37,22 +37,42 @@ QUALIFY row_number() OVER (PARTITION BY page ORDER BY length(r.host || r.path) D
 
 LINE_DEDUP = r"""
 WITH split AS (
-    SELECT doc_id, source, coalesce(source, '') AS host, string_split(text, chr(10)) AS lines
+    SELECT doc_id, source, coalesce(source, '') AS host, string_split(text, chr(10)) AS lines,
+           list_filter(
+               string_split(regexp_replace(text, '[.!?] |[。！？]', '\0' || chr(10), 'g'), chr(10)),
+               lambda part: regexp_matches(part, '[^ \t\r]')) AS sentences
     FROM documents
+), different AS (
+    SELECT DISTINCT host, lines, sentences FROM split
+), totals AS (
+    SELECT host, count(*) AS total FROM different GROUP BY host
 ), counted AS (
     SELECT host, line, count(*) AS n
-    FROM (SELECT host, unnest(list_distinct(lines)) AS line FROM split)
+    FROM (SELECT host, unnest(list_distinct(lines)) AS line FROM different)
     WHERE regexp_matches(line, '[^ \t\r]')
     GROUP BY ALL
 ), boilerplate AS (
     SELECT host, list(line) AS unwanted
-    FROM counted JOIN (SELECT host, count(*) AS total FROM split GROUP BY host) USING (host)
+    FROM counted JOIN totals USING (host)
     WHERE n >= 3 AND n / total > 0.02
     GROUP BY host
-), cleaned AS (
+), counted_sentences AS (
+    SELECT host, sentence, count(*) AS n
+    FROM (SELECT host, unnest(list_distinct(sentences)) AS sentence FROM different)
+    GROUP BY ALL
+), common AS (
+    SELECT host, list(sentence) AS frequent
+    FROM counted_sentences JOIN totals USING (host)
+    WHERE n >= 3 AND n / total > 0.02
+    GROUP BY host
+), stripped AS (
     SELECT *,
-           list_filter(lines, lambda line: NOT list_contains(coalesce(unwanted, []), line)) AS kept
-    FROM split LEFT JOIN boilerplate USING (host)
+           list_filter(lines, lambda line: NOT list_contains(coalesce(unwanted, []), line)) AS rest,
+           list_filter(sentences, lambda part: list_contains(frequent, part)) AS repeated,
+           length(array_to_string(repeated, '')) / length(array_to_string(sentences, '')) AS shared
+    FROM split LEFT JOIN boilerplate USING (host) LEFT JOIN common USING (host)
+), cleaned AS (
+    SELECT *, CASE WHEN shared > 0.8 THEN lines ELSE rest END AS kept FROM stripped
 )
 SELECT doc_id, source,
        CASE WHEN len(kept) = 0 THEN '' ELSE array_to_string(kept, chr(10)) END AS text,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from sojourn.llm import queries, statements
@@ -16,13 +17,14 @@ from tests.llm.support import (
 from tests.support import rows, sample_folder
 
 PAGES = "n int, site string, text string"
+DOCUMENTS = "doc_id long, source string, text string"
 LONG = "\n".join(map(str, range(200_000)))
 
 # The site, the text, what is left of it, and the number of lines removed.
 CASES = [
     ("a", "menu\none\n \nmenu", "one\n ", 2),
     ("a", "half\n \nmenu\n", "half\n \n", 1),
-    ("a", "menu", "", 1),
+    ("a", "menu", "menu", 0),
     ("a", "Menu\nmenu \n \nhalf\nhalf\nhalf", "Menu\nmenu \n \nhalf\nhalf\nhalf", 0),
     *[("b", "menu", "menu", 0)] * 2,
     ("b", None, None, 0),
@@ -53,10 +55,46 @@ def test_the_boilerplate_is_listed_with_its_ratio(spark):
     assert rows(found, "host", "pages", "ratio") == [("", 2, 1.0), ("a", 3, 0.75)]
 
 
-def test_copies_of_a_very_long_page_are_all_boilerplate(spark):
-    pages = frame(spark, PAGES, [(n, "a", f"own {n}\n{LONG}") for n in range(3)])
+def test_very_many_boilerplate_lines_all_go(spark):
+    own = [f"own {n} " * 100_000 for n in range(3)]
+    pages = frame(spark, PAGES, [(n, "a", f"{text}\n{LONG}") for n, text in enumerate(own)])
     found = rows(remove_boilerplate(pages, "site"), "text", "n_removed_lines")
-    assert found == [(f"own {n}", 200_000) for n in range(3)]
+    assert found == [(text, 200_000) for text in own]
+
+
+def test_near_copies_of_a_very_long_page_stay_whole(spark):
+    texts = [f"own {n}\n{LONG}" for n in range(3)]
+    pages = frame(spark, PAGES, [(n, "a", text) for n, text in enumerate(texts)])
+    found = rows(remove_boilerplate(pages, "site"), "n_removed_lines", "text")
+    assert found == [(0, text) for text in texts]
+
+
+def test_near_copies_that_differ_in_their_longest_line_stay_whole(spark, tmp_path):
+    story = " ".join(f"Sentence {n}{'.!?。'[n % 4]}" for n in range(30))
+    texts = [f"Title\n{story} Edit {n}" for n in range(3)]
+    docs = [(n, "a", text) for n, text in enumerate([*texts, "Title\nAnother story."])]
+    pq.write_table(frame(spark, DOCUMENTS, docs).toArrow(), tmp_path / "documents.parquet")
+    found = queries.line_dedup(spark, str(tmp_path))
+    assert rows(found, "doc_id", "text") == list(enumerate([*texts, "Another story."]))
+    assert_matches_sql(found, statements.LINE_DEDUP, str(tmp_path))
+
+
+def test_exact_copies_neither_make_boilerplate_nor_hide_it(spark):
+    bodies = ["copied\nstory"] * 200 + ["first story", "second story"]
+    pages = [(n, "a", f"{body}\nmenu") for n, body in enumerate(bodies)]
+    pages += [(-1, "a", "plain")] * 20_000
+    found = remove_boilerplate(frame(spark, PAGES, pages), "site").distinct()
+    assert rows(found, "n", "text") == [(-1, "plain"), *enumerate(bodies)]
+
+
+def test_a_page_stays_whole_only_if_nearly_all_of_it_would_go(spark, tmp_path):
+    texts = ["site map\nab", "site map\na", "site map\n \t      \n", *["copy\nsite map"] * 3]
+    docs = [(n, "a", text) for n, text in enumerate([*texts, "", None])]
+    pq.write_table(frame(spark, DOCUMENTS, docs).toArrow(), tmp_path / "documents.parquet")
+    found = queries.line_dedup(spark, str(tmp_path))
+    expected = ["ab", *texts[1:3], *["copy"] * 3, "", None]
+    assert rows(found, "doc_id", "text") == list(enumerate(expected))
+    assert_matches_sql(found, statements.LINE_DEDUP, str(tmp_path))
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -51,6 +51,24 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert set(rows(tokens, "lossless")) == {(True,)}
 
 
+def test_a_group_of_a_third_of_the_rows_leaves_one_document_with_its_text(spark, tmp_path):
+    chance = random.Random(7)
+    exact, near, *others = [
+        "\n".join(" ".join(invented_words(chance, 20)) for _ in range(10)) for _ in range(22)
+    ]
+    near = near.replace("\n", ". ", 6)
+    edited = [near.replace(word, "edited", 1) for word in near.split()[5::10][:19]]
+    texts = [*[exact + FOOTER] * 20, near, *edited, *[text + FOOTER for text in others]]
+    docs = [(n, text, "xx", "site", len(text)) for n, text in enumerate(texts)]
+    frame(spark, DOCUMENTS, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, ITEMS, []).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    decode = bpe.Tokenizer(spark, bpe.read_ranks(queries.VOCABULARY)).decode
+    found = rows(tokens.select("doc_id", decode("token_ids")))
+    assert found == [(0, exact), (20, near), *enumerate(others, 40)]
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, ITEMS, []).write.parquet(f"{tmp_path}/benchmark.parquet")
