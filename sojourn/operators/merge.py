@@ -12,9 +12,10 @@ from sojourn.operators.keyed import (
     SORT_MERGE,
     all_present,
     attach,
+    attach_sparse,
     has_hot_key,
+    sift,
     size_in_memory,
-    sized,
     strategy_for,
 )
 from sojourn.operators.quarantine import set_aside
@@ -41,11 +42,13 @@ def upsert(
     key: Sequence[str],
     revise: Sequence[str] | Mapping[str, Column],
     strategy: str = SORT_MERGE,
+    keep_others: bool = True,
 ) -> DataFrame:
     """`stored` after merging a `batch` that has one row per key, joined by `strategy`.
 
     Rows with a matching key take only the columns in `revise` from the batch; as a mapping, it
     gives each column the condition under which it does. Batch rows with a new key go in whole.
+    Stored rows whose key the batch lacks are returned only with `keep_others`.
 
     A large batch is cheapest to merge in one full outer join. Spark can neither broadcast that
     join nor split its hot keys, so in those cases it is done as a left join and an anti join.
@@ -66,19 +69,17 @@ def upsert(
         return rows.withColumns({name: merged(name) for name in others}).select(*stored.columns)
 
     if strategy == SORT_MERGE and not has_hot_key(stored, key):
-        return joined("full")
+        return joined("full" if keep_others else "right")
     inserted = batch.join(held_keys(stored, batch, key, strategy), list(key), "left_anti")
-    return joined("left").union(inserted.select(*stored.columns))
+    return joined("left" if keep_others else "inner").union(inserted.select(*stored.columns))
 
 
 def held_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], strategy: str) -> DataFrame:
-    """Distinct keys of `stored`, among them all that `batch` has, ready to be joined to the batch.
+    """The distinct keys of `stored` that `batch` has, ready to be joined to the batch.
 
-    A batch that can be broadcast picks out its own keys first, so the table is never shuffled.
+    The batch picks out its own keys first, so the rest of the table is not shuffled.
     """
-    keys = stored.select(*key)
-    if strategy == BROADCAST:
-        keys = keys.join(batch.hint(strategy), list(key), "left_semi")
+    keys = attach_sparse(stored.select(*key), batch.select(*key), key, "left_semi", strategy)
     return keys.distinct().hint(strategy)
 
 
@@ -103,14 +104,14 @@ def patch_into(
     partitions, strategy = _measure(table, batch, revise)
     if not partitions:
         return
-    keys = batch.select(*table.key).hint(strategy)
+    keys = batch.select(*table.key)
     held = table.read_partitions(partitions, traced=True)
-    if strategy == SORT_MERGE:
-        # Too many keys to broadcast are still those of few cities, and only their rows need move.
-        cities = batch.select(table.key[0]).distinct()
-        held = attach(held, sized(cities), cities.columns, "left_semi")
-    with materialized(attach(held, keys, table.key, "left_semi")) as stored:
-        table.patch(upsert(stored, batch, table.key, revise, strategy), delivery)
+    if strategy == BROADCAST:
+        held = attach(held, keys.hint(strategy), table.key, "left_semi")
+    else:
+        held, _ = sift(held, keys, table.key)
+    with materialized(held) as stored:
+        table.patch(upsert(stored, batch, table.key, revise, strategy, keep_others=False), delivery)
 
 
 def _measure(table: Table, batch: DataFrame, revise: Iterable[str]) -> tuple[list[int], str]:

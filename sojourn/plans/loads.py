@@ -164,7 +164,8 @@ def _merge_with_actions(run: Run, batch: facts.FactBatch) -> DataFrame:
     actions = keys.join(updated.withColumn("action", F.lit("updated")), list(FACT_KEY), "left")
     report = run.report("corrected_keys", actions.fillna({"action": "inserted"}))
     facts.merge_batch(run, batch, as_patch=True)
-    written = attach(run.warehouse.facts.read(), report.result().hint(strategy), FACT_KEY, "inner")
+    merged = run.warehouse.facts.read_newest()
+    written = attach(merged, report.result().hint(strategy), FACT_KEY, "inner")
     return written.select(*FACTS.names, "action")
 
 
