@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from sojourn.catalog import QUERIES
+from sojourn.functions import xml
 from sojourn.operators import keyed
+from sojourn.schemas import LONG
 from tests.support import CODE_LISTS, envelope, fact, payload, record, rows, write_inputs
 
 # Series that need no repair: two months of each season, so neither a season nor a yearly row.
@@ -75,3 +77,20 @@ def test_a_correction_shuffles_only_its_own_series(traffic):
     )
     assert rows(result, "month", "value", "action") == [(1, 7, "updated"), (2, 8, "inserted")]
     assert most["Exchange"] < FEW
+
+
+def test_large_bodies_are_parsed_a_few_at_a_time(spark):
+    held = []
+
+    class Result(int):
+        def __del__(self):
+            held.pop()
+
+    def count_held(text):
+        held.append(None)
+        return Result(len(held))
+
+    bodies = spark.range(0, 100, 1, 1).selectExpr("if(id = 7, NULL, repeat('x', 200000)) AS body")
+    counts = [row[0] for row in bodies.select(xml._per_body(count_held, LONG, "body")).collect()]
+    assert counts.pop(7) is None and len(counts) == 99
+    assert max(counts) < 10
