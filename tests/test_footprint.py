@@ -94,3 +94,11 @@ def test_large_bodies_are_parsed_a_few_at_a_time(spark):
     counts = [row[0] for row in bodies.select(xml._per_body(count_held, LONG, "body")).collect()]
     assert counts.pop(7) is None and len(counts) == 99
     assert max(counts) < 10
+
+
+def test_a_delivery_shuffles_only_its_own_series(traffic):
+    staged = [fact(1, number, batch_id=number) for number in range(1, 4)]
+    stored = [*BYSTANDERS, fact(1, 5), fact(1, 6)]
+    result, most = traffic("stream_merge_facts", stored_facts=stored, staged_facts=staged)
+    assert rows(result, "value") == [(1,)] * len(BYSTANDERS) + [(3,), (3,)]
+    assert most["Exchange"] < FEW
