@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -9,6 +11,7 @@ from sojourn.catalog import QUERIES
 from sojourn.functions import xml
 from sojourn.operators import keyed
 from sojourn.schemas import LONG
+from sojourn.storage.warehouse import Warehouse
 from tests.support import CODE_LISTS, envelope, fact, payload, record, rows, write_inputs
 
 # Series that need no repair: two months of each season, so neither a season nor a yearly row.
@@ -102,3 +105,30 @@ def test_a_delivery_shuffles_only_its_own_series(traffic):
     result, most = traffic("stream_merge_facts", stored_facts=stored, staged_facts=staged)
     assert rows(result, "value") == [(1,)] * len(BYSTANDERS) + [(3,), (3,)]
     assert most["Exchange"] < FEW
+
+
+@pytest.fixture
+def impatient_rows(spark, tmp_path, configure, monkeypatch):
+    """Rows of three years, whose source fails unless files are begun before it has ended."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    configure({setting: "0"})
+    spark.conf.unset(setting)
+    shared = Warehouse.at(spark, str(tmp_path)).root
+    monkeypatch.setattr("sojourn.storage.scratch.shared_folder", lambda _: shared)
+
+    def wait_for_files(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while not any(tmp_path.rglob("*.parquet")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("the writer holds all rows back")
+            time.sleep(0.1)
+
+    source = spark.range(0, 100_000, 1, 1).selectExpr("id % 3 AS year", "id")
+    return source.mapInArrow(wait_for_files, "year long, id long")
+
+
+def test_a_partitioned_table_is_written_as_its_rows_come(spark, tmp_path, impatient_rows):
+    table = Warehouse.at(spark, str(tmp_path)).table("rows", impatient_rows.schema, "year")
+    table.replace(impatient_rows)
+    assert rows(table.read().groupBy("year").count()) == [(0, 33334), (1, 33333), (2, 33333)]
