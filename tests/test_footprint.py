@@ -132,3 +132,10 @@ def test_a_partitioned_table_is_written_as_its_rows_come(spark, tmp_path, impati
     table = Warehouse.at(spark, str(tmp_path)).table("rows", impatient_rows.schema, "year")
     table.replace(impatient_rows)
     assert rows(table.read().groupBy("year").count()) == [(0, 33334), (1, 33333), (2, 33333)]
+
+
+def test_compaction_does_not_shuffle_the_rows_that_stay(traffic):
+    stored, staged = [*BYSTANDERS, fact(1, 5)], [fact(1, 9, batch_id=1)]
+    result, most = traffic("warehouse_maintenance", stored_facts=stored, staged_facts=staged)
+    assert rows(result, "fact_rows", "fact_sum") == [(len(stored), len(BYSTANDERS) + 9)]
+    assert most["Exchange"] < FEW
