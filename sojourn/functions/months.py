@@ -12,7 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sojourn.functions.periods import is_monthly, is_yearly
-from sojourn.rules import FULL_YEAR, MONTHS, SEASONS
+from sojourn.rules import ANNUAL_MONTH, FULL_YEAR, FULL_YEAR_MONTH, MONTHS, SEASONS
+
+# The months that a series can hold, in the order of their slots. All others share one more slot.
+PERIODS = (*MONTHS, ANNUAL_MONTH, FULL_YEAR_MONTH)
+OTHER_SLOT = len(PERIODS)
 
 
 def mask_of(months: Iterable[int]) -> int:
@@ -26,6 +30,22 @@ def month_mask() -> Column:
     return F.bit_or(F.when(reported, F.expr("shiftleft(1, int(month) - 1)")).otherwise(0))
 
 
+def period_slot() -> Column:
+    """The place of the row's `month` among the `PERIODS`, from 0, or else `OTHER_SLOT`."""
+    month = F.col("month")
+    return (
+        F.when(month.between(MONTHS[0], ANNUAL_MONTH), (month - 1).cast("int"))
+        .when(month == FULL_YEAR_MONTH, PERIODS.index(FULL_YEAR_MONTH))
+        .otherwise(OTHER_SLOT)
+    )
+
+
+def period_mask(condition: Column | bool = True) -> Column:
+    """Aggregate: a bit for the `period_slot` of each row that meets `condition`."""
+    bit = F.call_function("shiftleft", F.lit(1), period_slot())
+    return F.bit_or(F.when(F.lit(condition), bit).otherwise(0))
+
+
 def has_months(mask: Column, months: Iterable[int]) -> Column:
     """Whether all of `months` are in the set."""
     wanted = mask_of(months)

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.months import has_month, is_complete, is_unbroken
+from sojourn.functions.months import PERIODS, has_month, is_complete, is_unbroken, period_mask
 from sojourn.functions.periods import is_annual, is_monthly
 from sojourn.operators import responses
 from sojourn.operators.code_lists import DESTINATION, MARKET, labels_of
-from sojourn.operators.keyed import attach, sized
+from sojourn.operators.keyed import SORT_MERGE, attach, attach_sparse, join_strategy, sized
 from sojourn.plans import facts
 from sojourn.plans.run import Run
 from sojourn.rules import FULL_YEAR_MONTH, OBSERVATIONS
@@ -32,19 +32,23 @@ def retire_withdrawn_facts(run: Run) -> DataFrame:
     source = facts.observe(run, facts.from_responses(facts.choose_current(run, parsed), codes))
 
     complete = run.keep("complete_downloads", complete_downloads(parsed, codes))
-    held = stored.select(*CITY_YEAR).distinct()
+    series = stored.groupBy(*SERIES_KEY).agg(period_mask().alias("periods"))
+    series = run.keep("stored_series", series)
+    held = series.select(*CITY_YEAR).distinct()
     run.report("unexamined_years", held.join(complete, list(CITY_YEAR), "left_anti"))
-    examined = attach(stored, sized(complete), CITY_YEAR, "left_semi")
+    examined = attach(series, sized(complete), CITY_YEAR, "left_semi")
     markets = labels_of(codes, MARKET).select(MARKET).distinct()
-    retired = attach(unsupported_facts(examined, source), markets, [MARKET], "left_semi")
+    keys = attach(unsupported_keys(examined, source), markets, [MARKET], "left_semi")
+    keys = run.keep("unsupported_keys", keys)
+    strategy = join_strategy(keys)
+    retired = attach_sparse(stored, keys, FACT_KEY, "inner", strategy)
     retired = run.report("retired_facts", retired.select(*FACTS.names, "reason")).result()
 
     archive = run.warehouse.table("archive/retired_facts", retired.schema)
     archive.append(retired, run.as_delivery())
-    keys = sized(retired.select(*FACT_KEY).distinct())
 
     def remaining(rows: DataFrame) -> DataFrame:
-        return attach(rows, keys, FACT_KEY, "left_anti")
+        return attach_sparse(rows, keys, FACT_KEY, "left_anti", strategy)
 
     run.once("write_facts", lambda: table.rewrite(partitions_of(retired, "year"), remaining))
     return retired
@@ -69,8 +73,8 @@ def complete_downloads(parsed: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def unsupported_facts(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The `stored` rows that the observed `source` series do not bear out, with the `reason`."""
+def unsupported_keys(series: DataFrame, source: DataFrame) -> DataFrame:
+    """The `periods` of stored `series` that the `source` does not bear out, with the `reason`."""
     known = source.select(*SERIES_KEY, "months", F.isnotnull("annual").alias("has_annual"))
     mask = F.zeroifnull("months")
     supported = (
@@ -81,4 +85,10 @@ def unsupported_facts(stored: DataFrame, source: DataFrame) -> DataFrame:
     )
     broken = ~is_annual() & (mask != 0) & ~is_unbroken(mask)
     reason = F.when(broken, "broken_series").otherwise("withdrawn")
-    return attach(stored, sized(known), SERIES_KEY).where(~supported).withColumn("reason", reason)
+    periods = F.posexplode(F.lit(list(PERIODS)).cast("array<long>")).alias("slot", "month")
+    return (
+        attach(series, known.hint(SORT_MERGE), SERIES_KEY)
+        .select("*", periods)
+        .where((F.bit_get("periods", "slot") == 1) & ~supported)
+        .select(*FACT_KEY, reason.alias("reason"))
+    )

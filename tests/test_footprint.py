@@ -139,3 +139,16 @@ def test_compaction_does_not_shuffle_the_rows_that_stay(traffic):
     result, most = traffic("warehouse_maintenance", stored_facts=stored, staged_facts=staged)
     assert rows(result, "fact_rows", "fact_sum") == [(len(stored), len(BYSTANDERS) + 9)]
     assert most["Exchange"] < FEW
+
+
+def test_retirement_judges_series_and_shuffles_only_what_goes(traffic):
+    kept = [fact(1, value) for value in range(len(BYSTANDERS))]
+    gone = [fact(month, 5, market="Midland") for month in (2, 2, 13, 50, 99)]
+    result, most = traffic(
+        "retire_withdrawn_facts",
+        stored_facts=kept + gone,
+        code_lists=CODE_LISTS,
+        payloads=[payload(1, envelope(record({1: 7})))],
+    )
+    assert rows(result, "month", "reason") == [(month, "withdrawn") for month in (2, 2, 13, 99)]
+    assert most["Exchange"] < FEW
