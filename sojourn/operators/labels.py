@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.measures import tier_of
 from sojourn.functions.months import month_count, season_label
-from sojourn.operators.keyed import attach
+from sojourn.operators.keyed import attach, attach_sparse, join_strategy
 from sojourn.rules import TierRule
 from sojourn.schemas import CITY_YEAR_KEY
 
@@ -21,9 +21,15 @@ def premier_cities(series: DataFrame, rule: TierRule) -> DataFrame:
     return series.where(reached).select(*CITY_YEAR_KEY, F.lit(rule.upper).alias("city_category"))
 
 
-def with_tiers(series: DataFrame, rule: TierRule) -> DataFrame:
-    """Give the series of every market the `city_category` that their city's total earns."""
-    tiered = attach(series, premier_cities(series, rule), CITY_YEAR_KEY)
+def with_tiers(series: DataFrame, rule: TierRule, premier: DataFrame | None = None) -> DataFrame:
+    """Give the series of every market the `city_category` that their city's total earns.
+
+    With the staged `premier_cities`, it needs no totals and labels single facts too.
+    """
+    if premier is None:
+        tiered = attach(series, premier_cities(series, rule), CITY_YEAR_KEY)
+    else:
+        tiered = attach_sparse(series, premier, CITY_YEAR_KEY, "left", join_strategy(premier))
     return tiered.fillna({"city_category": rule.lower})
 
 

@@ -7,23 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.months import is_complete, mask_of
 from sojourn.operators import code_lists, geography
-from sojourn.operators.keyed import attach, join_strategy, last_per_key
-from sojourn.operators.labels import with_seasons, with_tiers
+from sojourn.operators.keyed import all_present, attach, attach_sparse, join_strategy, last_per_key
+from sojourn.operators.labels import premier_cities, with_seasons, with_tiers
 from sojourn.operators.series import series_table
 from sojourn.plans.facts import look_up_misses, save_geo_cache
 from sojourn.plans.run import Run
+from sojourn.rules import MONTHS
 from sojourn.schemas import FACT_KEY, FACTS, POPULATION_KEY, SERIES_KEY
 
 
 def relabel_facts(run: Run) -> DataFrame:
-    """Work out season and tier afresh for every stored fact. Returns the rows that changed."""
+    """Work out season and tier afresh for every stored fact. Returns the rows that changed.
+
+    Only incomplete years and the upper tier are looked up, so all other rows stay where they are.
+    """
     table = run.warehouse.facts
     stored = run.snapshot(table, traced=True)
     totals = run.keep("series", series_table(stored).select(*SERIES_KEY, "months", "total"))
+    premier = run.keep("premier_cities", premier_cities(totals, run.settings.tiers))
+    partial = totals.where(~is_complete(F.col("months"))).select(*SERIES_KEY, "months")
     old = stored.withColumnsRenamed({"season": "old_season", "city_category": "old_city_category"})
-    labels = with_tiers(totals, run.settings.tiers).hint(join_strategy(totals))
-    fresh = with_seasons(attach(old, labels, SERIES_KEY))
+    rows = attach_sparse(old, partial, SERIES_KEY, "left", join_strategy(partial))
+    in_series = all_present(SERIES_KEY)
+    tiered = with_tiers(rows, run.settings.tiers, premier).withColumns(
+        {
+            "months": F.when(in_series, F.coalesce("months", F.lit(mask_of(MONTHS)))),
+            "city_category": F.when(in_series, F.col("city_category")),
+        }
+    )
+    fresh = with_seasons(tiered)
 
     same = F.col("season").eqNullSafe(F.col("old_season")) & F.col("city_category").eqNullSafe(
         F.col("old_city_category")

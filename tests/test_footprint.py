@@ -152,3 +152,14 @@ def test_retirement_judges_series_and_shuffles_only_what_goes(traffic):
     )
     assert rows(result, "month", "reason") == [(month, "withdrawn") for month in (2, 2, 13, 99)]
     assert most["Exchange"] < FEW
+
+
+def test_relabelling_does_not_shuffle_complete_years(traffic):
+    complete = [fact(month, 1, market=str(n)) for n in range(100) for month in range(1, 13)]
+    partial = [fact(6, 2_000_000, year=2025, season="Summer")]
+    result, most = traffic("relabel_facts", stored_facts=complete + partial)
+    assert rows(result.groupBy("season", "city_category").count()) == [
+        (None, "Premier League City", 1),
+        *[(name, "Second Division City", 300) for name in ("Fall", "Spring", "Summer", "Winter")],
+    ]
+    assert most["Exchange"] < FEW
