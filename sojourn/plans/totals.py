@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.months import is_complete
+from sojourn.functions.months import is_complete, month_count
 from sojourn.functions.periods import is_annual, is_yearly, period_date
-from sojourn.operators.keyed import SORT_MERGE, attach, sized
+from sojourn.operators.keyed import SORT_MERGE, all_present, attach, sift, sized
 from sojourn.operators.series import series_table
 from sojourn.plans.run import Run
 from sojourn.rules import FULL_YEAR, FULL_YEAR_MONTH, MONTHS
@@ -15,6 +15,8 @@ from sojourn.schemas import FACT_KEY, FACTS, SERIES_KEY
 
 # What a new full-year row takes from its December.
 _INHERITED = ("city_category", "country", "latitude", "longitude")
+# Two billion values of this size can be added up.
+_MODEST_VALUE = 1 << 32
 
 
 def repair_fact_totals(run: Run) -> DataFrame:
@@ -24,15 +26,32 @@ def repair_fact_totals(run: Run) -> DataFrame:
     twelve has exactly one full-year row, which holds their sum, and any other has none.
     """
     table = run.warehouse.facts
-    different = run.keep("different_rows", _different_rows(run.snapshot(table, traced=True)))
-    series = run.keep("series", _series(different.drop("copies")))
-    yearly = run.keep("yearly_rows", _yearly_rows(different.drop("copies"), series))
-    others = different.where(~is_yearly()).drop("copies")
+    stored = run.snapshot(table, traced=True)
+    doubtful, sound = sift(stored, run.keep("faulty_series", _faulty_series(stored)), SERIES_KEY)
+    different = run.keep("doubtful_rows", _different_rows(doubtful))
+    series = run.keep("doubtful_series", _series(different.drop("copies")))
+    yearly = run.keep("mended_yearly_rows", _yearly_rows(different.drop("copies"), series))
+    others = different.where(~is_yearly()).drop("copies").unionByName(sound)
     changes = run.report("repaired_totals", _changes(different, yearly))
     run.once("write_facts", lambda: table.replace(others.unionByName(yearly)))
     return changes.result()
 
 
+def _faulty_series(stored: DataFrame) -> DataFrame:
+    """The keys of all series but those with one row per period and the right yearly rows."""
+    mask, annual, full_year = F.col("months"), F.isnotnull("annual"), F.isnotnull("full_year")
+    sound = (
+        all_present(SERIES_KEY)
+        & (F.col("held") == month_count(mask) + annual.cast("long") + full_year.cast("long"))
+        & ((mask == 0) | ~annual)
+        & F.equal_null("full_year", F.when(is_complete(mask), F.col("monthly_sum")))
+    )
+    # Copies still count here, so a sum could overflow. Leaving a value out makes its series faulty.
+    modest = F.when(F.col("value").between(-_MODEST_VALUE, _MODEST_VALUE), F.col("value"))
+    series = series_table(stored.withColumn("value", modest), held=F.count("*"))
+    return series.where(~sound).select(*SERIES_KEY)
+
+
 def _different_rows(stored: DataFrame) -> DataFrame:
     """Each different fact once, with its traces and its number of `copies`."""
     traces = [F.max(name).alias(name) for name in stored.columns if name not in FACTS.names]

@@ -163,3 +163,16 @@ def test_relabelling_does_not_shuffle_complete_years(traffic):
         *[(name, "Second Division City", 300) for name in ("Fall", "Spring", "Summer", "Winter")],
     ]
     assert most["Exchange"] < FEW
+
+
+def test_repairing_totals_shuffles_only_faulty_series(traffic):
+    faulty = [
+        *[fact(month, 2) for month in range(1, 13)],
+        *[fact(1, 3, market="Midland")] * 2,
+        *[fact(month, 4, market="Shire") for month in (1, 13)],
+        fact(99, 5, year=2023),
+    ]
+    result, most = traffic("repair_fact_totals", stored_facts=BYSTANDERS + faulty)
+    changes = rows(result, "month", "old_value", "new_value")
+    assert changes == [(1, 6, 3), (13, 4, None), (99, None, 24), (99, 5, None)]
+    assert most["Exchange"] < FEW
