@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sojourn.operators.keyed import attach, forget_partitioning
+from sojourn.operators.keyed import SORT_MERGE, attach, forget_partitioning
 from sojourn.operators.responses import MALFORMED, TOKEN_ERROR, is_ok, screen_responses
 from sojourn.schemas import LONG, PAYLOADS, SLICE_KEY, TEXT, TIMESTAMP, extended, schema_of
 from sojourn.storage.table import Table, partitions_of
@@ -99,7 +99,7 @@ def match_retries(feed: Feed, warehouse: Warehouse, seconds: int = RETRY_SECONDS
             .agg((F.min("step") <= 0).alias("affected"))
         )
         logged = logged.withColumn("span", _span_number(limit))
-        related = attach(logged, spans, (*SLICE_KEY, "span"), "inner")
+        related = attach(logged, spans.hint(SORT_MERGE), (*SLICE_KEY, "span"), "inner")
         paired = with_retries(forget_partitioning(related, "destination_code"), seconds)
         failures.patch(paired.where("affected").withColumn("week", _span_number(_WEEK)), delivery)
 
@@ -135,7 +135,8 @@ def with_retries(attempts: DataFrame, seconds: int) -> DataFrame:
             F.floor(wait / _SECOND).alias("wait_seconds"),
         )
     )
-    return attach(attempts.where(~is_ok()), retries, (*SLICE_KEY, "micros"))
+    # Both sides grow with the attempts, whose files are so compact that Spark would broadcast them.
+    return attach(attempts.where(~is_ok()), retries.hint(SORT_MERGE), (*SLICE_KEY, "micros"))
 
 
 def _span_number(length: int, micros: str = "micros") -> Column:

@@ -176,3 +176,10 @@ def test_repairing_totals_shuffles_only_faulty_series(traffic):
     changes = rows(result, "month", "old_value", "new_value")
     assert changes == [(1, 6, 3), (13, 4, None), (99, None, 24), (99, 5, None)]
     assert most["Exchange"] < FEW
+
+
+def test_attempts_do_not_pass_through_a_broadcast(traffic):
+    landed = [payload(n, envelope() if n else "<", seconds=n) for n in range(60)]
+    result, most = traffic("stream_retry_match", payloads=landed)
+    assert rows(result) == [(0, "malformed", 1, 1)]
+    assert most["BroadcastExchange"] <= 1
