@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sojourn.session import write_without_sorting
 from sojourn.storage.scratch import scratch_folder
 from sojourn.streaming.feed import Feed
 
@@ -27,6 +28,7 @@ def replay(
     folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
     feed = Feed(spark, inbox.path, (folder / "checkpoint").path)
+    write_without_sorting(spark)
     try:
         delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)

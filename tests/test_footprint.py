@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,6 +13,7 @@ from sojourn.functions import xml
 from sojourn.operators import keyed
 from sojourn.schemas import LONG
 from sojourn.storage.warehouse import Warehouse
+from sojourn.streaming.replay import replay
 from tests.support import CODE_LISTS, envelope, fact, payload, record, rows, write_inputs
 
 # Series that need no repair: two months of each season, so neither a season nor a yearly row.
@@ -183,3 +185,14 @@ def test_attempts_do_not_pass_through_a_broadcast(traffic):
     result, most = traffic("stream_retry_match", payloads=landed)
     assert rows(result) == [(0, "malformed", 1, 1)]
     assert most["BroadcastExchange"] <= 1
+
+
+def test_deliveries_are_landed_as_their_rows_come(spark, impatient_rows):
+    landed = []
+
+    def count_landed(feed):
+        landed.append(spark.read.parquet(feed.folder, recursiveFileLookup=True).count())
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    replay(impatient_rows, count_landed)
+    assert len(landed) == 3 and landed[-1] == 100_000
