@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.figures import sum_where
 from sojourn.functions.measures import array_median
-from sojourn.functions.months import is_complete, month_count
+from sojourn.functions.months import (
+    OTHER_SLOT,
+    PERIODS,
+    is_complete,
+    month_count,
+    period_mask,
+    period_slot,
+)
 from sojourn.functions.periods import is_monthly
 from sojourn.operators import series
 from sojourn.operators.keyed import attach
 from sojourn.operators.ordering import running_totals
 from sojourn.operators.population import distinct_definitions
 from sojourn.rules import TOTAL_MARKET
-from sojourn.schemas import FACT_KEY, SERIES_KEY
+from sojourn.schemas import CITY_YEAR_KEY, FACT_KEY, SERIES_KEY
 
 
 def outlier_months(facts: DataFrame, spreads: float = 10, least_months: int = 6) -> DataFrame:
@@ -50,12 +57,34 @@ def yearly_row_audit(facts: DataFrame) -> DataFrame:
 
 
 def market_sum_audit(facts: DataFrame) -> DataFrame:
-    """Each city's reported total for a period beside the sum of its origin markets."""
-    is_total = F.col("market") == TOTAL_MARKET
-    periods = facts.groupBy("destination", "definition", "year", "month").agg(
-        sum_where(is_total).alias("total"),
-        F.count_distinct(F.when(~is_total, F.col("market"))).alias("markets"),
-        F.zeroifnull(sum_where(~is_total)).alias("markets_sum"),
+    """Each city's reported total for a period beside the sum of its origin markets.
+
+    The periods of a year stay side by side in one row until the end, so a task holds an entry per
+    series rather than per fact. A month that is none of the usual periods makes a row of its own.
+    """
+    is_total, slot = F.col("market") == TOTAL_MARKET, F.col("slot")
+    months = [*[F.lit(month).cast("long") for month in PERIODS], F.col("other_month")]
+    slots = range(len(months))
+
+    def period(number: int) -> Column:
+        value, held = F.col(f"value_{number}"), F.bit_get("periods", F.lit(number)) == 1
+        return F.struct(
+            months[number].alias("month"),
+            F.sum(F.when(is_total, value)).alias("total"),
+            F.count_if(~is_total & held).alias("markets"),
+            F.zeroifnull(F.sum(F.when(~is_total, value))).alias("markets_sum"),
+        )
+
+    values = [sum_where(slot == number).alias(f"value_{number}") for number in slots]
+    periods = (
+        facts.withColumn("slot", period_slot())
+        .groupBy(*SERIES_KEY, F.when(slot == OTHER_SLOT, F.col("month")).alias("other_month"))
+        .agg(period_mask().alias("periods"), *values)
+        .groupBy(*CITY_YEAR_KEY, "other_month")
+        .agg(F.bit_or("periods").alias("held"), F.array(*map(period, slots)).alias("sums"))
+        .select(*CITY_YEAR_KEY, "held", F.posexplode("sums").alias("slot", "period"))
+        .where(F.bit_get("held", "slot") == 1)
+        .select(*CITY_YEAR_KEY, "period.*")
     )
     rest = F.col("total") - F.col("markets_sum")
     state = F.when(rest.isNull(), "no_total").when(rest < 0, "exceeded").otherwise("ok")

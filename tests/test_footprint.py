@@ -196,3 +196,15 @@ def test_deliveries_are_landed_as_their_rows_come(spark, impatient_rows):
 
     replay(impatient_rows, count_landed)
     assert len(landed) == 3 and landed[-1] == 100_000
+
+
+def test_markets_are_counted_by_series_whatever_their_months(traffic):
+    odd = [fact(1, 1, market="Market 0"), fact(1, 300), fact(50, 2), fact(0, 3, market="Shire")]
+    result, most = traffic("market_sum_audit", stored_facts=BYSTANDERS + odd)
+    assert rows(result, "month", "total", "markets", "markets_sum") == [
+        (0, None, 1, 3),
+        (1, 300, 200, 201),
+        *[(month, None, 200, 200) for month in (2, 3, 4, 6, 7, 9, 10)],
+        (50, 2, 0, 0),
+    ]
+    assert most["Exchange"] < FEW
