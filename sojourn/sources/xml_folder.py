@@ -31,8 +31,8 @@ def write_xml_folder(responses: DataFrame, folder: str, file_bytes: int = FILE_B
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bodies, size = [], 0
         for batch in batches:
-            for body in batch["body"].to_pylist():
-                bodies.append(_encoded(body))
+            for body in batch["body"]:
+                bodies.append(_encoded(body.as_py()))
                 size += len(bodies[-1])
                 if size >= file_bytes:
                     yield _file_of(bodies)
