@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sojourn.llm import bpe
 from sojourn.llm.boilerplate import remove_boilerplate
 from sojourn.llm.decontamination import decontaminate
-from sojourn.llm.frames import read_documents, read_table, stow, unstow, utf8
+from sojourn.llm.frames import frugal, read_documents, read_table, stow, unstow, utf8
 from sojourn.llm.language import UNDETERMINED, identify_languages, train_language_model
 from sojourn.llm.near_duplicates import drop_near_duplicates
 from sojourn.llm.queries import VOCABULARY
@@ -30,7 +30,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     judged = identify_languages(stow(docs, text=F.col("text")), train_language_model(docs))
     identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    return unstow(judged.where(identified))
+    with frugal(spark):
+        return materialize(unstow(judged.where(identified)))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +60,14 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no tokens. Of the other columns only `doc_id` is kept.
     """
     tokenizer = bpe.Tokenizer(spark, bpe.read_ranks(VOCABULARY))
-    return docs.select("doc_id", "text", tokenizer.round_trip("text").alias("tokens")).select(
+    encoded = docs.select("doc_id", "text", tokenizer.round_trip("text").alias("tokens")).select(
         "doc_id",
         F.col("tokens.ids").alias("token_ids"),
         F.array_size("tokens.ids").cast("long").alias("n_tokens"),
         (utf8("tokens.decoded") == utf8("text")).alias("lossless"),
     )
+    with frugal(spark):
+        return materialize(encoded)
 
 
 STAGES = [
@@ -74,11 +77,14 @@ STAGES = [
     ("decontamination", drop_contaminated),
     ("bpe_encoding", tokenize),
 ]
+# These pass every text through Python, and write their own result to keep its batches small.
+_SELF_WRITING = (keep_identified, tokenize)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the documents of `sf_dir` that pass every stage."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = stage(spark, docs, sf_dir)
+        docs = kept if stage in _SELF_WRITING else materialize(kept)
     return docs

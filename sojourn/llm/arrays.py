@@ -88,6 +88,12 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return portions(measure(values).fill_null(0).to_numpy(), size)
 
 
+def release_freed_memory() -> None:
+    """Hand back what the allocators have kept, which would add up as a worker is used again."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_slices(kernel: Callable[[pa.Array], pa.Array], column: Column, returns: str) -> Column:
     """Apply `kernel`, which gives one value per row, to bounded slices of `column`.
 
@@ -97,7 +103,9 @@ def map_slices(kernel: Callable[[pa.Array], pa.Array], column: Column, returns:
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
+            release_freed_memory()
             for rows in slices(values):
                 yield kernel(values[rows])
+        release_freed_memory()
 
     return F.arrow_udf(apply, returns).asNondeterministic()(column)

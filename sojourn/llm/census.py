@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.llm.arrays import mix, runs
+from sojourn.llm.arrays import mix, release_freed_memory, runs
 
 PARCELS = "bucket int, parcel binary"
 RECORDS_PER_BUCKET = 1_500_000
@@ -118,7 +118,7 @@ class Census:
             yield _pack(records, np.where(records["count"] > 0, onward, staying))
 
     def _tally(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in self._unpack(batches):
+        for records in map(_without_singles, self._parcels(batches)):
             leaders, starts, lengths = _by_fingerprint(records, records["count"] > 0)
             totals = np.add.reduceat(records["count"][leaders], starts)
             records["count"][leaders] = np.repeat(totals, lengths)
@@ -137,14 +137,39 @@ class Census:
 
     def _unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """The records of one bucket at a time."""
-        rows = (row for batch in batches for row in zip(batch["bucket"].tolist(), batch["parcel"]))
-        for _, parcels in groupby(rows, itemgetter(0)):
+        for parcels in self._parcels(batches):
             content = bytearray()
-            for _, parcel in parcels:
-                planes = np.frombuffer(parcel.as_buffer(), np.uint8)
-                content += planes.reshape(self.dtype.itemsize, -1).T.tobytes()
+            for parcel in parcels:
+                content += parcel.tobytes()
             yield np.frombuffer(content, self.dtype)
 
+    def _parcels(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[np.ndarray]]:
+        """For one bucket at a time, the records of each of its parcels."""
+        rows = (row for batch in batches for row in zip(batch["bucket"].tolist(), batch["parcel"]))
+        for _, parcels in groupby(rows, itemgetter(0)):
+            release_freed_memory()
+            yield (self._opened(parcel) for _, parcel in parcels)
+        release_freed_memory()
+
+    def _opened(self, parcel: pa.Scalar) -> np.ndarray:
+        planes = np.frombuffer(parcel.as_buffer(), np.uint8).reshape(self.dtype.itemsize, -1)
+        return np.frombuffer(planes.T.tobytes(), self.dtype)
+
+
+def _without_singles(parcels: Iterable[np.ndarray]) -> np.ndarray:
+    """A bucket's records, less those that alone have their fingerprint and count it once.
+
+    That is nearly all of them, so they are dropped parcel by parcel, before any index is built.
+    """
+    parcels = list(parcels)
+    ordered = np.concatenate([parcel["fingerprint"] for parcel in parcels])
+    ordered.sort()
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    for number, parcel in enumerate(parcels):
+        first, end = (repeated.searchsorted(parcel["fingerprint"], at) for at in ("left", "right"))
+        parcels[number] = parcel.compress((first < end) | (parcel["count"] != 1))
+    return np.concatenate(parcels)
+
 
 def _is_abroad(records: np.ndarray) -> np.ndarray:
     return (records["count"] > _AT_HOME) | (records["count"] == _AT_RELAY)
