@@ -16,6 +16,7 @@ from sojourn.operators.keyed import (
     has_hot_key,
     sift,
     size_in_memory,
+    sized,
     strategy_for,
 )
 from sojourn.operators.quarantine import set_aside
