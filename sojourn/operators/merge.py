@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from sojourn.operators.keyed import (
     attach,
     attach_sparse,
     has_hot_key,
-    sift,
     size_in_memory,
     sized,
     strategy_for,
@@ -65,14 +65,15 @@ def upsert(
         taken = is_new | (F.col("matched") & conditions[name]) if name in conditions else is_new
         return F.when(taken, _incoming(name)).otherwise(F.col(name))
 
-    def joined(how: str) -> DataFrame:
-        rows = attach(stored.withColumn("held", F.lit(True)), offered.hint(strategy), key, how)
+    def revised(rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: merged(name) for name in others}).select(*stored.columns)
 
+    held, offered = stored.withColumn("held", F.lit(True)), offered.hint(strategy)
     if strategy == SORT_MERGE and not has_hot_key(stored, key):
-        return joined("full" if keep_others else "right")
+        return revised(held.join(offered, list(key), "full" if keep_others else "right"))
     inserted = batch.join(held_keys(stored, batch, key, strategy), list(key), "left_anti")
-    return joined("left" if keep_others else "inner").union(inserted.select(*stored.columns))
+    kept = revised(attach(held, offered, key, "left" if keep_others else "inner"))
+    return kept.union(inserted.select(*stored.columns))
 
 
 def held_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], strategy: str) -> DataFrame:
@@ -99,19 +100,26 @@ def patch_into(
     batch: DataFrame,
     revise: Sequence[str] | Mapping[str, Column],
     delivery: Delivery | None = None,
+    net: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Like `merge_into`, for a small batch: only the rows with its keys are written."""
+    """Like `merge_into`, for a small batch: only the rows with its keys are written.
+
+    Keys may repeat if `net` groups the batch into one row for each. A batch that is too large to
+    broadcast is then shuffled once, for both that grouping and the join.
+    """
     batch = table.with_traces(batch)
     partitions, strategy = _measure(table, batch, revise)
     if not partitions:
         return
-    keys = batch.select(*table.key)
-    held = table.read_partitions(partitions, traced=True)
-    if strategy == BROADCAST:
-        held = attach(held, keys.hint(strategy), table.key, "left_semi")
-    else:
-        held, _ = sift(held, keys, table.key)
-    with materialized(held) as stored:
+    with ExitStack() as staging:
+        if strategy == BROADCAST:
+            batch = staging.enter_context(materialized(net(batch))) if net else batch
+            held = table.read_partitions(partitions, traced=True)
+            held = attach(held, batch.select(*table.key).hint(strategy), table.key, "left_semi")
+        else:
+            held = table.read_near(batch.select(*table.key), partitions)
+            batch = net(batch) if net else batch
+        stored = staging.enter_context(materialized(held))
         table.patch(upsert(stored, batch, table.key, revise, strategy, keep_others=False), delivery)
 
 

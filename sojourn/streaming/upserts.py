@@ -44,26 +44,22 @@ def merge_staged_facts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         keyed = all_present(FACT_KEY)
         quarantine.append(set_aside(staged.where(~keyed), "merge", F.lit(NULL_KEY)), delivery)
         traces = {"last_batch": "batch_id", "first_batch": "batch_id", "first_value": "value"}
-        batch = (
-            staged.where(keyed)
-            .withColumns({name: F.col(source) for name, source in traces.items()})
-            .groupBy(*FACT_KEY)
-            .agg(
-                F.max(F.struct(*LAST_ROW)).alias("last"), F.min(F.struct(*FIRST_ROW)).alias("first")
-            )
-            .select(*FACT_KEY, "last.*", "first.*")
-        )
+        traced = staged.withColumns({name: F.col(source) for name, source in traces.items()})
         # A row that was stored before has null traces, which sort first: any value is later than
         # its own, and no labels are earlier.
         later = incoming_row(LAST_ROW) > F.struct(*LAST_ROW)
         earlier = incoming_row(FIRST_ROW) < F.struct(*FIRST_ROW)
         revise = {**dict.fromkeys(LAST_ROW, later), **dict.fromkeys(FIRST_ROW, earlier)}
-        with materialized(batch) as netted:
-            patch_into(warehouse.facts, netted, revise, delivery)
+        patch_into(warehouse.facts, traced.where(keyed), revise, delivery, net=_first_and_last)
 
     return feed.start(feed.read(schemas.STAGED_FACTS), handle)
 
 
+def _first_and_last(traced: DataFrame) -> DataFrame:
+    ends = F.max(F.struct(*LAST_ROW)).alias("last"), F.min(F.struct(*FIRST_ROW)).alias("first")
+    return traced.groupBy(*FACT_KEY).agg(*ends).select(*FACT_KEY, "last.*", "first.*")
+
+
 def current_scopes(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Each stored city's scope, worked out once for all deliveries of the population stream."""
     codes = code_lists.code_table(inputs.read("code_lists"), settings, code_lists.DESTINATION)

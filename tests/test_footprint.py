@@ -109,6 +109,13 @@ def test_a_delivery_shuffles_only_its_own_series(traffic):
     assert most["Exchange"] < FEW
 
 
+def test_a_delivery_leaves_the_other_months_of_its_series_in_place(traffic):
+    staged = [fact(1, 7, market=f"Market {number}", batch_id=1) for number in range(200)]
+    result, most = traffic("stream_merge_facts", stored_facts=BYSTANDERS, staged_facts=staged)
+    assert rows(result.groupBy("value").count()) == [(1, len(BYSTANDERS) - 200), (7, 200)]
+    assert most["Exchange"] < FEW
+
+
 @pytest.fixture
 def impatient_rows(spark, tmp_path, configure, monkeypatch):
     """Rows of three years, whose source fails unless files are begun before it has ended."""
