@@ -62,12 +62,16 @@ def with_full_years(series: DataFrame) -> DataFrame:
     return series.withColumn("full_year", full_year)
 
 
+def period_values() -> Column:
+    """All figures of a series by slot: the twelve months, the annual figure and the full year."""
+    return F.concat("figures", F.array("annual", "full_year"))
+
+
 def series_figures(series: DataFrame) -> DataFrame:
     """One row per figure of each series, with its `month`, `value` and `date`."""
-    periods = F.concat("figures", F.array("annual", "full_year"))
     month = F.when(F.col("slot") < ANNUAL_MONTH, F.col("slot") + 1).otherwise(FULL_YEAR_MONTH)
     return (
-        series.select("*", F.posexplode(periods).alias("slot", "value"))
+        series.select("*", F.posexplode(period_values()).alias("slot", "value"))
         .where(F.col("value").isNotNull())
         .withColumn("month", month.cast("long"))
         .withColumn("date", period_date())

@@ -21,8 +21,10 @@ from sojourn.operators.keyed import sized
 from sojourn.operators.labels import with_seasons, with_tiers
 from sojourn.operators.observations import Observations
 from sojourn.operators.quarantine import set_aside
+from sojourn.operators.series_merge import revised_facts, unstored_rows
 from sojourn.plans.run import Run
 from sojourn.schemas import FACTS
+from sojourn.storage.table import partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -136,10 +138,24 @@ def merge_batch(run: Run, batch: FactBatch, as_patch: bool = False) -> None:
     """Upsert a batch, quarantine its repeated keys, and save what it looked up."""
     reason = F.lit(merge.REPEATED_KEY)
     run.aside(lambda: run.quarantine("fact_merge", set_aside(batch.repeated(), "merge", reason)))
-    merge_facts(run, batch.mergeable(), as_patch)
+    if as_patch or set(run.settings.revised_columns) != {"value"}:
+        merge_facts(run, batch.mergeable(), as_patch)
+    else:
+        run.once("merge_facts", lambda: _merge_series(run, batch.series))
     save_geo_cache(run, batch.lookups)
 
 
+def _merge_series(run: Run, series: DataFrame) -> None:
+    """Upsert the values of labelled `series`, by rewriting their years."""
+    table = run.warehouse.facts
+
+    def merged(stored: DataFrame) -> DataFrame:
+        inserted = table.with_traces(_as_facts(unstored_rows(stored, series)))
+        return revised_facts(stored, series).union(inserted)
+
+    table.rewrite(partitions_of(series, "year"), merged)
+
+
 def replace_with_batch(run: Run, batch: FactBatch) -> None:
     """Make a batch the whole fact table, and save what it looked up."""
     run.once("write_facts", lambda: run.warehouse.facts.replace(batch.rows()))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrameWriter
 from sojourn.catalog import QUERIES
 from sojourn.functions import xml
 from sojourn.operators import keyed
+from sojourn.rules import TOTAL_MARKET
 from sojourn.schemas import LONG
 from sojourn.storage.warehouse import Warehouse
 from sojourn.streaming.replay import replay
-from tests.support import CODE_LISTS, envelope, fact, payload, record, rows, write_inputs
+from tests.support import CODE_LISTS, entry, envelope, fact, payload, record, rows, write_inputs
 
 # Series that need no repair: two months of each season, so neither a season nor a yearly row.
 BYSTANDERS = [
@@ -215,3 +216,27 @@ def test_markets_are_counted_by_series_whatever_their_months(traffic):
         (50, 2, 0, 0),
     ]
     assert most["Exchange"] < FEW
+
+
+def test_a_backfill_shuffles_its_batch_as_series(traffic):
+    cities, months = [f"C{number}" for number in range(40)], dict.fromkeys(range(1, 13), 2)
+    markets = {"T": TOTAL_MARKET, "M": "Midland", "S": "Shire"}
+    stored = [
+        fact(month, value, destination=city, market=market)
+        for city in cities[:5]
+        for market in markets.values()
+        for month, value in {**months, 99: 24}.items()
+    ]
+    # The first series lacks January, and has a stale February, total and second copy of March.
+    stored[0] = {**stored[2], "value": 1}
+    stored[1]["value"] = stored[12]["value"] = 7
+    bodies = [envelope(*[record(months, "", city, code) for code in markets]) for city in cities]
+    result, most = traffic(
+        "backfill",
+        stored_facts=stored,
+        code_lists=[(1, "destination", envelope(*map(entry, cities, cities))), CODE_LISTS[1]],
+        payloads=list(map(payload, range(len(cities)), bodies, cities)),
+    )
+    totals = rows(result, "destination", "fact_rows", "fact_sum")
+    assert totals == [("C0", 40, 146), *[(city, 39, 144) for city in sorted(cities[1:])]]
+    assert most["Exchange"] < FEW
