@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from sojourn.llm import bpe, queries
+from sojourn.storage.files import Location
 from sojourn.storage.scratch import materialize
 from tests.llm.support import assert_clashes_survive, frame, invented_words, with_clashes
 from tests.support import rows
@@ -69,6 +72,32 @@ def test_a_group_of_a_third_of_the_rows_leaves_one_document_with_its_text(spark,
     assert found == [(0, exact), (20, near), *enumerate(others, 40)]
 
 
+def test_only_the_latest_copy_of_the_corpus_stays_on_disk(spark, tmp_path, monkeypatch):
+    chance, shared, found = random.Random(11), tmp_path / "shared", []
+    docs = [(n, " ".join(invented_words(chance, 200)), "xx", "site", 0) for n in range(10)]
+    frame(spark, DOCUMENTS, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, ITEMS, []).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def copies():
+        files = shared.rglob("*.parquet")
+        return len({file.parent for file in files if "text" in pq.read_schema(file).names})
+
+    def counting(stage):
+        def counted(*arguments):
+            kept = stage(*arguments)
+            found.append(copies())
+            return kept
+
+        return counted
+
+    folder = Location(spark, str(shared))
+    monkeypatch.setattr("sojourn.storage.scratch.shared_folder", lambda _: folder)
+    stages = [(name, counting(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == [(n,) for n in range(10)]
+    assert (found, copies()) == ([0, 1, 1, 1, 1], 0)
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, ITEMS, []).write.parquet(f"{tmp_path}/benchmark.parquet")
